@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.conversions import ratio
+from lendlake.sources.scratch import persisted
 from lendlake.sources.warehouse import Warehouse
 
 _HASHED_FEATURES = 2**13
@@ -27,19 +28,22 @@ def with_features(rows: DataFrame, numbers: Mapping[str, Column], categories: Ma
     return hasher.transform(rows.withColumns(inputs)).drop(*inputs)
 
 
-def fit(examples: DataFrame, label: str, penalty: float) -> LogisticRegressionModel:
-    """Fit a logistic regression to the ``features`` and the boolean label.
+def fit(examples: DataFrame, label: str, penalty: float, folder: str) -> None:
+    """Fit a logistic regression to the ``features`` and the boolean label, and save it below the folder.
 
     One featureless example of each outcome is added as a prior, so that even no history gives a model.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias(label))
     prior = with_features(prior, {"nothing": F.lit(None)}, {})
     labelled = examples.select(label, "features").union(prior).withColumn(label, F.col(label).cast("double"))
-    return LogisticRegression(labelCol=label, regParam=penalty, maxIter=25, tol=1e-4).fit(labelled)
+    with persisted(labelled):
+        model = LogisticRegression(labelCol=label, regParam=penalty, maxIter=25, tol=1e-4).fit(labelled)
+    model.save(f"{folder}/classifier")
 
 
-def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
-    """Replace the ``features`` with the model's probability of a true label."""
+def with_probability(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the ``features`` with the probability of a true label that the model saved in the folder gives."""
+    model = LogisticRegressionModel.load(f"{folder}/classifier")
     scored = model.transform(rows).withColumn(name, vector_to_array(F.col("probability"))[1])
     return scored.drop("features", "rawPrediction", "probability", "prediction")
 

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +11,10 @@ from lendlake.models import classifier
 from lendlake.operators.joins import lookup
 from lendlake.sources.filesystem import literal
 from lendlake.sources.parallelism import spread
-from lendlake.sources.scratch import persisted
 from lendlake.sources.warehouse import Warehouse
 
 _MODEL = "decline_risk"
+_PENALTY = 0.002
 # Cards are known to the model only by their tokens.
 _PARTIES = ("card_token", "merchant_id")
 _FOLDS = 5
@@ -71,12 +70,10 @@ def train(warehouse: Warehouse, held_out_from: datetime) -> DataFrame:
     decline_rate = history.agg(F.avg(F.col("declined").cast("int"))).first()[0] or 0.0
     for party in _PARTIES:
         _track_records(history, party, decline_rate).write.parquet(f"{folder}/{party}")
-    with persisted(_with_features(history, folder, training=True).select("declined", "features")) as examples:
-        model = classifier.fit(examples, "declined", penalty=0.002)
-    model.save(f"{folder}/classifier")
+    classifier.fit(_with_features(history, folder, training=True), "declined", _PENALTY, folder)
     classifier.promote(warehouse, _MODEL, folder)
 
-    scored = classifier.with_probability(_with_features(labelled.where(~earlier), folder), model, "decline_score")
+    scored = classifier.with_probability(_with_features(labelled.where(~earlier), folder), folder, "decline_score")
     scores = warehouse.publish("decline_scores", scored.select("transaction_id", "transaction_ts", "declined", "decline_score"))
     warehouse.publish("decline_quality", classifier.quality_report(scores, "declined", "decline_score"))
     return scores
@@ -85,6 +82,5 @@ def train(warehouse: Warehouse, held_out_from: datetime) -> DataFrame:
 def score(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Add the saved model's ``decline_score`` to new transactions."""
     folder = classifier.current_model_folder(warehouse, _MODEL)
-    model = LogisticRegressionModel.load(f"{folder}/classifier")
-    scored = classifier.with_probability(_with_features(_with_keys(transactions), folder), model, "decline_score")
+    scored = classifier.with_probability(_with_features(_with_keys(transactions), folder), folder, "decline_score")
     return scored.select(*transactions.columns, "decline_score")

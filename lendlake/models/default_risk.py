@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +9,10 @@ from lendlake.functions import credit_rules as rules
 from lendlake.models import classifier
 from lendlake.operators.credit.customers import with_customer_fields
 from lendlake.sources.parallelism import spread
-from lendlake.sources.scratch import persisted
 from lendlake.sources.warehouse import Warehouse
 
 _MODEL = "default_risk"
+_PENALTY = 0.02
 
 
 def _with_features(records: DataFrame) -> DataFrame:
@@ -42,13 +41,11 @@ def train(warehouse: Warehouse, held_out_from: date, credit_table: str = "credit
     labelled = spread(warehouse[credit_table].read()).where(F.col("payment_status").isin(*rules.STATUSES))
     examples = _with_features(labelled.withColumn("delinquent", rules.is_delinquent()))
     earlier = F.col("record_ts") < F.lit(held_out_from).cast("timestamp_ntz")
-    with persisted(examples.where(earlier).select("delinquent", "features")) as history:
-        model = classifier.fit(history, "delinquent", penalty=0.02)
     folder = classifier.new_model_folder(warehouse, _MODEL)
-    model.save(folder)
+    classifier.fit(examples.where(earlier), "delinquent", _PENALTY, folder)
     classifier.promote(warehouse, _MODEL, folder)
 
-    scored = classifier.with_probability(examples.where(~earlier), model, "risk_score")
+    scored = classifier.with_probability(examples.where(~earlier), folder, "risk_score")
     scores = warehouse.publish("default_risk_scores", scored.select("txid", "record_ts", "delinquent", "risk_score"))
     warehouse.publish("default_risk_quality", classifier.quality_report(scores, "delinquent", "risk_score"))
     return scores
@@ -56,5 +53,5 @@ def train(warehouse: Warehouse, held_out_from: date, credit_table: str = "credit
 
 def score(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Add the saved model's ``risk_score`` to new credit records."""
-    model = LogisticRegressionModel.load(classifier.current_model_folder(warehouse, _MODEL))
-    return classifier.with_probability(_with_features(records), model, "risk_score")
+    folder = classifier.current_model_folder(warehouse, _MODEL)
+    return classifier.with_probability(_with_features(records), folder, "risk_score")

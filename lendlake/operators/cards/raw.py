@@ -5,7 +5,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
@@ -125,10 +125,9 @@ def json_path_profile(staging: DataFrame) -> DataFrame:
     )
     levels, is_object = [], F.col("json_kind") == "object"
     while True:
-        progress = Observation()
         level = level.withColumn("json_kind", F.coalesce(json_kind(F.col("value")), F.lit("unreadable")))
-        levels.append(materialize(level.observe(progress, F.count_if(is_object).alias("objects"))))
-        if not progress.get["objects"]:
+        levels.append(materialize(level))
+        if levels[-1].where(is_object).isEmpty():
             break
         members = F.explode(F.col("value").try_cast("map<string, variant>"))
         level = levels[-1].where(is_object).select("json_path", members, *tallies)

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import lookup
@@ -42,13 +42,13 @@ def paths_to_roots(nodes: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce(F.col("above.depth") + 1, F.lit(0))).alias("depth"),
             F.try_add("path_weight", F.coalesce("above.path_weight", F.lit(0))).alias("path_weight"),
         )
-        progress = Observation()
-        longer = materialize(longer.observe(progress, F.count("next").alias("open")))
+        longer = materialize(longer)
         finished, unfinished = finished.unionByName(longer.where(~is_open)), longer.where(is_open)
+        still_open = unfinished.count()
         # The open node nearest to a root finishes in every pass, so a pass that finishes none leaves only cycles.
-        if progress.get["open"] in (0, open_before):
+        if still_open in (0, open_before):
             return finished.drop("next")
-        open_before = progress.get["open"]
+        open_before = still_open
 
 
 def connected_components(links: DataFrame) -> DataFrame:
