@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
 _END_MARK = "#end#"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"[-0-9][-+.0-9eE]*+"
 _KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
@@ -34,21 +34,16 @@ def text_at(record: Column, path: str) -> Column:
     return F.try_variant_get(record, f"$.{path}", "string")
 
 
-def scalar_text_at(record: Column, path: str, source: Column | None = None) -> Column:
-    """Like ``text_at``, but null for objects and arrays.
-
-    A variant drops trailing zeros and holds at most 38 digits. If the record's ``source`` text is given, the
-    rare number that may have lost digits is read from there again, as it was written.
-    """
-    kind = F.schema_of_variant(value_at(record, path))
-    as_written = record if source is None else F.try_parse_json(_quote_numbers(source))
-    return F.when(kind.isin("STRING", "BIGINT", "BOOLEAN"), text_at(record, path)).when(
-        kind.rlike("^(?:DECIMAL|DOUBLE)"), text_at(as_written, path)
-    )
+def scalar_text_at(record: Column, path: str) -> Column:
+    """Like ``text_at``, but null for objects and arrays."""
+    is_nested = F.schema_of_variant(value_at(record, path)).endswith(">")
+    return F.when(~is_nested, text_at(record, path))
 
 
-def _quote_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})', '$1"$2"')
+def quote_numbers(text: Column) -> Column:
+    """The JSON text with its numbers as strings, since a variant drops trailing zeros and digits beyond 38."""
+    up_to_number = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
+    return F.regexp_replace(text, rf"\G({up_to_number})({JSON_NUMBER})(?=\s*+[,\]}}])", '$1"$2"')
 
 
 def unless_json_null(value: Column) -> Column:

@@ -14,8 +14,8 @@ from lendlake.operators.merge import unknown_to
 from lendlake.sources.card_stage import read_files
 from lendlake.sources.filesystem import list_files
 from lendlake.sources.parallelism import spread
-from lendlake.sources.scratch import persisted
-from lendlake.sources.table import Mark, Table
+from lendlake.sources.scratch import materialized, persisted
+from lendlake.sources.table import Mark
 from lendlake.sources.warehouse import Warehouse
 
 _FILES_PER_COMMIT = 100_000
@@ -53,17 +53,11 @@ def files_to_approvals(warehouse: Warehouse, stage: str, now: datetime | None =
     return approval_summary(transactions.read())
 
 
-def insert_unknown(transactions: Table, rows: DataFrame, mark: Mark | None = None) -> None:
-    """The insert-only merge: append the rows whose id the table lacks, and all rows without an id."""
-    if not transactions.has(mark):
-        with persisted(rows, eager=True):
-            transactions.append(unknown_to(transactions.read(), rows, changes.KEY), mark)
-
-
 def insert_missing(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Add every staged transaction whose id ``card_transactions`` lacks, leaving its rows alone."""
-    staged = raw.typed_view(spread(warehouse["card_staging"].read()))
-    insert_unknown(warehouse["card_transactions"], changes.as_transactions(staged, clock(now)))
+    """The insert-only merge: add every staged record whose id ``card_transactions`` lacks, or that has no id."""
+    transactions, staged = warehouse["card_transactions"], raw.typed_view(spread(warehouse["card_staging"].read()))
+    with materialized(changes.as_transactions(staged, clock(now))) as source:
+        transactions.append(unknown_to(transactions.read(), source, changes.KEY))
 
 
 def append_shifted(

@@ -15,7 +15,7 @@ from lendlake.operators.merge import upsert
 from lendlake.operators.privacy import RETENTION_YEARS, hash_cards, is_expired, needs_hashing
 from lendlake.operators.ranking import greatest_first, one_per_key
 from lendlake.sources.parallelism import spread
-from lendlake.sources.scratch import persisted
+from lendlake.sources.scratch import materialized
 from lendlake.sources.table import Mark, Table
 from lendlake.sources.warehouse import Warehouse
 
@@ -25,9 +25,9 @@ _CLAIM = "claimed_files"
 def merge_changes(transactions: Table, changes: DataFrame, mark: Mark | None = None) -> None:
     """Upsert net changes, one per id, into the table. Known transactions keep their ``source_file``."""
     if not transactions.has(mark):
-        with persisted(changes):
-            if changes.count():
-                transactions.rewrite(lambda rows: with_match(rows, changes, KEY), lambda rows: _merged(rows, changes), mark)
+        with materialized(changes) as net:
+            if not net.isEmpty():
+                transactions.rewrite(lambda rows: with_match(rows, net, KEY), lambda rows: _merged(rows, net), mark)
 
 
 def upsert_pending(warehouse: Warehouse, now: datetime | None = None) -> None:
@@ -71,8 +71,8 @@ def nightly_maintenance(warehouse: Warehouse, now: datetime | None = None, years
         )
 
     for changes, mark in _consume_pending(warehouse, now):
-        with persisted(changes, eager=True):
-            maintain(changes, mark)
+        with materialized(changes) as net:
+            maintain(net, mark)
     night = Mark("nightly_maintenance", int(now.timestamp()))
     warehouse["dq_metrics"].append(row_count_snapshot(transactions.read(), now), night)
 

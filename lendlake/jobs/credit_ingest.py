@@ -1,7 +1,6 @@
 """Batch loads of the credit feed. Whatever a table refuses goes to ``credit_rejects`` and stops nothing."""
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,8 +63,8 @@ def stage_feed(warehouse: Warehouse, feed: str, stage: str, batch_size: int = BA
 def load_stage(warehouse: Warehouse, stage: str, table: str = LENIENT_TABLE, strict: bool = False) -> None:
     """Append each staged Parquet file to the table once, matching its columns by their exact names."""
     for files, mark in unhandled_files(warehouse, f"{table}_stage", stage, warehouse["credit_rejects"]):
-        checked = [validation.check_staged(rows, strict or table == STRICT_TABLE) for rows in read_layouts(files)]
-        store_checked(warehouse, reduce(DataFrame.unionByName, checked), table, mark)
+        checked = validation.check_staged(read_layouts(files), strict or table == STRICT_TABLE)
+        store_checked(warehouse, checked, table, mark)
 
 
 def batch_load(
@@ -97,6 +96,6 @@ def upsert_feed(warehouse: Warehouse, lines: DataFrame, table: str = "credit_rec
         def newest(rows: DataFrame) -> DataFrame:
             candidates = rows.unionByName(reports.select(*rows.columns, "line_id"), allowMissingColumns=True)
             ties = [(F.to_json(name) if name == "customer" else F.col(name)).asc_nulls_last() for name in rows.columns]
-            return one_per_key(candidates, "txid", [F.desc_nulls_last("record_ts"), F.desc_nulls_last("line_id"), *ties])
+            return one_per_key(candidates, "txid", [F.desc("record_ts"), F.desc("line_id"), *ties])
 
         target.rewrite(contested, newest)

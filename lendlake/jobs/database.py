@@ -2,13 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake import schemas
 from lendlake.operators.credit.customers import with_customer
 from lendlake.operators.records import with_json
+from lendlake.sources.parallelism import spread
 from lendlake.sources.table import Table
+from lendlake.sources.warehouse import Warehouse
 
 TABLES = {
     "credit_strict": schemas.CREDIT,
@@ -21,23 +23,14 @@ TABLES = {
 
 
 def create_tables(
-    spark: SparkSession,
-    location: str,
-    database: str = "lendlake",
-    credit_records: DataFrame | None = None,
-    staging: DataFrame | None = None,
-    transactions: DataFrame | None = None,
+    warehouse: Warehouse, location: str, database: str = "lendlake", credit_table: str = "credit_lenient"
 ) -> DataFrame:
-    """Create or replace the six tables below ``location``, fill them with the given rows, and return their sizes.
+    """Create or replace the six tables below ``location``, fill them from the warehouse, and return their sizes.
 
-    JSON texts become queryable variants. The database is a snapshot: run this again to publish later rows. Its
-    tables are external, so replacing one deletes no file.
+    JSON texts become queryable variants, and ``credit_table`` fills ``credit_lenient``. The database is a snapshot:
+    run this again to publish later rows. Its tables are external, so replacing one deletes no file.
     """
-    contents = {
-        "credit_lenient": None if credit_records is None else with_customer(credit_records),
-        "staging": None if staging is None else with_json(staging, "raw", F.col("raw_json")),
-        "analytical": transactions,
-    }
+    spark, contents = warehouse.spark, _contents(warehouse, credit_table)
     quoted = "`" + database.replace("`", "``") + "`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION :location", args={"location": location})
     sizes = []
@@ -53,3 +46,15 @@ def create_tables(
         columns = F.lit(len(stored.columns)).alias("column_count")
         sizes.append(stored.agg(F.lit(name).alias("table_name"), columns, F.count("*").alias("row_count")))
     return reduce(DataFrame.unionByName, sizes)
+
+
+def _contents(warehouse: Warehouse, credit_table: str) -> dict[str, DataFrame]:
+    """The rows for each table that has a counterpart in the warehouse."""
+    renamed = {"credit_lenient": credit_table, "staging": "card_staging", "analytical": "card_transactions"}
+    sources = {name: warehouse[renamed.get(name, name)] for name in TABLES}
+    contents = {name: source.read() for name, source in sources.items() if source.version}
+    if "credit_lenient" in contents:
+        contents["credit_lenient"] = with_customer(spread(contents["credit_lenient"]))
+    if "staging" in contents:
+        contents["staging"] = with_json(spread(contents["staging"]), "raw", F.col("raw_json"))
+    return contents

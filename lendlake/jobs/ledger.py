@@ -10,7 +10,9 @@ from lendlake.sources.table import Mark, Table
 from lendlake.sources.warehouse import Warehouse
 
 
-def unhandled_files(warehouse: Warehouse, job: str, folder: str, last_output: Table) -> Iterator[tuple[DataFrame, Mark]]:
+def unhandled_files(
+    warehouse: Warehouse, job: str, folder: str, last_output: Table
+) -> Iterator[tuple[DataFrame, Mark]]:
     """The ``path`` of the files that the job still has to handle, with the mark for all that it writes for them.
 
     Files are entered in the job's ledger before any work begins, and count as handled once ``last_output`` has

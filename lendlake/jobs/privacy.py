@@ -9,7 +9,7 @@ from lendlake.operators import privacy
 from lendlake.operators.credit.customers import with_email
 from lendlake.operators.joins import with_match, without_match
 from lendlake.sources.parallelism import spread
-from lendlake.sources.scratch import persisted
+from lendlake.sources.scratch import materialized, persisted
 from lendlake.sources.table import Table
 from lendlake.sources.warehouse import Warehouse
 
@@ -36,14 +36,16 @@ def read_as(warehouse: Warehouse, table: str, role: str) -> DataFrame:
 
 
 def publish_extract(
-    warehouse: Warehouse, credit_table: str = "credit_records", smallest_group: int = privacy.SMALLEST_GROUP
+    warehouse: Warehouse, credit_table: str = "credit_lenient", smallest_group: int = privacy.SMALLEST_GROUP
 ) -> DataFrame:
     """Publish the credit records as ``credit_extract``, without direct identifiers and with rare traits blanked."""
     with persisted(privacy.pseudonymize(spread(warehouse[credit_table].read()))) as pseudonymized:
         return warehouse.publish("credit_extract", privacy.suppress_rare(pseudonymized, smallest_group))
 
 
-def answer_access_requests(warehouse: Warehouse, requests: DataFrame, credit_table: str = "credit_records") -> DataFrame:
+def answer_access_requests(
+    warehouse: Warehouse, requests: DataFrame, credit_table: str = "credit_lenient"
+) -> DataFrame:
     """Gather each requester's whole rows in ``access_cards`` and ``access_credit``, and return an overview.
 
     Files are sorted by ``request_id``, so fetching one request skips most of them.
@@ -62,10 +64,11 @@ def answer_access_requests(warehouse: Warehouse, requests: DataFrame, credit_tab
         utc_date("transaction_ts").alias("record_date"),
         F.col("amount").try_cast("decimal(38,2)").alias("amount"),
     )
-    return overview.union(credit.select("request_id", F.lit(credit_table), "txid", F.to_date("record_ts"), "loan_amount"))
+    loans = credit.select("request_id", F.lit(credit_table), "txid", F.to_date("record_ts"), "loan_amount")
+    return overview.union(loans)
 
 
-def carry_out_erasures(warehouse: Warehouse, requests: DataFrame, credit_table: str = "credit_records") -> DataFrame:
+def carry_out_erasures(warehouse: Warehouse, requests: DataFrame, credit_table: str = "credit_lenient") -> DataFrame:
     """Delete the card and credit rows of every erasure request without a receipt, and return all receipts.
 
     What a request matches is put down in ``erasure_matches`` before anything is deleted. So a run that stopped
@@ -77,9 +80,12 @@ def carry_out_erasures(warehouse: Warehouse, requests: DataFrame, credit_table:
     def not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
         return without_match(rows, table.read(), "request_id") if table.version else rows
 
-    with persisted(not_yet_in(receipts, privacy.requests_of_type(requests, "ERASURE")), eager=True) as due:
+    with materialized(not_yet_in(receipts, privacy.requests_of_type(requests, "ERASURE"))) as due:
         matches.append(privacy.match_counts(not_yet_in(matches, due), cards.read(), spread(credit.read())))
-        cards.rewrite(lambda rows: with_match(rows, due, "card_number"), lambda rows: without_match(rows, due, "card_number"))
+        cards.rewrite(
+            lambda rows: with_match(rows, due, "card_number"),
+            lambda rows: without_match(rows, due, "card_number"),
+        )
         credit.rewrite(
             lambda rows: with_match(with_email(rows), due, "email"),
             lambda rows: without_match(with_email(spread(rows)), due, "email"),

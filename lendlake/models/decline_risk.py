@@ -74,7 +74,8 @@ def train(warehouse: Warehouse, held_out_from: datetime) -> DataFrame:
     classifier.promote(warehouse, _MODEL, folder)
 
     scored = classifier.with_probability(_with_features(labelled.where(~earlier), folder), folder, "decline_score")
-    scores = warehouse.publish("decline_scores", scored.select("transaction_id", "transaction_ts", "declined", "decline_score"))
+    scored = scored.select("transaction_id", "transaction_ts", "declined", "decline_score")
+    scores = warehouse.publish("decline_scores", scored)
     warehouse.publish("decline_quality", classifier.quality_report(scores, "declined", "decline_score"))
     return scores
 

@@ -33,7 +33,7 @@ def _with_features(records: DataFrame) -> DataFrame:
     return featured.select(*records.columns, "features")
 
 
-def train(warehouse: Warehouse, held_out_from: date, credit_table: str = "credit_records") -> DataFrame:
+def train(warehouse: Warehouse, held_out_from: date, credit_table: str = "credit_lenient") -> DataFrame:
     """Learn from the records before a day, save the model, and return its scores for the records since.
 
     The scores are published as ``default_risk_scores`` and their quality as ``default_risk_quality``.

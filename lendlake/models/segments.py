@@ -47,7 +47,9 @@ def with_segments(customers: DataFrame, segments: int = 5, starts: int = 3) -> D
     return best.transform(points).drop("features")
 
 
-def publish_segments(warehouse: Warehouse, year: int, credit_table: str = "credit_records", segments: int = 5) -> DataFrame:
+def publish_segments(
+    warehouse: Warehouse, year: int, credit_table: str = "credit_lenient", segments: int = 5
+) -> DataFrame:
     """Publish and return ``customer_clusters``, and describe each segment in ``cluster_profiles``."""
     customers = materialize(customer_features(spread(warehouse[credit_table].read()), year))
     clusters = warehouse.publish("customer_clusters", with_segments(customers, segments))

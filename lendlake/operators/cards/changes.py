@@ -95,7 +95,8 @@ def from_earliest_file(records: DataFrame) -> DataFrame:
     """
     arrival = F.struct("modified_at", "source_file")
     earliest = records.groupBy(KEY).agg(F.min(arrival).alias("_earliest"))
-    return lookup(records, earliest, [KEY]).where(F.col(KEY).isNull() | (arrival == F.col("_earliest"))).drop("_earliest")
+    comes_first = F.col(KEY).isNull() | (arrival == F.col("_earliest"))
+    return lookup(records, earliest, [KEY]).where(comes_first).drop("_earliest")
 
 
 def change_history(staging: DataFrame) -> DataFrame:
@@ -124,11 +125,11 @@ def reconcile_layers(staging: DataFrame, transactions: DataFrame, consumed: Data
         )
     )
     compared = lookup(transactions.select(KEY, values), staged.select(KEY, "latest"), [KEY], "inner")
-    stored = compared.groupBy(F.struct(KEY).alias("id")).agg(
+    stored = compared.groupBy(KEY).agg(
         F.count("*").alias("table_rows"), F.every(F.col("values").eqNullSafe(F.col("latest.values"))).alias("agrees")
     )
     status = F.when(F.col("agrees").isNull(), "missing").when(F.col("agrees"), "in_sync").otherwise("differs")
-    report = staged.join(stored.select("id.*", "table_rows", "agrees"), KEY, "left").select(
+    report = staged.join(stored, KEY, "left").select(
         KEY,
         "staged_rows",
         F.coalesce("table_rows", F.lit(0)).alias("table_rows"),

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType, StringType
 
 from lendlake.functions.json_values import json_kind
 from lendlake.operators.joins import flag_matches
-from lendlake.operators.records import field_value, with_json
+from lendlake.operators.records import with_fields, with_json
 from lendlake.schemas import CARD_FIELDS, Field
 from lendlake.sources.card_stage import split_arrays
 from lendlake.sources.scratch import materialize
@@ -76,13 +76,9 @@ def load_report(files: DataFrame, staging: DataFrame) -> DataFrame:
 
 def with_card_fields(staging: DataFrame, fields: Sequence[Field] = CARD_FIELDS) -> DataFrame:
     """Add typed columns from a ``raw_json`` text or a ``raw`` variant. What is absent or does not convert is null."""
-    if "raw_json" in staging.columns:
-        source = F.col("raw_json")
-        parsed = with_json(staging, "raw", source)
-    else:
-        source, parsed = None, staging
-    values = [field_value(F.col("raw"), field, source, NULL_TOKENS).alias(field.column) for field in fields]
-    return parsed.select(*staging.columns, *values)
+    source = "raw_json" if "raw_json" in staging.columns else "raw"
+    typed = with_fields(staging, source, CARD_FIELDS, fields, NULL_TOKENS)
+    return typed.select(*staging.columns, *[field.column for field in fields])
 
 
 def typed_view(staging: DataFrame, amount_scale: int = 0) -> DataFrame:

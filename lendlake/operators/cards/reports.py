@@ -126,7 +126,9 @@ def refund_matching(transactions: DataFrame) -> DataFrame:
         .groupBy(*moment)
         .agg(F.min(F.when(is_approved(PURCHASE), purchase)).alias("own"), F.max(is_approved(REFUND)).alias("asked"))
     )
-    timeline = scan_in_order(timeline, pair, ["transaction_ts"], transactions.count(), earlier=last_before(F.col("own")))
+    timeline = scan_in_order(
+        timeline, pair, ["transaction_ts"], transactions.count(), earlier=last_before(F.col("own"))
+    )
     answers = timeline.where("asked").select(*moment, F.coalesce("own", "earlier").alias("purchase"))
     return lookup(transactions.where(is_approved(REFUND)), answers, moment).select(
         F.col("transaction_id").alias("refund_id"),
@@ -166,22 +168,20 @@ def active_cards_estimate(transactions: DataFrame) -> DataFrame:
 
 
 def heavy_merchants_estimate(transactions: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """The merchants with at least ``share`` of the transactions, from one pass with sketches of a fixed size.
+    """The merchants with at least ``share`` of the transactions, from sketches whose size is fixed by ``error``.
 
     Counts are off by at most ``error`` of the total. No such merchant is missed; one within twice the error below
     the share may be reported as well.
     """
-    tracked, threshold = math.ceil(4 / error), share - error
-    sketches = (
+    tracked = math.ceil(6 / error)
+    estimates = (
         transactions.where(F.col("merchant_id").isNotNull())
         .select("merchant_id", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(merchant_id, {tracked})").alias("sketch"))
-    )
-    merged = sketches.agg(
-        F.sum("rows").alias("total_transactions"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
-    )
-    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (threshold - error))})"))
-    return merged.select(leaders.alias("merchant_id", "est_transactions"), "total_transactions").where(
-        F.col("est_transactions") >= F.col("total_transactions") * threshold
+        .agg(F.expr(f"approx_top_k(merchant_id, {tracked}, {tracked})").alias("frequent"))
+        .select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("merchant_id"))
+        .agg(F.sum("count").alias("est_transactions"))
+        .withColumn("total_transactions", transactions.agg(F.count("merchant_id")).scalar())
     )
+    return estimates.where(F.col("est_transactions") >= F.col("total_transactions") * (share - error))

@@ -12,7 +12,7 @@ from lendlake.operators.graphs import connected_components
 from lendlake.operators.joins import lookup
 from lendlake.operators.ordered import last_before, scan_in_order
 from lendlake.operators.ranking import numbered, top_per_key
-from lendlake.operators.records import field_value, with_json
+from lendlake.operators.records import with_fields, with_json
 from lendlake.schemas import CREDIT_COLUMNS, CUSTOMER_FIELDS
 from lendlake.sources.scratch import materialize
 
@@ -27,10 +27,9 @@ def with_customer(records: DataFrame) -> DataFrame:
 
 def with_customer_fields(records: DataFrame, *names: str) -> DataFrame:
     """Add the named fields of the customer, or all of them, as typed columns."""
-    source = F.col("customer_json") if "customer_json" in records.columns else None
+    source = "customer" if "customer" in records.columns else "customer_json"
     fields = [field for field in CUSTOMER_FIELDS if not names or field.column in names]
-    values = [field_value(F.col("customer"), field, source).alias(field.column) for field in fields]
-    return with_customer(records).select(*records.columns, *values)
+    return with_fields(records, source, CUSTOMER_FIELDS, fields).select(*records.columns, *[f.column for f in fields])
 
 
 def with_email(records: DataFrame, *names: str) -> DataFrame:
@@ -108,7 +107,9 @@ def status_transitions(records: DataFrame) -> DataFrame:
         .groupBy("email", "record_ts")
         .agg(F.max(F.array_position(statuses, F.col("payment_status")).cast("int")).alias("severity"))
     )
-    steps = scan_in_order(observations, ["email"], ["record_ts"], records.count(), earlier=last_before(F.col("severity")))
+    steps = scan_in_order(
+        observations, ["email"], ["record_ts"], records.count(), earlier=last_before(F.col("severity"))
+    )
     counts = steps.where(F.col("earlier").isNotNull()).groupBy("earlier", "severity").count()
     return counts.select(
         F.element_at(statuses, F.col("earlier")).alias("from_status"),
@@ -163,5 +164,7 @@ def customer_identity(records: DataFrame) -> DataFrame:
         .join(connected_components(links).withColumnRenamed("node", "email"), "email", "left")
         .select("email", F.coalesce("smallest", "email").alias("customer_key"), "records")
     )
-    groups = keyed.groupBy("customer_key").agg(F.count("*").alias("group_emails"), F.sum("records").alias("group_records"))
+    groups = keyed.groupBy("customer_key").agg(
+        F.count("*").alias("group_emails"), F.sum("records").alias("group_records")
+    )
     return lookup(keyed, groups, ["customer_key"]).select("email", *groups.columns)

@@ -5,6 +5,9 @@ sent and a ``reason``: its violations as ``field:violation``, joined by commas.
 ``bad_value`` and ``too_long``; the strict one also refuses ``missing_key`` and ``null_value``.
 """
 
+from collections.abc import Sequence
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -21,8 +24,8 @@ from pyspark.sql.types import (
 from lendlake.functions.conversions import convert
 from lendlake.functions.json_values import starts_as_object, unless_json_null, value_at
 from lendlake.operators.joins import lookup, with_match
-from lendlake.operators.records import computed_once, field_value, with_json
-from lendlake.schemas import CREDIT_COLUMNS, CREDIT_FIELDS, Field
+from lendlake.operators.records import CUT, PARSED, computed_once, was_cut, with_fields, with_json
+from lendlake.schemas import CREDIT_FIELDS, Field
 from lendlake.sources.credit_stage import SOURCE_FILE
 from lendlake.sources.scratch import materialize
 
@@ -36,43 +39,58 @@ class FeedError(ValueError):
 
 def check_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
     """Type and check the ``line_text`` of each feed line that is not blank. A ``line_id`` is kept."""
-    text, record = F.col("line_text"), F.col("_record")
-    parsed = with_json(lines.where(text.rlike(r"(?U)\S")), "_record", F.when(starts_as_object(text), text))
-    typed = parsed.withColumns({field.column: field_value(record, field, text) for field in CREDIT_FIELDS})
-    violations = [
-        _violation(field, strict, value_at(record, field.path).isNull(), F.is_variant_null(value_at(record, field.path)))
-        for field in CREDIT_FIELDS
-    ]
-    reason = F.when(record.isNull(), f"*:{BAD_JSON}").otherwise(F.concat_ws(",", *violations))
-    checked = _with_reason(typed, reason, text).withColumnRenamed("feed_file", "source_file")
-    return checked.drop("_record", "line_text")
-
-
-def check_staged(staged: DataFrame, strict: bool = True) -> DataFrame:
-    """Match staged columns by their exact names, then convert and check them.
-
-    An absent column is null and an unknown one is ignored.
+    filled = lines.where(F.col("line_text").rlike(r"(?U)\S"))
+    typed = with_fields(filled, "line_text", CREDIT_FIELDS, CREDIT_FIELDS)
+    checked = _with_reason(typed, _line_violations(strict), F.col("line_text"))
+    return checked.withColumnRenamed("feed_file", "source_file").drop(CUT, PARSED, "line_text")
+
+
+@cache
+def _line_violations(strict: bool) -> Column:
+    record, violations = F.col(PARSED), []
+    for field in CREDIT_FIELDS:
+        sent = value_at(record, field.path)
+        violations.append(_violation(field, strict, ~was_cut() & sent.isNull(), F.is_variant_null(sent)))
+    is_object = was_cut() | (record.isNotNull() & starts_as_object(F.col("line_text")))
+    return F.when(is_object, F.concat_ws(",", *violations)).otherwise(f"*:{BAD_JSON}")
+
+
+def check_staged(layouts: Sequence[DataFrame], strict: bool = True) -> DataFrame:
+    """Match the columns of staged frames by their exact names, then convert and check all their rows.
+
+    An absent column is null and an unknown one is ignored. A customer that is not readable JSON is null too.
     """
-    layout = {column.name: column.dataType for column in staged.schema}
-    matched = {field.column: field.path.upper() for field in CREDIT_FIELDS if field.path.upper() in layout}
-    absent = F.lit(None).cast("string")
-    texts = [
-        (_as_text(F.col(matched[column]), layout[matched[column]]) if column in matched else absent).alias(column)
-        for column in CREDIT_COLUMNS
-    ]
-    sent = F.col("_sent")
-    rows = staged.select(F.col(SOURCE_FILE).alias("source_file"), F.struct(*texts).alias("_sent"))
-    typed = with_json(rows, "customer", sent["customer"]).withColumns(
-        {
-            f.column: unless_json_null(F.col(f.column)) if f.column == "customer" else convert(sent[f.column], f.data_type)
-            for f in CREDIT_FIELDS
-        }
+    rows = reduce(DataFrame.unionByName, map(_matched_by_name, layouts))
+    values, violations = _staged_columns(strict)
+    typed = with_json(rows, "customer", F.col("_sent.customer")).withColumns(values)
+    return _with_reason(typed, violations, F.to_json("_sent")).drop("_sent", "_absent")
+
+
+def _matched_by_name(staged: DataFrame) -> DataFrame:
+    types = {column.name: column.dataType for column in staged.schema}
+    texts, absent = [], []
+    for field in CREDIT_FIELDS:
+        name = field.path.upper()
+        if name not in types:
+            absent.append(F.lit(field.column))
+        text = _as_text(F.col(name), types[name]) if name in types else F.lit(None).cast("string")
+        texts.append(text.alias(field.column))
+    return staged.select(
+        F.col(SOURCE_FILE).alias("source_file"),
+        F.struct(*texts).alias("_sent"),
+        F.array(*absent).cast("array<string>").alias("_absent"),
     )
-    violations = [
-        _violation(f, strict, F.lit(f.column not in matched), sent[f.column].isNull() | F.lit(f.column == "customer"))
-        for f in CREDIT_FIELDS
-    ]
-    return _with_reason(typed, F.concat_ws(",", *violations), F.to_json(sent)).drop("_sent")
+
+
+@cache
+def _staged_columns(strict: bool) -> tuple[dict[str, Column], Column]:
+    values, violations = {}, []
+    for field in CREDIT_FIELDS:
+        sent, is_json = F.col(f"_sent.{field.column}"), isinstance(field.data_type, VariantType)
+        values[field.column] = unless_json_null(F.col(field.column)) if is_json else convert(sent, field.data_type)
+        is_null = F.lit(True) if is_json else sent.isNull()
+        violations.append(_violation(field, strict, F.array_contains("_absent", field.column), is_null))
+    return values, F.concat_ws(",", *violations)
 
 
 def _as_text(value: Column, data_type: DataType) -> Column:
@@ -133,7 +151,8 @@ def first_errors(lines: DataFrame) -> DataFrame:
         .when(reason.contains(MISSING_KEY), MISSING_KEY)
         .when(reason.isNotNull(), BAD_VALUE)
     )
-    verdicts = materialize(check_lines(lines).select(F.col("source_file").alias("feed_file"), line_id, gravest.alias("reason")))
+    checked = check_lines(lines).withColumnRenamed("source_file", "feed_file")
+    verdicts = materialize(checked.select("feed_file", line_id, gravest.alias("reason")))
     stops = (
         verdicts.where(reason.isNotNull())
         .groupBy("feed_file")
@@ -142,9 +161,9 @@ def first_errors(lines: DataFrame) -> DataFrame:
     loads = F.col("first_bad_line_id").isNull() | (line_id < F.col("first_bad_line_id"))
     counts = (
         lookup(verdicts.drop("reason"), stops, ["feed_file"])
-        .groupBy(F.struct(*stops.columns).alias("stop"))
+        .groupBy(*stops.columns)
         .agg(F.count("*").alias("record_lines"), F.count_if(loads).alias("lines_before_stop"))
-        .select("stop.feed_file", "record_lines", "lines_before_stop", "stop.first_bad_line_id", "stop.reason")
+        .select("feed_file", "record_lines", "lines_before_stop", "first_bad_line_id", "reason")
     )
     all_files = lines.select("feed_file").distinct()
     return all_files.join(counts, "feed_file", "left").fillna(0, ["record_lines", "lines_before_stop"])

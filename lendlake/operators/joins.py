@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows of any skew to a frame that has one row per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A side that was
-    just grouped by the same keys needs none, which would silently turn the splitting off. Restating its keys as
-    expressions gives it that shuffle, and costs nothing when it is broadcast.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and no later step
+    counts on the join's partitioning. So grouping by the same keys just before or after the join would silently
+    turn the splitting off. Restating the keys as expressions prevents both, and costs a broadcast join nothing.
     """
-    restated = {key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
-    return rows.join(per_key.withColumns(restated), list(keys), how)
+    restated = {key: F.greatest(key, key) for key in keys}
+    return rows.join(per_key.withColumns(restated), list(keys), how).withColumns(restated)
 
 
 def with_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

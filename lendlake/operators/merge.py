@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import lookup, with_match, without_match
+from lendlake.operators.joins import lookup
 
 
 def unknown_to(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """The source rows whose key the target lacks: all that an insert-only merge adds.
 
-    The target's keys are cut down to those of the source first. A small source is broadcast for that, so a
-    large target is only scanned, where a plain anti join would shuffle it.
+    A plain anti join would shuffle the whole target. Here its keys are cut down to those of the source first: Spark
+    moves that filter into the scan if the source fits in a broadcast, and otherwise shuffles distinct keys only.
     """
-    return without_match(source, with_match(target.select(key), source, key), key)
+    known = target.select(key).distinct().join(source.select(key).distinct(), key, "left_semi")
+    return lookup(source, known, [key], "left_anti").select(*source.columns)
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -21,7 +21,7 @@ SMALLEST_GROUP = 5
 
 # The sensitive fields of a card transaction: sensitivity, reason and recommended action.
 SENSITIVE_FIELDS = {
-    "card_number": ("HIGH", "Can be used to pay, and points to one holder", "Mask on read, hash at rest, limit readers"),
+    "card_number": ("HIGH", "Can be used to pay; points to one holder", "Mask on read, hash at rest, limit readers"),
     "transaction_id": ("MEDIUM", "Leads to a person only through other systems", "Replace by a token before sharing"),
     "merchant_id": ("LOW", "Names a business, not a person", "Grant by role"),
 }
@@ -88,12 +88,14 @@ def pseudonymize(records: DataFrame) -> DataFrame:
     """Credit records without direct identifiers: a token, coarse ``traits`` and the facts of the loan."""
     people = with_email(records, "dob", "state", "employment_status")
     people = people.withColumn("birth_decade", F.year("dob") - F.pmod(F.year("dob"), F.lit(10)))
-    return people.select(token("email").alias("customer_token"), F.struct(*_QUASI_IDENTIFIERS).alias("traits"), *_LOAN_FACTS)
+    traits = F.struct(*_QUASI_IDENTIFIERS).alias("traits")
+    return people.select(token("email").alias("customer_token"), traits, *_LOAN_FACTS)
 
 
 def suppress_rare(pseudonymized: DataFrame, smallest_group: int = SMALLEST_GROUP) -> DataFrame:
     """Blank the traits that fewer than ``smallest_group`` customers share, as they would single people out."""
-    groups = pseudonymized.groupBy("traits").agg((F.count_distinct("customer_token") < smallest_group).alias("suppressed"))
+    is_rare = F.count_distinct("customer_token") < smallest_group
+    groups = pseudonymized.groupBy("traits").agg(is_rare.alias("suppressed"))
     shown = [F.when(~F.col("suppressed"), F.col("traits")[name]).alias(name) for name in _QUASI_IDENTIFIERS]
     return lookup(pseudonymized, groups, ["traits"]).select("customer_token", *shown, "suppressed", *_LOAN_FACTS)
 

@@ -1,4 +1,14 @@
-"""From JSON text to typed columns, parsing each text once."""
+"""From JSON records to typed columns, reading each record once.
+
+Senders write nearly all records in one layout: the same keys in the same order, no nulls and no escapes. A
+single pattern checks and cuts such a record at a third of the cost of parsing it and looking up its fields. Every
+other record goes through Spark's variant parser, with the same result.
+"""
+
+import re
+from collections.abc import Sequence
+from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +16,10 @@ from pyspark.sql.types import StringType, VariantType
 
 from lendlake.functions.conversions import convert, null_tokens
 from lendlake.functions.json_values import (
+    JSON_NUMBER,
     enclosed_value,
     parse_enclosed,
+    quote_numbers,
     scalar_text_at,
     text_at,
     unless_json_null,
@@ -15,6 +27,9 @@ from lendlake.functions.json_values import (
 )
 from lendlake.schemas import Field
 
+# Working columns: the values of a record in the usual layout, and the variant of any other readable record.
+CUT, PARSED = "_cut", "_parsed"
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a costly value.
@@ -31,13 +46,66 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return computed_once(enclosed, name, enclosed_value(F.col(name)))
 
 
-def field_value(record: Column, field: Field, source: Column | None = None, nulls: tuple[str, ...] = ()) -> Column:
-    """The field of a parsed record in its type. It is null if it is absent, one of ``nulls`` or does not convert.
+def with_fields(
+    rows: DataFrame, source: str, layout: Sequence[Field], wanted: Sequence[Field], nulls: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ``wanted`` fields of the record in the column ``source``, a JSON text or a variant.
 
-    A number or boolean in quotes counts as the bare value. ``source`` is the record's text, if it is at hand.
+    A value is null if it is absent, is one of the texts in ``nulls`` or does not convert. A number or boolean in
+    quotes counts as the bare value. ``layout`` has all fields of the record in the order that senders use. The
+    result has working columns too, so callers select what they need.
     """
-    if isinstance(field.data_type, VariantType):
-        return unless_json_null(value_at(record, field.path))
-    if isinstance(field.data_type, StringType):
-        return null_tokens(scalar_text_at(record, field.path, source), nulls)
-    return convert(text_at(record, field.path), field.data_type)
+    is_text = isinstance(rows.schema[source].dataType, StringType)
+    cut, found, converted = _field_columns(source, is_text, tuple(layout), tuple(wanted), tuple(nulls))
+    if is_text:
+        rows = with_json(computed_once(rows, CUT, cut), PARSED, F.when(~was_cut(), quote_numbers(F.col(source))))
+    # In two steps, because a conversion mentions its input twice and Spark would look the field up twice.
+    return rows.withColumns(found).withColumns(converted)
+
+
+@cache
+def was_cut() -> Column:
+    """Whether the record was in the usual layout, which means that it has all its fields and none is null."""
+    return F.get(CUT, 0).eqNullSafe("{")
+
+
+@cache
+def _field_columns(
+    source: str, is_text: bool, layout: tuple[Field, ...], wanted: tuple[Field, ...], nulls: tuple[str, ...]
+) -> tuple[Column, dict[str, Column], dict[str, Column]]:
+    """The expressions of ``with_fields``. Streams need them for every batch, and they are slow to build."""
+    paths = [field.path for field in layout if field.path in {field.path for field in wanted}]
+    pattern = rf"(?s)\A(?:(\{{){_members_pattern(layout, paths)}\}}\z|.*+)"
+    values = [f"${2 * number}${2 * number + 1}" for number in range(1, len(paths) + 1)]
+    cut = F.split(F.regexp_replace(source, pattern, "\t".join(["$1", *values])), "\t")
+
+    record = F.col(PARSED if is_text else source)
+    found, converted = {}, {}
+    for field in wanted:
+        from_cut, value = F.get(CUT, paths.index(field.path) + 1), F.col(field.column)
+        if isinstance(field.data_type, VariantType):
+            from_cut = F.try_parse_json(from_cut)
+            from_variant = value_at(F.try_parse_json(source) if is_text else record, field.path)
+            converted[field.column] = unless_json_null(value)
+        elif isinstance(field.data_type, StringType):
+            from_variant, converted[field.column] = scalar_text_at(record, field.path), null_tokens(value, nulls)
+        else:
+            from_variant, converted[field.column] = text_at(record, field.path), convert(value, field.data_type)
+        found[field.column] = F.when(was_cut(), from_cut).otherwise(from_variant) if is_text else from_variant
+    return cut, found, converted
+
+
+def _members_pattern(fields: Sequence[Field], captured: Sequence[str], depth: int = 0) -> str:
+    """Matches the inside of an object with just these fields. A captured value is in one of two groups."""
+    members = []
+    for key, group in groupby(fields, key=lambda field: field.path.split(".")[depth]):
+        field, *siblings = group
+        opening = "(" if field.path in captured else "(?:"
+        if field.path.count(".") > depth:
+            value = rf"\{{{_members_pattern([field, *siblings], captured, depth + 1)}\}}"
+        elif field.members:
+            value = rf"{opening}){opening}\{{{_members_pattern(field.members, ())}\}})"
+        else:
+            value = rf'(?:"{opening}[^"\\\x00-\x1f]*+)"|{opening}{JSON_NUMBER}|true|false))'
+        members.append(f'"{re.escape(key)}": ?+{value}')
+    return ", ?+".join(members)

@@ -40,7 +40,9 @@ def card_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["card_transactions"].read()
 
 
-def card_retention(spark: SparkSession, data_dir: str, now: datetime = AS_OF, years: int = RETENTION_YEARS) -> DataFrame:
+def card_retention(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, years: int = RETENTION_YEARS
+) -> DataFrame:
     """Delete the transactions that are past the retention horizon."""
     warehouse = Dataset(spark, data_dir).sandbox("card_transactions")
     card_maintenance.apply_retention(warehouse, now, years)

@@ -24,15 +24,8 @@ def _sandbox_with_feed(spark: SparkSession, data_dir: str) -> tuple[Warehouse, s
 
 def create_project_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the six tables of the SQL database, move the existing rows into them, and return their sizes."""
-    dataset = Dataset(spark, data_dir)
-    return database.create_tables(
-        spark,
-        scratch_folder(spark, "database"),
-        "lendlake_sandbox",
-        credit_records=dataset.read_spread("credit_records"),
-        staging=dataset.read_spread("card_staging"),
-        transactions=dataset.read("card_transactions"),
-    )
+    warehouse = Dataset(spark, data_dir).sandbox("credit_records", "card_staging", "card_transactions")
+    return database.create_tables(warehouse, f"{warehouse.root}/database", "lendlake_sandbox", "credit_records")
 
 
 def credit_strict_insert(spark: SparkSession, data_dir: str) -> DataFrame:

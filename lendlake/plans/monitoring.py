@@ -22,7 +22,8 @@ def task_recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         "ingestion": monitoring.recent_runs(runs, monitoring.INGESTION_TASKS),
         "refine": monitoring.recent_runs(runs, [monitoring.REFINE_TASK], limit=20),
     }
-    return reduce(DataFrame.unionByName, [rows.select(F.lit(scope).alias("scope"), "*") for scope, rows in lists.items()])
+    labelled = [rows.select(F.lit(scope).alias("scope"), "*") for scope, rows in lists.items()]
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def task_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:

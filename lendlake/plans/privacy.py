@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from lendlake.jobs import privacy as jobs
 from lendlake.operators import privacy
+from lendlake.operators.credit.customers import readable
+from lendlake.sources import synthetic
 from lendlake.sources.dataset import Dataset
 
 
@@ -37,26 +39,39 @@ def card_masking_policy(
     """Bind the masking policy to the card number column, and read the table once as each role."""
     warehouse = Dataset(spark, data_dir).sandbox("card_transactions")
     jobs.bind_policy(warehouse, "card_transactions", "card_number", policy="card_number")
-    reads = [jobs.read_as(warehouse, "card_transactions", role).select(F.lit(role).alias("role_name"), "*") for role in roles]
+    reads = [
+        jobs.read_as(warehouse, "card_transactions", role).select(F.lit(role).alias("role_name"), "*") for role in roles
+    ]
     return reduce(DataFrame.unionByName, reads)
 
 
 def credit_pseudonymized_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the credit records for analysis, without direct identifiers and with rare traits blanked."""
-    return jobs.publish_extract(Dataset(spark, data_dir).sandbox("credit_records"))
+    return jobs.publish_extract(Dataset(spark, data_dir).sandbox("credit_records"), "credit_records")
+
+
+def card_stand_in(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """An invented table for development, with the real one's number of transactions per day, type and outcome."""
+    return synthetic.transactions_stand_in(Dataset(spark, data_dir).read("card_transactions"), seed)
+
+
+def credit_stand_in(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """An invented table for development, with the real one's number of records per day, product and status."""
+    return readable(synthetic.credit_stand_in(Dataset(spark, data_dir).read("credit_records"), seed))
 
 
 def privacy_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the erasure requests on the card and credit tables, and return a receipt for each."""
     dataset = Dataset(spark, data_dir)
-    return jobs.carry_out_erasures(dataset.sandbox("card_transactions", "credit_records"), dataset.read("privacy_requests"))
+    warehouse = dataset.sandbox("card_transactions", "credit_records")
+    return jobs.carry_out_erasures(warehouse, dataset.read("privacy_requests"), "credit_records")
 
 
 def privacy_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the card transactions and credit records of everyone who asked for access to their data."""
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.sandbox("card_transactions", "credit_records")
-    return jobs.answer_access_requests(warehouse, dataset.read("privacy_requests"))
+    return jobs.answer_access_requests(warehouse, dataset.read("privacy_requests"), "credit_records")
 
 
 def query_log_card_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ HELD_OUT_FROM = datetime(2025, 7, 1, tzinfo=UTC)
 
 def credit_default_scoring(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
     """Learn the risk of late or missed payment from the earlier credit records, and score the later ones."""
-    return default_risk.train(Dataset(spark, data_dir).sandbox("credit_records"), held_out_from.date())
+    warehouse = Dataset(spark, data_dir).sandbox("credit_records")
+    return default_risk.train(warehouse, held_out_from.date(), "credit_records")
 
 
 def card_decline_model(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
@@ -23,7 +24,7 @@ def card_decline_model(spark: SparkSession, data_dir: str, held_out_from: dateti
 
 def credit_customer_clusters(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Five customer segments, learnt from age, income and transaction behaviour."""
-    return segments.publish_segments(Dataset(spark, data_dir).sandbox("credit_records"), now.year)
+    return segments.publish_segments(Dataset(spark, data_dir).sandbox("credit_records"), now.year, "credit_records")
 
 
 def card_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

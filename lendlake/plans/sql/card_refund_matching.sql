@@ -1,4 +1,5 @@
-WITH refunds AS (SELECT *, row_number() OVER () AS n FROM card_transactions WHERE approved AND transaction_type = 'REFUND'),
+WITH refunds AS (
+    SELECT *, row_number() OVER () AS n FROM card_transactions WHERE approved AND transaction_type = 'REFUND'),
 purchases AS (SELECT * FROM card_transactions WHERE approved AND transaction_type = 'PURCHASE')
 SELECT r.transaction_id AS refund_id, r.merchant_id, r.transaction_ts AS refund_ts, r.amount AS refund_amount,
        p.transaction_ts IS NOT NULL AS matched, p.transaction_id AS purchase_id, p.transaction_ts AS purchase_ts,

@@ -19,13 +19,14 @@ from pyspark.sql.types import (
 
 @dataclass(frozen=True)
 class Field:
-    """A value of a JSON record and the column it becomes."""
+    """A value of a JSON record and the column it becomes. Fields are listed in the order that senders use."""
 
     path: str
     column: str
     data_type: DataType
     max_length: int | None = None
     required: bool = False
+    members: tuple["Field", ...] = ()
 
 
 # A card record as senders write it. Amounts arrive with cents and are stored in whole units.
@@ -45,6 +46,20 @@ CARD_OBJECT_TYPE = "basic-card"
 PAYLOAD_FIELDS = CARD_FIELDS[2:]
 PAYLOAD = tuple(field.column for field in PAYLOAD_FIELDS)
 
+# The customer object inside a credit record.
+CUSTOMER_FIELDS = (
+    Field("name", "name", StringType()),
+    Field("dob", "dob", DateType()),
+    Field("address.street_address", "street_address", StringType()),
+    Field("address.city", "city", StringType()),
+    Field("address.state", "state", StringType()),
+    Field("address.postalcode", "postalcode", StringType()),
+    Field("phone", "phone", StringType()),
+    Field("email", "email", StringType()),
+    Field("employment_status", "employment_status", StringType()),
+    Field("annual_income", "annual_income", DecimalType(18, 2)),
+)
+
 # A credit record: one report on one loan. Only the strict table insists on the required fields.
 CREDIT_FIELDS = (
     Field("txid", "txid", StringType(), max_length=255, required=True),
@@ -59,24 +74,10 @@ CREDIT_FIELDS = (
     Field("monthly_transactions", "monthly_transactions", LongType(), required=True),
     Field("avg_transaction_amount", "avg_transaction_amount", DecimalType(10, 2), required=True),
     Field("common_category", "common_category", StringType(), max_length=100, required=True),
-    Field("customer", "customer", VariantType(), required=True),
+    Field("customer", "customer", VariantType(), required=True, members=CUSTOMER_FIELDS),
 )
 CREDIT_COLUMNS = tuple(field.column for field in CREDIT_FIELDS)
 
-# The customer object inside a credit record.
-CUSTOMER_FIELDS = (
-    Field("name", "name", StringType()),
-    Field("dob", "dob", DateType()),
-    Field("address.street_address", "street_address", StringType()),
-    Field("address.city", "city", StringType()),
-    Field("address.state", "state", StringType()),
-    Field("address.postalcode", "postalcode", StringType()),
-    Field("phone", "phone", StringType()),
-    Field("email", "email", StringType()),
-    Field("employment_status", "employment_status", StringType()),
-    Field("annual_income", "annual_income", DecimalType(18, 2)),
-)
-
 
 def _schema(*fields: Field, **columns: DataType) -> StructType:
     types = {field.column: field.data_type for field in fields} | columns

@@ -4,28 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.session import with_settings
 
-# Compressed bytes of JSON from which on it pays to share the work, and that keep one core busy by themselves.
+# Compressed bytes of JSON from which on it pays to share the work, and the smallest split that Spark makes.
 _WORTH_SHARING = 256 * 1024
-_BUSY_CORE = 32 * 1024 * 1024
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
+
+def size_on_disk(scan: DataFrame) -> int:
+    """The bytes in the files behind a scan, which Spark knows from listing them."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal the rows of a modest table out to all cores before costly work on each, such as parsing.
 
-    JSON compresses so well that a table of a few row groups is minutes of parsing for as few tasks. A large table
-    has enough splits and is not shuffled. The size is that of ``scan`` if the rows are a stream or a join.
+    JSON compresses so well that even a table too small to split holds a lot of work. One with a split for every
+    core is not shuffled. The size is that of ``scan`` if the rows are a stream or a join.
     """
-    size = int((rows if scan is None else scan)._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    size = size_on_disk(rows if scan is None else scan)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _WORTH_SHARING < size < cores * _BUSY_CORE else rows
+    return rows.repartition(cores) if _WORTH_SHARING < size < cores * _SMALLEST_SPLIT else rows
 
 
 def small_files_session(spark: SparkSession) -> SparkSession:
-    """A session for reading many small files, which does not spend a task on looking up each of them."""
+    """A session for reading many small, compressed files: tasks are balanced by bytes, not by file count."""
     return with_settings(
         spark,
         {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.files.openCostInBytes": "32k",
+            "spark.sql.files.maxPartitionBytes": "32m",
         },
     )

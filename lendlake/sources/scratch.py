@@ -12,13 +12,17 @@ from lendlake.sources.filesystem import FileSystem, literal
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder below ``spark.checkpoint.dir``. It is removed when the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = _unused_path(spark, purpose)
     files = FileSystem(spark, folder)
     files.make_folder(folder)
     files.remove_at_exit(folder)
     return files.qualified(folder)
 
 
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -36,22 +40,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint does, computes the rows only once, and leaves the planner with
     exact sizes and columns that it can prune.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal(path))
+    return _through_files(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
 @contextmanager
-def persisted(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
-    """Cache rows for several actions. Their lineage stays, so lost blocks are simply computed again.
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are only needed within the block, at whose end their files are removed."""
+    folder = _unused_path(rows.sparkSession, "step")
+    try:
+        yield _through_files(rows, folder)
+    finally:
+        FileSystem(rows.sparkSession, folder).remove(folder)
 
-    ``eager`` fills the cache first, so that Spark plans joins knowing whether the rows fit in a broadcast.
-    """
+
+def _through_files(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for several actions. Their lineage stays, so lost blocks are simply computed again."""
     rows.persist()
     try:
-        if eager:
-            rows.count()
         yield rows
     finally:
         rows.unpersist()

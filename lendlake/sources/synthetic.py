@@ -1,0 +1,178 @@
+"""Invented records for development and load tests, where real cards and customers must not be used.
+
+Every value is a hash of the seed, the row's ``serial`` and the field's name. So the rows are the same for any
+number of partitions, and a task that is run again makes the same ones.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendlake.functions.calendar import DAY, clock, floor_div
+from lendlake.functions.card_rules import PURCHASE, REFUND
+from lendlake.functions.credit_rules import STATUSES
+
+# The values that senders use for products, spending categories and employment.
+PRODUCTS = (
+    "Personal Loan",
+    "Credit Card",
+    "Auto Loan",
+    "Mortgage",
+    "Student Loan",
+    "Business Loan",
+    "Buy Now Pay Later",
+    "Overdraft Facility",
+    "Line of Credit",
+    "Microfinance Loan",
+)
+CATEGORIES = (
+    "Groceries",
+    "Restaurants",
+    "Online Shopping",
+    "Utilities",
+    "Healthcare",
+    "Entertainment",
+    "Travel",
+    "Insurance",
+    "Education",
+    "Other",
+)
+EMPLOYMENT = ("Employed", "Unemployed", "Self-Employed", "Retired")
+
+_STATES = ("CA", "FL", "GA", "IL", "MI", "NC", "NY", "OH", "PA", "TX")
+_ROWS_PER_BLOCK = 10_000
+
+
+@dataclass(frozen=True)
+class LoanProfile:
+    """The ranges of invented loans, and the share of them that is not past due."""
+
+    amounts: tuple[float, float]
+    rates: tuple[float, float]
+    share_not_past_due: float
+
+
+LARGE_LOANS = LoanProfile(amounts=(500, 500_000), rates=(1.5, 10.0), share_not_past_due=1 / 2)
+CONSUMER_LOANS = LoanProfile(amounts=(500, 100_000), rates=(2.5, 18.0), share_not_past_due=1 / 181)
+
+
+@dataclass(frozen=True)
+class _Draws:
+    seed: int
+
+    def bits(self, name: str) -> Column:
+        return F.xxhash64(F.lit(f"{self.seed}/{name}"), "serial")
+
+    def integer(self, name: str, low: int, high: int) -> Column:
+        return F.pmod(self.bits(name), F.lit(high - low + 1)) + low
+
+    def cents(self, name: str, low: float, high: float, data_type: str = "decimal(18,2)") -> Column:
+        return (self.integer(name, round(low * 100), round(high * 100)).cast("decimal(20,0)") / 100).cast(data_type)
+
+    def one_of(self, name: str, options: Sequence[str]) -> Column:
+        return F.element_at(F.lit(list(options)), self.integer(name, 1, len(options)).cast("int"))
+
+    def days_before(self, name: str, day: Column, least: int, most: int) -> Column:
+        return F.date_sub(day, self.integer(name, least, most).cast("int"))
+
+
+def synthetic_credit(
+    spark: SparkSession, count: int, seed: int = 0, now: datetime | None = None, profile: LoanProfile = LARGE_LOANS
+) -> DataFrame:
+    """``count`` valid credit records, reported at ``now``, with all products and statuses equally likely."""
+    draw = _Draws(seed)
+    outline = spark.range(count).toDF("serial").select(
+        "serial",
+        F.lit(clock(now).replace(tzinfo=None).isoformat()).cast("timestamp_ntz").alias("record_ts"),
+        draw.one_of("product", PRODUCTS).alias("credit_product"),
+        draw.one_of("status", STATUSES).alias("payment_status"),
+    )
+    return _invent_credit(outline, draw, profile)
+
+
+def credit_stand_in(records: DataFrame, seed: int = 0, profile: LoanProfile = LARGE_LOANS) -> DataFrame:
+    """Invented records, as many for each day, product and status as the real ones, of which nothing else is read."""
+    day = F.to_date("record_ts").cast("timestamp_ntz").alias("record_ts")
+    return _invent_credit(_as_many(records, day, "credit_product", "payment_status"), _Draws(seed), profile)
+
+
+def synthetic_transactions(spark: SparkSession, count: int, seed: int = 0, now: datetime | None = None) -> DataFrame:
+    """``count`` card transactions at ``now``, with cents. One in eleven is a refund and one in eleven declined."""
+    draw = _Draws(seed)
+    outline = spark.range(count).toDF("serial").select(
+        "serial",
+        F.when(draw.integer("type", 1, 11) == 1, REFUND).otherwise(PURCHASE).alias("transaction_type"),
+        F.lit(clock(now)).alias("transaction_ts"),
+        (draw.integer("approved", 1, 11) != 1).alias("approved"),
+    )
+    return _invent_transactions(outline, draw)
+
+
+def transactions_stand_in(transactions: DataFrame, seed: int = 0) -> DataFrame:
+    """Invented transactions, as many for each day, type and outcome as the real ones, of which nothing else is read."""
+    draw, day = _Draws(seed), floor_div(F.unix_micros("transaction_ts"), DAY).alias("day")
+    time = F.timestamp_micros(F.col("day") * DAY + draw.integer("time", 0, DAY - 1))
+    outline = _as_many(transactions, day, "transaction_type", "approved")
+    return _invent_transactions(outline.withColumn("transaction_ts", time), draw)
+
+
+def _as_many(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The keys of each row with a ``serial`` that does not depend on their order. Large groups come in blocks."""
+    counts = rows.groupBy(*keys).count()
+    names, first = counts.columns[:-1], F.col("first")
+    blocks = counts.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_ROWS_PER_BLOCK))))
+    blocks = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *names, first)
+    numbers = F.explode(F.sequence(first, F.least(first + (_ROWS_PER_BLOCK - 1), "count")))
+    return blocks.withColumn("number", numbers).select(*names, F.to_json(F.struct(*names, "number")).alias("serial"))
+
+
+def _invent_credit(outline: DataFrame, draw: _Draws, profile: LoanProfile) -> DataFrame:
+    day, person = F.to_date("record_ts"), draw.integer("person", 1, 10**12)
+    address = F.struct(
+        F.format_string("%d Sample Street", draw.integer("house", 1, 999)).alias("street_address"),
+        F.format_string("Town %d", draw.integer("town", 1, 500)).alias("city"),
+        draw.one_of("state", _STATES).alias("state"),
+        F.format_string("%05d", draw.integer("postalcode", 0, 99_999)).alias("postalcode"),
+    )
+    customer = F.struct(
+        F.format_string("Customer %d", person).alias("name"),
+        draw.days_before("dob", day, 18 * 366, 75 * 365).cast("string").alias("dob"),
+        address.alias("address"),
+        F.format_string("555-%012d", person).alias("phone"),
+        F.format_string("customer%d@example.com", person).alias("email"),
+        draw.one_of("employment", EMPLOYMENT).alias("employment_status"),
+        draw.cents("income", 15_000, 200_000).alias("annual_income"),
+    )
+    digest = F.md5(F.concat_ws("/", F.lit(draw.seed), "serial"))
+    is_current = draw.integer("current", 0, 10**9 - 1) < profile.share_not_past_due * 10**9
+    return outline.select(
+        F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-").alias("txid"),
+        "record_ts",
+        "credit_product",
+        draw.cents("amount", *profile.amounts).alias("loan_amount"),
+        draw.cents("rate", *profile.rates, "decimal(5,2)").alias("interest_rate"),
+        draw.integer("tenor", 6, 360).alias("tenor_months"),
+        "payment_status",
+        F.when(is_current, 0).otherwise(draw.integer("past_due", 1, 180)).alias("days_past_due"),
+        draw.days_before("last_payment", day, 0, 2 * 365).alias("last_payment_date"),
+        draw.integer("frequency", 5, 100).alias("monthly_transactions"),
+        draw.cents("ticket", 10, 500, "decimal(10,2)").alias("avg_transaction_amount"),
+        draw.one_of("category", CATEGORIES).alias("common_category"),
+        F.to_variant_object(customer).alias("customer"),
+    )
+
+
+def _invent_transactions(outline: DataFrame, draw: _Draws) -> DataFrame:
+    return outline.select(
+        draw.integer("id", 1_000_000_000, 1_899_999_999).alias("transaction_id"),
+        "transaction_type",
+        draw.cents("amount", 1, 5_000).alias("amount"),
+        F.lit("USD").alias("currency"),
+        "transaction_ts",
+        "approved",
+        F.shiftrightunsigned(draw.bits("card"), 1).cast("string").alias("card_number"),
+        draw.integer("merchant", 100_000_000, 189_999_999).alias("merchant_id"),
+    )

@@ -186,7 +186,7 @@ class Table:
         patterns = [literal(path) for path in paths]
         if patterns:
             return self.spark.read.schema(self._schema()).parquet(*patterns)
-        return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema()]).limit(0)
+        return self.spark.range(0).select().to(self._schema().toNullable()).limit(0)
 
     def _publish(self, base: _Manifest, rows: DataFrame | None = None, mark: Mark | None = None) -> None:
         marks = {**base.marks, mark.writer: mark.batch} if mark else base.marks

@@ -95,4 +95,5 @@ def track_hourly_approvals(warehouse: Warehouse, every: str | None = None) -> St
 
 def track_hourly_defects(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_defects`` current: the quality of incoming records per hour of ingestion."""
-    return keep_current(warehouse, "hourly_defects", quality.hourly_defects(change_stream(warehouse)), ["hour_start"], every)
+    defects = quality.hourly_defects(change_stream(warehouse))
+    return keep_current(warehouse, "hourly_defects", defects, ["hour_start"], every)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.functions.calendar import clock
-from lendlake.jobs.card_ingest import insert_unknown
 from lendlake.operators.cards import changes, raw
+from lendlake.operators.merge import unknown_to
+from lendlake.schemas import PAYLOAD
 from lendlake.sources.card_stage import stream_files
-from lendlake.sources.scratch import persisted
+from lendlake.sources.scratch import materialized, persisted
 from lendlake.sources.table import Mark
 from lendlake.sources.warehouse import Warehouse
 from lendlake.streaming.runner import run_stream
@@ -44,7 +45,12 @@ def fan_out(
 
 
 def _load_for(
-    warehouse: Warehouse, name: str, files: DataFrame, consumers: list[Consumer], every: str | None, now: datetime | None
+    warehouse: Warehouse,
+    name: str,
+    files: DataFrame,
+    consumers: list[Consumer],
+    every: str | None,
+    now: datetime | None,
 ) -> StreamingQuery:
     """Every table remembers the batches it has, so after a stop only the missing steps write."""
 
@@ -55,7 +61,8 @@ def _load_for(
             warehouse["card_rejects"].append(raw.rejected_elements(elements, loaded_at), mark)
             warehouse["card_staging"].append(staged, mark)
             if consumers:
-                with persisted(raw.with_card_fields(staged).drop("raw_json")) as records:
+                typed = raw.with_card_fields(staged).select(*PAYLOAD, "source_file", "modified_at")
+                with materialized(typed) as records:
                     for consume in consumers:
                         consume(warehouse, records, loaded_at, mark)
 
@@ -64,8 +71,9 @@ def _load_for(
 
 def _insert_unseen(warehouse: Warehouse, records: DataFrame, now: datetime, mark: Mark) -> None:
     # Batches are not capped, so files that landed together share one and can be put in order here.
-    rows = changes.as_transactions(changes.from_earliest_file(records), now)
-    insert_unknown(warehouse["card_transactions"], rows, mark)
+    transactions = warehouse["card_transactions"]
+    unseen = unknown_to(transactions.read(), changes.from_earliest_file(records), changes.KEY)
+    transactions.append(changes.as_transactions(unseen, now), mark)
 
 
 def _append_shifted(warehouse: Warehouse, records: DataFrame, now: datetime, mark: Mark) -> None:

@@ -27,13 +27,15 @@ def auto_ingest(
     """
 
     def load(batch: DataFrame, mark: Mark) -> None:
-        store_checked(warehouse, check_staged(batch, strict=False), LENIENT_TABLE, mark)
+        store_checked(warehouse, check_staged([batch], strict=False), LENIENT_TABLE, mark)
 
     batches = stream_batches(warehouse.spark, stage, layout, max_files_per_batch)
     return run_stream(warehouse, "auto_ingest", batches, load, every)
 
 
-def track_customers(warehouse: Warehouse, credit_table: str = LENIENT_TABLE, every: str | None = None) -> StreamingQuery:
+def track_customers(
+    warehouse: Warehouse, credit_table: str = LENIENT_TABLE, every: str | None = None
+) -> StreamingQuery:
     """Keep ``customer_state`` current as records are appended to a credit table, in whatever order."""
     records = warehouse[credit_table]
     stream = spread(records.stream(large_state_session(warehouse.spark)), records.read())

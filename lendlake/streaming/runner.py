@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendlake.operators.joins import with_match, without_match
 from lendlake.session import with_settings
 from lendlake.sources.filesystem import FileSystem
-from lendlake.sources.scratch import persisted
+from lendlake.sources.scratch import materialized
 from lendlake.sources.table import Mark, Table
 from lendlake.sources.warehouse import Warehouse
 
@@ -74,7 +74,7 @@ def keep_current(
         if not table.version:
             table.replace(batch, mark)
         elif not is_replay(table, batch, mark):
-            with persisted(keyed(batch), eager=True) as updates:
+            with materialized(keyed(batch)) as updates:
                 table.rewrite(
                     lambda rows: with_match(keyed(rows), updates, "_key"),
                     lambda rows: without_match(keyed(rows), updates, "_key").unionByName(updates).hint("rebalance"),

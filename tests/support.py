@@ -1,14 +1,18 @@
-"""Comparing Spark results with SQL and with plain Python values."""
+"""Comparing Spark results with SQL and plain Python values, looking at plans, and stopping jobs midway."""
 
 import math
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.sources.dataset import TABLES
+from lendlake.sources.table import Table
 
 
 def dataset_folder(scale: str) -> str:
@@ -56,8 +60,9 @@ def _comparable(table: pa.Table) -> pa.Table:
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
-    """The rows, or some of their columns, as sorted tuples with nulls first."""
-    return in_order(map(tuple, result.select(*(columns or result.columns)).collect()))
+    """The rows, or some of their columns, as sorted tuples with nulls first. Instants come with their zone."""
+    table = result.select(*(columns or result.columns)).toArrow()
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def values_of(result: DataFrame, column: str) -> list:
@@ -66,3 +71,39 @@ def values_of(result: DataFrame, column: str) -> list:
 
 def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan after running it, with the choices of adaptive execution."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict):
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at(table: Table, after_write: bool = False):
+    """Make the job in the block die at its next change of the table, just before or just after it is published."""
+    publish = table._publish
+
+    def die(*arguments):
+        if after_write:
+            publish(*arguments)
+        raise RuntimeError("simulated stop")
+
+    with mock.patch.object(table, "_publish", die), pytest.raises(Exception, match="simulated stop"):
+        yield
