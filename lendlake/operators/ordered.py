@@ -1,8 +1,8 @@
 """Running sums and neighbouring values in ordered groups of any size.
 
-A window function sends each group to one task. Here the rows are first cut into ranges of the sort order, so
-that a large group spans many pieces. Each piece is windowed alone, and what a group carries from one piece to
-the next is worked out from one summary row per piece.
+A window function sends each group to one task, which is fine for all but the few hot groups. Those are cut into
+ranges of the sort order. Each such piece is windowed alone, and what a group carries from one piece to the next is
+worked out from one summary row per piece.
 """
 
 import math
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from lendlake.sources.scratch import materialize, persisted
 
-# A session setting: the number of rows below which cutting costs more than it saves.
+# A session setting: the size of a group below which cutting costs more than it saves.
 ROWS_PER_PIECE_SETTING = "spark.lendlake.rowsPerPiece"
 _ROWS_PER_PIECE = 200_000
-# Bounds the summaries, which are broadcast, at two rows per piece.
-_MAX_PIECES = 100_000
+# Bounds the pieces and the hot groups, and so the summaries, which are broadcast.
+_MAX_PIECES = 20_000
+_SAMPLES_PER_PIECE = 100
 
 
 @dataclass(frozen=True)
@@ -70,40 +71,45 @@ def scan_in_order(
 ) -> DataFrame:
     """Add a column for each measure, taken within the groups of ``keys`` in ascending ``order``.
 
-    The order must be unique within a group, so copies are counted or merged beforehand. ``max_rows`` is an
-    upper bound on the number of rows and only decides how many pieces are cut; without it they are counted.
+    The order must be unique within a group, so copies are counted or merged beforehand. ``max_rows`` is an upper
+    bound on the number of rows, if one is cheap to get; a small one saves the search for hot groups.
     """
-    if max_rows is None:
-        rows = materialize(rows)
-        max_rows = rows.count()
     settings = rows.sparkSession.conf
-    rows_per_piece = int(settings.get(ROWS_PER_PIECE_SETTING, str(_ROWS_PER_PIECE)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    piece_count = min(math.ceil(max_rows / rows_per_piece), 4 * tasks, _MAX_PIECES)
-    if piece_count <= 1:
-        return rows.withColumns({name: m.combine(m.over(m.value, keys, order)) for name, m in measures.items()})
-
+    piece_rows = int(settings.get(ROWS_PER_PIECE_SETTING, str(_ROWS_PER_PIECE)))
+    whole = {name: m.combine(m.over(m.value, keys, order)) for name, m in measures.items()}
+    if max_rows is not None and max_rows <= piece_rows:
+        return rows.withColumns(whole)
+
+    rows = materialize(rows)
+    total = rows.count()
+    piece_count = min(math.ceil(total / piece_rows), 4 * int(settings.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
+    group = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    hot = _hot_groups(rows, group, total, piece_count) if piece_count > 1 else []
+    if not hot:
+        return rows.withColumns(whole)
+    cut = _scan_in_pieces(rows.where(group.isin(hot)), keys, order, piece_count, measures)
+    return cut.unionByName(rows.where(~group.isin(hot)).withColumns(whole))
+
+
+def _hot_groups(rows: DataFrame, group: Column, total: int, piece_count: int) -> list[int]:
+    """The groups that look larger than a piece. The sample only chooses how a group is scanned; both ways are exact."""
+    fraction = min(1.0, _SAMPLES_PER_PIECE * piece_count / total)
+    sizes = rows.select(group.alias("group")).sample(fraction, seed=0).groupBy("group").count()
+    large = sizes.where(F.col("count") > fraction * total / piece_count).orderBy(F.desc("count"))
+    return [row.group for row in large.take(piece_count)]
+
+
+def _scan_in_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_count: int, measures: dict[str, Measure]
+) -> DataFrame:
     # Range bounds come from a sample, so the piece numbers are pinned by writing them down.
-    with persisted(rows):
-        ranges = rows.repartitionByRange(piece_count, *keys, *order)
-        pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()))
-    pieces = pieces.withColumn("_group", F.struct(*keys) if keys else F.col("_piece") >= 0)
-    carried = _carried_between_pieces(pieces, order, measures)
-    combined = [
-        m.combine(m.over(m.value, ["_piece", *keys], order), F.col(f"_carried_{name}")).alias(name)
-        for name, m in measures.items()
-    ]
-    return pieces.join(F.broadcast(carried), ["_piece", "_group"], "left").select(*rows.columns, *combined)
-
-
-def _carried_between_pieces(pieces: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    """What each group brings into a piece. Only a piece's first and last group can reach beyond it."""
-    ends = pieces.groupBy("_piece").agg(F.array(F.min("_group"), F.max("_group")).alias("_ends"))
-    ends = ends.select("_piece", F.explode("_ends").alias("_group"))
-    summaries = (
-        pieces.join(F.broadcast(ends), ["_piece", "_group"], "left_semi")
-        .groupBy("_piece", "_group")
-        .agg(*[m.of_piece(order).alias(name) for name, m in measures.items()])
-    )
-    carried = [m.over(F.col(name), ["_group"], ["_piece"]).alias(f"_carried_{name}") for name, m in measures.items()]
-    return summaries.select("_piece", "_group", *carried)
+    ranges = rows.repartitionByRange(piece_count, *keys, *order)
+    pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()))
+    part = ["_piece", *keys]
+    summaries = pieces.groupBy(*part).agg(*[m.of_piece(order).alias(name) for name, m in measures.items()])
+    carried = summaries.withColumns({name: m.over(F.col(name), keys, ["_piece"]) for name, m in measures.items()})
+    # Inside a struct, null keys equal each other.
+    join_key = F.struct(*part).alias("_part")
+    joined = pieces.select("*", join_key).join(F.broadcast(carried.select(join_key, *measures)), "_part", "left")
+    combined = [m.combine(m.over(m.value, part, order), F.col(name)).alias(name) for name, m in measures.items()]
+    return joined.select(*rows.columns, *combined)

@@ -20,7 +20,7 @@ def _sandbox_with_stage(spark: SparkSession, data_dir: str, *tables: str) -> tup
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.sandbox(*tables)
     stage = f"{warehouse.root}/card_stage"
-    restore_card_files(dataset.read("card_files"), stage)
+    restore_card_files(dataset.read_spread("card_files"), stage)
     return warehouse, stage
 
 

@@ -23,14 +23,15 @@ def in_time_slices(rows: DataFrame, time_column: str, slices: int) -> list[DataF
 
 
 def restore_card_files(files: DataFrame, stage: str) -> None:
-    """Write each ``file_text`` to the stage under its ``file_name``.
+    """Write each ``file_text`` to the stage as a gzip file with its ``file_name``.
 
     On a mounted file system ``modified_at`` is restored too; other stores stamp files themselves.
     """
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, int | None]]:
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, int | None]]:
         for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns))
+            for name, text, micros in zip(*(column.to_pylist() for column in batch.columns)):
+                yield name, gzip.compress(text.encode(), 1), micros
 
     _write(files.select("file_name", "file_text", F.unix_micros("modified_at").alias("micros")), stage, contents)
 
@@ -42,12 +43,13 @@ def restore_feed_lines(lines: DataFrame, feed: str) -> None:
     several parts of the same name instead of passing through one task.
     """
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, int | None]]:
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, int | None]]:
         for number, batch in enumerate(batches):
             part = f"part-{TaskContext.get().partitionId():06d}-{number:06d}"
             ordered = sorted(zip(*(column.to_pylist() for column in batch.columns)))
             for name, rows in groupby(ordered, key=lambda row: row[0]):
-                yield f"{part}/{name}", "".join(f"{text}\n" for _, _, text in rows), None
+                content = "".join(f"{text}\n" for _, _, text in rows).encode()
+                yield f"{part}/{name}", gzip.compress(content, 1) if name.endswith(".gz") else content, None
 
     _write(lines.select("feed_file", "line_id", "line_text"), feed, contents)
 
@@ -60,14 +62,14 @@ def _write(rows: DataFrame, folder: str, contents) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = locate(root)
-        for name, text, micros in contents(batches):
+        for name, content, micros in contents(batches):
             if ".." in name.split("/"):
                 raise ValueError(f"the archived name {name!r} leads out of the folder")
             parent = f"{base}/{name}".rpartition("/")[0]
             hidden = f"{parent}/.attempt-{TaskContext.get().taskAttemptId()}"
             filesystem.create_dir(parent)
             with filesystem.open_output_stream(hidden, compression=None) as stream:
-                stream.write(gzip.compress(text.encode(), 1) if name.endswith(".gz") else text.encode())
+                stream.write(content)
             if micros is not None and root.startswith("file:"):
                 os.utime(hidden, ns=(micros * 1000, micros * 1000))
             filesystem.move(hidden, f"{base}/{name}")

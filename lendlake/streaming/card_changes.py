@@ -17,7 +17,7 @@ from lendlake.sources.filesystem import FileSystem
 from lendlake.sources.parallelism import spread
 from lendlake.sources.table import Mark
 from lendlake.sources.warehouse import Warehouse
-from lendlake.streaming.runner import is_replay, keep_current, large_state_session, run_stream
+from lendlake.streaming.runner import is_replay, keep_current, large_state_session, run_stream, small_state_session
 
 
 def change_stream(warehouse: Warehouse, after_version: int = 0, session: SparkSession | None = None) -> DataFrame:
@@ -89,11 +89,11 @@ def drop_redeliveries(warehouse: Warehouse, every: str | None = None) -> Streami
 
 def track_hourly_approvals(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_approvals`` current per hour of transaction time; late records correct past hours."""
-    summary = reports.hourly_approvals(change_stream(warehouse))
+    summary = reports.hourly_approvals(change_stream(warehouse, session=small_state_session(warehouse.spark)))
     return keep_current(warehouse, "hourly_approvals", summary, ["hour_start", "approved"], every)
 
 
 def track_hourly_defects(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_defects`` current: the quality of incoming records per hour of ingestion."""
-    defects = quality.hourly_defects(change_stream(warehouse))
+    defects = quality.hourly_defects(change_stream(warehouse, session=small_state_session(warehouse.spark)))
     return keep_current(warehouse, "hourly_defects", defects, ["hour_start"], every)

@@ -53,6 +53,11 @@ def large_state_session(spark: SparkSession) -> SparkSession:
     return with_settings(spark, _STATE_ON_DISK)
 
 
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session for streams with a few rows of state per hour, where every further store only adds files."""
+    return with_settings(spark, {"spark.sql.shuffle.partitions": "2"})
+
+
 def is_replay(table: Table, batch: DataFrame, mark: Mark) -> bool:
     """Whether the table has this batch of a stateful stream. If so it is run anyway, since that stores the state."""
     if table.has(mark):

@@ -13,7 +13,7 @@ from lendlake.operators.ranking import top_per_key
 from lendlake.plans.registry import QUERIES
 from lendlake.sources.dataset import AS_OF, Dataset
 from lendlake.sources.scratch import materialize
-from tests.support import changed_settings, dataset_folder, final_plan
+from tests.support import changed_settings, dataset_folder, final_plan, values_of
 
 # Thresholds scaled down, so that a few megabytes behave like a table that is far too large to broadcast.
 AS_IF_LARGE = {
@@ -42,11 +42,11 @@ def skewed(spark, hot_key="0"):
 def test_a_hot_key_is_split_even_between_two_groupings(spark, how, hot_key):
     rows = skewed(spark, hot_key)
     with changed_settings(spark, AS_IF_LARGE):
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"], how)
+        joined = lookup(rows, rows.where("key % 2 = 0").groupBy("key").count(), ["key"], how)
         assert "skew=true" in final_plan(joined.groupBy("key").agg(*[F.max(name) for name in joined.columns[1:]]))
 
 
-def test_a_hot_ordered_group_spans_even_pieces(spark, monkeypatch):
+def test_only_a_hot_ordered_group_is_cut_into_pieces(spark, monkeypatch):
     written = []
 
     def write_and_note(rows):
@@ -56,7 +56,8 @@ def test_a_hot_ordered_group_spans_even_pieces(spark, monkeypatch):
     monkeypatch.setattr(ordered, "materialize", write_and_note)
     with changed_settings(spark, {ordered.ROWS_PER_PIECE_SETTING: "10000"}):
         ordered.scan_in_order(skewed(spark), ["key"], ["value"], 300_000, before=ordered.sum_before(F.lit(1)))
-    assert written[0].groupBy("_piece").count().agg(F.max("count")).first()[0] < 20_000
+    sizes = values_of(written[-1].groupBy("_piece").count(), "count")
+    assert max(sizes) < 20_000 and sum(sizes) == 100_000
 
 
 def test_the_top_of_each_key_is_cut_before_the_shuffle(spark):
