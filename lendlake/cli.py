@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 from types import NoneType
 from typing import get_args
@@ -22,6 +23,7 @@ from lendlake.jobs import (
     housekeeping,
     privacy,
 )
+from lendlake.jobs.run_log import logged_run
 from lendlake.models import decline_risk, default_risk, segments
 from lendlake.plans.registry import QUERIES
 from lendlake.session import build_session
@@ -73,6 +75,7 @@ JOBS: dict[str, Callable] = {
     "export-credit": exports.export_credit,
     "invent-cards": exports.invent_cards,
     "invent-credit": exports.invent_credit,
+    "sql": database.run_sql,
     "create-database": database.create_tables,
     "adopt": housekeeping.adopt,
     "compact": housekeeping.compact,
@@ -102,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
+        command.add_argument("--log-as", metavar="TASK", help="record this run in task_runs under a task name")
     return parser
 
 
@@ -134,15 +138,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if command == "query":
         result = QUERIES[options["name"]](spark, options["data_dir"])
     else:
-        warehouse = Warehouse(spark, options.pop("warehouse"))
-        loaded = {name: load(spark, options[name]) for name, (_, load) in _LOADED.items() if name in options}
-        result = JOBS[command](warehouse, **options | loaded)
+        result = _run_job(JOBS[command], Warehouse(spark, options.pop("warehouse")), **options)
 
     if options.get("output"):
         result.write.parquet(options["output"])
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
-    elif isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif result:
-        print("\n".join(result))
+    elif isinstance(result, list):
+        print(*result, sep="\n")
+
+
+def _run_job(job: Callable, warehouse: Warehouse, log_as: str | None, **options):
+    with logged_run(warehouse, log_as) if log_as else nullcontext():
+        loaded = {name: load(warehouse.spark, options[name]) for name, (_, load) in _LOADED.items() if name in options}
+        result = job(warehouse, **options | loaded)
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+        return result

@@ -45,6 +45,9 @@ def convert(text: Column, data_type: DataType) -> Column:
     checked = F.when(matches_whole(text, _FORMS[type(data_type)]), text)
     if isinstance(data_type, LongType):
         checked = checked.try_cast("decimal(38,0)")
+    elif isinstance(data_type, TimestampType):
+        # Spark reads a zone only after seconds.
+        checked = F.regexp_replace(checked, r"\A(.{16})(?!:)", "$1:00")
     return checked.try_cast(data_type.simpleString())
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.calendar import clock
+from lendlake.jobs.ledger import FILES_PER_COMMIT
 from lendlake.operators.cards import changes, raw
 from lendlake.operators.cards.reports import approval_summary
 from lendlake.operators.joins import without_match
@@ -18,8 +19,6 @@ from lendlake.sources.scratch import materialized, persisted
 from lendlake.sources.table import Mark
 from lendlake.sources.warehouse import Warehouse
 
-_FILES_PER_COMMIT = 100_000
-
 
 def stage_listing(warehouse: Warehouse, stage: str) -> DataFrame:
     """The files in the stage, none of which is opened, and whether each is in staging already."""
@@ -36,12 +35,17 @@ def load_stage(warehouse: Warehouse, stage: str, now: datetime | None = None) ->
     now, rejects = clock(now), warehouse["card_rejects"]
     waiting = stage_listing(warehouse, stage).where(~F.col("already_loaded"))
     waiting = waiting.orderBy("last_modified", "file_name").select("path")
-    for files in batched(waiting.toLocalIterator(), _FILES_PER_COMMIT):
+    for files in batched(waiting.toLocalIterator(), FILES_PER_COMMIT):
         with persisted(raw.checked_elements(read_files(warehouse.spark, [file.path for file in files]))) as elements:
-            rejects.append(without_match(raw.rejected_elements(elements, now), rejects.read(), "source_file"))
+            rejects.append(_not_reported(raw.rejected_elements(elements, now), rejects.read()))
             warehouse["card_staging"].append(raw.accepted_elements(elements, now))
 
 
+def _not_reported(rejected: DataFrame, reported: DataFrame) -> DataFrame:
+    place = F.struct("source_file", "file_row")
+    return without_match(rejected.withColumn("place", place), reported.withColumn("place", place), "place")
+
+
 def files_to_approvals(warehouse: Warehouse, stage: str, now: datetime | None = None) -> DataFrame:
     """Take new files from the stage through staging into ``card_transactions`` and summarise its approvals."""
     now, staging, transactions = clock(now), warehouse["card_staging"], warehouse["card_transactions"]

@@ -46,9 +46,9 @@ def stage_feed(warehouse: Warehouse, feed: str, stage: str, batch_size: int = BA
     """
     files, rejects, made = FileSystem(warehouse.spark, stage), warehouse["credit_rejects"], []
     files.make_folder(stage)
-    for feed_files, mark in unhandled_files(warehouse, "credit_feed", feed, rejects):
+    for paths, mark in unhandled_files(warehouse, "credit_feed", feed, rejects):
         folder = f"{stage}/batches-{uuid.uuid5(uuid.NAMESPACE_URL, f'{rejects.path}#{mark.batch}')}"
-        lines = read_lines(warehouse.spark, [path for (path,) in feed_files.collect()])
+        lines = read_lines(warehouse.spark, paths)
         with persisted(validation.check_lines(lines, strict=False)) as checked:
             if not files.exists(folder):
                 hidden = f"{stage}/_pending-{uuid.uuid4()}"
@@ -62,8 +62,8 @@ def stage_feed(warehouse: Warehouse, feed: str, stage: str, batch_size: int = BA
 
 def load_stage(warehouse: Warehouse, stage: str, table: str = LENIENT_TABLE, strict: bool = False) -> None:
     """Append each staged Parquet file to the table once, matching its columns by their exact names."""
-    for files, mark in unhandled_files(warehouse, f"{table}_stage", stage, warehouse["credit_rejects"]):
-        checked = validation.check_staged(read_layouts(files), strict or table == STRICT_TABLE)
+    for paths, mark in unhandled_files(warehouse, f"{table}_stage", stage, warehouse["credit_rejects"]):
+        checked = validation.check_staged(read_layouts(warehouse.spark, paths), strict or table == STRICT_TABLE)
         store_checked(warehouse, checked, table, mark)
 
 
@@ -80,7 +80,7 @@ def batch_load(
         FileSystem(warehouse.spark, folder).remove(folder)
 
 
-def upsert_feed(warehouse: Warehouse, lines: DataFrame, table: str = "credit_records") -> None:
+def upsert_feed(warehouse: Warehouse, lines: DataFrame, table: str = LENIENT_TABLE) -> None:
     """Merge numbered feed lines into a credit table, leaving only the newest report on each loan.
 
     Of equally new reports the feed's last one wins. Repeated txids that the table had before are resolved too.

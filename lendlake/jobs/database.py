@@ -1,4 +1,4 @@
-"""A catalog database of the six core tables, for people and tools that speak SQL."""
+"""The warehouse for people and tools that speak SQL: temporary views, or a catalog database of six core tables."""
 
 from functools import reduce
 
@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake import schemas
+from lendlake.jobs.privacy import read_as
+from lendlake.operators.cards.changes import as_changes, pending_rows
+from lendlake.operators.cards.raw import typed_view
 from lendlake.operators.credit.customers import with_customer
+from lendlake.operators.privacy import analyst_view, auditor_view
 from lendlake.operators.records import with_json
 from lendlake.sources.parallelism import spread
 from lendlake.sources.table import Table
@@ -22,6 +26,31 @@ TABLES = {
 }
 
 
+def register_views(warehouse: Warehouse, role: str) -> None:
+    """Register the current rows of every table under its name, through the masking policies bound to it.
+
+    Staging also gets a ``raw`` variant column and the views ``typed_cards`` and ``pending_changes``, and the
+    analytical table the views ``analyst_transactions`` and ``auditor_transactions``.
+    """
+    views = {name: read_as(warehouse, name, role) for name in warehouse.table_names()}
+    if "card_staging" in views:
+        staging = views["card_staging"]
+        views["card_staging"] = with_json(staging, "raw", F.col("raw_json"))
+        views["typed_cards"] = typed_view(staging)
+        views["pending_changes"] = as_changes(pending_rows(staging, warehouse["consumed_files"].read()))
+    if "card_transactions" in views:
+        stored = warehouse["card_transactions"].read()
+        views |= {"analyst_transactions": analyst_view(stored, role), "auditor_transactions": auditor_view(stored)}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+
+
+def run_sql(warehouse: Warehouse, statement: str, role: str) -> DataFrame:
+    """Run a Spark SQL statement over the warehouse's tables and views, as a role sees them."""
+    register_views(warehouse, role)
+    return warehouse.spark.sql(statement)
+
+
 def create_tables(
     warehouse: Warehouse, location: str, database: str = "lendlake", credit_table: str = "credit_lenient"
 ) -> DataFrame:
@@ -52,7 +81,7 @@ def _contents(warehouse: Warehouse, credit_table: str) -> dict[str, DataFrame]:
     """The rows for each table that has a counterpart in the warehouse."""
     renamed = {"credit_lenient": credit_table, "staging": "card_staging", "analytical": "card_transactions"}
     sources = {name: warehouse[renamed.get(name, name)] for name in TABLES}
-    contents = {name: source.read() for name, source in sources.items() if source.version}
+    contents = {name: source.read() for name, source in sources.items() if source.exists()}
     if "credit_lenient" in contents:
         contents["credit_lenient"] = with_customer(spread(contents["credit_lenient"]))
     if "staging" in contents:

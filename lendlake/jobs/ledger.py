@@ -9,25 +9,29 @@ from lendlake.sources.filesystem import list_files
 from lendlake.sources.table import Mark, Table
 from lendlake.sources.warehouse import Warehouse
 
+# A larger backlog is worked off in several commits, so that no list of paths grows with it.
+FILES_PER_COMMIT = 100_000
+
 
 def unhandled_files(
     warehouse: Warehouse, job: str, folder: str, last_output: Table
-) -> Iterator[tuple[DataFrame, Mark]]:
-    """The ``path`` of the files that the job still has to handle, with the mark for all that it writes for them.
+) -> Iterator[tuple[list[str], Mark]]:
+    """The paths of the files that the job still has to handle, with the mark for all that it writes for them.
 
     Files are entered in the job's ledger before any work begins, and count as handled once ``last_output`` has
     their mark. So this first yields what a stopped run left unfinished, exactly as that run saw it, and then what
     is new.
     """
-    ledger = warehouse[f"{job}_ledger"]
+    ledger, files = warehouse[f"{job}_ledger"], list_files(warehouse.spark, folder).select("path")
+
+    def last_entry() -> tuple[list[str], Mark]:
+        return [path for (path,) in ledger.written_after(ledger.version - 1).collect()], Mark(job, ledger.version)
 
-    def last_entry() -> tuple[DataFrame, Mark]:
-        return ledger.written_after(ledger.version - 1), Mark(job, ledger.version)
+    def new_files() -> DataFrame:
+        return without_match(files, ledger.read(), "path") if ledger.version else files
 
     if ledger.version and not last_output.has(Mark(job, ledger.version)):
         yield last_entry()
-    files = list_files(warehouse.spark, folder).select("path")
-    new = without_match(files, ledger.read(), "path") if ledger.version else files
-    if not new.isEmpty():
-        ledger.append(new)
+    for _ in range(0, new_files().count(), FILES_PER_COMMIT):
+        ledger.append(new_files().limit(FILES_PER_COMMIT))
         yield last_entry()

@@ -88,7 +88,7 @@ def carry_out_erasures(warehouse: Warehouse, requests: DataFrame, credit_table:
         )
         credit.rewrite(
             lambda rows: with_match(with_email(rows), due, "email"),
-            lambda rows: without_match(with_email(spread(rows)), due, "email"),
+            lambda rows: without_match(with_email(rows), due, "email"),
         )
         left = {"card_rows_left": cards.read().count(), "credit_rows_left": credit.read().count()}
         done = with_match(matches.read(), due, "request_id")

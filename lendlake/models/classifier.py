@@ -15,6 +15,8 @@ from lendlake.sources.warehouse import Warehouse
 
 _HASHED_FEATURES = 2**13
 _SCORE_BINS = 10_000
+# Pulls weights towards 0 with a fixed strength, so a rare category needs evidence before it moves a score.
+_PRIOR_PRECISION = 5.0
 
 
 def with_features(rows: DataFrame, numbers: Mapping[str, Column], categories: Mapping[str, Column]) -> DataFrame:
@@ -28,7 +30,7 @@ def with_features(rows: DataFrame, numbers: Mapping[str, Column], categories: Ma
     return hasher.transform(rows.withColumns(inputs)).drop(*inputs)
 
 
-def fit(examples: DataFrame, label: str, penalty: float, folder: str) -> None:
+def fit(examples: DataFrame, label: str, folder: str) -> None:
     """Fit a logistic regression to the ``features`` and the boolean label, and save it below the folder.
 
     One featureless example of each outcome is added as a prior, so that even no history gives a model.
@@ -37,7 +39,9 @@ def fit(examples: DataFrame, label: str, penalty: float, folder: str) -> None:
     prior = with_features(prior, {"nothing": F.lit(None)}, {})
     labelled = examples.select(label, "features").union(prior).withColumn(label, F.col(label).cast("double"))
     with persisted(labelled):
-        model = LogisticRegression(labelCol=label, regParam=penalty, maxIter=25, tol=1e-4).fit(labelled)
+        penalty = _PRIOR_PRECISION / labelled.count()
+        learner = LogisticRegression(labelCol=label, regParam=penalty, standardization=False, maxIter=20, tol=1e-3)
+        model = learner.fit(labelled)
     model.save(f"{folder}/classifier")
 
 

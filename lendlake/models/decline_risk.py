@@ -14,7 +14,6 @@ from lendlake.sources.parallelism import spread
 from lendlake.sources.warehouse import Warehouse
 
 _MODEL = "decline_risk"
-_PENALTY = 0.002
 # Cards are known to the model only by their tokens.
 _PARTIES = ("card_token", "merchant_id")
 _FOLDS = 5
@@ -51,7 +50,7 @@ def _with_features(keyed: DataFrame, folder: str, training: bool = False) -> Dat
     categories = {
         "type": F.col("transaction_type"),
         "currency": F.col("currency"),
-        "hour": F.pmod(epoch_hour("transaction_ts"), F.lit(24)),
+        "time_of_day": F.floor(F.pmod(epoch_hour("transaction_ts"), F.lit(24)) / 4),
     }
     return classifier.with_features(rows, numbers, categories).select(*keyed.columns, "features")
 
@@ -70,7 +69,7 @@ def train(warehouse: Warehouse, held_out_from: datetime) -> DataFrame:
     decline_rate = history.agg(F.avg(F.col("declined").cast("int"))).first()[0] or 0.0
     for party in _PARTIES:
         _track_records(history, party, decline_rate).write.parquet(f"{folder}/{party}")
-    classifier.fit(_with_features(history, folder, training=True), "declined", _PENALTY, folder)
+    classifier.fit(_with_features(history, folder, training=True), "declined", folder)
     classifier.promote(warehouse, _MODEL, folder)
 
     scored = classifier.with_probability(_with_features(labelled.where(~earlier), folder), folder, "decline_score")

@@ -12,7 +12,6 @@ from lendlake.sources.parallelism import spread
 from lendlake.sources.warehouse import Warehouse
 
 _MODEL = "default_risk"
-_PENALTY = 0.02
 
 
 def _with_features(records: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def train(warehouse: Warehouse, held_out_from: date, credit_table: str = "credit
     examples = _with_features(labelled.withColumn("delinquent", rules.is_delinquent()))
     earlier = F.col("record_ts") < F.lit(held_out_from).cast("timestamp_ntz")
     folder = classifier.new_model_folder(warehouse, _MODEL)
-    classifier.fit(examples.where(earlier), "delinquent", _PENALTY, folder)
+    classifier.fit(examples.where(earlier), "delinquent", folder)
     classifier.promote(warehouse, _MODEL, folder)
 
     scored = classifier.with_probability(examples.where(~earlier), folder, "risk_score")

@@ -111,11 +111,11 @@ def json_path_profile(staging: DataFrame) -> DataFrame:
     Records are first grouped by their shape, so that only one example of each is taken apart, level by level.
     """
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    tallies = ["records", "first_seen", "last_seen"]
+    tallies = ["shape", "records", "first_seen", "last_seen"]
     level = (
         with_json(staging, "value", F.col("raw_json"))
         .withColumns({"first_seen": F.col("ingested_at"), "last_seen": F.col("ingested_at")})
-        .groupBy(F.schema_of_variant("value"))
+        .groupBy(F.md5(F.schema_of_variant("value")).alias("shape"))
         .agg(F.count("*").alias("records"), *seen, F.any_value("value").alias("value"))
         .select(F.lit("$").alias("json_path"), "value", *tallies)
     )
@@ -128,5 +128,6 @@ def json_path_profile(staging: DataFrame) -> DataFrame:
         members = F.explode(F.col("value").try_cast("map<string, variant>"))
         level = levels[-1].where(is_object).select("json_path", members, *tallies)
         level = level.select(F.concat_ws(".", "json_path", "key").alias("json_path"), "value", *tallies)
-    values = reduce(DataFrame.unionByName, levels)
+    # Keys with dots can spell one path twice in a record, which still counts once.
+    values = reduce(DataFrame.unionByName, levels).drop("value").distinct()
     return values.groupBy("json_path", "json_kind").agg(F.sum("records").alias("records"), *seen)

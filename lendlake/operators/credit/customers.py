@@ -121,7 +121,7 @@ def status_transitions(records: DataFrame) -> DataFrame:
 
 def repayment_state(records: DataFrame) -> DataFrame:
     """Each customer's counts and latest status, from a batch or a stream. The order of arrival does not matter."""
-    age = F.timestamp_diff("microsecond", F.col("record_ts"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("record_ts")
     # The smallest such struct is the newest record, then the smaller txid and status, nulls last.
     candidate = F.struct(
         age.alias("age"),

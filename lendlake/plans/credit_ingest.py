@@ -55,7 +55,7 @@ def credit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the credit table, keeping the newest report on each loan, and return the table."""
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.sandbox("credit_records")
-    credit_ingest.upsert_feed(warehouse, dataset.read_spread("credit_feed"))
+    credit_ingest.upsert_feed(warehouse, dataset.read_spread("credit_feed"), "credit_records")
     return readable(warehouse["credit_records"].read())
 
 

@@ -85,6 +85,7 @@ def _schema(*fields: Field, **columns: DataType) -> StructType:
 
 
 CREDIT = _schema(*CREDIT_FIELDS)
+CREDIT_WITH_JSON_TEXT = _schema(*CREDIT_FIELDS[:-1], customer_json=StringType())
 CREDIT_REJECTS = _schema(source_file=StringType(), record=StringType(), reason=StringType())
 STAGING = _schema(
     row_id=LongType(),

@@ -4,13 +4,15 @@ import gzip
 import os
 from collections.abc import Iterator
 from itertools import groupby, pairwise
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.sources.filesystem import FileSystem, arrow_file_opener
+from lendlake.sources.filesystem import FileSystem
 
 
 def in_time_slices(rows: DataFrame, time_column: str, slices: int) -> list[DataFrame]:
@@ -58,10 +60,11 @@ def _write(rows: DataFrame, folder: str, contents) -> None:
     """Spark's writers choose their own file names, so the tasks write these files; a retry writes the same again."""
     files = FileSystem(rows.sparkSession, folder)
     files.make_folder(folder)
-    root, locate = files.qualified(folder), arrow_file_opener()
+    scheme, _, place = files.qualified(folder).partition(":")
+    uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(place, safe='/:@')}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = locate(root)
+        filesystem, base = fs.FileSystem.from_uri(uri)
         for name, content, micros in contents(batches):
             if ".." in name.split("/"):
                 raise ValueError(f"the archived name {name!r} leads out of the folder")
@@ -70,7 +73,7 @@ def _write(rows: DataFrame, folder: str, contents) -> None:
             filesystem.create_dir(parent)
             with filesystem.open_output_stream(hidden, compression=None) as stream:
                 stream.write(content)
-            if micros is not None and root.startswith("file:"):
+            if micros is not None and scheme == "file":
                 os.utime(hidden, ns=(micros * 1000, micros * 1000))
             filesystem.move(hidden, f"{base}/{name}")
         yield from ()

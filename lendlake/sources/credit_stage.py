@@ -1,17 +1,18 @@
 """The credit stage: Parquet batches whose columns are named by the upper-cased keys of a credit record."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lendlake.schemas import CREDIT_FIELDS
-from lendlake.session import with_settings
-from lendlake.sources.filesystem import arrow_file_opener, literal, scanned_file_name
+from lendlake.sources.filesystem import literal, scanned_file_name
+from lendlake.sources.parallelism import small_files_session
 
 BATCH_SIZE = 10_000
 SOURCE_FILE = "_source_file"
@@ -35,36 +36,39 @@ def write_batches(records: DataFrame, folder: str, batch_size: int = BATCH_SIZE)
     writer.option("parquet.enable.dictionary", False).parquet(folder, compression="snappy")
 
 
-def read_layouts(files: DataFrame) -> list[DataFrame]:
-    """Read the Parquet files in the ``path`` column: one frame for each set of column names and types.
+def read_layouts(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """Read staged files with their columns' exact names, in as few frames as their types allow.
 
-    Senders infer types batch by batch, so the same column can be an integer in one file and a double in the
-    next, which no single scan can read. Tasks read the footers; only paths and layouts are gathered.
+    Senders infer types batch by batch, so a column can be an integer in one file and a double in the next. No
+    single scan reads both, and only then are the files sorted into one frame for each layout.
     """
-    locate = arrow_file_opener()
+    session = small_files_session(spark, _EXACT_NAMES)
+    try:
+        return [_with_file(session.read.option("mergeSchema", True).parquet(*map(literal, paths)))]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    return [_with_file(session.read.parquet(*map(literal, alike))) for alike in _by_layout(session, paths)]
 
-    def layout_of(path: str) -> str:
-        filesystem, local_path = locate(path)
-        return str([(column.name, column.type) for column in pq.read_schema(local_path, filesystem=filesystem)])
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            layouts = [layout_of(path) for path in batch["path"].to_pylist()]
-            yield batch.append_column("layout", pa.array(layouts, batch["path"].type))
+def _by_layout(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    @F.arrow_udf("string")
+    def layout_of(contents: pa.Array) -> pa.Array:
+        schemas = (pq.read_schema(pa.BufferReader(content.as_buffer())) for content in contents)
+        return pa.array([str(list(zip(schema.names, schema.types))) for schema in schemas])
 
-    described = files.select("path").mapInArrow(describe, "path string, layout string")
-    paths_by_layout = defaultdict(list)
-    for path, layout in described.select("path", F.md5("layout")).collect():
-        paths_by_layout[layout].append(literal(path))
-    session = with_settings(files.sparkSession, _EXACT_NAMES)
-    return [_with_file(session.read.parquet(*paths)) for paths in paths_by_layout.values()]
+    files = spark.read.format("binaryFile").load([literal(path) for path in paths])
+    groups = defaultdict(list)
+    for path, layout in files.select("path", F.md5(layout_of("content"))).collect():
+        groups[layout].append(path)
+    return list(groups.values())
 
 
 def stream_batches(
     spark: SparkSession, stage: str, layout: StructType = OWN_LAYOUT, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the files that arrive in the stage. A column that is absent or in another case is null."""
-    reader = with_settings(spark, _EXACT_NAMES).readStream.schema(layout)
+    reader = small_files_session(spark, _EXACT_NAMES).readStream.schema(layout)
     reader = reader.options(recursiveFileLookup=True, maxFileAge="3650000d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -21,9 +21,8 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def names_in(self, folder: str) -> list[str]:
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -35,9 +34,8 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._fs.create(self._path(path), False)
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path(path))
         try:
             stream.write(text.encode())
         finally:
@@ -83,20 +81,3 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
-
-
-def arrow_file_opener():
-    """A function that gives tasks the Arrow file system and path for a qualified Hadoop path.
-
-    It is built here so that it is pickled by value and executors need not have this package installed.
-    """
-
-    def locate(path: str):
-        from pyarrow import fs
-
-        scheme, _, rest = path.partition(":")
-        if scheme == "file":
-            return fs.LocalFileSystem(), rest
-        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-    return locate

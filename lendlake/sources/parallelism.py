@@ -1,12 +1,16 @@
 """Getting the right number of tasks out of inputs whose size on disk says little about their cost."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.session import with_settings
 
-# Compressed bytes of JSON from which on it pays to share the work, and the smallest split that Spark makes.
+# Compressed bytes from which on it pays to share the work, and the smallest split that Spark makes.
 _WORTH_SHARING = 256 * 1024
 _SMALLEST_SPLIT = 4 * 1024 * 1024
+# More tasks for so little data would only leave tiny files behind.
+_MOST_TASKS = 16
 
 
 def size_on_disk(scan: DataFrame) -> int:
@@ -15,17 +19,18 @@ def size_on_disk(scan: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal the rows of a modest table out to all cores before costly work on each, such as parsing.
+    """Deal the rows of a modest table out to several cores before costly work on each, such as parsing.
 
-    JSON compresses so well that even a table too small to split holds a lot of work. One with a split for every
-    core is not shuffled. The size is that of ``scan`` if the rows are a stream or a join.
+    JSON compresses so well that even a table too small to split holds a lot of work. A table with enough splits
+    is not shuffled. The files are those of ``scan`` if the rows are a stream or a join.
     """
-    size = size_on_disk(rows if scan is None else scan)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _WORTH_SHARING < size < cores * _SMALLEST_SPLIT else rows
+    scan = rows if scan is None else scan
+    size, tasks = size_on_disk(scan), min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS)
+    too_few_splits = _WORTH_SHARING < size < tasks * _SMALLEST_SPLIT and len(scan.inputFiles()) < tasks
+    return rows.repartition(tasks) if too_few_splits else rows
 
 
-def small_files_session(spark: SparkSession) -> SparkSession:
+def small_files_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for reading many small, compressed files: tasks are balanced by bytes, not by file count."""
     return with_settings(
         spark,
@@ -33,5 +38,6 @@ def small_files_session(spark: SparkSession) -> SparkSession:
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
             "spark.sql.files.openCostInBytes": "32k",
             "spark.sql.files.maxPartitionBytes": "32m",
+            **(settings or {}),
         },
     )

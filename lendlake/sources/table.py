@@ -4,8 +4,9 @@ Spark cannot update Parquet in place, and an overwrite shows readers half a tabl
 to a hidden folder and published by renaming that folder to the next version number. A small manifest inside
 it says which earlier files still belong to the table and which batches it has received.
 
-A table has one writer at a time and needs a file system that renames folders atomically. Published files are
-never deleted here; ``superseded_files`` names the ones that can go.
+This needs a file system that renames folders atomically. Appends may run side by side, while any other change
+fails if the table changes under it. Published files are never deleted here; ``superseded_files`` names the ones
+that can go.
 """
 
 import json
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.sources.filesystem import FileSystem, literal, path_of
+from lendlake.sources.parallelism import spread
 
 _MANIFEST = "_manifest.json"
 
@@ -74,6 +76,10 @@ class Table:
         """Settings that are stored with the table, such as its masking policies."""
         return dict(self._current().properties)
 
+    def exists(self) -> bool:
+        """Whether rows were ever written or adopted, even if there were none."""
+        return self._current().schema is not None
+
     def last_batch(self, writer: str) -> int:
         """The number of the writer's latest batch in the table, or -1."""
         return self._current().marks.get(writer, -1)
@@ -119,7 +125,7 @@ class Table:
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add the rows, all or none."""
         if not self.has(mark):
-            self._publish(self._current(), rows, mark)
+            self._publish(self._current(), rows, mark, is_append=True)
 
     def replace(self, rows: DataFrame | None, mark: Mark | None = None) -> None:
         """Make these the table's only rows, or with None empty it. They may be computed from the table itself."""
@@ -143,7 +149,8 @@ class Table:
             found = affected(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
             touched = {path_of(uri) for (uri,) in found.collect()}
         kept = sorted(path.replace(f"{self.path}/", "./", 1) for path in files - touched)
-        self._publish(replace(current, first=current.version + 1, kept=kept), change(self._scan(sorted(touched))), mark)
+        changed = change(spread(self._scan(sorted(touched))))
+        self._publish(replace(current, first=current.version + 1, kept=kept), changed, mark)
 
     def set_property(self, key: str, value: str) -> None:
         """Store a setting with the table, leaving its rows as they are."""
@@ -188,20 +195,31 @@ class Table:
             return self.spark.read.schema(self._schema()).parquet(*patterns)
         return self.spark.range(0).select().to(self._schema().toNullable()).limit(0)
 
-    def _publish(self, base: _Manifest, rows: DataFrame | None = None, mark: Mark | None = None) -> None:
-        marks = {**base.marks, mark.writer: mark.batch} if mark else base.marks
-        manifest = replace(base, version=base.version + 1, marks=marks, write_id=uuid.uuid4().hex)
-        pending = f"{self.path}/_pending-{manifest.write_id}"
+    def _publish(
+        self, base: _Manifest, rows: DataFrame | None = None, mark: Mark | None = None, is_append: bool = False
+    ) -> None:
+        write_id = uuid.uuid4().hex
+        pending, schema = f"{self.path}/_pending-{write_id}", base.schema
         try:
             if rows is not None:
-                schema = self._declared or (StructType.fromJson(base.schema) if base.schema else rows.schema)
-                manifest = replace(manifest, schema=schema.jsonValue())
-                rows.to(schema.toNullable()).write.parquet(pending)
-            self._files.create_text(f"{pending}/{_MANIFEST}", json.dumps(asdict(manifest)))
-            renamed = self._files.rename(pending, self.folder(manifest.version))
-            if not renamed or self._manifest(manifest.version).write_id != manifest.write_id:
-                raise ConcurrentWriteError(f"version {manifest.version} of {self.path} is another writer's")
+                columns = self._declared or (StructType.fromJson(schema) if schema else rows.schema)
+                rows.to(columns.toNullable()).write.parquet(pending)
+                schema = columns.jsonValue()
+            while True:
+                marks = {**base.marks, mark.writer: mark.batch} if mark else base.marks
+                manifest = replace(base, version=base.version + 1, schema=schema, marks=marks, write_id=write_id)
+                if self._claim_version(pending, manifest):
+                    return
+                # New rows can follow whatever another writer published; a change of existing rows cannot.
+                if not is_append or self.has(mark) or self.version == base.version or not self._files.exists(pending):
+                    raise ConcurrentWriteError(f"could not publish version {manifest.version} of {self.path}")
+                base = self._current()
         except BaseException:
             self._files.remove(pending)
             raise
-        self._latest = manifest
+
+    def _claim_version(self, pending: str, manifest: _Manifest) -> bool:
+        """Hadoop moves a folder into a namesake that appears at the last moment, so the outcome is read back."""
+        self._files.write_text(f"{pending}/{_MANIFEST}", json.dumps(asdict(manifest)))
+        renamed = self._files.rename(pending, self.folder(manifest.version))
+        return renamed and self._manifest(manifest.version).write_id == manifest.write_id

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import schemas
+from lendlake.sources.filesystem import FileSystem
 from lendlake.sources.table import Table
 
 _DECLARED_SCHEMAS = {
@@ -14,6 +15,7 @@ _DECLARED_SCHEMAS = {
     "dq_metrics": schemas.METRICS,
     "credit_strict": schemas.CREDIT,
     "credit_lenient": schemas.CREDIT,
+    "credit_records": schemas.CREDIT_WITH_JSON_TEXT,
     "credit_rejects": schemas.CREDIT_REJECTS,
 }
 
@@ -31,6 +33,11 @@ class Warehouse:
             self._tables[name] = Table(self.spark, f"{self.root}/{name}", _DECLARED_SCHEMAS.get(name))
         return self._tables[name]
 
+    def table_names(self) -> list[str]:
+        """The tables that exist so far."""
+        files = FileSystem(self.spark, self.root)
+        return [name for name in files.names_in(self.root) if self[name].exists()] if files.exists(self.root) else []
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, such as a report, and return its rows as read back."""
         self[name].replace(rows)

@@ -46,7 +46,7 @@ def _version_at_first_start(warehouse: Warehouse, name: str) -> int:
     path = f"{warehouse.checkpoint(name)}.start"
     files = FileSystem(warehouse.spark, path)
     if not files.exists(path):
-        files.create_text(path, str(warehouse["card_staging"].version))
+        files.write_text(path, str(warehouse["card_staging"].version))
     return int(files.read_text(path))
 
 

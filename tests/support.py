@@ -100,9 +100,9 @@ def stopping_at(table: Table, after_write: bool = False):
     """Make the job in the block die at its next change of the table, just before or just after it is published."""
     publish = table._publish
 
-    def die(*arguments):
+    def die(*arguments, **options):
         if after_write:
-            publish(*arguments)
+            publish(*arguments, **options)
         raise RuntimeError("simulated stop")
 
     with mock.patch.object(table, "_publish", die), pytest.raises(Exception, match="simulated stop"):

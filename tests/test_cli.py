@@ -1,5 +1,6 @@
 """The command line, driving whole flows on invented data."""
 
+import shlex
 from decimal import Decimal
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendlake.cli import JOBS, main
 from lendlake.operators.credit.customers import readable
+from lendlake.operators.monitoring import failure_streaks
 from lendlake.plans.registry import QUERIES
 from lendlake.sources import synthetic
 from tests.builders import NOW
@@ -16,7 +18,7 @@ from tests.support import changed_settings, dataset_folder, rows_of
 @pytest.fixture
 def run(spark, warehouse, capsys):
     def run_job(command: str) -> str:
-        main([*command.split(), "--warehouse", warehouse.root], spark)
+        main([*shlex.split(command), "--warehouse", warehouse.root], spark)
         return capsys.readouterr().out
 
     return run_job
@@ -43,6 +45,8 @@ def test_cards_go_from_files_to_a_masked_read(run, warehouse, tmp_path):
     assert rows_of(warehouse["card_transactions"].read().groupBy("loaded_at").count()) == [(NOW, 100)]
     run("bind-policy --table card_transactions --column card_number --policy card_number")
     assert run("read --table card_transactions --role GUEST").count("****MASKED****") == 20
+    statement = "SELECT count(*) FROM card_staging JOIN card_transactions ON raw:transaction.id::long = transaction_id"
+    assert "|100 " in run(f"""sql --role GUEST --statement "{statement} WHERE card_number LIKE '%MASKED%'" """)
     run("anonymize-cards --skip-hashed")
     assert ".parquet" in run("superseded-files --table card_transactions")
 
@@ -54,6 +58,15 @@ def test_invented_credit_records_pass_the_strict_load(run, warehouse, tmp_path):
     assert "Mortgage" in run(f"portfolio-monitor --lines {tmp_path}/feed")
 
 
+def test_logged_runs_feed_the_monitoring_reports(run, warehouse, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run(f"load-cards --stage {tmp_path}/stage --log-as LOAD")
+    (tmp_path / "stage").mkdir()
+    run(f"load-cards --stage {tmp_path}/stage --log-as LOAD")
+    outages = failure_streaks(warehouse["task_runs"].read()).where("recovered_at > last_failed_at")
+    assert rows_of(outages, "task_name", "failed_runs") == [("LOAD", 1)]
+
+
 def test_invented_rows_depend_on_the_seed_but_not_on_partitions(spark):
     def invented(seed: int, partitions: int):
         with changed_settings(spark, {"spark.sql.leafNodeDefaultParallelism": partitions}):

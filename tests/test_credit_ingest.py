@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lendlake.jobs import credit_ingest, credit_reports, database, exports
+from lendlake.jobs import credit_ingest, credit_reports, database, exports, ledger
 from lendlake.operators.credit import validation
 from lendlake.operators.credit.customers import readable, with_customer
 from lendlake.schemas import CREDIT_FIELDS
@@ -161,6 +161,17 @@ def test_files_of_any_layout_load_by_exact_name(warehouse, stage):
     ]
 
 
+def test_a_backlog_is_loaded_in_several_commits(warehouse, stage, monkeypatch):
+    monkeypatch.setattr(ledger, "FILES_PER_COMMIT", 2)
+    put_batch(stage, "a")
+    put_batch(stage, "b", without=("LOAN_AMOUNT",), loan_amount=5)
+    put_batch(stage, "c", LOAN_AMOUNT=None)
+    credit_ingest.load_stage(warehouse, str(stage))
+    table = warehouse["credit_lenient"]
+    assert rows_of(table.read(), "txid", "loan_amount") == [("a", 1000), ("b", None), ("c", None)]
+    assert table.version == 2
+
+
 def test_batch_load_leaves_the_files_of_other_senders(warehouse, feed, stage):
     put_batch(stage, "foreign")
     credit_ingest.batch_load(warehouse, feed, str(stage))

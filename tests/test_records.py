@@ -78,6 +78,7 @@ CONVERSIONS = {
         {
             '"2026-01-01T10:00:00.123456789Z"': datetime(2026, 1, 1, 10, 0, 0, 123456, UTC),
             '"2026-01-01T10:00:00+05:30"': datetime(2026, 1, 1, 4, 30, tzinfo=UTC),
+            '"2026-01-01T10:00-01"': datetime(2026, 1, 1, 11, tzinfo=UTC),
             '"2026-02-30T10:00:00Z"': None,
             '"2026-01-01T10:00:00"': None,
             '"2026"': None,
@@ -161,7 +162,7 @@ def test_path_profile_descends_objects_but_not_arrays(spark):
     rows = builders.staging(
         spark,
         ("f", 1, '{"a":{"b":{"c":{"d":1}}},"list":[{"x":1}]}'),
-        ("f", 2, '{"a":{"b":{"c":{"d":2.5}}},"A":null}'),
+        ("f", 2, '{"a":{"b":{"c":{"d":2.5}}},"A":null,"a.b":{}}'),
         ("f", 3, '{"a":"1","":{}}'),
         ("f", 4, "true"),
         ("f", 5, '{"a":'),

@@ -89,7 +89,7 @@ def test_adopted_files_are_never_changed_or_offered_for_removal(spark, table, nu
         table.adopt(str(tmp_path / "source"))
 
 
-def test_the_slower_of_two_writers_fails(spark, table, numbers):
+def test_a_rewrite_fails_if_the_table_changes_under_it(spark, table, numbers):
     table.append(numbers(0, 1))
 
     def change_while_another_appends(rows):
@@ -101,6 +101,20 @@ def test_the_slower_of_two_writers_fails(spark, table, numbers):
     assert ids(table) == [0, 1]
 
 
+def test_appends_of_several_writers_all_arrive(spark, table, numbers):
+    table.append(numbers(0, 1))
+    claim = table._claim_version
+
+    def claim_after_another_writer(pending, manifest):
+        if manifest.version == 2:
+            Table(spark, table.path).append(numbers(1, 2), Mark("another", 0))
+        return claim(pending, manifest)
+
+    with mock.patch.object(table, "_claim_version", claim_after_another_writer):
+        table.append(numbers(2, 3))
+    assert ids(table) == [0, 1, 2] and table.has(Mark("another", 0))
+
+
 def test_a_rewritten_table_cannot_be_streamed(table, numbers):
     table.append(numbers(0, 1))
     table.replace(numbers(0, 1))
