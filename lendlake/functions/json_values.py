@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 _END_MARK = "#end#"
@@ -42,7 +43,7 @@ def scalar_text_at(record: Column, path: str) -> Column:
 
 def quote_numbers(text: Column) -> Column:
     """The JSON text with its numbers as strings, since a variant drops trailing zeros and digits beyond 38."""
-    up_to_number = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
+    up_to_number = rf'(?:[^"0-9-]++|{JSON_STRING})*+'
     return F.regexp_replace(text, rf"\G({up_to_number})({JSON_NUMBER})(?=\s*+[,\]}}])", '$1"$2"')
 
 

@@ -92,10 +92,12 @@ def _consume_pending(warehouse: Warehouse, now: datetime) -> Iterator[tuple[Data
     def settle_claim() -> Iterator[tuple[DataFrame, Mark]]:
         mark = Mark(_CLAIM, claim.version)
         if claim.version and not consumed.has(mark):
-            claimed = spread(with_match(staging, claim.read(), "source_file"), staging)
+            # The time bound lets the scan skip the consumed history, which the join alone would have to read.
+            recent = staging.where(F.col("ingested_at") >= claim.read().agg(F.min("first_ingested_at")).scalar())
+            claimed = spread(with_match(recent, claim.read(), "source_file"), staging)
             yield as_transactions(net_changes(typed_view(claimed)), now), mark
             consumed.append(claim.read().withColumn("consumed_at", F.lit(now)), mark)
 
     yield from settle_claim()
-    claim.replace(pending_files(staging, consumed.read()).select("source_file"))
+    claim.replace(pending_files(staging, consumed.read()))
     yield from settle_claim()

@@ -6,6 +6,7 @@ from lendlake.operators.credit import validation
 from lendlake.operators.credit.customers import repayment_kpis
 from lendlake.operators.credit.portfolio import latest_reports, portfolio_monitor
 from lendlake.schemas import CREDIT_COLUMNS
+from lendlake.sources.parallelism import spread
 from lendlake.sources.scratch import persisted
 from lendlake.sources.warehouse import Warehouse
 
@@ -17,7 +18,7 @@ def land_and_clean(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     landing, loans = warehouse["feed_landing"], warehouse["loans"]
     landing.replace(lines)
-    with persisted(validation.check_lines(landing.read())) as checked:
+    with persisted(validation.check_lines(spread(landing.read()))) as checked:
         warehouse["feed_quarantine"].replace(validation.rejected(checked))
         loans.replace(latest_reports(validation.accepted(checked)).select(*CREDIT_COLUMNS))
     return loans.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake import schemas
 from lendlake.jobs.privacy import read_as
-from lendlake.operators.cards.changes import as_changes, pending_rows
+from lendlake.operators.cards.changes import pending_changes
 from lendlake.operators.cards.raw import typed_view
 from lendlake.operators.credit.customers import with_customer
 from lendlake.operators.privacy import analyst_view, auditor_view
@@ -37,7 +37,7 @@ def register_views(warehouse: Warehouse, role: str) -> None:
         staging = views["card_staging"]
         views["card_staging"] = with_json(staging, "raw", F.col("raw_json"))
         views["typed_cards"] = typed_view(staging)
-        views["pending_changes"] = as_changes(pending_rows(staging, warehouse["consumed_files"].read()))
+        views["pending_changes"] = pending_changes(staging, warehouse["consumed_files"].read())
     if "card_transactions" in views:
         stored = warehouse["card_transactions"].read()
         views |= {"analyst_transactions": analyst_view(stored, role), "auditor_transactions": auditor_view(stored)}

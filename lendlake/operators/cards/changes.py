@@ -9,6 +9,7 @@ from lendlake.operators.cards.raw import typed_view
 from lendlake.operators.joins import flag_matches, lookup, without_match
 from lendlake.operators.ordered import first_after, last_before, scan_in_order, sum_before
 from lendlake.schemas import PAYLOAD
+from lendlake.sources.parallelism import spread
 from lendlake.sources.scratch import materialize
 
 KEY = "transaction_id"
@@ -43,6 +44,12 @@ def pending_files(staging: DataFrame, consumed: DataFrame) -> DataFrame:
     return files.join(consumed.select("source_file").distinct(), "source_file", "left_anti")
 
 
+def pending_changes(staging: DataFrame, consumed: DataFrame) -> DataFrame:
+    """The unconsumed changes. The time of the oldest lets the scan skip the history before it."""
+    oldest = backlog(staging, consumed).select("oldest_ingested_at").scalar()
+    return as_changes(spread(pending_rows(staging.where(F.col("ingested_at") >= oldest), consumed), staging))
+
+
 def backlog(staging: DataFrame, consumed: DataFrame) -> DataFrame:
     """One row that tells whether changes are waiting, how many, and since when."""
     return pending_files(staging, consumed).agg(

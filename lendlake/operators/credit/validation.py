@@ -86,9 +86,11 @@ def _matched_by_name(staged: DataFrame) -> DataFrame:
 def _staged_columns(strict: bool) -> tuple[dict[str, Column], Column]:
     values, violations = {}, []
     for field in CREDIT_FIELDS:
-        sent, is_json = F.col(f"_sent.{field.column}"), isinstance(field.data_type, VariantType)
-        values[field.column] = unless_json_null(F.col(field.column)) if is_json else convert(sent, field.data_type)
-        is_null = F.lit(True) if is_json else sent.isNull()
+        sent = F.col(f"_sent.{field.column}")
+        if field.is_json:
+            values[field.column], is_null = unless_json_null(F.col(field.column)), F.lit(True)
+        else:
+            values[field.column], is_null = convert(sent, field.data_type), sent.isNull()
         violations.append(_violation(field, strict, F.array_contains("_absent", field.column), is_null))
     return values, F.concat_ws(",", *violations)
 

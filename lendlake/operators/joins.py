@@ -31,6 +31,15 @@ def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), [key], "left_anti").select(*rows.columns)
 
 
+def shared_keys(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """The different keys that occur in both frames, without shuffling the rows of the large one.
+
+    Spark moves the filter into the large frame's scan if the small one's keys fit in a broadcast, and otherwise
+    shuffles distinct keys only.
+    """
+    return large.select(key).distinct().join(small.select(key).distinct(), key, "left_semi")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean column that tells whether the row's key occurs in ``others``."""
     known = others.select(key).distinct().withColumn(flag, F.lit(True))

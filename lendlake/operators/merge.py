@@ -5,19 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import lookup
+from lendlake.operators.joins import lookup, shared_keys
 
 
-def unknown_to(target: DataFrame, source: DataFrame, key: str, unique: bool = False) -> DataFrame:
-    """The source rows whose key the target lacks: all that an insert-only merge adds.
-
-    A plain anti join would shuffle the whole target. Here its keys are cut down to those of the source first: Spark
-    moves that filter into the scan if the source fits in a broadcast, and otherwise shuffles distinct keys only.
-    ``unique`` promises that no source key but null repeats, which saves a shuffle.
-    """
-    source_keys = source.select(key) if unique else source.select(key).distinct()
-    known = target.select(key).distinct().join(source_keys, key, "left_semi")
-    return lookup(source, known, [key], "left_anti").select(*source.columns)
+def unknown_to(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The source rows whose key the target lacks: all that an insert-only merge adds."""
+    return lookup(source, shared_keys(target, source, key), [key], "left_anti").select(*source.columns)
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -31,4 +24,4 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, keep: Sequence[str]
     merged = lookup(target, updates, [key]).withColumns(
         {column: F.when(is_matched, F.col("_new")[column]).otherwise(F.col(column)) for column in updated}
     )
-    return merged.select(*target.columns).unionByName(unknown_to(target, changes, key, unique=True))
+    return merged.select(*target.columns).unionByName(unknown_to(target, changes, key))

@@ -10,7 +10,7 @@ from lendlake.functions.calendar import years_before
 from lendlake.functions.credit_rules import normal_email
 from lendlake.functions.masking import AUDITOR_MASK, FULL_MASK, is_token, mask_card_number, token
 from lendlake.operators.credit.customers import with_email
-from lendlake.operators.joins import lookup, with_match
+from lendlake.operators.joins import lookup, shared_keys
 from lendlake.schemas import PAYLOAD
 
 # A masking policy gives what a role sees of a column.
@@ -127,9 +127,9 @@ def card_leaks(log: DataFrame, transactions: DataFrame) -> DataFrame:
     suspects = log.where(F.col("query_text").rlike(candidate))
     numbers = F.array_distinct(F.regexp_extract_all("query_text", F.lit(candidate), 0))
     candidates = suspects.select("query_id", F.explode(numbers).alias("card_number"))
+    stored = lookup(candidates, shared_keys(transactions, candidates, "card_number"), ["card_number"], "left_semi")
     # A statement's list of leaks is no longer than the statement itself.
-    leaks = with_match(candidates, transactions, "card_number").groupBy("query_id")
-    leaks = leaks.agg(F.collect_list("card_number").alias("leaks"))
+    leaks = stored.groupBy("query_id").agg(F.collect_list("card_number").alias("leaks"))
     runs = F.regexp_extract_all("query_text", F.lit("[0-9]++|[^0-9]++"), 0)
     redacted = F.transform(runs, lambda run: F.when(F.array_contains("leaks", run), FULL_MASK).otherwise(run))
     return suspects.join(leaks, "query_id").select(

@@ -1,8 +1,8 @@
 """From JSON records to typed columns, reading each record once.
 
-Senders write nearly all records in one layout: the same keys in the same order, no nulls and no escapes. A
-single pattern checks and cuts such a record at a third of the cost of parsing it and looking up its fields. Every
-other record goes through Spark's variant parser, with the same result.
+Senders write nearly all records in one layout: the same keys in the same order, no nulls and no escapes. A single
+pattern checks and cuts such a record at a third of the cost of parsing it and looking up its fields. Every other
+record goes through Spark's variant parser, with the same result.
 """
 
 import re
@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, VariantType
 from lendlake.functions.conversions import convert, null_tokens
 from lendlake.functions.json_values import (
     JSON_NUMBER,
+    JSON_STRING,
     enclosed_value,
     parse_enclosed,
     quote_numbers,
@@ -30,6 +31,11 @@ from lendlake.schemas import Field
 # Working columns: the values of a record in the usual layout, and the variant of any other readable record.
 CUT, PARSED = "_cut", "_parsed"
 
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_NO_BRACES = rf'[^"{{}}\t]++|{JSON_STRING}'
+# An object with objects one level down. Only its extent is matched; whether it is valid is left to the parser.
+_NESTED_OBJECT = rf"\{{(?:{_NO_BRACES}|\{{(?:{_NO_BRACES})*+\}})*+\}}"
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a costly value.
@@ -55,44 +61,34 @@ def with_fields(
     quotes counts as the bare value. ``layout`` has all fields of the record in the order that senders use. The
     result has working columns too, so callers select what they need.
     """
-    is_text = isinstance(rows.schema[source].dataType, StringType)
-    cut, found, converted = _field_columns(source, is_text, tuple(layout), tuple(wanted), tuple(nulls))
-    if is_text:
-        rows = with_json(computed_once(rows, CUT, cut), PARSED, F.when(~was_cut(), quote_numbers(F.col(source))))
-    # In two steps, because a conversion mentions its input twice and Spark would look the field up twice.
-    return rows.withColumns(found).withColumns(converted)
-
-
-@cache
-def was_cut() -> Column:
-    """Whether the record was in the usual layout, which means that it has all its fields and none is null."""
-    return F.get(CUT, 0).eqNullSafe("{")
-
-
-@cache
-def _field_columns(
-    source: str, is_text: bool, layout: tuple[Field, ...], wanted: tuple[Field, ...], nulls: tuple[str, ...]
-) -> tuple[Column, dict[str, Column], dict[str, Column]]:
-    """The expressions of ``with_fields``. Streams need them for every batch, and they are slow to build."""
-    paths = [field.path for field in layout if field.path in {field.path for field in wanted}]
-    pattern = rf"(?s)\A(?:(\{{){_members_pattern(layout, paths)}\}}\z|.*+)"
-    values = [f"${2 * number}${2 * number + 1}" for number in range(1, len(paths) + 1)]
-    cut = F.split(F.regexp_replace(source, pattern, "\t".join(["$1", *values])), "\t")
-
-    record = F.col(PARSED if is_text else source)
-    found, converted = {}, {}
-    for field in wanted:
-        from_cut, value = F.get(CUT, paths.index(field.path) + 1), F.col(field.column)
-        if isinstance(field.data_type, VariantType):
-            from_cut = F.try_parse_json(from_cut)
-            from_variant = value_at(F.try_parse_json(source) if is_text else record, field.path)
-            converted[field.column] = unless_json_null(value)
-        elif isinstance(field.data_type, StringType):
-            from_variant, converted[field.column] = scalar_text_at(record, field.path), null_tokens(value, nulls)
-        else:
-            from_variant, converted[field.column] = text_at(record, field.path), convert(value, field.data_type)
-        found[field.column] = F.when(was_cut(), from_cut).otherwise(from_variant) if is_text else from_variant
-    return cut, found, converted
+    if isinstance(rows.schema[source].dataType, VariantType):
+        found = rows.withColumns({field.column: _look_up(source, field) for field in wanted})
+    else:
+        found = _found_in_text(rows, source, layout, wanted)
+    # A step of its own, because a conversion mentions its input twice and Spark would look the field up twice.
+    return found.withColumns({field.column: _converted(field, tuple(nulls)) for field in wanted})
+
+
+def _found_in_text(rows: DataFrame, source: str, layout: Sequence[Field], wanted: Sequence[Field]) -> DataFrame:
+    paths = [field.path for field in layout if any(field.path == other.path for other in wanted)]
+    places = {field: paths.index(field.path) + 1 for field in wanted}
+    rows = computed_once(rows, CUT, _cut(source, layout, paths))
+    found = {field.column: _scalar(field, place) for field, place in places.items() if not field.is_json}
+    for field in filter(lambda field: field.is_json, wanted):
+        value = F.col(field.column)
+        rows = computed_once(rows, field.column, F.try_parse_json(F.get(CUT, places[field])))
+        rows = rows.withColumn(CUT, F.when(value.isNotNull(), F.col(CUT)))
+        # Nested JSON keeps its numbers as numbers, so it cannot come from the variant in which they are quoted.
+        as_sent = value_at(F.try_parse_json(source), field.path)
+        found[field.column] = F.when(was_cut(), value).when(F.isnotnull(PARSED), as_sent)
+    return with_json(rows, PARSED, F.when(~was_cut(), quote_numbers(F.col(source)))).withColumns(found)
+
+
+def _cut(source: str, layout: Sequence[Field], paths: Sequence[str]) -> Column:
+    """The opening brace and the values of the paths if the record is in the usual layout, or else empty texts."""
+    pattern = rf"(?s)\A(?:(\{{){_members_pattern(layout, paths)}\}}\r?\z|.*+)"
+    values = [f"${2 * place}${2 * place + 1}" for place in range(1, len(paths) + 1)]
+    return F.split(F.regexp_replace(source, pattern, "\t".join(["$1", *values])), "\t")
 
 
 def _members_pattern(fields: Sequence[Field], captured: Sequence[str], depth: int = 0) -> str:
@@ -103,9 +99,37 @@ def _members_pattern(fields: Sequence[Field], captured: Sequence[str], depth: in
         opening = "(" if field.path in captured else "(?:"
         if field.path.count(".") > depth:
             value = rf"\{{{_members_pattern([field, *siblings], captured, depth + 1)}\}}"
-        elif field.members:
-            value = rf"{opening}){opening}\{{{_members_pattern(field.members, ())}\}})"
+        elif field.is_json:
+            value = f"{opening}){opening}{_NESTED_OBJECT})"
         else:
-            value = rf'(?:"{opening}[^"\\\x00-\x1f]*+)"|{opening}{JSON_NUMBER}|true|false))'
+            value = f'(?:"{opening}{_PLAIN_TEXT})"|{opening}{JSON_NUMBER}|true|false))'
         members.append(f'"{re.escape(key)}": ?+{value}')
     return ", ?+".join(members)
+
+
+# The expressions below are cached because they are slow to build and streams need them for every batch.
+
+
+@cache
+def was_cut() -> Column:
+    """Whether the record was in the usual layout, which means that it has all its fields and none is null."""
+    return F.get(CUT, 0).eqNullSafe("{")
+
+
+@cache
+def _scalar(field: Field, place: int) -> Column:
+    return F.when(was_cut(), F.get(CUT, place)).otherwise(_look_up(PARSED, field))
+
+
+@cache
+def _look_up(variant: str, field: Field) -> Column:
+    read = value_at if field.is_json else scalar_text_at if isinstance(field.data_type, StringType) else text_at
+    return read(F.col(variant), field.path)
+
+
+@cache
+def _converted(field: Field, nulls: tuple[str, ...]) -> Column:
+    value = F.col(field.column)
+    if field.is_json:
+        return unless_json_null(value)
+    return null_tokens(value, nulls) if isinstance(field.data_type, StringType) else convert(value, field.data_type)

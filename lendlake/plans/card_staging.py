@@ -35,7 +35,7 @@ def card_json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that have not been consumed yet."""
     dataset = Dataset(spark, data_dir)
-    return changes.as_changes(changes.pending_rows(dataset.read_spread("card_staging"), dataset.read("consumed_files")))
+    return changes.pending_changes(dataset.read("card_staging"), dataset.read("consumed_files"))
 
 
 def card_change_gate(spark: SparkSession, data_dir: str) -> DataFrame:

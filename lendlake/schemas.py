@@ -26,7 +26,11 @@ class Field:
     data_type: DataType
     max_length: int | None = None
     required: bool = False
-    members: tuple["Field", ...] = ()
+
+    @property
+    def is_json(self) -> bool:
+        """Whether the value is kept as queryable JSON instead of being converted."""
+        return isinstance(self.data_type, VariantType)
 
 
 # A card record as senders write it. Amounts arrive with cents and are stored in whole units.
@@ -74,7 +78,7 @@ CREDIT_FIELDS = (
     Field("monthly_transactions", "monthly_transactions", LongType(), required=True),
     Field("avg_transaction_amount", "avg_transaction_amount", DecimalType(10, 2), required=True),
     Field("common_category", "common_category", StringType(), max_length=100, required=True),
-    Field("customer", "customer", VariantType(), required=True, members=CUSTOMER_FIELDS),
+    Field("customer", "customer", VariantType(), required=True),
 )
 CREDIT_COLUMNS = tuple(field.column for field in CREDIT_FIELDS)
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lendlake.functions.json_values import unless_json_null
-from lendlake.operators.ranking import numbered
+from lendlake.operators.joins import lookup
+from lendlake.operators.ordered import scan_in_order, sum_before
 from lendlake.schemas import CREDIT_COLUMNS, CREDIT_FIELDS
 from lendlake.sources.filesystem import literal, scanned_file_name
 from lendlake.sources.parallelism import small_files_session
+from lendlake.sources.scratch import materialize
 
 _RECORD = StructType([StructField(field.path, field.data_type) for field in CREDIT_FIELDS])
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -20,16 +22,20 @@ def read_lines(spark: SparkSession, paths: Sequence[str], with_ids: bool = False
     """Every line of the given files or folders as ``feed_file`` and ``line_text``, blank and broken ones too.
 
     ``with_ids`` adds a ``line_id`` that counts through the files in the order in which they landed. It costs a
-    shuffle, and only the jobs in which a later line overrides an earlier one need it.
+    copy, and only the jobs in which a later line overrides an earlier one need it.
     """
     reader = small_files_session(spark).read
     text = reader.text([literal(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
     columns = [scanned_file_name().alias("feed_file"), F.col("value").alias("line_text")]
     if not with_ids:
         return text.select(*columns)
-    place = ["_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start"]
-    placed = text.select(*columns, F.struct(*place, F.monotonically_increasing_id()).alias("place"))
-    return numbered(placed, "line_id", ["place"]).select("line_id", "feed_file", "line_text")
+    split = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+    # Serials count through each split of a file, so only the splits need to be put in order, not their lines.
+    lines = materialize(text.select(*columns, split.alias("split"), F.monotonically_increasing_id().alias("serial")))
+    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
+    splits = scan_in_order(splits, [], ["split"], before=sum_before(F.col("lines")))
+    line_id = F.col("before") + F.col("serial") - F.col("first") + 1
+    return lookup(lines, splits, ["split"]).select(line_id.alias("line_id"), "feed_file", "line_text")
 
 
 def write_json_lines(records: DataFrame, folder: str, compression: str = "gzip") -> None:

@@ -19,7 +19,7 @@ SOURCE_FILE = "_source_file"
 
 # What ``write_batches`` writes: the table's types, with the customer as JSON text.
 OWN_LAYOUT = StructType(
-    [StructField(f.path.upper(), StringType() if f.column == "customer" else f.data_type) for f in CREDIT_FIELDS]
+    [StructField(f.path.upper(), StringType() if f.is_json else f.data_type) for f in CREDIT_FIELDS]
 )
 
 # Left to itself, Spark would read a column named loan_amount as LOAN_AMOUNT.

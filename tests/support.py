@@ -77,7 +77,7 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan after running it, with the choices of adaptive execution."""
     execution = result._jdf.queryExecution()
     execution.toRdd().count()
-    return execution.executedPlan().toString().split("== Initial Plan ==")[0]
+    return execution.executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
 
 
 @contextmanager

@@ -33,6 +33,9 @@ VIOLATIONS = [
     (credit_line(last_payment_date="2025-02-30"), "last_payment_date", "bad_value"),
     (credit_line(timestamp="2025-01-01"), "timestamp", "bad_value"),
     (credit_line()[:-1], "*", "bad_json"),
+    (credit_line().replace('"Employed"', "Employed"), "*", "bad_json"),
+    (credit_line().replace("Alex Example", "Alex\tExample"), "*", "bad_json"),
+    (credit_line(customer={"a": {"b": {"c": "}"}}}), None, None),
     (credit_line() * 2, "*", "bad_json"),
     ("[4, 8]", "*", "bad_json"),
     ("null", "*", "bad_json"),

@@ -85,6 +85,10 @@ def test_a_filter_on_a_json_field_reads_each_record_once_in_the_jvm(plan_of):
     assert not re.search("Python|Arrow|Exchange", plan)
 
 
+def test_pending_changes_skip_the_consumed_history(plan_of):
+    assert "GreaterThanOrEqual(ingested_at," in plan_of("card_pending_changes")
+
+
 def test_outliers_are_filtered_in_the_scan_and_never_sorted_whole(plan_of):
     plan = plan_of("card_amount_outliers")
     assert "GreaterThan(amount,10000)" in plan and "TakeOrderedAndProject" in plan and "Exchange" not in plan
