@@ -50,9 +50,9 @@ def files_to_approvals(warehouse: Warehouse, stage: str, now: datetime | None =
     """Take new files from the stage through staging into ``card_transactions`` and summarise its approvals."""
     now, staging, transactions = clock(now), warehouse["card_staging"], warehouse["card_transactions"]
     load_stage(warehouse, stage, now)
-    typed_up_to = transactions.last_batch("files_to_approvals")
-    new_rows = staging.read() if typed_up_to < 0 else staging.written_after(typed_up_to)
     mark = Mark("files_to_approvals", staging.version)
+    typed_up_to = transactions.last_batch(mark.writer)
+    new_rows = staging.read(mark.batch) if typed_up_to < 0 else staging.appended_after(typed_up_to, until=mark.batch)
     transactions.append(changes.as_transactions(raw.typed_view(new_rows), now), mark)
     return approval_summary(transactions.read())
 

@@ -1,5 +1,6 @@
 """The warehouse for people and tools that speak SQL: temporary views, or a catalog database of six core tables."""
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,8 @@ from lendlake.operators.cards.raw import typed_view
 from lendlake.operators.credit.customers import with_customer
 from lendlake.operators.privacy import analyst_view, auditor_view
 from lendlake.operators.records import with_json
+from lendlake.sources.filesystem import FileSystem
 from lendlake.sources.parallelism import spread
-from lendlake.sources.table import Table
 from lendlake.sources.warehouse import Warehouse
 
 TABLES = {
@@ -57,21 +58,26 @@ def create_tables(
     """Create or replace the six tables below ``location``, fill them from the warehouse, and return their sizes.
 
     JSON texts become queryable variants, and ``credit_table`` fills ``credit_lenient``. The database is a snapshot:
-    run this again to publish later rows. Its tables are external, so replacing one deletes no file.
+    run this again to publish later rows. Its tables are external and get a new folder each time, so no file is deleted.
     """
     spark, contents = warehouse.spark, _contents(warehouse, credit_table)
+    files = FileSystem(spark, location)
+    location = files.qualified(location)
     quoted = "`" + database.replace("`", "``") + "`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION :location", args={"location": location})
     sizes = []
     for name, schema in TABLES.items():
-        qualified, table = f"{quoted}.{name}", Table(spark, f"{location}/{name}", schema)
+        qualified, folder = f"{quoted}.{name}", f"{location}/{name}/{uuid.uuid4().hex}"
         exists = spark.catalog.tableExists(qualified)
         if exists and spark.catalog.getTable(qualified).tableType != "EXTERNAL":
             raise ValueError(f"{qualified} is not an external table, so replacing it would delete its data")
-        table.replace(contents.get(name))
+        if name in contents:
+            contents[name].to(schema).write.parquet(folder)
+        else:
+            files.make_folder(folder)
         if exists:
             spark.sql(f"DROP TABLE {qualified}")
-        stored = spark.catalog.createTable(qualified, table.folder(table.version), "parquet", schema)
+        stored = spark.catalog.createTable(qualified, folder, "parquet", schema)
         columns = F.lit(len(stored.columns)).alias("column_count")
         sizes.append(stored.agg(F.lit(name).alias("table_name"), columns, F.count("*").alias("row_count")))
     return reduce(DataFrame.unionByName, sizes)

@@ -16,7 +16,7 @@ def adopt(warehouse: Warehouse, table: str, parquet: str) -> None:
 
 
 def compact(warehouse: Warehouse, table: str, file_megabytes: int = 128) -> None:
-    """Merge the small files that frequent loads leave in a table. Streams cannot follow a table after this."""
+    """Merge the small files that frequent loads leave in a table."""
     target = file_megabytes * _MEGABYTE
     warehouse[table].rewrite(
         lambda rows: rows.where(F.col("_metadata.file_size") < target // 2),
@@ -25,5 +25,8 @@ def compact(warehouse: Warehouse, table: str, file_megabytes: int = 128) -> None
 
 
 def superseded_files(warehouse: Warehouse, table: str) -> list[str]:
-    """List the files that only earlier versions of a table use. Erased values are gone once these are."""
+    """List the files that only earlier versions of a table use. Erased values are gone once these are.
+
+    Remove them only after running readers have ended and the table's streams have caught up.
+    """
     return warehouse[table].superseded_files()

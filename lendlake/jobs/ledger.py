@@ -25,7 +25,7 @@ def unhandled_files(
     ledger, files = warehouse[f"{job}_ledger"], list_files(warehouse.spark, folder).select("path")
 
     def last_entry() -> tuple[list[str], Mark]:
-        return [path for (path,) in ledger.written_after(ledger.version - 1).collect()], Mark(job, ledger.version)
+        return [path for (path,) in ledger.appended_after(ledger.version - 1).collect()], Mark(job, ledger.version)
 
     def new_files() -> DataFrame:
         return without_match(files, ledger.read(), "path") if ledger.version else files

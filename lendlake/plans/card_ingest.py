@@ -34,7 +34,7 @@ def card_raw_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     warehouse, stage = _sandbox_with_stage(spark, data_dir, "card_staging")
     before = warehouse["card_staging"].version
     card_ingest.load_stage(warehouse, stage, now)
-    loaded = raw.with_card_fields(warehouse["card_staging"].written_after(before))
+    loaded = raw.with_card_fields(warehouse["card_staging"].appended_after(before))
     return loaded.select("source_file", "file_row", "ingested_at", "raw_json", "transaction_id", "card_number")
 
 
@@ -83,7 +83,7 @@ def card_fan_out(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> D
     received = {
         "staging": raw.typed_view(warehouse["card_staging"].read()),
         "shifted": warehouse["shifted_transactions"].read(),
-        "merged": warehouse["card_transactions"].written_after(before),
+        "merged": warehouse["card_transactions"].appended_after(before),
     }
     totals = [
         rows.agg(

@@ -56,7 +56,7 @@ class FileSystem:
 
 def literal(path: str) -> str:
     """The path with its glob characters escaped, for Spark's readers."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def path_of(uri: str) -> str:

@@ -11,6 +11,7 @@ that can go.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -24,6 +25,8 @@ from lendlake.sources.filesystem import FileSystem, literal, path_of
 from lendlake.sources.parallelism import spread
 
 _MANIFEST = "_manifest.json"
+# Rows that replace others lie in this subfolder of their version, where streams do not take them for new ones.
+_REWRITTEN = "rewritten"
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -41,7 +44,7 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class _Manifest:
-    """A version's rows are those of the ``kept`` paths and of the version folders from ``first`` to its own."""
+    """A version's rows are those of the ``kept`` paths and those appended in the versions from ``first`` on."""
 
     version: int = 0
     first: int = 1
@@ -51,6 +54,10 @@ class _Manifest:
     properties: dict[str, str] = field(default_factory=dict)
     write_id: str = ""
 
+    def followed_by(self, mark: Mark | None, **changes) -> "_Manifest":
+        marks = {**self.marks, mark.writer: mark.batch} if mark else self.marks
+        return replace(self, version=self.version + 1, marks=marks, **changes)
+
 
 class Table:
     """A folder of Parquet files that readers always see in one whole version.
@@ -88,31 +95,31 @@ class Table:
         """Whether the marked batch, or a later one of its writer, has been applied."""
         return mark is not None and self.last_batch(mark.writer) >= mark.batch
 
-    def folder(self, version: int) -> str:
-        """The folder of the files that one change wrote."""
-        return f"{self.path}/v{version:010d}"
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of a version. Later changes do not affect the returned frame."""
+        return self._scan(self._paths(self._current() if version is None else self._manifest(version)))
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes do not affect the returned frame."""
-        return self._scan(self._paths(self._current()))
+    def appended_after(self, version: int, until: int | None = None) -> DataFrame:
+        """The rows that later versions appended, as they were then."""
+        last = self.version if until is None else until
+        return self._scan(map(self._folder, range(version + 1, last + 1)))
 
-    def written_after(self, version: int) -> DataFrame:
-        """The rows of all later changes; for a table that is only appended to, its new rows."""
-        return self._scan(map(self.folder, range(version + 1, self.version + 1)))
+    def stream(self, since: int, initial_rows: bool = True, session: SparkSession | None = None) -> DataFrame:
+        """The rows appended after a version, preceded by that version's own unless ``initial_rows`` is false.
 
-    def stream(self, session: SparkSession | None = None, after_version: int = 0) -> DataFrame:
-        """The rows of a table that is only appended to, as a stream whose batches hold whole appends, in order."""
-        current = self._current()
-        if current.first > 1:
-            raise ValueError(f"{self.path} has been rewritten, so its files are no longer a log of inserts")
+        Batches hold whole appends, in order. Later updates and deletes are not part of the stream.
+        """
+        start = self._manifest(since) if initial_rows else _Manifest(first=since + 1)
         reader = (session or self.spark).readStream.schema(self._schema())
-        appended = reader.parquet(f"{literal(self.path)}/v*")
-        if after_version:
-            version = F.regexp_extract("_metadata.file_path", r"/v([0-9]{10})/[^/]+$", 1).cast("long")
-            return appended.where(version > after_version)
-        # The file source takes a folder or a glob, and an adopted path may be a single file.
-        adopted = [reader.parquet(f"{literal(path)}{{,}}") for path in current.kept]
-        return reduce(DataFrame.unionByName, adopted, appended)
+        version = F.regexp_extract("_metadata.file_path", r"/v([0-9]{10})/[^/]+$", 1).try_cast("long")
+        appended = reader.parquet(f"{literal(self.path)}/v*").where(version >= start.first)
+        # A file source takes one folder or glob, so the kept paths become one glob for each place they are in.
+        places = defaultdict(list)
+        for path in start.kept:
+            parent, name = (self.path, path[2:]) if path.startswith("./") else path.rsplit("/", 1)
+            places[parent].append(literal(name))
+        kept = [reader.parquet(f"{literal(parent)}/{{{','.join(names)}}}") for parent, names in places.items()]
+        return reduce(DataFrame.unionByName, kept, appended)
 
     def adopt(self, path: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
@@ -127,12 +134,10 @@ class Table:
         if not self.has(mark):
             self._publish(self._current(), rows, mark, is_append=True)
 
-    def replace(self, rows: DataFrame | None, mark: Mark | None = None) -> None:
-        """Make these the table's only rows, or with None empty it. They may be computed from the table itself."""
+    def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Make these the table's only rows. They may be computed from the table itself."""
         if not self.has(mark):
-            current = self._current()
-            schema = current.schema if rows is None else None
-            self._publish(replace(current, first=current.version + 1, kept=[], schema=schema), rows, mark)
+            self._publish(replace(self._current(), kept=[], schema=None), rows, mark)
 
     def rewrite(self, affected: Transformation, change: Transformation, mark: Mark | None = None) -> None:
         """Change some rows at the cost of the files that hold them, not of the table.
@@ -148,9 +153,9 @@ class Table:
         if len(files) > 1:
             found = affected(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
             touched = {path_of(uri) for (uri,) in found.collect()}
-        kept = sorted(path.replace(f"{self.path}/", "./", 1) for path in files - touched)
+        kept = sorted(map(self._relative, files - touched))
         changed = change(spread(self._scan(sorted(touched))))
-        self._publish(replace(current, first=current.version + 1, kept=kept), changed, mark)
+        self._publish(replace(current, kept=kept), changed, mark)
 
     def set_property(self, key: str, value: str) -> None:
         """Store a setting with the table, leaving its rows as they are."""
@@ -160,14 +165,22 @@ class Table:
     def superseded_files(self) -> list[str]:
         """The table's own files that only earlier versions use. Deleted and replaced values live on in them."""
         version, in_use = self.version, set(self.read().inputFiles())
-        stored = self._scan(filter(self._files.exists, map(self.folder, range(1, version + 1))))
+        folders = [self._folder(number) for number in range(1, version + 1)]
+        stored = self._scan([*folders, *filter(self._files.exists, (f"{folder}/{_REWRITTEN}" for folder in folders))])
         return sorted(path_of(uri) for uri in stored.inputFiles() if uri not in in_use)
 
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/v{version:010d}"
+
+    def _relative(self, path: str) -> str:
+        """The table's own files are listed without its folder, so that it can be moved."""
+        return path.replace(f"{self.path}/", "./", 1)
+
     def _current(self) -> _Manifest:
         """Find the newest version by doubling and halving steps, so that a long history is never listed."""
         version, step = self._latest.version, 1
         while step:
-            if self._files.exists(self.folder(version + step)):
+            if self._files.exists(self._folder(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
@@ -176,18 +189,20 @@ class Table:
         return self._latest
 
     def _manifest(self, version: int) -> _Manifest:
-        return _Manifest(**json.loads(self._files.read_text(f"{self.folder(version)}/{_MANIFEST}")))
+        if not version:
+            return _Manifest()
+        return _Manifest(**json.loads(self._files.read_text(f"{self._folder(version)}/{_MANIFEST}")))
 
     def _paths(self, manifest: _Manifest) -> list[str]:
         kept = [self.path + path[1:] if path.startswith("./") else path for path in manifest.kept]
-        return kept + [self.folder(version) for version in range(manifest.first, manifest.version + 1)]
+        return kept + [self._folder(version) for version in range(manifest.first, manifest.version + 1)]
 
     def _schema(self) -> StructType:
         if self._declared:
             return self._declared
-        if self._latest.schema is None:
+        if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return StructType.fromJson(self._latest.schema)
+        return StructType.fromJson(self._current().schema)
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         patterns = [literal(path) for path in paths]
@@ -198,21 +213,21 @@ class Table:
     def _publish(
         self, base: _Manifest, rows: DataFrame | None = None, mark: Mark | None = None, is_append: bool = False
     ) -> None:
-        write_id = uuid.uuid4().hex
-        pending, schema = f"{self.path}/_pending-{write_id}", base.schema
+        """Make the version after ``base``. Rows that are not appended replace all but its ``kept`` paths."""
+        changes = {"write_id": uuid.uuid4().hex}
+        pending = f"{self.path}/_pending-{changes['write_id']}"
         try:
             if rows is not None:
-                columns = self._declared or (StructType.fromJson(schema) if schema else rows.schema)
-                rows.to(columns.toNullable()).write.parquet(pending)
-                schema = columns.jsonValue()
-            while True:
-                marks = {**base.marks, mark.writer: mark.batch} if mark else base.marks
-                manifest = replace(base, version=base.version + 1, schema=schema, marks=marks, write_id=write_id)
-                if self._claim_version(pending, manifest):
-                    return
+                schema = self._declared or (StructType.fromJson(base.schema) if base.schema else rows.schema)
+                rows.to(schema.toNullable()).write.parquet(pending if is_append else f"{pending}/{_REWRITTEN}")
+                changes["schema"] = schema.jsonValue()
+                if not is_append:
+                    rewritten = self._relative(f"{self._folder(base.version + 1)}/{_REWRITTEN}")
+                    changes |= {"kept": [*base.kept, rewritten], "first": base.version + 2}
+            while not self._claim_version(pending, base.followed_by(mark, **changes)):
                 # New rows can follow whatever another writer published; a change of existing rows cannot.
                 if not is_append or self.has(mark) or self.version == base.version or not self._files.exists(pending):
-                    raise ConcurrentWriteError(f"could not publish version {manifest.version} of {self.path}")
+                    raise ConcurrentWriteError(f"could not publish version {base.version + 1} of {self.path}")
                 base = self._current()
         except BaseException:
             self._files.remove(pending)
@@ -221,5 +236,5 @@ class Table:
     def _claim_version(self, pending: str, manifest: _Manifest) -> bool:
         """Hadoop moves a folder into a namesake that appears at the last moment, so the outcome is read back."""
         self._files.write_text(f"{pending}/{_MANIFEST}", json.dumps(asdict(manifest)))
-        renamed = self._files.rename(pending, self.folder(manifest.version))
+        renamed = self._files.rename(pending, self._folder(manifest.version))
         return renamed and self._manifest(manifest.version).write_id == manifest.write_id

@@ -13,17 +13,25 @@ from lendlake.functions.calendar import clock
 from lendlake.jobs.card_maintenance import merge_changes
 from lendlake.operators.cards import changes, quality, reports
 from lendlake.schemas import PAYLOAD
-from lendlake.sources.filesystem import FileSystem
 from lendlake.sources.parallelism import spread
 from lendlake.sources.table import Mark
 from lendlake.sources.warehouse import Warehouse
-from lendlake.streaming.runner import is_replay, keep_current, large_state_session, run_stream, small_state_session
+from lendlake.streaming.runner import (
+    follow,
+    is_replay,
+    keep_current,
+    large_state_session,
+    run_stream,
+    small_state_session,
+)
 
 
-def change_stream(warehouse: Warehouse, after_version: int = 0, session: SparkSession | None = None) -> DataFrame:
-    """The typed view as a stream of changes. It starts with the rows already there, or after a staging version."""
-    staging = warehouse["card_staging"]
-    return changes.as_changes(spread(staging.stream(session, after_version), staging.read()))
+def change_stream(
+    warehouse: Warehouse, name: str, initial_rows: bool = True, session: SparkSession | None = None
+) -> DataFrame:
+    """The typed view as the named stream of changes, which by default starts with the rows already there."""
+    rows = follow(warehouse, name, "card_staging", initial_rows, session)
+    return changes.as_changes(spread(rows, warehouse["card_staging"].read()))
 
 
 def append_changes(
@@ -34,7 +42,7 @@ def append_changes(
     Without ``initial_rows``, what staging held when the stream first started is passed over.
     """
     name = "append_changes"
-    stream = change_stream(warehouse, 0 if initial_rows else _version_at_first_start(warehouse, name))
+    stream = change_stream(warehouse, name, initial_rows)
 
     def append(batch: DataFrame, mark: Mark) -> None:
         warehouse["card_transactions"].append(changes.as_transactions(batch, clock(now)), mark)
@@ -42,28 +50,19 @@ def append_changes(
     return run_stream(warehouse, name, changes.only_inserts(stream), append, every)
 
 
-def _version_at_first_start(warehouse: Warehouse, name: str) -> int:
-    path = f"{warehouse.checkpoint(name)}.start"
-    files = FileSystem(warehouse.spark, path)
-    if not files.exists(path):
-        files.write_text(path, str(warehouse["card_staging"].version))
-    return int(files.read_text(path))
-
-
 def refine(warehouse: Warehouse, every: str | None = None, now: datetime | None = None) -> StreamingQuery:
     """Upsert new staging rows into ``card_transactions`` with the result of applying them one at a time.
 
     It takes over from the batch upsert: files in ``consumed_files`` are passed over, and from there on the
     checkpoint holds the progress. A batch without changes leaves the table untouched.
     """
-    staging = warehouse["card_staging"]
 
     def merge(batch: DataFrame, mark: Mark) -> None:
         pending = spread(changes.pending_rows(batch, warehouse["consumed_files"].read()), batch)
         net = changes.net_changes(changes.as_changes(pending), first_file=True)
         merge_changes(warehouse["card_transactions"], changes.as_transactions(net, clock(now)), mark)
 
-    return run_stream(warehouse, "refine", staging.stream(), merge, every)
+    return run_stream(warehouse, "refine", follow(warehouse, "refine", "card_staging"), merge, every)
 
 
 def drop_redeliveries(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -74,7 +73,7 @@ def drop_redeliveries(warehouse: Warehouse, every: str | None = None) -> Streami
     """
     table, batch_time = warehouse["first_deliveries"], F.current_timestamp()
     seen = (
-        change_stream(warehouse, session=large_state_session(warehouse.spark))
+        change_stream(warehouse, "first_deliveries", session=large_state_session(warehouse.spark))
         .withColumns({"seen_at": batch_time, "own_group": changes.own_group_without_id()})
         .groupBy(*PAYLOAD, "own_group")
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
@@ -89,11 +88,12 @@ def drop_redeliveries(warehouse: Warehouse, every: str | None = None) -> Streami
 
 def track_hourly_approvals(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_approvals`` current per hour of transaction time; late records correct past hours."""
-    summary = reports.hourly_approvals(change_stream(warehouse, session=small_state_session(warehouse.spark)))
+    records = change_stream(warehouse, "hourly_approvals", session=small_state_session(warehouse.spark))
+    summary = reports.hourly_approvals(records)
     return keep_current(warehouse, "hourly_approvals", summary, ["hour_start", "approved"], every)
 
 
 def track_hourly_defects(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_defects`` current: the quality of incoming records per hour of ingestion."""
-    defects = quality.hourly_defects(change_stream(warehouse, session=small_state_session(warehouse.spark)))
-    return keep_current(warehouse, "hourly_defects", defects, ["hour_start"], every)
+    records = change_stream(warehouse, "hourly_defects", session=small_state_session(warehouse.spark))
+    return keep_current(warehouse, "hourly_defects", quality.hourly_defects(records), ["hour_start"], every)

@@ -11,7 +11,7 @@ from lendlake.sources.credit_stage import OWN_LAYOUT, stream_batches
 from lendlake.sources.parallelism import spread
 from lendlake.sources.table import Mark
 from lendlake.sources.warehouse import Warehouse
-from lendlake.streaming.runner import keep_current, large_state_session, run_stream
+from lendlake.streaming.runner import follow, keep_current, large_state_session, run_stream
 
 
 def auto_ingest(
@@ -37,6 +37,6 @@ def track_customers(
     warehouse: Warehouse, credit_table: str = LENIENT_TABLE, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``customer_state`` current as records are appended to a credit table, in whatever order."""
-    records = warehouse[credit_table]
-    stream = spread(records.stream(large_state_session(warehouse.spark)), records.read())
-    return keep_current(warehouse, "customer_state", repayment_state(stream), ["email"], every)
+    records = follow(warehouse, "customer_state", credit_table, session=large_state_session(warehouse.spark))
+    state = repayment_state(spread(records, warehouse[credit_table].read()))
+    return keep_current(warehouse, "customer_state", state, ["email"], every)

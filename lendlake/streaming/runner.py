@@ -48,6 +48,17 @@ def run_stream(
     return query
 
 
+def follow(
+    warehouse: Warehouse, name: str, table: str, initial_rows: bool = True, session: SparkSession | None = None
+) -> DataFrame:
+    """A table's rows for the named stream: those it had when the stream first started, and all appended since."""
+    start = f"{warehouse.checkpoint(name)}.start"
+    files = FileSystem(warehouse.spark, start)
+    if not files.exists(warehouse.checkpoint(name)):
+        files.write_text(start, str(warehouse[table].version))
+    return warehouse[table].stream(int(files.read_text(start)), initial_rows, session)
+
+
 def large_state_session(spark: SparkSession) -> SparkSession:
     """A session for streams whose state grows with the data: it is kept on disk and checkpointed as changes."""
     return with_settings(spark, _STATE_ON_DISK)

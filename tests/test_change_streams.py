@@ -1,9 +1,11 @@
 """Streams over stored tables: several batches, restarts and replayed batches."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from lendlake.jobs import housekeeping
 from lendlake.operators.credit.customers import with_customer
 from lendlake.sources.dataset import TABLES
 from lendlake.streaming import card_changes, credit
@@ -40,6 +42,23 @@ def test_a_stream_can_pass_over_the_initial_rows(warehouse, deliver):
     assert values_of(warehouse["card_transactions"].read(), "transaction_id") == [2, 3]
 
 
+def test_compacted_rows_are_streamed_once_whenever_the_stream_started(spark, warehouse, deliver, tmp_path):
+    def compact_and_clean_up():
+        housekeeping.compact(warehouse, "card_staging")
+        for path in housekeeping.superseded_files(warehouse, "card_staging"):
+            Path(path.removeprefix("file:")).unlink()
+
+    builders.staging(spark, ("old", 0, card_json(0))).write.parquet(str(tmp_path / "old"))
+    warehouse["card_staging"].adopt(str(tmp_path / "old"))
+    for at in (1, 3, 5):
+        compact_and_clean_up()
+        deliver(at, card_json(at))
+        deliver(at + 1, card_json(at + 1))
+        warehouse["card_staging"].rewrite(lambda rows: rows.where("row_id % 200 = 100"), lambda rows: rows)
+        card_changes.append_changes(warehouse)
+    assert values_of(warehouse["card_transactions"].read(), "transaction_id") == list(range(7))
+
+
 @pytest.mark.parametrize("with_stop", [True, False], ids=["replayed batches", "one batch"])
 def test_refining_equals_applying_changes_one_at_a_time(spark, warehouse, deliver, with_stop):
     table = warehouse["card_transactions"]

@@ -69,6 +69,9 @@ def test_a_rewrite_touches_only_the_affected_files(table, numbers):
 
     Path(path_of(second).removeprefix("file:")).unlink()
     assert ids(table) == [0, 1, 11, 20, 21] and table.superseded_files() == []
+    remaining = sorted(map(path_of, table.read().inputFiles()))
+    table.replace(numbers(0, 1))
+    assert table.superseded_files() == remaining
 
 
 def test_a_table_can_be_moved(spark, table, numbers, tmp_path):
@@ -115,13 +118,6 @@ def test_appends_of_several_writers_all_arrive(spark, table, numbers):
     assert ids(table) == [0, 1, 2] and table.has(Mark("another", 0))
 
 
-def test_a_rewritten_table_cannot_be_streamed(table, numbers):
-    table.append(numbers(0, 1))
-    table.replace(numbers(0, 1))
-    with pytest.raises(ValueError, match="rewritten"):
-        table.stream()
-
-
 def test_compaction_merges_small_files(warehouse, numbers):
     for start in range(4):
         warehouse["events"].append(numbers(start, start + 1))
