@@ -73,7 +73,7 @@ def collections_strategy(records: DataFrame, actions: Sequence[Action] = ACTIONS
         "best.action_cost",
         "best.expected_net_recovery",
     )
-    return numbered(advice, "priority", [-F.col("expected_net_recovery"), "email"])
+    return numbered(advice, "priority", [-F.col("expected_net_recovery"), "email"], reports.count())
 
 
 def _stage(days_past_due: Column) -> list[Column]:

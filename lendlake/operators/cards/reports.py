@@ -14,11 +14,10 @@ from lendlake.functions.masking import partial_mask, token
 from lendlake.operators.joins import lookup
 from lendlake.operators.ordered import last_before, scan_in_order, sum_after, sum_before
 from lendlake.operators.ranking import top_rows
+from lendlake.sources.parallelism import for_sketching
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 _SKETCH_PRECISION = 14
-# Sketches are merged in two steps, so that no task gets one from every scanning task.
-_MERGE_GROUPS = 256
 
 
 def layer_counts(**layers: DataFrame) -> DataFrame:
@@ -151,7 +150,7 @@ def active_cards_estimate(transactions: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_PRECISION)
 
     months = (
-        transactions.where(F.col("transaction_ts").isNotNull())
+        for_sketching(transactions.where(F.col("transaction_ts").isNotNull()))
         .groupBy(utc_month("transaction_ts").alias("month"))
         .agg(F.count("*").alias("transactions"), *[sketch(column).alias(name) for name, column in counted.items()])
     )
@@ -168,20 +167,15 @@ def active_cards_estimate(transactions: DataFrame) -> DataFrame:
 
 
 def heavy_merchants_estimate(transactions: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """The merchants with at least ``share`` of the transactions, from sketches whose size is fixed by ``error``.
+    """The merchants with at least ``share`` of the transactions, from one pass with sketches of a fixed size.
 
     Counts are off by at most ``error`` of the total. No such merchant is missed; one within twice the error below
     the share may be reported as well.
     """
     tracked = math.ceil(6 / error)
-    estimates = (
-        transactions.where(F.col("merchant_id").isNotNull())
-        .select("merchant_id", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k(merchant_id, {tracked}, {tracked})").alias("frequent"))
-        .select(F.inline("frequent"))
-        .groupBy(F.col("item").alias("merchant_id"))
-        .agg(F.sum("count").alias("est_transactions"))
-        .withColumn("total_transactions", transactions.agg(F.count("merchant_id")).scalar())
+    sketched = for_sketching(transactions.where(F.col("merchant_id").isNotNull())).agg(
+        F.expr(f"approx_top_k(merchant_id, {tracked}, {tracked})").alias("frequent"),
+        F.count("*").alias("total_transactions"),
     )
+    estimates = sketched.select(F.inline("frequent").alias("merchant_id", "est_transactions"), "total_transactions")
     return estimates.where(F.col("est_transactions") >= F.col("total_transactions") * (share - error))

@@ -78,7 +78,9 @@ def repayment_kpis(loans: DataFrame) -> DataFrame:
             exact_mean(rules.monthly_spend()).alias("avg_monthly_spend"),
         )
     )
-    return numbered(customers, "collections_rank", [F.bitwise_not("worst_days_past_due"), -F.col("exposure"), "email"])
+    # The complement reverses the order of integers without the overflow that negating the smallest one has.
+    worst_first = [F.bitwise_not("worst_days_past_due"), -F.col("exposure"), "email"]
+    return numbered(customers, "collections_rank", worst_first, loans.count())
 
 
 def collections_queue(records: DataFrame, places: int = 100) -> DataFrame:

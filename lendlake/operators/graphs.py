@@ -12,6 +12,7 @@ from lendlake.operators.joins import lookup
 from lendlake.sources.scratch import materialize
 
 _EDGES_IN_MEMORY = 1_000_000
+_KEYS_IN_A_BROADCAST = 1_000_000
 
 
 def paths_to_roots(nodes: DataFrame) -> DataFrame:
@@ -35,6 +36,9 @@ def paths_to_roots(nodes: DataFrame) -> DataFrame:
         above = finished.unionByName(unfinished).select(
             F.col("node").alias("next"), F.struct("next", "root", "depth", "path_weight").alias("above")
         )
+        if open_before and open_before <= _KEYS_IN_A_BROADCAST:
+            # Most chains are short, so later passes need only pick a few paths out of the scan.
+            above = above.join(F.broadcast(unfinished.select("next")), "next", "left_semi")
         longer = lookup(unfinished, above, ["next"]).select(
             "node",
             F.col("above.next").alias("next"),

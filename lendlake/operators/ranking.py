@@ -34,8 +34,8 @@ def one_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame
     return first.unionByName(rows.where(F.col(key).isNull()))
 
 
-def numbered(rows: DataFrame, name: str, ascending: Sequence[Column | str]) -> DataFrame:
+def numbered(rows: DataFrame, name: str, ascending: Sequence[Column | str], max_rows: int | None = None) -> DataFrame:
     """Number all rows from 1 without gaps in a unique order, in as many tasks as their count calls for."""
     keyed = rows.withColumn("_order", F.struct(*ascending))
-    counted = scan_in_order(keyed, [], ["_order"], _before=sum_before(F.lit(1)))
+    counted = scan_in_order(keyed, [], ["_order"], max_rows, _before=sum_before(F.lit(1)))
     return counted.select(*rows.columns, (F.col("_before") + 1).alias(name))

@@ -11,6 +11,7 @@ _WORTH_SHARING = 256 * 1024
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 # More tasks for so little data would only leave tiny files behind.
 _MOST_TASKS = 16
+_MOST_SKETCHES = 8192
 
 
 def size_on_disk(scan: DataFrame) -> int:
@@ -30,6 +31,11 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return rows.repartition(tasks) if too_few_splits else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let each task of a huge scan read several splits, since one task has to merge a group's sketches from all."""
+    return rows.coalesce(_MOST_SKETCHES)
+
+
 def small_files_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for reading many small, compressed files: tasks are balanced by bytes, not by file count."""
     return with_settings(
