@@ -19,16 +19,16 @@ def size_on_disk(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame | None = None, enough_splits: int = _MOST_TASKS) -> DataFrame:
     """Deal the rows of a modest table out to several cores before costly work on each, such as parsing.
 
-    JSON compresses so well that even a table too small to split holds a lot of work. A table with enough splits
-    is not shuffled. The files are those of ``scan`` if the rows are a stream or a join.
+    JSON compresses so well that even a table too small to split holds a lot of work. A table with a split for each
+    core, or with ``enough_splits``, is not shuffled. The files are those of ``scan`` if the rows are not a plain one.
     """
     scan = rows if scan is None else scan
-    size, tasks = size_on_disk(scan), min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS)
-    too_few_splits = _WORTH_SHARING < size < tasks * _SMALLEST_SPLIT and len(scan.inputFiles()) < tasks
-    return rows.repartition(tasks) if too_few_splits else rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS)
+    is_modest = _WORTH_SHARING < size_on_disk(scan) < min(tasks, enough_splits) * _SMALLEST_SPLIT
+    return rows.repartition(tasks) if is_modest and len(scan.inputFiles()) < tasks else rows
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:

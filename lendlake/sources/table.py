@@ -154,7 +154,7 @@ class Table:
             found = affected(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
             touched = {path_of(uri) for (uri,) in found.collect()}
         kept = sorted(map(self._relative, files - touched))
-        changed = change(spread(self._scan(sorted(touched))))
+        changed = change(spread(self._scan(sorted(touched)), enough_splits=2))
         self._publish(replace(current, kept=kept), changed, mark)
 
     def set_property(self, key: str, value: str) -> None:
