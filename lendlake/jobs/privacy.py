@@ -81,7 +81,8 @@ def carry_out_erasures(warehouse: Warehouse, requests: DataFrame, credit_table:
         return without_match(rows, table.read(), "request_id") if table.version else rows
 
     with materialized(not_yet_in(receipts, privacy.requests_of_type(requests, "ERASURE"))) as due:
-        matches.append(privacy.match_counts(not_yet_in(matches, due), cards.read(), spread(credit.read())))
+        numbers, emails = cards.read().select("card_number"), with_email(spread(credit.read())).select("email")
+        matches.append(privacy.match_counts(not_yet_in(matches, due), card_rows=numbers, credit_rows=emails))
         cards.rewrite(
             lambda rows: with_match(rows, due, "card_number"),
             lambda rows: without_match(rows, due, "card_number"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
+from lendlake.functions.calendar import utc_date
 from lendlake.functions.json_values import json_kind
 from lendlake.operators.joins import flag_matches
 from lendlake.operators.records import with_fields, with_json
@@ -105,6 +106,27 @@ def small_transactions(staging: DataFrame, below: int = SMALL_AMOUNT) -> DataFra
     return small.select("row_id", "transaction_id", "amount", F.col("transaction_type").alias("tx_type"))
 
 
+def rounding_differences(staging: DataFrame) -> DataFrame:
+    """Per day of ingestion and currency, how far the stored whole units are from the amounts that were sent.
+
+    This is the gap to expect when the analytical table is reconciled with the senders' own totals.
+    """
+    sent, stored = F.col("sent_amount"), F.col("amount")
+    typed = with_card_fields(staging, [*CARD_FIELDS, Field("transaction.amount", "sent_amount", DecimalType(38, 2))])
+    days = (
+        typed.where(sent.isNotNull())
+        .groupBy(utc_date("ingested_at").alias("ingestion_date"), "currency")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(sent != stored.cast("decimal(38,2)")).alias("rounded_records"),
+            F.sum(sent).alias("sent_total"),
+            F.sum(stored).alias("stored_total"),
+        )
+    )
+    difference = F.col("stored_total").cast("decimal(37,2)") - F.col("sent_total").cast("decimal(37,2)")
+    return days.withColumn("difference", difference)
+
+
 def json_path_profile(staging: DataFrame) -> DataFrame:
     """Every path and kind of value in the raw JSON, with how many records have it and when it was seen.
 

@@ -39,12 +39,15 @@ class FeedError(ValueError):
 
 def check_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
     """Type and check the ``line_text`` of each feed line that is not blank. A ``line_id`` is kept."""
-    filled = lines.where(F.col("line_text").rlike(r"(?U)\S"))
-    typed = with_fields(filled, "line_text", CREDIT_FIELDS, CREDIT_FIELDS)
+    typed = with_fields(lines.where(~_is_blank()), "line_text", CREDIT_FIELDS, CREDIT_FIELDS)
     checked = _with_reason(typed, _line_violations(strict), F.col("line_text"))
     return checked.withColumnRenamed("feed_file", "source_file").drop(CUT, PARSED, "line_text")
 
 
+def _is_blank() -> Column:
+    return ~F.col("line_text").rlike(r"(?U)\S")
+
+
 @cache
 def _line_violations(strict: bool) -> Column:
     record, violations = F.col(PARSED), []
@@ -145,6 +148,17 @@ def schema_violations(lines: DataFrame) -> DataFrame:
     )
 
 
+def feed_accounting(lines: DataFrame) -> DataFrame:
+    """For each feed file, how its lines divide into blank ones and those that both, one or neither table takes."""
+    reason = F.col("reason")
+    fails_lenient = reason.rlike(f":(?:{BAD_JSON}|{BAD_VALUE}|{TOO_LONG})")
+    outcomes = {"strict_lines": reason.isNull(), "lenient_only_lines": ~fails_lenient, "rejected_lines": fails_lenient}
+    checked = check_lines(lines).groupBy(F.col("source_file").alias("feed_file"))
+    counts = checked.agg(*[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()])
+    files = lines.groupBy("feed_file").agg(F.count("*").alias("lines"), F.count_if(_is_blank()).alias("blank_lines"))
+    return files.join(counts, "feed_file", "left").fillna(0)
+
+
 def first_errors(lines: DataFrame) -> DataFrame:
     """For each feed file, where and why a load that stops at the first bad line would end."""
     reason, line_id = F.col("reason"), F.col("line_id")

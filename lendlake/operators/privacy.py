@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lendlake.functions.calendar import years_before
 from lendlake.functions.credit_rules import normal_email
 from lendlake.functions.masking import AUDITOR_MASK, FULL_MASK, is_token, mask_card_number, token
+from lendlake.operators.cards.raw import typed_view
 from lendlake.operators.credit.customers import with_email
+from lendlake.operators.credit.validation import check_lines
 from lendlake.operators.joins import lookup, shared_keys
 from lendlake.schemas import PAYLOAD
 
@@ -26,6 +28,7 @@ SENSITIVE_FIELDS = {
     "merchant_id": ("LOW", "Names a business, not a person", "Grant by role"),
 }
 
+_CARD_LIKE = "(?<![0-9])[0-9]{13,19}(?![0-9])"
 _QUASI_IDENTIFIERS = ("birth_decade", "state", "employment_status")
 _LOAN_FACTS = ("credit_product", "loan_amount", "payment_status", "days_past_due")
 
@@ -107,13 +110,34 @@ def requests_of_type(requests: DataFrame, request_type: str) -> DataFrame:
     return of_type.select("request_id", card, normal_email("email").alias("email")).distinct()
 
 
-def match_counts(requests: DataFrame, transactions: DataFrame, records: DataFrame) -> DataFrame:
-    """How many card and credit rows each request matches. Rows are counted per identifier before any join."""
+def match_counts(requests: DataFrame, **identifiers: DataFrame) -> DataFrame:
+    """How many rows each request matches in each named frame, whose one column is ``card_number`` or ``email``.
+
+    Rows are counted per identifier before any join, so no request is ever paired with them.
+    """
     counted = requests
-    for name, rows, key in (("card_rows", transactions, "card_number"), ("credit_rows", with_email(records), "email")):
+    for name, rows in identifiers.items():
+        (key,) = rows.columns
         counts = rows.groupBy(key).agg(F.count("*").alias(name)).join(requests.select(key).distinct(), key, "left_semi")
         counted = lookup(counted, counts, [key])
-    return counted.select("request_id", "card_rows", "credit_rows").fillna(0)
+    return counted.select("request_id", *identifiers).fillna(0)
+
+
+def erasure_residue(requests: DataFrame, staging: DataFrame, feed: DataFrame, log: DataFrame) -> DataFrame:
+    """For each erasure request, the raw records and logged statements that still hold one of its identifiers.
+
+    An erasure clears the typed tables only. Records that are not readable JSON cannot be attributed to anyone.
+    """
+    return match_counts(
+        requests_of_type(requests, "ERASURE"),
+        staging_rows=typed_view(staging).select("card_number"),
+        feed_lines=with_email(check_lines(feed, strict=False)).select("email"),
+        logged_statements=log.select(F.explode(_card_like_numbers()).alias("card_number")),
+    )
+
+
+def _card_like_numbers() -> Column:
+    return F.array_distinct(F.regexp_extract_all("query_text", F.lit(_CARD_LIKE), 0))
 
 
 def rows_by_request(rows: DataFrame, requests: DataFrame, key: str) -> DataFrame:
@@ -123,10 +147,8 @@ def rows_by_request(rows: DataFrame, requests: DataFrame, key: str) -> DataFrame
 
 def card_leaks(log: DataFrame, transactions: DataFrame) -> DataFrame:
     """The logged statements that hold a stored card number in clear, with those numbers redacted."""
-    candidate = "(?<![0-9])[0-9]{13,19}(?![0-9])"
-    suspects = log.where(F.col("query_text").rlike(candidate))
-    numbers = F.array_distinct(F.regexp_extract_all("query_text", F.lit(candidate), 0))
-    candidates = suspects.select("query_id", F.explode(numbers).alias("card_number"))
+    suspects = log.where(F.col("query_text").rlike(_CARD_LIKE))
+    candidates = suspects.select("query_id", F.explode(_card_like_numbers()).alias("card_number"))
     stored = lookup(candidates, shared_keys(transactions, candidates, "card_number"), ["card_number"], "left_semi")
     # A statement's list of leaks is no longer than the statement itself.
     leaks = stored.groupBy("query_id").agg(F.collect_list("card_number").alias("leaks"))

@@ -27,6 +27,11 @@ def card_small_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.small_transactions(Dataset(spark, data_dir).read_spread("card_staging"))
 
 
+def card_rounding_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What storing amounts in whole units gains or loses against the amounts sent, per day and currency."""
+    return raw.rounding_differences(Dataset(spark, data_dir).read_spread("card_staging"))
+
+
 def card_json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: every path and kind of value in the raw JSON, how often it occurs and since when."""
     return raw.json_path_profile(Dataset(spark, data_dir).read_spread("card_staging"))

@@ -74,6 +74,11 @@ def credit_feed_fail_fast(spark: SparkSession, data_dir: str, fail: bool = False
     return validation.first_errors(lines)
 
 
+def credit_feed_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals for each feed file: its blank lines, and the lines that the tables would take or reject."""
+    return validation.feed_accounting(Dataset(spark, data_dir).read_spread("credit_feed"))
+
+
 def credit_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which each feed line breaks the strict and the lenient schema."""
     return validation.schema_violations(Dataset(spark, data_dir).read_spread("credit_feed"))

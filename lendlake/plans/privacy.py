@@ -67,6 +67,13 @@ def privacy_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.carry_out_erasures(warehouse, dataset.read("privacy_requests"), "credit_records")
 
 
+def privacy_erasure_residue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the data of people who asked for erasure lives on: in raw staging, the feed and the statement log."""
+    dataset = Dataset(spark, data_dir)
+    staging, feed = dataset.read_spread("card_staging"), dataset.read_spread("credit_feed")
+    return privacy.erasure_residue(dataset.read("privacy_requests"), staging, feed, dataset.read("query_log"))
+
+
 def privacy_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the card transactions and credit records of everyone who asked for access to their data."""
     dataset = Dataset(spark, data_dir)

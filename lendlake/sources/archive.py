@@ -2,7 +2,7 @@
 
 import gzip
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from urllib.parse import quote
 
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from lendlake.sources.filesystem import FileSystem
 
+# A name, its content, and its modification time in microseconds if that is known.
+_File = tuple[str, bytes, int | None]
+
 
 def in_time_slices(rows: DataFrame, time_column: str, slices: int) -> list[DataFrame]:
     """All rows in about equal slices of a timestamp that is never null, oldest first. Equal times stay together."""
@@ -25,12 +28,12 @@ def in_time_slices(rows: DataFrame, time_column: str, slices: int) -> list[DataF
 
 
 def restore_card_files(files: DataFrame, stage: str) -> None:
-    """Write each ``file_text`` to the stage as a gzip file with its ``file_name``.
+    """Write each ``file_text`` to a new stage as a gzip file with its ``file_name``.
 
     On a mounted file system ``modified_at`` is restored too; other stores stamp files themselves.
     """
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, int | None]]:
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[_File]:
         for batch in batches:
             for name, text, micros in zip(*(column.to_pylist() for column in batch.columns)):
                 yield name, gzip.compress(text.encode(), 1), micros
@@ -39,13 +42,13 @@ def restore_card_files(files: DataFrame, stage: str) -> None:
 
 
 def restore_feed_lines(lines: DataFrame, feed: str) -> None:
-    """Write each ``line_text`` to a file named ``feed_file``.
+    """Write each ``line_text`` to a file named ``feed_file`` in a new folder.
 
     Every task writes the lines that it holds to subfolders of its own, so a very long file comes back as
     several parts of the same name instead of passing through one task.
     """
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, int | None]]:
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[_File]:
         for number, batch in enumerate(batches):
             part = f"part-{TaskContext.get().partitionId():06d}-{number:06d}"
             ordered = sorted(zip(*(column.to_pylist() for column in batch.columns)))
@@ -56,9 +59,11 @@ def restore_feed_lines(lines: DataFrame, feed: str) -> None:
     _write(lines.select("feed_file", "line_id", "line_text"), feed, contents)
 
 
-def _write(rows: DataFrame, folder: str, contents) -> None:
+def _write(rows: DataFrame, folder: str, contents: Callable[[Iterator[pa.RecordBatch]], Iterator[_File]]) -> None:
     """Spark's writers choose their own file names, so the tasks write these files; a retry writes the same again."""
     files = FileSystem(rows.sparkSession, folder)
+    if files.exists(folder):
+        raise FileExistsError(f"{folder} exists, and restoring into it could overwrite files")
     files.make_folder(folder)
     scheme, _, place = files.qualified(folder).partition(":")
     uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(place, safe='/:@')}"

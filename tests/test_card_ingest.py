@@ -118,9 +118,12 @@ def test_an_export_loads_back_unchanged(spark, warehouse, stage):
     assert rows_of(raw.typed_view(warehouse["card_staging"].read()), *PAYLOAD) == rows_of(original, *PAYLOAD)
 
 
-def test_an_archived_name_cannot_leave_the_stage(spark, stage):
+def test_restoring_never_touches_existing_files(spark, stage):
+    archive = builders.frame(spark, TABLES["card_files"], [("../x", START, "[]")])
+    with pytest.raises(FileExistsError):
+        restore_card_files(archive, str(stage))
     with pytest.raises(Exception, match="leads out"):
-        restore_card_files(builders.frame(spark, TABLES["card_files"], [("../x", START, "[]")]), str(stage))
+        restore_card_files(archive, str(stage / "new"))
 
 
 def test_the_raw_stream_loads_each_name_once_however_old_the_file(warehouse, stage):

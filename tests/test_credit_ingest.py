@@ -66,6 +66,12 @@ def test_each_violation_is_named(spark):
     ]
 
 
+def test_control_totals_add_up_to_the_feed(spark):
+    texts = [credit_line(), credit_line(txid=None), credit_line(txid=None, loan_amount="x")]
+    lines = builders.feed(spark, *texts, ("b", ""))
+    assert rows_of(validation.feed_accounting(lines)) == [("b", 1, 1, 0, 0, 0), ("feed.json", 3, 0, 1, 1, 1)]
+
+
 def test_money_is_rounded_from_the_digits_as_written(spark):
     line = credit_line(loan_amount=0).replace('"loan_amount": 0', '"loan_amount": 9007199254740993.005')
     checked = validation.check_lines(builders.feed(spark, line, " " + line))

@@ -9,7 +9,7 @@ from lendlake.operators import privacy
 from lendlake.operators.credit.customers import with_customer
 from lendlake.sources.dataset import TABLES
 from lendlake.sources.warehouse import Warehouse
-from tests.builders import START, credit_records, frame, transactions
+from tests.builders import START, card_json, credit_line, credit_records, feed, frame, staging, transactions
 from tests.support import rows_of, stopping_at, values_of
 
 CARDS = [None, "", "123", "4000001111110002"]
@@ -75,6 +75,15 @@ def test_erasure_gives_the_same_receipts_after_any_stop(spark, people):
         assert values_of(people["credit_lenient"].read(), "txid") == ["", "None", "b@example.com"]
 
 
+def test_residue_is_found_in_the_raw_layers(spark):
+    card = "4000000000000002"
+    asked = frame(spark, TABLES["privacy_requests"], [(1, "ERASURE", card, "ALEX@example.com"), (2, "ERASURE", "", "")])
+    staged = staging(spark, ("f", 0, card_json()), ("f", 0, card_json(number="")), ("f", 0, None))
+    lines = feed(spark, credit_line(), credit_line(loan_amount="rejected, but still personal"), "{")
+    log = frame(spark, TABLES["query_log"], [(1, f"{card} or {card}"), (2, f"{card}0000")])
+    assert rows_of(privacy.erasure_residue(asked, staged, lines, log)) == [(1, 1, 2, 1), (2, 0, 0, 0)]
+
+
 def test_access_gathers_whole_rows_by_request(spark, people):
     card = ("card_transactions", "1", date(2026, 1, 1), 10)
     loan = ("credit_lenient", " A@example.com", date(2025, 1, 1), 1000)

@@ -152,6 +152,13 @@ def test_small_transactions_are_judged_in_whole_units(spark):
     assert values_of(raw.small_transactions(rows), "transaction_id") == [0, 2]
 
 
+def test_rounding_differences_keep_their_cents(spark):
+    rows = staged(spark, [card_json(amount=amount) for amount in (1.5, 2.49, 3, None)])
+    assert rows_of(raw.rounding_differences(rows)) == [
+        (date(2026, 1, 1), "USD", 3, 2, Decimal("6.99"), 7, Decimal("0.01"))
+    ]
+
+
 def test_details_keep_the_timestamp_as_sent(spark):
     sent = ["2026-01-01T10:00:00.123456789+05:30", "not a time"]
     rows = staged(spark, [card_json(timestamp=text) for text in [*sent, "NULL"]])
