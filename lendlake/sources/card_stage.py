@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendlake.schemas import CARD_OBJECT_TYPE, PAYLOAD_FIELDS
 from lendlake.sources.filesystem import literal, scanned_file_name
-from lendlake.sources.parallelism import small_files_session
+from lendlake.sources.parallelism import share_out_large_files, small_files_session
 
 RECORDS_PER_FILE = 10_000
 
@@ -22,7 +22,7 @@ _ELEMENTS = "source_file string, modified_at timestamp, is_array boolean, file_r
 
 
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_name``, ``modified_at`` and the bytes in ``content`` of the given files or folders."""
+    """``file_name``, ``modified_at``, ``size_bytes`` and ``content`` of the given files or folders."""
     reader = small_files_session(spark).read.format("binaryFile").option("recursiveFileLookup", True)
     return _named(reader.load([literal(path) for path in paths]))
 
@@ -37,8 +37,8 @@ def stream_files(spark: SparkSession, stage: str, max_files_per_batch: int | Non
 
 
 def _named(files: DataFrame) -> DataFrame:
-    name, time = scanned_file_name(), F.col("modificationTime")
-    return files.select(name.alias("file_name"), time.alias("modified_at"), "content")
+    name, time, size = scanned_file_name(), F.col("modificationTime"), F.col("_metadata.file_size")
+    return files.select(name.alias("file_name"), time.alias("modified_at"), size.alias("size_bytes"), "content")
 
 
 def split_arrays(files: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def split_arrays(files: DataFrame) -> DataFrame:
     file that is damaged or holds something else.
 
     Spark's own parsers cannot do this step: the variant parser gives up on a whole file when one element repeats
-    a key, ``from_json`` sends amounts through doubles, and a damaged gzip file fails the task.
+    a key, ``from_json`` sends amounts through doubles, and a damaged gzip file fails the task. The helpers are nested
+    so that they are pickled by value, and executors need not have this package.
     """
 
     def not_json(constant: str):
@@ -91,7 +92,10 @@ def split_arrays(files: DataFrame) -> DataFrame:
                     )
                     rows = []
 
-    return files.select("file_name", "modified_at", "content").mapInArrow(split, _ELEMENTS)
+    def unpack(some: DataFrame) -> DataFrame:
+        return some.select("file_name", "modified_at", "content").mapInArrow(split, _ELEMENTS)
+
+    return share_out_large_files(files, F.col("size_bytes"), unpack) if "size_bytes" in files.columns else unpack(files)
 
 
 def write_arrays(transactions: DataFrame, stage: str, records_per_file: int = RECORDS_PER_FILE) -> None:

@@ -11,7 +11,7 @@ from lendlake.operators.joins import lookup
 from lendlake.operators.ordered import scan_in_order, sum_before
 from lendlake.schemas import CREDIT_COLUMNS, CREDIT_FIELDS
 from lendlake.sources.filesystem import literal, scanned_file_name
-from lendlake.sources.parallelism import small_files_session
+from lendlake.sources.parallelism import share_out_large_files, small_files_session
 from lendlake.sources.scratch import materialize
 
 _RECORD = StructType([StructField(field.path, field.data_type) for field in CREDIT_FIELDS])
@@ -28,7 +28,10 @@ def read_lines(spark: SparkSession, paths: Sequence[str], with_ids: bool = False
     text = reader.text([literal(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
     columns = [scanned_file_name().alias("feed_file"), F.col("value").alias("line_text")]
     if not with_ids:
-        return text.select(*columns)
+        # A plain file is read in splits, a gzip file as one block.
+        sized = text.select(*columns, F.col("_metadata.file_size"), F.col("_metadata.file_name"))
+        unsplit_bytes = F.when(F.col("file_name").endswith(".gz"), F.col("file_size")).otherwise(0)
+        return share_out_large_files(sized, unsplit_bytes).select("feed_file", "line_text")
     split = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
     # Serials count through each split of a file, so only the splits need to be put in order, not their lines.
     lines = materialize(text.select(*columns, split.alias("split"), F.monotonically_increasing_id().alias("serial")))

@@ -1,8 +1,8 @@
 """Getting the right number of tasks out of inputs whose size on disk says little about their cost."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lendlake.session import with_settings
 
@@ -12,11 +12,14 @@ _SMALLEST_SPLIT = 4 * 1024 * 1024
 # More tasks for so little data would only leave tiny files behind.
 _MOST_TASKS = 16
 _MOST_SKETCHES = 8192
+# Twice what a task gets in a session for small files.
+LARGE_FILE_BYTES = 64 * 1024 * 1024
 
 
 def size_on_disk(scan: DataFrame) -> int:
     """The bytes in the files behind a scan, which Spark knows from listing them."""
-    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    sources = scan._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None, enough_splits: int = _MOST_TASKS) -> DataFrame:
@@ -31,6 +34,19 @@ def spread(rows: DataFrame, scan: DataFrame | None = None, enough_splits: int =
     return rows.repartition(tasks) if is_modest and len(scan.inputFiles()) < tasks else rows
 
 
+def share_out_large_files(
+    scan: DataFrame, unsplit_bytes: Column, unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Unpack files that cannot be split, and deal the records of the large ones out before any costly work on them.
+
+    ``unsplit_bytes`` should come from the scan's file metadata: each file is then read by only one branch.
+    """
+    if not scan.isStreaming and size_on_disk(scan) <= LARGE_FILE_BYTES:
+        return unpack(scan)
+    is_large = unsplit_bytes > LARGE_FILE_BYTES
+    return unpack(scan.where(~is_large)).unionByName(unpack(scan.where(is_large)).hint("rebalance"))
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Let each task of a huge scan read several splits, since one task has to merge a group's sketches from all."""
     return rows.coalesce(_MOST_SKETCHES)

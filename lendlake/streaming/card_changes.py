@@ -13,7 +13,6 @@ from lendlake.functions.calendar import clock
 from lendlake.jobs.card_maintenance import merge_changes
 from lendlake.operators.cards import changes, quality, reports
 from lendlake.schemas import PAYLOAD
-from lendlake.sources.parallelism import spread
 from lendlake.sources.table import Mark
 from lendlake.sources.warehouse import Warehouse
 from lendlake.streaming.runner import (
@@ -27,11 +26,10 @@ from lendlake.streaming.runner import (
 
 
 def change_stream(
-    warehouse: Warehouse, name: str, initial_rows: bool = True, session: SparkSession | None = None
+    warehouse: Warehouse, name: str, every: str | None, initial_rows: bool = True, session: SparkSession | None = None
 ) -> DataFrame:
     """The typed view as the named stream of changes, which by default starts with the rows already there."""
-    rows = follow(warehouse, name, "card_staging", initial_rows, session)
-    return changes.as_changes(spread(rows, warehouse["card_staging"].read()))
+    return changes.as_changes(follow(warehouse, name, "card_staging", every, initial_rows, session))
 
 
 def append_changes(
@@ -42,7 +40,7 @@ def append_changes(
     Without ``initial_rows``, what staging held when the stream first started is passed over.
     """
     name = "append_changes"
-    stream = change_stream(warehouse, name, initial_rows)
+    stream = change_stream(warehouse, name, every, initial_rows)
 
     def append(batch: DataFrame, mark: Mark) -> None:
         warehouse["card_transactions"].append(changes.as_transactions(batch, clock(now)), mark)
@@ -58,11 +56,11 @@ def refine(warehouse: Warehouse, every: str | None = None, now: datetime | None
     """
 
     def merge(batch: DataFrame, mark: Mark) -> None:
-        pending = spread(changes.pending_rows(batch, warehouse["consumed_files"].read()), batch)
+        pending = changes.pending_rows(batch, warehouse["consumed_files"].read())
         net = changes.net_changes(changes.as_changes(pending), first_file=True)
         merge_changes(warehouse["card_transactions"], changes.as_transactions(net, clock(now)), mark)
 
-    return run_stream(warehouse, "refine", follow(warehouse, "refine", "card_staging"), merge, every)
+    return run_stream(warehouse, "refine", follow(warehouse, "refine", "card_staging", every), merge, every)
 
 
 def drop_redeliveries(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -73,7 +71,7 @@ def drop_redeliveries(warehouse: Warehouse, every: str | None = None) -> Streami
     """
     table, batch_time = warehouse["first_deliveries"], F.current_timestamp()
     seen = (
-        change_stream(warehouse, "first_deliveries", session=large_state_session(warehouse.spark))
+        change_stream(warehouse, "first_deliveries", every, session=large_state_session(warehouse.spark))
         .withColumns({"seen_at": batch_time, "own_group": changes.own_group_without_id()})
         .groupBy(*PAYLOAD, "own_group")
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
@@ -88,12 +86,12 @@ def drop_redeliveries(warehouse: Warehouse, every: str | None = None) -> Streami
 
 def track_hourly_approvals(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_approvals`` current per hour of transaction time; late records correct past hours."""
-    records = change_stream(warehouse, "hourly_approvals", session=small_state_session(warehouse.spark))
+    records = change_stream(warehouse, "hourly_approvals", every, session=small_state_session(warehouse.spark))
     summary = reports.hourly_approvals(records)
     return keep_current(warehouse, "hourly_approvals", summary, ["hour_start", "approved"], every)
 
 
 def track_hourly_defects(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_defects`` current: the quality of incoming records per hour of ingestion."""
-    records = change_stream(warehouse, "hourly_defects", session=small_state_session(warehouse.spark))
+    records = change_stream(warehouse, "hourly_defects", every, session=small_state_session(warehouse.spark))
     return keep_current(warehouse, "hourly_defects", quality.hourly_defects(records), ["hour_start"], every)

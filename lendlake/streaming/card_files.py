@@ -56,7 +56,7 @@ def _load_for(
 
     def load(batch: DataFrame, mark: Mark) -> None:
         loaded_at = clock(now)
-        with persisted(raw.checked_elements(batch)) as elements:
+        with persisted(batch) as elements:
             staged = raw.accepted_elements(elements, loaded_at)
             warehouse["card_rejects"].append(raw.rejected_elements(elements, loaded_at), mark)
             warehouse["card_staging"].append(staged, mark)
@@ -66,7 +66,7 @@ def _load_for(
                     for consume in consumers:
                         consume(warehouse, records, loaded_at, mark)
 
-    return run_stream(warehouse, name, files, load, every)
+    return run_stream(warehouse, name, raw.checked_elements(files), load, every)
 
 
 def _insert_unseen(warehouse: Warehouse, records: DataFrame, now: datetime, mark: Mark) -> None:

@@ -8,7 +8,6 @@ from lendlake.jobs.credit_ingest import LENIENT_TABLE, store_checked
 from lendlake.operators.credit.customers import repayment_state
 from lendlake.operators.credit.validation import check_staged
 from lendlake.sources.credit_stage import OWN_LAYOUT, stream_batches
-from lendlake.sources.parallelism import spread
 from lendlake.sources.table import Mark
 from lendlake.sources.warehouse import Warehouse
 from lendlake.streaming.runner import follow, keep_current, large_state_session, run_stream
@@ -37,6 +36,5 @@ def track_customers(
     warehouse: Warehouse, credit_table: str = LENIENT_TABLE, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``customer_state`` current as records are appended to a credit table, in whatever order."""
-    records = follow(warehouse, "customer_state", credit_table, session=large_state_session(warehouse.spark))
-    state = repayment_state(spread(records, warehouse[credit_table].read()))
-    return keep_current(warehouse, "customer_state", state, ["email"], every)
+    records = follow(warehouse, "customer_state", credit_table, every, session=large_state_session(warehouse.spark))
+    return keep_current(warehouse, "customer_state", repayment_state(records), ["email"], every)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendlake.operators.joins import with_match, without_match
 from lendlake.session import with_settings
 from lendlake.sources.filesystem import FileSystem
+from lendlake.sources.parallelism import spread
 from lendlake.sources.scratch import materialized
 from lendlake.sources.table import Mark, Table
 from lendlake.sources.warehouse import Warehouse
@@ -49,14 +50,21 @@ def run_stream(
 
 
 def follow(
-    warehouse: Warehouse, name: str, table: str, initial_rows: bool = True, session: SparkSession | None = None
+    warehouse: Warehouse,
+    name: str,
+    table: str,
+    every: str | None,
+    initial_rows: bool = True,
+    session: SparkSession | None = None,
 ) -> DataFrame:
     """A table's rows for the named stream: those it had when the stream first started, and all appended since."""
     start = f"{warehouse.checkpoint(name)}.start"
     files = FileSystem(warehouse.spark, start)
     if not files.exists(warehouse.checkpoint(name)):
         files.write_text(start, str(warehouse[table].version))
-    return warehouse[table].stream(int(files.read_text(start)), initial_rows, session)
+    rows = warehouse[table].stream(int(files.read_text(start)), initial_rows, session)
+    # The table's size now bounds the batches of a single run only; a standing stream may outgrow it.
+    return rows if every else spread(rows, warehouse[table].read())
 
 
 def large_state_session(spark: SparkSession) -> SparkSession:

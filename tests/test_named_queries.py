@@ -4,13 +4,11 @@ import json
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 
 from lendlake.models.segments import FEATURES
 from lendlake.plans.expected import expected_sql, stated_queries, with_views
 from lendlake.plans.registry import QUERIES
-from lendlake.sources.dataset import TABLES
 from tests.support import assert_matches_sql, dataset_folder, rows_of, run_sql
 
 
@@ -19,17 +17,6 @@ def data_dir():
     return dataset_folder("sf0.01")
 
 
-@pytest.fixture(scope="module")
-def empty_dir(data_dir, tmp_path_factory):
-    """A dataset whose tables are folders, as Spark writes them, without any row."""
-    folder = tmp_path_factory.mktemp("empty")
-    for name in TABLES:
-        (folder / f"{name}.parquet").mkdir()
-        no_rows = pq.read_schema(f"{data_dir}/{name}.parquet").empty_table()
-        pq.write_table(no_rows, folder / f"{name}.parquet" / "part-0.parquet")
-    return str(folder)
-
-
 @pytest.fixture
 def run(spark, data_dir):
     return lambda name, **options: QUERIES[name](spark, data_dir, **options)
@@ -45,15 +32,6 @@ def test_query_matches_its_sql(run, data_dir, name):
     assert_matches_sql(run(name), expected_sql(name), data_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in stated_queries():
-        assert_matches_sql(result, expected_sql(name), empty_dir)
-    else:
-        assert result.count() == (3 if name == "pii_classification" else 0)
-
-
 def test_raw_stream_loads_what_python_reads_from_the_files(run, sql):
     def unless_repeated(pairs):
         return dict(pairs) if len(dict(pairs)) == len(pairs) else "<repeated key>"

@@ -11,8 +11,12 @@ from lendlake.operators.joins import lookup
 from lendlake.operators.merge import upsert
 from lendlake.operators.ranking import top_per_key
 from lendlake.plans.registry import QUERIES
+from lendlake.sources import parallelism
+from lendlake.sources.card_stage import read_files, split_arrays
+from lendlake.sources.credit_feed import read_lines
 from lendlake.sources.dataset import AS_OF, Dataset
 from lendlake.sources.scratch import materialize
+from tests.builders import card_json, put_file
 from tests.support import changed_settings, dataset_folder, final_plan, values_of
 
 # Thresholds scaled down, so that a few megabytes behave like a table that is far too large to broadcast.
@@ -60,6 +64,21 @@ def test_only_a_hot_ordered_group_is_cut_into_pieces(spark, monkeypatch):
     assert max(sizes) < 20_000 and sum(sizes) == 100_000
 
 
+@pytest.mark.parametrize("kind", ["card file", "feed file"])
+def test_the_records_of_one_large_file_are_shared_out(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(parallelism, "LARGE_FILE_BYTES", 1000)
+    for name, count in (("large.gz", 20_000), ("small.gz", 3)):
+        records = [card_json(number) for number in range(count)]
+        put_file(tmp_path, name, records if kind == "card file" else "\n".join(records))
+    with changed_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
+        folder = [str(tmp_path)]
+        rows = split_arrays(read_files(spark, folder)) if kind == "card file" else read_lines(spark, folder)
+        # Tasks are balanced by bytes, so the records' text has to be asked for.
+        texts = F.count(rows.columns[-1]).alias("texts")
+        sizes = values_of(rows.groupBy(F.spark_partition_id()).agg(texts), "texts")
+    assert sum(sizes) == 20_003 and max(sizes) < 10_000
+
+
 def test_the_top_of_each_key_is_cut_before_the_shuffle(spark):
     plan = final_plan(top_per_key(skewed(spark), ["key"], [F.desc("value")], 100))
     assert re.search(r"Exchange hashpartitioning.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
