@@ -1,6 +1,7 @@
 """Following links over chains of any length, in a number of passes that grows with its logarithm."""
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import lookup
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import materialize, materialized
 
 _EDGES_IN_MEMORY = 1_000_000
 _KEYS_IN_A_BROADCAST = 1_000_000
@@ -30,6 +31,11 @@ def paths_to_roots(nodes: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("depth"),
         F.col("weight").alias("path_weight"),
     )
+    with ExitStack() as scratch:
+        return materialize(_doubled_until_finished(paths, scratch))
+
+
+def _doubled_until_finished(paths: DataFrame, scratch: ExitStack) -> DataFrame:
     is_open = F.col("next").isNotNull()
     finished, unfinished, open_before = paths.where(~is_open), paths.where(is_open), None
     while True:
@@ -46,7 +52,7 @@ def paths_to_roots(nodes: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce(F.col("above.depth") + 1, F.lit(0))).alias("depth"),
             F.try_add("path_weight", F.coalesce("above.path_weight", F.lit(0))).alias("path_weight"),
         )
-        longer = materialize(longer)
+        longer = scratch.enter_context(materialized(longer))
         finished, unfinished = finished.unionByName(longer.where(~is_open)), longer.where(is_open)
         still_open = unfinished.count()
         # The open node nearest to a root finishes in every pass, so a pass that finishes none leaves only cycles.
@@ -65,11 +71,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     pass the tasks shorten the chains that they can see by themselves.
     """
     edges = _downward(links, "node", "other")
-    while True:
-        edges = materialize(_shorten_within_tasks(edges))
-        if _only_stars(edges):
-            return edges.toDF("node", "smallest")
-        edges = _small_star(materialize(_large_star(edges)))
+    with ExitStack() as scratch:
+        while True:
+            with scratch.pop_all():
+                edges = scratch.enter_context(materialized(_shorten_within_tasks(edges)))
+            if _only_stars(edges):
+                return materialize(edges.toDF("node", "smallest"))
+            edges = _small_star(scratch.enter_context(materialized(_large_star(edges))))
 
 
 def _downward(pairs: DataFrame, one: str, other: str) -> DataFrame:
