@@ -1,5 +1,6 @@
 """Portfolio and customer reports on hand-made records."""
 
+import math
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
@@ -7,11 +8,48 @@ from fractions import Fraction
 
 import pytest
 
-from lendlake.operators.credit import customers, portfolio, validation
+from lendlake.operators.credit import customers, drift, portfolio, validation
 from tests.builders import credit_records
 from tests.support import rows_of
 
 
+def test_each_measure_of_a_product_ignores_only_its_own_nulls(spark):
+    unknown = dict.fromkeys(["credit_product", "loan_amount", "interest_rate", "tenor_months"])
+    odd = {"loan_amount": Decimal("-0.50"), "interest_rate": None, "tenor_months": 0}
+    assert rows_of(
+        portfolio.portfolio_distribution(credit_records(spark, {}, odd, unknown, {"credit_product": "auto loan"}))
+    ) == [
+        (None, 1, 0.25, *[None] * 9),
+        ("Auto Loan", 2, 0.5, Decimal("-0.50"), 499.75, 1000, 6, 6.0, 6, 0, 6.0, 12),
+        ("auto loan", 1, 0.25, 1000, 1000.0, 1000, 6, 6.0, 6, 12, 12.0, 12),
+    ]
+
+
+def test_spend_needs_both_frequency_and_ticket(spark):
+    small = {"monthly_transactions": 3, "avg_transaction_amount": Decimal("0.25")}
+    untimed = {"monthly_transactions": None, "avg_transaction_amount": Decimal("9.75")}
+    others = [
+        {"common_category": "", "avg_transaction_amount": None},
+        {"common_category": None, "monthly_transactions": 0},
+    ]
+    assert rows_of(portfolio.spending_behavior(credit_records(spark, {}, small, untimed, *others))) == [
+        (None, 1, 0.0, 20.0, 0, 0.0),
+        ("", 1, 10.0, None, None, None),
+        ("Travel", 3, 6.5, 10.0, Decimal("200.75"), 100.375),
+    ]
+
+
+def test_the_feed_is_bucketed_by_the_deciles_of_the_baseline(spark, any_piece_size):
+    baseline = credit_records(spark, *[{"tenor_months": tenor, "days_past_due": None} for tenor in (1, 2, 2, 3, 9)])
+    feed = credit_records(spark, *[{"tenor_months": tenor} for tenor in (0, 2, 10, None)])
+    shift = drift.population_shift(baseline, feed)
+    buckets = [(None, 0, 1), ("0", 1, 1), ("2", 2, 1), ("6", 1, 0), ("8", 1, 0), ("9", 0, 1)]
+    shares = [((old + 0.5) / 8, (new + 0.5) / 7) for _, old, new in buckets]
+    index = pytest.approx(sum((new - old) * math.log(new / old) for old, new in shares))
+    assert rows_of(shift.where("field = 'tenor_months'").drop("field")) == [(*bucket, index) for bucket in buckets]
+    assert rows_of(shift.where("field = 'days_past_due'"), "bucket", "feed_rows") == [(None, 0), ("0", 4)]
+
+
 def test_days_past_due_fall_into_bands_whatever_the_status(spark):
     days = [None, -1, 0, 1, 30, 31, 60, 61, 90, 91]
     bands = portfolio.risk_bands(credit_records(spark, *[{"days_past_due": day} for day in days]))
