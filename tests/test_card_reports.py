@@ -10,6 +10,31 @@ from tests.builders import NOW, START, minute, transactions
 from tests.support import rows_of, values_of
 
 
+def test_freshness_is_the_latest_time_even_in_the_future(spark):
+    future = NOW + timedelta(days=400, microseconds=1)
+    assert rows_of(
+        reports.freshness(transactions(spark, {}, {"transaction_ts": None}, {"transaction_ts": future}))
+    ) == [(future,)]
+    assert rows_of(reports.freshness(transactions(spark, {"transaction_ts": None}))) == [(None,)]
+
+
+def test_zero_and_null_amounts_are_defects_but_an_empty_card_is_not_missing(spark):
+    blank = {"amount": None, "transaction_id": None, "card_number": None}
+    rows = transactions(
+        spark, blank, blank, {"amount": 0, "transaction_id": None}, {"amount": -1}, {"amount": 1, "card_number": ""}
+    )
+    assert rows_of(quality.defect_counts(rows)) == [(4, 3, 2)]
+    assert rows_of(quality.defect_counts(transactions(spark))) == [(0, None, None)]
+
+
+def test_outliers_lie_strictly_above_the_limit_and_null_ids_lose_ties(spark):
+    near = transactions(spark, *[{"amount": amount} for amount in (None, 10_000, 10_001, 10_001, -(10**9))])
+    assert values_of(quality.amount_outliers(near), "amount") == [10_001, 10_001]
+    tied = [{"amount": 20_000, "transaction_id": key} for key in (None, *range(50))]
+    top = quality.amount_outliers(transactions(spark, *tied, {"amount": 2**40, "transaction_id": 99}))
+    assert values_of(top, "transaction_id") == [*range(49), 99]
+
+
 def test_only_ascii_digits_are_well_formed(spark):
     malformed = ["", "1 2", "12\n", "١٢"]
     rows = transactions(spark, *[{"card_number": card} for card in [*malformed, "", "0", "9" * 5000, None]])

@@ -20,6 +20,12 @@ def statements(spark, *rows):
     return frame(spark, TABLES["query_log"], numbered)
 
 
+def test_totals_count_untimed_runs_of_the_ingestion_tasks_only(spark):
+    times = [("REFINE_TASK", 5), ("REFINE_TASK", 7), ("REFINE_TASK", None), ("GENERATE_TASK", None), ("refine_task", 1)]
+    totals = monitoring.run_totals(runs(spark, *[(task, None, 0, ms, "FAILED") for task, ms in times]))
+    assert rows_of(totals) == [("GENERATE_TASK", None, 1), ("REFINE_TASK", 12, 3)]
+
+
 def test_skipped_runs_neither_extend_nor_end_a_streak(spark, any_piece_size):
     states = [(1, "FAILED"), (2, "SKIPPED"), (3, "FAILED"), (3, "SUCCEEDED"), (4, "SUCCEEDED"), (5, "FAILED")]
     log = runs(spark, *[("a", None, at, 1, state) for at, state in states], ("b", None, 6, 1, "SUCCEEDED"))
