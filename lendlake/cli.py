@@ -5,12 +5,12 @@ import inspect
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import date, datetime
+from pathlib import Path
 from types import NoneType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from lendlake.jobs import (
     card_ingest,
@@ -19,6 +19,7 @@ from lendlake.jobs import (
     credit_ingest,
     credit_reports,
     database,
+    encryption,
     exports,
     housekeeping,
     privacy,
@@ -53,7 +54,9 @@ JOBS: dict[str, Callable] = {
     "upsert-credit": credit_ingest.upsert_feed,
     "portfolio-monitor": credit_reports.publish_portfolio_monitor,
     "repayment-kpis": credit_reports.publish_repayment_kpis,
+    "population-shift": credit_reports.publish_population_shift,
     "stream-raw-cards": card_files.load_raw,
+    "stream-card-flow": card_files.load_and_refine,
     "stream-card-chain": card_files.chained_ingest,
     "stream-card-fan-out": card_files.fan_out,
     "stream-append": card_changes.append_changes,
@@ -65,6 +68,10 @@ JOBS: dict[str, Callable] = {
     "stream-customers": credit.track_customers,
     "bind-policy": privacy.bind_policy,
     "read": privacy.read_as,
+    "copy": privacy.copy_as,
+    "encrypt-cards": encryption.encrypt_cards,
+    "rotate-card-key": encryption.rotate_key,
+    "read-decrypted-cards": encryption.read_decrypted,
     "publish-extract": privacy.publish_extract,
     "answer-access-requests": privacy.answer_access_requests,
     "carry-out-erasures": privacy.carry_out_erasures,
@@ -73,8 +80,6 @@ JOBS: dict[str, Callable] = {
     "find-segments": segments.publish_segments,
     "export-cards": exports.export_cards,
     "export-credit": exports.export_credit,
-    "invent-cards": exports.invent_cards,
-    "invent-credit": exports.invent_credit,
     "sql": database.run_sql,
     "create-database": database.create_tables,
     "adopt": housekeeping.adopt,
@@ -88,7 +93,10 @@ _PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat
 _LOADED = {
     "lines": ("the feed folder", lambda spark, path: read_lines(spark, [path], with_ids=True)),
     "requests": ("the requests, as Parquet", lambda spark, path: spark.read.parquet(path)),
-    "layout": ("the staged columns, as DDL", lambda spark, columns: StructType.fromDDL(columns)),
+    **dict.fromkeys(
+        ("key", "old_key", "new_key"),
+        ("a local file with the 32-byte key in hexadecimal", lambda spark, path: bytes.fromhex(Path(path).read_text())),
+    ),
 }
 
 

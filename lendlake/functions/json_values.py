@@ -25,6 +25,20 @@ def enclosed_value(enclosed: Column) -> Column:
     return F.when(whole, F.try_variant_get(enclosed, "$[0]", "variant"))
 
 
+def without_repeated_keys(text: Column) -> Column:
+    """The JSON text with only the last value of every repeated key, at any depth; null unless it is one JSON value.
+
+    The variant parser refuses such a text, and ``from_json`` would lose unknown keys and explicit nulls. So the latter
+    only checks the syntax, and Gson, which comes with Spark, writes the text anew with its numbers as they were.
+    """
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(
+        F.concat(F.lit("["), quote_numbers(text), F.lit(f',"{_END_MARK}"]')), "array<string>", strictly
+    )
+    rewritten = F.try_reflect(F.lit("com.google.gson.JsonParser"), F.lit("parseString"), text)
+    return F.when(F.get(values, 1) == _END_MARK, rewritten)
+
+
 def value_at(record: Column, path: str) -> Column:
     """The variant under a dotted, case-sensitive path. An absent key gives null; a JSON null stays a variant."""
     return F.try_variant_get(record, f"$.{path}", "variant")

@@ -17,7 +17,7 @@ def partial_mask(card_number: Column) -> Column:
     return F.concat(F.left(card_number, F.lit(6)), F.lit(HIDDEN_DIGITS), F.right(card_number, F.lit(4)))
 
 
-def mask_card_number(card_number: Column, role: str) -> Column:
+def mask_card_number(card_number: Column, role: str | None) -> Column:
     """What a role sees of a card number. Other roles than the trusted ones cannot even tell if it is null."""
     return partial_mask(card_number) if role in TRUSTED_ROLES else F.lit(FULL_MASK)
 

@@ -1,49 +1,101 @@
-"""Batch loads of card files into staging, and of staging into the analytical table."""
+"""Loads of card files into staging, and of staging into the analytical table."""
 
+from collections.abc import Iterator
 from datetime import datetime
-from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.calendar import clock
-from lendlake.jobs.ledger import FILES_PER_COMMIT
+from lendlake.functions.calendar import clock, floor_div
+from lendlake.jobs.ledger import unhandled_files
 from lendlake.operators.cards import changes, raw
 from lendlake.operators.cards.reports import approval_summary
-from lendlake.operators.joins import without_match
 from lendlake.operators.merge import unknown_to
-from lendlake.sources.card_stage import read_files
-from lendlake.sources.filesystem import list_files
-from lendlake.sources.parallelism import spread
+from lendlake.sources.landing import list_files
+from lendlake.sources.parallelism import spread, unpack_files
 from lendlake.sources.scratch import materialized, persisted
-from lendlake.sources.table import Mark
+from lendlake.sources.table import Mark, Table
 from lendlake.sources.warehouse import Warehouse
 
 
 def stage_listing(warehouse: Warehouse, stage: str) -> DataFrame:
     """The files in the stage, none of which is opened, and whether each is in staging already."""
-    files = raw.flag_loaded(list_files(warehouse.spark, stage), warehouse["card_staging"].read())
+    files = raw.flag_loaded(_staged_files(warehouse, stage), warehouse["card_staging"].read())
     modified = F.timestamp_seconds(F.unix_seconds("modified_at")).alias("last_modified")
     return files.select("file_name", "path", "size_bytes", modified, "already_loaded")
 
 
-def load_stage(warehouse: Warehouse, stage: str, now: datetime | None = None) -> None:
-    """Append the files that staging lacks to ``card_staging``, and what cannot load to ``card_rejects``.
+def load_stage(warehouse: Warehouse, stage: str, now: datetime | None = None, before: datetime | None = None) -> None:
+    """Append the new files, or those modified ``before`` a time, to ``card_staging``; rejects go to ``card_rejects``.
 
-    Loaded files are not even opened. A rejected file is tried again, in case it was repaired, but reported once.
+    Files are told apart by name, and loaded ones are not even opened. A file that was rejected whole is tried again
+    once it changes. ``card_load_history`` says what became of each, and is shared with the streams.
     """
-    now, rejects = clock(now), warehouse["card_rejects"]
-    waiting = stage_listing(warehouse, stage).where(~F.col("already_loaded"))
-    waiting = waiting.orderBy("last_modified", "file_name").select("path")
-    for files in batched(waiting.toLocalIterator(), FILES_PER_COMMIT):
-        with persisted(raw.checked_elements(read_files(warehouse.spark, [file.path for file in files]))) as elements:
-            rejects.append(_not_reported(raw.rejected_elements(elements, now), rejects.read()))
-            warehouse["card_staging"].append(raw.accepted_elements(elements, now))
-
-
-def _not_reported(rejected: DataFrame, reported: DataFrame) -> DataFrame:
-    place = F.struct("source_file", "file_row")
-    return without_match(rejected.withColumn("place", place), reported.withColumn("place", place), "place")
+    for _ in load_in_pages(warehouse, stage, now, before):
+        pass
+
+
+def load_in_pages(
+    warehouse: Warehouse, stage: str, now: datetime | None, before: datetime | None = None, page_size: int | None = None
+) -> Iterator[datetime]:
+    """Do the work of ``load_stage`` in order of arrival, pausing with the load's time after each page of files."""
+    staging, history = warehouse["card_staging"], warehouse["card_load_history"]
+
+    def new_files(_: Table) -> DataFrame:
+        files = _staged_files(warehouse, stage)
+        files = files.where(F.col("modified_at") < clock(before)) if before else files
+        _note_rows_of_other_writers(staging, history)
+        if not history.version:
+            return files
+        known = history.read()
+        is_unchanged = (known.size_bytes == files.size_bytes) & (known.modified_at == files.modified_at)
+        is_settled = (known.file_name == files.file_name) & ((known.status != raw.BAD_FILE) | is_unchanged)
+        return files.join(known, is_settled, "left_anti")
+
+    for page, mark in unhandled_files(warehouse, "card_stage", new_files, history, page_size):
+        loaded_at, files = clock(now), _numbered(page, _latest(history, "file_number"))
+        with persisted(unpack_files(warehouse.spark, files, raw.checked_elements)) as elements:
+            staging.append(raw.accepted_elements(elements, loaded_at), mark)
+            warehouse["card_rejects"].append(raw.rejected_elements(elements, loaded_at), mark)
+            history.append(raw.file_outcomes(elements).withColumn("staging_version", F.lit(staging.version)), mark)
+        yield loaded_at
+
+
+def _staged_files(warehouse: Warehouse, stage: str) -> DataFrame:
+    """A file's time is the one in ``card_arrivals``, for stores that keep no exact ones, or else the store's own."""
+    files, arrivals = list_files(warehouse.spark, stage), warehouse["card_arrivals"]
+    if not arrivals.version:
+        return files
+    timed = files.join(arrivals.read().withColumnRenamed("modified_at", "arrived_at"), "file_name", "left")
+    return timed.withColumn("modified_at", F.coalesce("arrived_at", "modified_at")).drop("arrived_at")
+
+
+def _numbered(page: pa.Table, last_number: int) -> pa.Table:
+    """The first file of each name, with a ``file_number`` that goes on from the last one given."""
+    files = page.filter(~page["file_name"].to_pandas().duplicated().to_numpy())
+    return files.append_column("file_number", pa.array(range(last_number + 1, last_number + 1 + len(files))))
+
+
+def _latest(history: Table, column: str) -> int:
+    """The greatest value so far of a column that never falls, which the latest entries have."""
+    return history.appended_after(history.version - 1).agg(F.max(column)).first()[0] or 0 if history.version else 0
+
+
+def _note_rows_of_other_writers(staging: Table, history: Table) -> None:
+    """Enter the files of adopted or otherwise added rows in the history, so that no load has to scan staging again."""
+    noted = max(_latest(history, "staging_version"), history.last_batch("other writers"))
+    if staging.version > noted:
+        rows = staging.appended_after(noted) if noted else staging.read()
+        if not rows.isEmpty():
+            number = F.greatest(
+                floor_div(F.max("row_id"), raw.ROW_IDS_PER_FILE), F.lit(_latest(history, "file_number"))
+            )
+            files = rows.groupBy(F.col("source_file").alias("file_name"))
+            files = files.agg(
+                number.alias("file_number"), F.count("*").alias("rows_loaded"), F.lit("LOADED").alias("status")
+            )
+            history.append(files, Mark("other writers", staging.version))
 
 
 def files_to_approvals(warehouse: Warehouse, stage: str, now: datetime | None = None) -> DataFrame:

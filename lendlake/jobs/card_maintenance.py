@@ -1,52 +1,61 @@
-"""Jobs that change rows of ``card_transactions``. Each rewrites only the files that hold such rows."""
+"""Jobs that change rows of ``card_transactions``. Each writes only what it changes, or the folders that hold it."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.calendar import clock
+from lendlake.jobs.consumption import consumed_files, consuming, next_batch_mark
 from lendlake.operators.cards.changes import KEY, as_transactions, net_changes, pending_files
 from lendlake.operators.cards.quality import repeated_ids, row_count_snapshot
 from lendlake.operators.cards.raw import typed_view
-from lendlake.operators.joins import flag_matches, with_match
-from lendlake.operators.merge import upsert
+from lendlake.operators.joins import flag_matches, lookup, with_match
+from lendlake.operators.merge import merged_rows, upsert
 from lendlake.operators.privacy import RETENTION_YEARS, hash_cards, is_expired, needs_hashing
 from lendlake.operators.ranking import greatest_first, one_per_key
+from lendlake.schemas import TRANSACTION_MONTH
 from lendlake.sources.parallelism import spread
 from lendlake.sources.scratch import materialized
 from lendlake.sources.table import Mark, Table
 from lendlake.sources.warehouse import Warehouse
 
-_CLAIM = "claimed_files"
-
 
 def merge_changes(transactions: Table, changes: DataFrame, mark: Mark | None = None) -> None:
-    """Upsert net changes, one per id, into the table. Known transactions keep their ``source_file``."""
-    if not transactions.has(mark):
-        with materialized(changes) as net:
-            if not net.isEmpty():
-                transactions.rewrite(lambda rows: with_match(rows, net, KEY), lambda rows: _merged(rows, net), mark)
+    """Upsert net changes, one per id, into the table. Known transactions keep their ``source_file``.
+
+    The table is scanned once, and only the changed and the new rows are written, as an overlay.
+    """
+    with materialized(changes) as net:
+        transactions.overlay(lambda rows: merged_rows(rows, net, KEY, keep=["source_file"]), KEY, mark)
+
 
+def upsert_pending(warehouse: Warehouse, now: datetime | None = None, one_at_a_time: bool = False) -> None:
+    """Merge the unconsumed staging rows, if there are any, into ``card_transactions``; an id's last change wins.
 
-def upsert_pending(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Merge the unconsumed staging rows into ``card_transactions``; the last change of each id wins."""
-    for changes, mark in _consume_pending(warehouse, clock(now)):
-        merge_changes(warehouse["card_transactions"], changes, mark)
+    A new id gets the ``source_file`` of its last change or, with ``one_at_a_time``, of its first.
+    """
+    with _pending_changes(warehouse, clock(now), one_at_a_time) as (changes, mark):
+        if changes is not None:
+            merge_changes(warehouse["card_transactions"], changes, mark)
 
 
 def apply_retention(warehouse: Warehouse, now: datetime | None = None, years: int = RETENTION_YEARS) -> None:
-    """Delete the transactions that are more than ``years`` old."""
-    expired = is_expired(clock(now), years)
-    warehouse["card_transactions"].rewrite(lambda rows: rows.where(expired), lambda rows: rows.where(~expired))
+    """Delete the transactions that are more than ``years`` old. Of a table laid out by month, few months change."""
+    expired, transactions = is_expired(clock(now), years), warehouse["card_transactions"]
+    transactions.rewrite(lambda rows: rows.where(expired), lambda rows: rows.where(~expired))
+    transactions.purge()
 
 
 def anonymize_cards(warehouse: Warehouse, skip_hashed: bool = False) -> None:
     """Replace every stored card number with its hash; with ``skip_hashed``, only those that are not hashes yet."""
-    warehouse["card_transactions"].rewrite(
+    transactions = warehouse["card_transactions"]
+    transactions.rewrite(
         lambda rows: rows.where(needs_hashing(skip_hashed)), lambda rows: hash_cards(rows, skip_hashed)
     )
+    transactions.purge()
 
 
 def deduplicate(warehouse: Warehouse) -> None:
@@ -58,46 +67,40 @@ def deduplicate(warehouse: Warehouse) -> None:
 
 
 def nightly_maintenance(warehouse: Warehouse, now: datetime | None = None, years: int = RETENTION_YEARS) -> None:
-    """Upsert, apply retention and hash clear card numbers as one change, then record the table's size."""
+    """Upsert, apply retention and hash clear card numbers as one change, then record the table's size.
+
+    This also folds in the overlays of the day's merges, and lays what it rewrites out by month.
+    """
     now, transactions = clock(now), warehouse["card_transactions"]
     expired = is_expired(now, years)
-
-    def maintain(changes: DataFrame, mark: Mark) -> None:
-        due = F.col("changed") | expired | needs_hashing(skip_hashed=True)
+    due = F.col("changed") | expired | needs_hashing(skip_hashed=True)
+    with (
+        _pending_changes(warehouse, now) as (changes, mark),
+        materialized(transactions.read().limit(0) if changes is None else changes) as net,
+    ):
         transactions.rewrite(
-            lambda rows: flag_matches(rows, changes, KEY, "changed").where(due),
-            lambda rows: hash_cards(_merged(rows, changes).where(~expired), skip_hashed=True),
+            lambda rows: flag_matches(rows, net, KEY, "changed").where(due),
+            lambda rows: hash_cards(upsert(rows, net, KEY, keep=["source_file"]).where(~expired), skip_hashed=True),
             mark,
+            TRANSACTION_MONTH,
         )
-
-    for changes, mark in _consume_pending(warehouse, now):
-        with materialized(changes) as net:
-            maintain(net, mark)
+    transactions.purge()
     night = Mark("nightly_maintenance", int(now.timestamp()))
     warehouse["dq_metrics"].append(row_count_snapshot(transactions.read(), now), night)
 
 
-def _merged(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    return upsert(rows, changes, KEY, keep=["source_file"])
-
-
-def _consume_pending(warehouse: Warehouse, now: datetime) -> Iterator[tuple[DataFrame, Mark]]:
-    """Yield the net pending changes with their mark, and record their files as consumed once the caller is done.
-
-    The files are claimed in a table first. A run that finds a claim still open finishes exactly that one under the
-    same mark before it makes its own, so rows without an id are never inserted twice.
-    """
-    staging, claim, consumed = warehouse["card_staging"].read(), warehouse[_CLAIM], warehouse["consumed_files"]
-
-    def settle_claim() -> Iterator[tuple[DataFrame, Mark]]:
-        mark = Mark(_CLAIM, claim.version)
-        if claim.version and not consumed.has(mark):
+@contextmanager
+def _pending_changes(warehouse: Warehouse, now: datetime, first_file: bool = False) -> Iterator[
+    tuple[DataFrame | None, Mark]
+]:
+    """The net pending changes, or None, and the mark under which writing them consumes their files."""
+    staging, mark = warehouse["card_staging"].read(), next_batch_mark(warehouse)
+    with consuming(warehouse, pending_files(staging, consumed_files(warehouse)), mark, now) as files:
+        oldest = files.agg(F.unix_micros(F.min("first_ingested_at"))).first()[0]
+        if oldest is None:
+            yield None, mark
+        else:
             # The time bound lets the scan skip the consumed history, which the join alone would have to read.
-            recent = staging.where(F.col("ingested_at") >= claim.read().agg(F.min("first_ingested_at")).scalar())
-            claimed = spread(with_match(recent, claim.read(), "source_file"), staging)
-            yield as_transactions(net_changes(typed_view(claimed)), now), mark
-            consumed.append(claim.read().withColumn("consumed_at", F.lit(now)), mark)
-
-    yield from settle_claim()
-    claim.replace(pending_files(staging, consumed.read()))
-    yield from settle_claim()
+            recent = staging.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(oldest)))
+            claimed = spread(lookup(recent, files, ["source_file"], "left_semi"), staging)
+            yield as_transactions(net_changes(typed_view(claimed), first_file), now), mark

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.calendar import clock
 from lendlake.operators.cards import quality
-from lendlake.operators.joins import without_match
 from lendlake.sources.scratch import materialize
 from lendlake.sources.warehouse import Warehouse
 
@@ -21,7 +20,7 @@ def record_hourly_snapshots(warehouse: Warehouse, now: datetime | None = None) -
     history = warehouse["dq_metrics"]
     recorded = history.read().where(F.col("metric_name") == quality.SNAPSHOT_METRIC)
     due = quality.hourly_snapshots(warehouse["card_transactions"].read(), clock(now))
-    history.append(without_match(due, recorded, "recorded_at"))
+    history.append(due.join(recorded, "recorded_at", "left_anti"))
 
 
 def split_off_defects(warehouse: Warehouse) -> None:

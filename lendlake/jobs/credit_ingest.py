@@ -1,30 +1,30 @@
 """Batch loads of the credit feed. Whatever a table refuses goes to ``credit_rejects`` and stops nothing."""
 
 import uuid
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.jobs.ledger import unhandled_files
+from lendlake.jobs.ledger import not_entered, unhandled_files
 from lendlake.operators.credit import validation
 from lendlake.operators.joins import with_match
 from lendlake.operators.ranking import one_per_key
 from lendlake.schemas import CREDIT_COLUMNS
 from lendlake.sources.credit_feed import read_lines
-from lendlake.sources.credit_stage import BATCH_SIZE, read_layouts, write_batches
+from lendlake.sources.credit_stage import BATCH_SIZE, read_layouts, with_layouts, write_batches
 from lendlake.sources.filesystem import FileSystem
+from lendlake.sources.landing import list_files
+from lendlake.sources.parallelism import unpack_files
 from lendlake.sources.scratch import persisted
-from lendlake.sources.table import Mark
+from lendlake.sources.table import Mark, Table
 from lendlake.sources.warehouse import Warehouse
 
 STRICT_TABLE, LENIENT_TABLE = "credit_strict", "credit_lenient"
-
-
-def store_checked(warehouse: Warehouse, checked: DataFrame, table: str, mark: Mark | None = None) -> None:
-    """Append the good records of a checked frame to the table, and then the others to ``credit_rejects``."""
-    with persisted(checked):
-        warehouse[table].append(validation.accepted(checked).select(*CREDIT_COLUMNS), mark)
-        warehouse["credit_rejects"].append(validation.rejected(checked), mark)
+UNREADABLE_FILE = "*:unreadable_file"
 
 
 def insert_feed(warehouse: Warehouse, feed: str, fail_fast: bool = False) -> None:
@@ -35,49 +35,92 @@ def insert_feed(warehouse: Warehouse, feed: str, fail_fast: bool = False) -> Non
     lines = read_lines(warehouse.spark, [feed], with_ids=fail_fast)
     if fail_fast:
         validation.require_valid(lines)
-    store_checked(warehouse, validation.check_lines(lines), STRICT_TABLE)
+    with persisted(validation.check_lines(lines)) as checked:
+        warehouse[STRICT_TABLE].append(validation.accepted(checked))
+        warehouse["credit_rejects"].append(validation.rejected(checked))
     warehouse["credit_repeated_keys"].replace(validation.repeated_keys(warehouse[STRICT_TABLE].read()))
 
 
-def stage_feed(warehouse: Warehouse, feed: str, stage: str, batch_size: int = BATCH_SIZE) -> list[str]:
-    """Stage the feed files that are new as Parquet batches, and return the folders that this call made.
+def stage_feed(warehouse: Warehouse, feed: str, stage: str, batch_size: int = BATCH_SIZE) -> None:
+    """Stage the feed files that are new as Parquet batches.
 
     Lines that no credit table would take are rejected here. A folder appears in the stage whole or not at all.
     """
-    files, rejects, made = FileSystem(warehouse.spark, stage), warehouse["credit_rejects"], []
+    files, rejects = FileSystem(warehouse.spark, stage), warehouse["credit_rejects"]
     files.make_folder(stage)
-    for paths, mark in unhandled_files(warehouse, "credit_feed", feed, rejects):
+    for page, mark in unhandled_files(warehouse, "credit_feed", partial(_new_files, feed), rejects):
         folder = f"{stage}/batches-{uuid.uuid5(uuid.NAMESPACE_URL, f'{rejects.path}#{mark.batch}')}"
-        lines = read_lines(warehouse.spark, paths)
+        lines = read_lines(warehouse.spark, page["path"].to_pylist())
         with persisted(validation.check_lines(lines, strict=False)) as checked:
             if not files.exists(folder):
                 hidden = f"{stage}/_pending-{uuid.uuid4()}"
                 write_batches(validation.accepted(checked), hidden, batch_size)
                 if not files.rename(hidden, folder):
                     raise OSError(f"could not publish {hidden} as {folder}")
-                made.append(folder)
+                warehouse.staged_in_this_run[stage].append(folder)
             rejects.append(validation.rejected(checked), mark)
-    return made
 
 
-def load_stage(warehouse: Warehouse, stage: str, table: str = LENIENT_TABLE, strict: bool = False) -> None:
-    """Append each staged Parquet file to the table once, matching its columns by their exact names."""
-    for paths, mark in unhandled_files(warehouse, f"{table}_stage", stage, warehouse["credit_rejects"]):
-        checked = validation.check_staged(read_layouts(warehouse.spark, paths), strict or table == STRICT_TABLE)
-        store_checked(warehouse, checked, table, mark)
+def _new_files(folder: str, ledger: Table) -> DataFrame:
+    """By Hadoop's convention, a name that begins with ``_`` or ``.`` is a credit file that is still being written."""
+    return not_entered(list_files(ledger.spark, folder).where(~F.col("file_name").rlike("^[_.]")), ledger)
+
+
+def load_stage(
+    warehouse: Warehouse,
+    stage: str,
+    table: str = LENIENT_TABLE,
+    strict: bool = False,
+    keep_history: bool = True,
+    max_files_per_batch: int | None = None,
+) -> None:
+    """Append each staged Parquet file to the table once, matching its columns by their exact names.
+
+    Files may differ in their columns and types, and an unreadable one is quarantined whole. ``credit_load_history``
+    gets control totals for each file.
+    """
+    spark, rejects = warehouse.spark, warehouse["credit_rejects"]
+
+    def load(page: pa.Table, mark: Mark, read_through: bool) -> None:
+        files = unpack_files(spark, page, partial(with_layouts, read_through=read_through)).toArrow()
+        layouts, unreadable = read_layouts(spark, files)
+        with persisted(validation.check_staged(layouts, strict or table == STRICT_TABLE)) as checked:
+            is_readable = pc.invert(pc.is_in(files["path"], pa.array(unreadable, pa.string())))
+            listed = checked.sparkSession.createDataFrame(files.append_column("is_readable", is_readable))
+            listed = listed.withColumnRenamed("file_name", "source_file")
+            warehouse[table].append(validation.accepted(checked).select(*CREDIT_COLUMNS), mark)
+            if keep_history:
+                totals = listed.coalesce(1).join(F.broadcast(validation.control_totals(checked)), "path", "left")
+                counts = [name for name in totals.columns if name.startswith("rows_")]
+                warehouse["credit_load_history"].append(totals.fillna(0, counts), mark)
+            broken = listed.where(~F.col("is_readable")).select("source_file", F.lit(UNREADABLE_FILE).alias("reason"))
+            rejects.append(validation.rejected(checked).unionByName(broken, allowMissingColumns=True), mark)
+
+    for page, mark in unhandled_files(
+        warehouse, f"{table}_stage", partial(_new_files, stage), rejects, max_files_per_batch
+    ):
+        try:
+            load(page, mark, read_through=False)
+        except Py4JJavaError as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            load(page, mark, read_through=True)
 
 
 def batch_load(
     warehouse: Warehouse, feed: str, stage: str, table: str = STRICT_TABLE, batch_size: int = BATCH_SIZE
-) -> None:
+) -> list[str]:
     """Stage the feed as Parquet, load the stage with strict checks, and purge the batches once they are loaded.
 
-    Only what this call staged is purged. Files of other senders or of a stopped run are loaded once and left.
+    Only what this run staged is purged, also in an attempt that failed. Files of other senders or of an earlier run are
+    loaded once and left; what is left in the stage is returned.
     """
-    staged = stage_feed(warehouse, feed, stage, batch_size)
-    load_stage(warehouse, stage, table, strict=True)
-    for folder in staged:
-        FileSystem(warehouse.spark, folder).remove(folder)
+    stage_feed(warehouse, feed, stage, batch_size)
+    load_stage(warehouse, stage, table, strict=True, keep_history=False)
+    files = FileSystem(warehouse.spark, stage)
+    for folder in warehouse.staged_in_this_run.pop(stage, []):
+        files.remove(folder)
+    return [f"{stage}/{name}" for name in files.names_in(stage)]
 
 
 def upsert_feed(warehouse: Warehouse, lines: DataFrame, table: str = LENIENT_TABLE) -> None:
@@ -98,4 +141,4 @@ def upsert_feed(warehouse: Warehouse, lines: DataFrame, table: str = LENIENT_TAB
             ties = [(F.to_json(name) if name == "customer" else F.col(name)).asc_nulls_last() for name in rows.columns]
             return one_per_key(candidates, "txid", [F.desc("record_ts"), F.desc("line_id"), *ties])
 
-        target.rewrite(contested, newest)
+        target.overlay(lambda rows: newest(contested(rows)), "txid")

@@ -1,9 +1,10 @@
-"""The two flows from the raw credit feed to a reporting table. A rerun replaces all their outputs."""
+"""The flows from the raw credit feed to a reporting table. A rerun replaces all their outputs."""
 
 from pyspark.sql import DataFrame
 
 from lendlake.operators.credit import validation
 from lendlake.operators.credit.customers import repayment_kpis
+from lendlake.operators.credit.drift import population_shift
 from lendlake.operators.credit.portfolio import latest_reports, portfolio_monitor
 from lendlake.schemas import CREDIT_COLUMNS
 from lendlake.sources.parallelism import spread
@@ -32,3 +33,14 @@ def publish_portfolio_monitor(warehouse: Warehouse, lines: DataFrame) -> DataFra
 def publish_repayment_kpis(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Land and clean the feed, then publish each customer's figures and collections rank as ``repayment_kpis``."""
     return warehouse.publish("repayment_kpis", repayment_kpis(land_and_clean(warehouse, lines)))
+
+
+def publish_population_shift(warehouse: Warehouse, lines: DataFrame, credit_table: str = "credit_lenient") -> DataFrame:
+    """Compare the feed with the loaded portfolio field by field, and publish that as ``population_shift``.
+
+    The lines that break even the lenient schema are kept in ``population_shift_quarantine``.
+    """
+    with persisted(validation.check_lines(lines, strict=False).drop("customer")) as checked:
+        warehouse["population_shift_quarantine"].replace(validation.rejected(checked))
+        shift = population_shift(warehouse[credit_table].read(), validation.accepted(checked))
+        return warehouse.publish("population_shift", shift)

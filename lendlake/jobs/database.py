@@ -27,7 +27,7 @@ TABLES = {
 }
 
 
-def register_views(warehouse: Warehouse, role: str) -> None:
+def register_views(warehouse: Warehouse, role: str | None = None) -> None:
     """Register the current rows of every table under its name, through the masking policies bound to it.
 
     Staging also gets a ``raw`` variant column and the views ``typed_cards`` and ``pending_changes``, and the
@@ -46,21 +46,27 @@ def register_views(warehouse: Warehouse, role: str) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def run_sql(warehouse: Warehouse, statement: str, role: str) -> DataFrame:
-    """Run a Spark SQL statement over the warehouse's tables and views, as a role sees them."""
+def run_sql(warehouse: Warehouse, statement: str, role: str | None = None, into: str | None = None) -> DataFrame:
+    """Run Spark SQL over the warehouse's tables and views as a role sees them, and keep the result ``into`` a table."""
     register_views(warehouse, role)
-    return warehouse.spark.sql(statement)
+    result = warehouse.spark.sql(statement)
+    return warehouse.publish(into, result) if into else result
 
 
 def create_tables(
-    warehouse: Warehouse, location: str, database: str = "lendlake", credit_table: str = "credit_lenient"
+    warehouse: Warehouse,
+    location: str,
+    database: str = "lendlake",
+    credit_table: str = "credit_lenient",
+    role: str | None = None,
 ) -> DataFrame:
     """Create or replace the six tables below ``location``, fill them from the warehouse, and return their sizes.
 
-    JSON texts become queryable variants, and ``credit_table`` fills ``credit_lenient``. The database is a snapshot:
-    run this again to publish later rows. Its tables are external and get a new folder each time, so no file is deleted.
+    JSON texts become queryable variants, and ``credit_table`` fills ``credit_lenient``. The database is a snapshot of
+    what ``role`` may see: run this again to publish later rows. Its tables are external and get a new folder each time,
+    so no file is deleted.
     """
-    spark, contents = warehouse.spark, _contents(warehouse, credit_table)
+    spark, contents = warehouse.spark, _contents(warehouse, credit_table, role)
     files = FileSystem(spark, location)
     location = files.qualified(location)
     quoted = "`" + database.replace("`", "``") + "`"
@@ -83,11 +89,13 @@ def create_tables(
     return reduce(DataFrame.unionByName, sizes)
 
 
-def _contents(warehouse: Warehouse, credit_table: str) -> dict[str, DataFrame]:
+def _contents(warehouse: Warehouse, credit_table: str, role: str | None) -> dict[str, DataFrame]:
     """The rows for each table that has a counterpart in the warehouse."""
     renamed = {"credit_lenient": credit_table, "staging": "card_staging", "analytical": "card_transactions"}
-    sources = {name: warehouse[renamed.get(name, name)] for name in TABLES}
-    contents = {name: source.read() for name, source in sources.items() if source.exists()}
+    sources = {name: renamed.get(name, name) for name in TABLES}
+    contents = {
+        name: read_as(warehouse, source, role) for name, source in sources.items() if warehouse[source].exists()
+    }
     if "credit_lenient" in contents:
         contents["credit_lenient"] = with_customer(spread(contents["credit_lenient"]))
     if "staging" in contents:

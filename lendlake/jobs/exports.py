@@ -1,29 +1,22 @@
-"""Writing stored or invented records out in the senders' formats."""
+"""Writing stored records out in the senders' formats, as far as the masking policies let a role see them."""
 
+from lendlake.jobs.privacy import read_as
 from lendlake.operators.credit.customers import with_customer
-from lendlake.sources import synthetic
 from lendlake.sources.card_stage import RECORDS_PER_FILE, write_arrays
 from lendlake.sources.credit_feed import write_json_lines
+from lendlake.sources.parallelism import spread
 from lendlake.sources.warehouse import Warehouse
 
 
-def export_cards(warehouse: Warehouse, stage: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+def export_cards(
+    warehouse: Warehouse, stage: str, records_per_file: int = RECORDS_PER_FILE, role: str | None = None
+) -> None:
     """Unload ``card_transactions`` to a stage as gzip files that each hold one JSON array."""
-    write_arrays(warehouse["card_transactions"].read(), stage, records_per_file)
-
-
-def export_credit(warehouse: Warehouse, folder: str, table: str = "credit_lenient", compression: str = "gzip") -> None:
-    """Unload a credit table to a folder as JSON lines."""
-    write_json_lines(with_customer(warehouse[table].read()), folder, compression)
+    write_arrays(spread(read_as(warehouse, "card_transactions", role)), stage, records_per_file)
 
 
-def invent_cards(
-    warehouse: Warehouse, stage: str, count: int, seed: int = 0, records_per_file: int = RECORDS_PER_FILE
+def export_credit(
+    warehouse: Warehouse, folder: str, table: str = "credit_lenient", compression: str = "gzip", role: str | None = None
 ) -> None:
-    """Put invented card files into a stage, for trying out the loads."""
-    write_arrays(synthetic.synthetic_transactions(warehouse.spark, count, seed), stage, records_per_file)
-
-
-def invent_credit(warehouse: Warehouse, feed: str, count: int, seed: int = 0, compression: str = "gzip") -> None:
-    """Put invented credit records into a feed folder, for trying out the loads."""
-    write_json_lines(synthetic.synthetic_credit(warehouse.spark, count, seed), feed, compression)
+    """Unload a credit table to a folder as JSON lines."""
+    write_json_lines(with_customer(read_as(warehouse, table, role)), folder, compression)

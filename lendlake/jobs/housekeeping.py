@@ -2,8 +2,10 @@
 
 import math
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.schemas import TRANSACTION_MONTH
 from lendlake.sources.parallelism import size_on_disk
 from lendlake.sources.warehouse import Warehouse
 
@@ -16,12 +18,27 @@ def adopt(warehouse: Warehouse, table: str, parquet: str) -> None:
 
 
 def compact(warehouse: Warehouse, table: str, file_megabytes: int = 128) -> None:
-    """Merge the small files that frequent loads leave in a table."""
+    """Merge the small files that frequent loads leave in a table, and fold its overlays in.
+
+    ``card_transactions`` is laid out by month, so that later deletes and updates rewrite only the months they touch.
+    """
     target = file_megabytes * _MEGABYTE
-    warehouse[table].rewrite(
-        lambda rows: rows.where(F.col("_metadata.file_size") < target // 2),
-        lambda rows: rows.repartition(max(1, math.ceil(size_on_disk(rows) / target))),
-    )
+    if table == "card_transactions":
+        month = F.regexp_extract("_folder", "/part=([^/]+)$", 1).alias("month")
+
+        def in_pieces(rows: DataFrame) -> DataFrame:
+            folders = rows.select("_folder").distinct().select("_folder", month)
+            folders = folders.withColumn("pieces", F.count("*").over(Window.partitionBy("month")))
+            return folders.where((F.col("month") == "") | (F.col("pieces") > 1))
+
+        warehouse[table].rewrite(in_pieces, lambda rows: rows, partition_by=TRANSACTION_MONTH)
+    else:
+        warehouse[table].rewrite(
+            lambda rows: rows.groupBy("_folder").agg(F.max("_file_size").alias("size")).where(
+                F.col("size") < target // 2
+            ),
+            lambda rows: rows.repartition(max(1, math.ceil(size_on_disk(rows) / target))),
+        )
 
 
 def superseded_files(warehouse: Warehouse, table: str) -> list[str]:

@@ -1,37 +1,55 @@
-"""Handling each file of a folder exactly once across runs of a batch job."""
+"""Handling each file of a folder exactly once, in bounded pages, across runs of batch jobs and streams alike."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendlake.operators.joins import without_match
-from lendlake.sources.filesystem import list_files
+from lendlake.sources.scratch import materialized
 from lendlake.sources.table import Mark, Table
 from lendlake.sources.warehouse import Warehouse
 
 # A larger backlog is worked off in several commits, so that no list of paths grows with it.
 FILES_PER_COMMIT = 100_000
 
+_ARRIVAL = ("modified_at", "file_name", "path")
 
-def unhandled_files(
-    warehouse: Warehouse, job: str, folder: str, last_output: Table
-) -> Iterator[tuple[list[str], Mark]]:
-    """The paths of the files that the job still has to handle, with the mark for all that it writes for them.
 
-    Files are entered in the job's ledger before any work begins, and count as handled once ``last_output`` has
-    their mark. So this first yields what a stopped run left unfinished, exactly as that run saw it, and then what
-    is new.
+def unhandled_files(
+    warehouse: Warehouse, job: str, new_files: Callable[
+        [Table],
+        DataFrame,
+    ], last_output: Table, page_size: int | None = None
+) -> Iterator[tuple[pa.Table, Mark]]:
+    """Pages of the files that the job still has to handle, in order of arrival, each with the mark for its writes.
+
+    ``new_files`` gets the job's ledger and lists what is not in it. A page is entered there before any work begins,
+    and counts as handled once ``last_output`` has its mark. So this first yields what a stopped run left unfinished,
+    exactly as that run saw it, and then what is new.
     """
-    ledger, files = warehouse[f"{job}_ledger"], list_files(warehouse.spark, folder).select("path")
-
-    def last_entry() -> tuple[list[str], Mark]:
-        return [path for (path,) in ledger.appended_after(ledger.version - 1).collect()], Mark(job, ledger.version)
-
-    def new_files() -> DataFrame:
-        return without_match(files, ledger.read(), "path") if ledger.version else files
-
+    ledger = warehouse[f"{job}_ledger"]
     if ledger.version and not last_output.has(Mark(job, ledger.version)):
-        yield last_entry()
-    for _ in range(0, new_files().count(), FILES_PER_COMMIT):
-        ledger.append(new_files().limit(FILES_PER_COMMIT))
-        yield last_entry()
+        yield ledger.appended_after(ledger.version - 1).orderBy(*_ARRIVAL).toArrow(), Mark(job, ledger.version)
+    for page in _pages(new_files(ledger), page_size or FILES_PER_COMMIT):
+        ledger.append(warehouse.spark.createDataFrame(page).coalesce(1))
+        yield page, Mark(job, ledger.version)
+
+
+def not_entered(files: DataFrame, ledger: Table) -> DataFrame:
+    """The files whose path the ledger lacks."""
+    return files.join(ledger.read(), "path", "left_anti") if ledger.version else files
+
+
+def _pages(files: DataFrame, size: int) -> Iterator[pa.Table]:
+    """The files are worked out once if they fit one page, and otherwise once more, for all pages together."""
+    page = files.orderBy(*_ARRIVAL).limit(size).toArrow()
+    if len(page) < size:
+        yield from [page] if len(page) else []
+        return
+    with materialized(files) as backlog:
+        rest = backlog
+        while len(page := rest.orderBy(*_ARRIVAL).limit(size).toArrow()):
+            yield page
+            last = F.struct(*(F.lit(page[column][-1].as_py()).alias(column) for column in _ARRIVAL))
+            rest = backlog.where(F.struct(*_ARRIVAL) > last)

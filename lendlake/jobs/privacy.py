@@ -28,13 +28,23 @@ def bind_policy(warehouse: Warehouse, table: str, column: str, policy: str) -> N
     warehouse[table].set_property(_BINDING + column, policy)
 
 
-def read_as(warehouse: Warehouse, table: str, role: str) -> DataFrame:
-    """Read a table through all policies bound to it. Keeping readers from its files is up to the file system."""
+def read_as(warehouse: Warehouse, table: str, role: str | None = None) -> DataFrame:
+    """Read a table through all policies bound to it. Without a role, everything that they cover is hidden.
+
+    Keeping readers from the table's files is up to the file system.
+    """
     bindings = {key: name for key, name in warehouse[table].properties.items() if key.startswith(_BINDING)}
     policies = {key.removeprefix(_BINDING): POLICIES[name] for key, name in bindings.items()}
     return privacy.apply_masking(warehouse[table].read(), policies, role)
 
 
+def copy_as(warehouse: Warehouse, table: str, copy: str, role: str | None = None) -> DataFrame:
+    """Store what a role may see of a table as the table ``copy``, to be handed over."""
+    if copy == table:
+        raise ValueError("the copy would replace the stored values")
+    return warehouse.publish(copy, read_as(warehouse, table, role))
+
+
 def publish_extract(
     warehouse: Warehouse, credit_table: str = "credit_lenient", smallest_group: int = privacy.SMALLEST_GROUP
 ) -> DataFrame:
@@ -78,7 +88,7 @@ def carry_out_erasures(warehouse: Warehouse, requests: DataFrame, credit_table:
     matches, receipts = warehouse["erasure_matches"], warehouse["erasure_receipts"]
 
     def not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
-        return without_match(rows, table.read(), "request_id") if table.version else rows
+        return rows.join(table.read(), "request_id", "left_anti") if table.version else rows
 
     with materialized(not_yet_in(receipts, privacy.requests_of_type(requests, "ERASURE"))) as due:
         numbers, emails = cards.read().select("card_number"), with_email(spread(credit.read())).select("email")
@@ -91,7 +101,9 @@ def carry_out_erasures(warehouse: Warehouse, requests: DataFrame, credit_table:
             lambda rows: with_match(with_email(rows), due, "email"),
             lambda rows: without_match(with_email(rows), due, "email"),
         )
+        cards.purge()
+        credit.purge()
         left = {"card_rows_left": cards.read().count(), "credit_rows_left": credit.read().count()}
-        done = with_match(matches.read(), due, "request_id")
+        done = matches.read().join(due, "request_id", "left_semi")
         receipts.append(done.withColumns({name: F.lit(count).cast("long") for name, count in left.items()}))
     return receipts.read()

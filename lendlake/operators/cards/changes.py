@@ -96,13 +96,12 @@ def net_changes(records: DataFrame, first_file: bool = False) -> DataFrame:
 
 
 def from_earliest_file(records: DataFrame) -> DataFrame:
-    """Of each id, the records in the first file that has it, by ``modified_at`` and name; and all without an id.
+    """Of each id, the records in the first file that has it, by ``row_id``; and all without an id.
 
     An insert-only merge of these gives the same table as merging the files one by one.
     """
-    arrival = F.struct("modified_at", "source_file")
-    earliest = records.groupBy(KEY).agg(F.min(arrival).alias("_earliest"))
-    comes_first = F.col(KEY).isNull() | (arrival == F.col("_earliest"))
+    earliest = records.groupBy(KEY).agg(F.min_by("source_file", "row_id").alias("_earliest"))
+    comes_first = F.col(KEY).isNull() | (F.col("source_file") == F.col("_earliest"))
     return lookup(records, earliest, [KEY]).where(comes_first).drop("_earliest")
 
 

@@ -21,7 +21,8 @@ from lendlake.sources.scratch import materialize
 NULL_TOKENS = ("NULL", "")
 SMALL_AMOUNT = 600
 
-_ROW_IDS_PER_SECOND = 1_000_000_000
+ROW_IDS_PER_FILE = 1_000_000_000
+BAD_FILE = "BAD_FILE"
 
 
 def checked_elements(files: DataFrame) -> DataFrame:
@@ -29,22 +30,18 @@ def checked_elements(files: DataFrame) -> DataFrame:
 
     A file that is not one JSON array is rejected whole, an element that repeats a key alone.
     """
-    repeats_key = F.col("raw_json").isNotNull() & F.try_parse_json("raw_json").isNull()
-    reason = F.when(~F.col("is_array"), "not_a_json_array").when(repeats_key, "repeated_key")
-    return split_arrays(files).withColumn("reason", reason)
+    return split_arrays(files).withColumnRenamed("file_name", "source_file")
 
 
 def accepted_elements(elements: DataFrame, now: datetime) -> DataFrame:
     """Staging rows for the checked elements that load.
 
-    ``row_id`` rises with the file's arrival and within the file, so a correction follows its original even when
-    one load brings both. Files of the same second share ids; together with ``source_file`` it is unique.
+    ``row_id`` is unique, and rises with the ``file_number`` and within the file, so a correction follows its original
+    even when one load brings both.
     """
-    row_id = F.unix_seconds("modified_at") * _ROW_IDS_PER_SECOND + F.col("file_row")
+    row_id = F.col("file_number") * ROW_IDS_PER_FILE + F.col("file_row")
     loaded = elements.where(F.col("reason").isNull() & F.col("file_row").isNotNull())
-    return loaded.select(
-        row_id.alias("row_id"), "source_file", F.lit(now).alias("ingested_at"), "raw_json", "file_row", "modified_at"
-    )
+    return loaded.select(row_id.alias("row_id"), "source_file", F.lit(now).alias("ingested_at"), "raw_json", "file_row")
 
 
 def rejected_elements(elements: DataFrame, now: datetime) -> DataFrame:
@@ -58,20 +55,25 @@ def flag_loaded(files: DataFrame, staging: DataFrame) -> DataFrame:
     return flag_matches(files, staging.select(F.col("source_file").alias("file_name")), "file_name", "already_loaded")
 
 
+def file_outcomes(elements: DataFrame) -> DataFrame:
+    """For each file of the checked elements, its ``status`` and its parsed, loaded and rejected elements."""
+    of_file = [column for column in elements.columns if column not in ("file_row", "raw_json", "reason")]
+    is_refused = F.col("reason").isNotNull()
+    is_bad, rejected = F.bool_or(is_refused & F.isnull("file_row")), F.count_if(is_refused & F.isnotnull("file_row"))
+    outcomes = elements.groupBy(*of_file).agg(
+        F.when(is_bad, BAD_FILE).when(rejected > 0, "PARTIAL").otherwise("LOADED").alias("status"),
+        F.count("file_row").alias("rows_parsed"),
+        (F.count("file_row") - rejected).alias("rows_loaded"),
+        rejected.alias("rows_rejected"),
+    )
+    return outcomes.withColumnRenamed("source_file", "file_name")
+
+
 def load_report(files: DataFrame, staging: DataFrame) -> DataFrame:
-    """What a load would do with each file: its status and its parsed, loaded and rejected elements."""
+    """What a load would do with each file: skip it, or give it the ``file_outcomes``."""
     flagged = flag_loaded(files, staging)
-    counts = (
-        checked_elements(flagged.where(~F.col("already_loaded")))
-        .groupBy(F.col("source_file").alias("file_name"), "is_array")
-        .agg(
-            F.count("file_row").alias("rows_parsed"),
-            F.count_if(F.col("is_array") & F.col("reason").isNotNull()).alias("rows_rejected"),
-        )
-    )
-    status = F.when(~F.col("is_array"), "BAD_FILE").when(F.col("rows_rejected") > 0, "PARTIAL").otherwise("LOADED")
-    loaded = (F.col("rows_parsed") - F.col("rows_rejected")).alias("rows_loaded")
-    read = counts.select("file_name", status.alias("status"), "rows_parsed", loaded, "rows_rejected")
+    read = file_outcomes(checked_elements(flagged.where(~F.col("already_loaded"))))
+    read = read.select("file_name", "status", "rows_parsed", "rows_loaded", "rows_rejected")
     return read.union(flagged.where("already_loaded").select("file_name", *map(F.lit, ["SKIPPED", 0, 0, 0])))
 
 

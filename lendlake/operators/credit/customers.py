@@ -12,7 +12,7 @@ from lendlake.operators.graphs import connected_components
 from lendlake.operators.joins import lookup
 from lendlake.operators.ordered import last_before, scan_in_order
 from lendlake.operators.ranking import numbered, top_per_key
-from lendlake.operators.records import with_fields, with_json
+from lendlake.operators.records import with_fields, with_lenient_json
 from lendlake.schemas import CREDIT_COLUMNS, CUSTOMER_FIELDS
 from lendlake.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ def with_customer(records: DataFrame) -> DataFrame:
     """Make sure of a queryable ``customer``, parsing ``customer_json`` if need be. Unreadable JSON is null."""
     if "customer" in records.columns:
         return records
-    parsed = with_json(records, "customer", F.col("customer_json"))
+    parsed = with_lenient_json(records, "customer", F.col("customer_json"))
     return parsed.withColumn("customer", unless_json_null(F.col("customer")))
 
 
@@ -29,7 +29,8 @@ def with_customer_fields(records: DataFrame, *names: str) -> DataFrame:
     """Add the named fields of the customer, or all of them, as typed columns."""
     source = "customer" if "customer" in records.columns else "customer_json"
     fields = [field for field in CUSTOMER_FIELDS if not names or field.column in names]
-    return with_fields(records, source, CUSTOMER_FIELDS, fields).select(*records.columns, *[f.column for f in fields])
+    typed = with_fields(records, source, CUSTOMER_FIELDS, fields, last_key_wins=True)
+    return typed.select(*records.columns, *[field.column for field in fields])
 
 
 def with_email(records: DataFrame, *names: str) -> DataFrame:

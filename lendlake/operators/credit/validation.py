@@ -2,7 +2,8 @@
 
 A checked frame has the 13 typed columns and the ``source_file``. A refused row also has the ``record`` as it was
 sent and a ``reason``: its violations as ``field:violation``, joined by commas. Both tables refuse ``bad_json``,
-``bad_value`` and ``too_long``; the strict one also refuses ``missing_key`` and ``null_value``.
+``bad_value`` and ``too_long``; the strict one also refuses ``missing_key`` and ``null_value``. Of a repeated
+key the last value counts.
 """
 
 from collections.abc import Sequence
@@ -13,20 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     AtomicType,
     DataType,
+    DecimalType,
     DoubleType,
     FloatType,
     NullType,
+    NumericType,
     TimestampNTZType,
     TimestampType,
     VariantType,
 )
 
 from lendlake.functions.conversions import convert
-from lendlake.functions.json_values import starts_as_object, unless_json_null, value_at
+from lendlake.functions.json_values import scalar_text_at, starts_as_object, unless_json_null, value_at
 from lendlake.operators.joins import lookup, with_match
-from lendlake.operators.records import CUT, PARSED, computed_once, was_cut, with_fields, with_json
+from lendlake.operators.records import CUT, PARSED, computed_once, was_cut, with_fields, with_lenient_json
 from lendlake.schemas import CREDIT_FIELDS, Field
-from lendlake.sources.credit_stage import SOURCE_FILE
+from lendlake.sources.credit_stage import SOURCE_PATH
 from lendlake.sources.scratch import materialize
 
 BAD_JSON, BAD_VALUE, TOO_LONG = "bad_json", "bad_value", "too_long"
@@ -39,7 +42,7 @@ class FeedError(ValueError):
 
 def check_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
     """Type and check the ``line_text`` of each feed line that is not blank. A ``line_id`` is kept."""
-    typed = with_fields(lines.where(~_is_blank()), "line_text", CREDIT_FIELDS, CREDIT_FIELDS)
+    typed = with_fields(lines.where(~_is_blank()), "line_text", CREDIT_FIELDS, CREDIT_FIELDS, last_key_wins=True)
     checked = _with_reason(typed, _line_violations(strict), F.col("line_text"))
     return checked.withColumnRenamed("feed_file", "source_file").drop(CUT, PARSED, "line_text")
 
@@ -63,39 +66,77 @@ def check_staged(layouts: Sequence[DataFrame], strict: bool = True) -> DataFrame
 
     An absent column is null and an unknown one is ignored. A customer that is not readable JSON is null too.
     """
-    rows = reduce(DataFrame.unionByName, map(_matched_by_name, layouts))
-    values, violations = _staged_columns(strict)
-    typed = with_json(rows, "customer", F.col("_sent.customer")).withColumns(values)
-    return _with_reason(typed, violations, F.to_json("_sent")).drop("_sent", "_absent")
+    typed = reduce(DataFrame.unionByName, map(_matched_by_name, layouts))
+    typed = with_lenient_json(typed, "customer", F.col("_sent.customer"))
+    typed = typed.withColumn("customer", unless_json_null(F.col("customer")))
+    return _with_reason(typed, *_staged_verdict(strict)).drop("_sent", "_absent")
 
 
 def _matched_by_name(staged: DataFrame) -> DataFrame:
+    """Values of the right type pass straight through. ``_sent`` has the text of the customer and of failed values."""
     types = {column.name: column.dataType for column in staged.schema}
-    texts, absent = [], []
+    values, texts, absent = {}, [], []
     for field in CREDIT_FIELDS:
         name = field.path.upper()
+        sent, text = F.col(name), F.lit(None).cast("string")
         if name not in types:
             absent.append(F.lit(field.column))
-        text = _as_text(F.col(name), types[name]) if name in types else F.lit(None).cast("string")
+            value = F.lit(None).cast(field.data_type)
+        elif field.is_json:
+            text = _as_text(sent, types[name])
+        elif types[name] == field.data_type:
+            value = sent
+        else:
+            value = _converted(sent, types[name], field.data_type)
+            text = F.when(F.isnull(f"_{field.column}"), _as_text(sent, types[name]))
         texts.append(text.alias(field.column))
-    return staged.select(
-        F.col(SOURCE_FILE).alias("source_file"),
+        if not field.is_json:
+            values[f"_{field.column}"] = value
+    return staged.withColumns(values).select(
+        *(F.col(name).alias(name[1:]) for name in values),
+        F.col(SOURCE_PATH).alias("path"),
+        F.substring_index(SOURCE_PATH, "/", -1).alias("source_file"),
         F.struct(*texts).alias("_sent"),
         F.array(*absent).cast("array<string>").alias("_absent"),
     )
 
 
+def _converted(value: Column, sent_type: DataType, data_type: DataType) -> Column:
+    """Spark rounds a double to a decimal from its shortest decimal form, just as it would round that text."""
+    if isinstance(
+        sent_type, NumericType
+    ) and not isinstance(sent_type, FloatType) and isinstance(data_type, NumericType):
+        return value.try_cast(
+            data_type if isinstance(data_type, DecimalType) else DecimalType(38, 0)
+        ).try_cast(data_type)
+    return convert(_as_text(value, sent_type), data_type)
+
+
 @cache
-def _staged_columns(strict: bool) -> tuple[dict[str, Column], Column]:
-    values, violations = {}, []
+def _staged_verdict(strict: bool) -> tuple[Column, Column]:
+    """The violations of a staged row, and the row as JSON for the quarantine."""
+    violations, values = [], []
     for field in CREDIT_FIELDS:
-        sent = F.col(f"_sent.{field.column}")
-        if field.is_json:
-            values[field.column], is_null = unless_json_null(F.col(field.column)), F.lit(True)
-        else:
-            values[field.column], is_null = convert(sent, field.data_type), sent.isNull()
+        text = F.col(f"_sent.{field.column}")
+        is_null = F.lit(True) if field.is_json else text.isNull()
         violations.append(_violation(field, strict, F.array_contains("_absent", field.column), is_null))
-    return values, F.concat_ws(",", *violations)
+        values.append(
+            (text if field.is_json else F.coalesce(text, F.col(field.column).cast("string"))).alias(field.column)
+        )
+    return F.concat_ws(",", *violations), F.to_json(F.struct(*values))
+
+
+def control_totals(checked: DataFrame) -> DataFrame:
+    """For each staged file of a checked frame, its loaded and rejected rows, and totals for its sender to check."""
+    loads = F.col("reason").isNull()
+    return checked.groupBy("path").agg(
+        F.count_if(loads).alias("rows_loaded"),
+        F.count_if(~loads).alias("rows_rejected"),
+        F.sum(F.when(loads, F.col("loan_amount").cast("decimal(28,2)"))).alias("loan_amount_sum"),
+        F.max(F.when(loads, F.col("record_ts"))).alias("latest_record_ts"),
+        F.count_if(loads & F.isnotnull("common_category")).alias("rows_with_category"),
+        F.count_if(loads & scalar_text_at(F.col("customer"), "address.city").isNotNull()).alias("rows_with_city"),
+    )
 
 
 def _as_text(value: Column, data_type: DataType) -> Column:

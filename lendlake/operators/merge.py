@@ -13,6 +13,14 @@ def unknown_to(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return lookup(source, shared_keys(target, source, key), [key], "left_anti").select(*source.columns)
 
 
+def merged_rows(target: DataFrame, changes: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Only the rows that ``upsert`` changes or adds. Of the target, just the key and the ``keep`` columns are read."""
+    matched = lookup(target.select(key, F.struct(*keep).alias("_old")), changes.select(key), [key], "left_semi")
+    merged = changes.join(matched, key, "left")
+    kept = {column: F.when(F.col("_old").isNull(), F.col(column)).otherwise(F.col("_old")[column]) for column in keep}
+    return merged.withColumns(kept).select(*target.columns)
+
+
 def upsert(target: DataFrame, changes: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
     """The target after a merge of ``changes``, which has its columns and at most one row per key.
 

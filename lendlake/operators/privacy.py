@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from lendlake.operators.joins import lookup, shared_keys
 from lendlake.schemas import PAYLOAD
 
 # A masking policy gives what a role sees of a column.
-MaskingPolicy = Callable[[Column, str], Column]
+MaskingPolicy = Callable[[Column, str | None], Column]
 
 RETENTION_YEARS = 3
 SMALLEST_GROUP = 5
@@ -33,12 +34,12 @@ _QUASI_IDENTIFIERS = ("birth_decade", "state", "employment_status")
 _LOAN_FACTS = ("credit_product", "loan_amount", "payment_status", "days_past_due")
 
 
-def apply_masking(rows: DataFrame, policies: Mapping[str, MaskingPolicy], role: str) -> DataFrame:
+def apply_masking(rows: DataFrame, policies: Mapping[str, MaskingPolicy], role: str | None) -> DataFrame:
     """The rows as the role may see them. Columns keep their names, so later filters see only masked values."""
     return rows.withColumns({column: policy(F.col(column), role) for column, policy in policies.items()})
 
 
-def analyst_view(transactions: DataFrame, role: str) -> DataFrame:
+def analyst_view(transactions: DataFrame, role: str | None) -> DataFrame:
     """Transactions with the card number masked according to the reader's role."""
     return _masked_view(transactions, mask_card_number(F.col("card_number"), role))
 
@@ -53,6 +54,16 @@ def _masked_view(transactions: DataFrame, masked: Column) -> DataFrame:
     return transactions.select(*columns, "source_file")
 
 
+def handover_audit(received: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """The card numbers, as found, in what each role got by each route, with their transactions and amounts."""
+    labelled = (
+        rows.select(F.lit(role).alias("role_name"), F.lit(route).alias("route"), "card_number", "amount")
+        for (role, route), rows in received.items()
+    )
+    groups = reduce(DataFrame.unionByName, labelled).groupBy("role_name", "route", "card_number")
+    return groups.agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount_sum"))
+
+
 def is_expired(now: datetime, years: int = RETENTION_YEARS) -> Column:
     """The transaction is older than the horizon. One without a time never is."""
     time = F.col("transaction_ts")

@@ -6,7 +6,7 @@ record goes through Spark's variant parser, with the same result.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 from itertools import groupby
 
@@ -25,11 +25,13 @@ from lendlake.functions.json_values import (
     text_at,
     unless_json_null,
     value_at,
+    without_repeated_keys,
 )
 from lendlake.schemas import Field
 
 # Working columns: the values of a record in the usual layout, and the variant of any other readable record.
 CUT, PARSED = "_cut", "_parsed"
+_MENDED = "_mended"
 
 _PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
 _NO_BRACES = rf'[^"{{}}\t]++|{JSON_STRING}'
@@ -52,8 +54,26 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return computed_once(enclosed, name, enclosed_value(F.col(name)))
 
 
+def with_lenient_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Like ``with_json``, but of a repeated key the last value counts."""
+    return _parsed_again(with_json(rows, name, text), name, text).drop(_MENDED)
+
+
+def _parsed_again(
+    rows: DataFrame, name: str, text: Column, prepare: Callable[[Column], Column] = lambda text: text
+) -> DataFrame:
+    """Where the variant ``name`` is null, parse the text once more without its repeated keys."""
+    mended = rows.withColumn(_MENDED, without_repeated_keys(F.when(F.isnull(name), text)))
+    return computed_once(mended, name, F.coalesce(name, F.try_parse_json(prepare(F.col(_MENDED)))))
+
+
 def with_fields(
-    rows: DataFrame, source: str, layout: Sequence[Field], wanted: Sequence[Field], nulls: Sequence[str] = ()
+    rows: DataFrame,
+    source: str,
+    layout: Sequence[Field],
+    wanted: Sequence[Field],
+    nulls: Sequence[str] = (),
+    last_key_wins: bool = False,
 ) -> DataFrame:
     """Add the ``wanted`` fields of the record in the column ``source``, a JSON text or a variant.
 
@@ -64,12 +84,14 @@ def with_fields(
     if isinstance(rows.schema[source].dataType, VariantType):
         found = rows.withColumns({field.column: _look_up(source, field) for field in wanted})
     else:
-        found = _found_in_text(rows, source, layout, wanted)
+        found = _found_in_text(rows, source, layout, wanted, last_key_wins)
     # A step of its own, because a conversion mentions its input twice and Spark would look the field up twice.
     return found.withColumns({field.column: _converted(field, tuple(nulls)) for field in wanted})
 
 
-def _found_in_text(rows: DataFrame, source: str, layout: Sequence[Field], wanted: Sequence[Field]) -> DataFrame:
+def _found_in_text(
+    rows: DataFrame, source: str, layout: Sequence[Field], wanted: Sequence[Field], last_key_wins: bool
+) -> DataFrame:
     paths = [field.path for field in layout if any(field.path == other.path for other in wanted)]
     places = {field: paths.index(field.path) + 1 for field in wanted}
     rows = computed_once(rows, CUT, _cut(source, layout, paths))
@@ -78,10 +100,13 @@ def _found_in_text(rows: DataFrame, source: str, layout: Sequence[Field], wanted
         value = F.col(field.column)
         rows = computed_once(rows, field.column, F.try_parse_json(F.get(CUT, places[field])))
         rows = rows.withColumn(CUT, F.when(value.isNotNull(), F.col(CUT)))
-        # Nested JSON keeps its numbers as numbers, so it cannot come from the variant in which they are quoted.
-        as_sent = value_at(F.try_parse_json(source), field.path)
+        # Nested JSON keeps its numbers as numbers, unless one is too long for the parser.
+        text = F.coalesce(_MENDED, source) if last_key_wins else source
+        as_sent = value_at(F.coalesce(F.try_parse_json(text), PARSED), field.path)
         found[field.column] = F.when(was_cut(), value).when(F.isnotnull(PARSED), as_sent)
-    return with_json(rows, PARSED, F.when(~was_cut(), quote_numbers(F.col(source)))).withColumns(found)
+    uncut = F.when(~was_cut(), F.col(source))
+    rows = with_json(rows, PARSED, quote_numbers(uncut))
+    return (_parsed_again(rows, PARSED, uncut, quote_numbers) if last_key_wins else rows).withColumns(found)
 
 
 def _cut(source: str, layout: Sequence[Field], paths: Sequence[str]) -> Column:

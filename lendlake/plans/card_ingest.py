@@ -1,13 +1,14 @@
 """Loading and unloading card files."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.jobs import card_ingest
-from lendlake.operators.cards import raw
+from lendlake.jobs.card_maintenance import upsert_pending
+from lendlake.operators.cards import changes, raw
 from lendlake.sources import card_stage
 from lendlake.sources.archive import restore_card_files
 from lendlake.sources.dataset import AS_OF, Dataset
@@ -15,12 +16,15 @@ from lendlake.sources.scratch import scratch_folder
 from lendlake.sources.warehouse import Warehouse
 from lendlake.streaming import card_files
 
+_BACKFILL_END = datetime(2026, 1, 12, tzinfo=UTC)
+
 
 def _sandbox_with_stage(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Warehouse, str]:
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.sandbox(*tables)
     stage = f"{warehouse.root}/card_stage"
     restore_card_files(dataset.read_spread("card_files"), stage)
+    warehouse["card_arrivals"].adopt(dataset.path("card_files"))
     return warehouse, stage
 
 
@@ -46,7 +50,7 @@ def card_stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged file, whether it would load and how many of its records would be rejected."""
     dataset = Dataset(spark, data_dir)
-    files = dataset.read_spread("card_files").withColumn("content", F.col("file_text").cast("binary"))
+    files = dataset.read_spread("card_files").select("file_name", F.col("file_text").cast("binary").alias("content"))
     return raw.load_report(files, dataset.read("card_staging"))
 
 
@@ -56,8 +60,7 @@ def card_export_json_arrays(
     """Unload the analytical table as gzip files in the senders' format, and return their records as read back."""
     stage = scratch_folder(spark, "card-export")
     card_stage.write_arrays(Dataset(spark, data_dir).read_spread("card_transactions"), stage, records_per_file)
-    elements = card_stage.split_arrays(card_stage.read_files(spark, [stage])).where(F.col("file_row").isNotNull())
-    return raw.with_card_fields(elements.select(F.col("source_file").alias("file_name"), "raw_json")).drop("raw_json")
+    return raw.with_card_fields(card_stage.read_records(spark, stage)).drop("raw_json")
 
 
 def card_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +71,28 @@ def card_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.select("source_file", "file_row", "ingested_at", "raw_json", "transaction_id")
 
 
+def card_load_and_refine(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, by_hand_before: datetime = _BACKFILL_END
+) -> DataFrame:
+    """Load the older files by hand, let the stream load the rest and refine, and show that nothing is left to do.
+
+    Gives the analytical table, with the number of all staging rows and of the unconsumed ones.
+    """
+    warehouse, stage = _sandbox_with_stage(spark, data_dir, "card_staging", "consumed_files", "card_transactions")
+    # What staging holds already comes before any new file, whatever the clock says.
+    upsert_pending(warehouse, now, one_at_a_time=True)
+    card_ingest.load_stage(warehouse, stage, now, by_hand_before)
+    card_files.load_and_refine(warehouse, stage, every=None, now=now)
+    card_ingest.load_stage(warehouse, stage, now)
+    upsert_pending(warehouse, now, one_at_a_time=True)
+    staging = warehouse["card_staging"].read()
+    pending = changes.pending_rows(staging, warehouse["consumed_files"].read())
+    counts = {"staging_rows": staging.count(), "pending_rows": pending.count()}
+    return warehouse["card_transactions"].read().withColumns(
+        {name: F.lit(n).cast("long") for name, n in counts.items()}
+    )
+
+
 def card_chained_ingest(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Stream the stage into staging and its unseen transactions into the analytical table, which is returned."""
     warehouse, stage = _sandbox_with_stage(spark, data_dir, "card_transactions")

@@ -12,6 +12,7 @@ from lendlake.sources.dataset import Dataset
 from lendlake.sources.scratch import scratch_folder
 from lendlake.sources.warehouse import Warehouse
 from lendlake.streaming.credit import auto_ingest
+from lendlake.streaming.runner import draining
 
 
 def _sandbox_with_feed(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
@@ -43,11 +44,11 @@ def credit_batch_load(spark: SparkSession, data_dir: str, batch_size: int = BATC
 
 
 def credit_auto_ingest(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Stage the feed as Parquet batches, stream them into the lenient table, and return the table."""
+    """Stage the feed as Parquet batches while a standing load appends them to the lenient table, and return that."""
     warehouse, feed = _sandbox_with_feed(spark, data_dir)
-    stage = f"{warehouse.root}/credit_stage"
-    credit_ingest.stage_feed(warehouse, feed, stage, batch_size)
-    auto_ingest(warehouse, stage, every=None)
+    stage = scratch_folder(spark, "credit-stage")
+    with draining(auto_ingest(warehouse, stage, every="250 milliseconds", keep_history=False)):
+        credit_ingest.stage_feed(warehouse, feed, stage, batch_size)
     return readable(warehouse["credit_lenient"].read())
 
 

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.jobs import database, encryption, exports
 from lendlake.jobs import privacy as jobs
 from lendlake.operators import privacy
-from lendlake.operators.credit.customers import readable
-from lendlake.sources import synthetic
+from lendlake.operators.cards.raw import with_card_fields
+from lendlake.sources.card_stage import read_records
 from lendlake.sources.dataset import Dataset
 
 
@@ -50,14 +52,33 @@ def credit_pseudonymized_extract(spark: SparkSession, data_dir: str) -> DataFram
     return jobs.publish_extract(Dataset(spark, data_dir).sandbox("credit_records"), "credit_records")
 
 
-def card_stand_in(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """An invented table for development, with the real one's number of transactions per day, type and outcome."""
-    return synthetic.transactions_stand_in(Dataset(spark, data_dir).read("card_transactions"), seed)
-
-
-def credit_stand_in(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """An invented table for development, with the real one's number of records per day, product and status."""
-    return readable(synthetic.credit_stand_in(Dataset(spark, data_dir).read("credit_records"), seed))
+def card_governed_handover(
+    spark: SparkSession, data_dir: str, roles: Sequence[str] = ("ANALYST_ROLE", "AUDITOR_ROLE")
+) -> DataFrame:
+    """Hand the masked card table to each role as a copy, as files and as an SQL result, and audit what they got."""
+    warehouse, table = Dataset(spark, data_dir).sandbox("card_transactions"), "card_transactions"
+    jobs.bind_policy(warehouse, table, "card_number", policy="card_number")
+    received = {}
+    for number, role in enumerate(roles):
+        stage = f"{warehouse.root}/handover_files_{number}"
+        exports.export_cards(warehouse, stage, role=role)
+        received[role, "files"] = with_card_fields(read_records(spark, stage))
+        received[role, "table"] = jobs.copy_as(warehouse, table, f"handover_copy_{number}", role)
+        received[role, "sql"] = database.run_sql(warehouse, f"SELECT * FROM {table}", role, f"handover_result_{number}")
+    return privacy.handover_audit(received)
+
+
+def card_encrypt_at_rest(
+    spark: SparkSession,
+    data_dir: str,
+    old_key: bytes = sha256(b"old").digest(),
+    new_key: bytes = sha256(b"new").digest(),
+) -> DataFrame:
+    """Store the card numbers encrypted, rotate the key, and read them back. The default keys are for demonstration."""
+    warehouse = Dataset(spark, data_dir).sandbox("card_transactions")
+    encryption.encrypt_cards(warehouse, old_key)
+    encryption.rotate_key(warehouse, old_key, new_key)
+    return encryption.read_decrypted(warehouse, new_key).withColumn("card_cipher", F.lower(F.hex("card_cipher")))
 
 
 def privacy_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

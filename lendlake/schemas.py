@@ -91,6 +91,17 @@ def _schema(*fields: Field, **columns: DataType) -> StructType:
 CREDIT = _schema(*CREDIT_FIELDS)
 CREDIT_WITH_JSON_TEXT = _schema(*CREDIT_FIELDS[:-1], customer_json=StringType())
 CREDIT_REJECTS = _schema(source_file=StringType(), record=StringType(), reason=StringType())
+CREDIT_LOAD_HISTORY = _schema(
+    path=StringType(),
+    source_file=StringType(),
+    is_readable=BooleanType(),
+    rows_loaded=LongType(),
+    rows_rejected=LongType(),
+    loan_amount_sum=DecimalType(38, 2),
+    latest_record_ts=TimestampNTZType(),
+    rows_with_category=LongType(),
+    rows_with_city=LongType(),
+)
 STAGING = _schema(
     row_id=LongType(),
     source_file=StringType(),
@@ -106,8 +117,21 @@ CARD_REJECTS = _schema(
     reason=StringType(),
     rejected_at=TimestampType(),
 )
-CONSUMED_FILES = _schema(source_file=StringType(), consumed_at=TimestampType())
+CARD_ARRIVALS = _schema(file_name=StringType(), modified_at=TimestampType())
+CARD_LOAD_HISTORY = _schema(
+    file_name=StringType(),
+    file_number=LongType(),
+    size_bytes=LongType(),
+    modified_at=TimestampType(),
+    status=StringType(),
+    rows_loaded=LongType(),
+    rows_rejected=LongType(),
+    staging_version=LongType(),
+)
+CONSUMED_FILES = _schema(source_file=StringType(), consumed_at=TimestampType(), consumed_by=StringType())
 TRANSACTIONS = _schema(*PAYLOAD_FIELDS, source_file=StringType(), loaded_at=TimestampType())
+# The UTC month of a transaction, by which the analytical table is laid out.
+TRANSACTION_MONTH = "trunc(date_from_unix_date(int(floor(unix_seconds(transaction_ts) / 86400))), 'month')"
 METRICS = _schema(
     metric_date=DateType(),
     metric_name=StringType(),

@@ -4,15 +4,15 @@ import gzip
 import os
 from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.sources.filesystem import FileSystem
+from lendlake.sources.landing import locate
+from lendlake.sources.scratch import ship_package
 
 # A name, its content, and its modification time in microseconds if that is known.
 _File = tuple[str, bytes, int | None]
@@ -30,7 +30,8 @@ def in_time_slices(rows: DataFrame, time_column: str, slices: int) -> list[DataF
 def restore_card_files(files: DataFrame, stage: str) -> None:
     """Write each ``file_text`` to a new stage as a gzip file with its ``file_name``.
 
-    On a mounted file system ``modified_at`` is restored too; other stores stamp files themselves.
+    Only a mounted file system lets ``modified_at`` be restored. Give the loads the archive as their ``card_arrivals``
+    table, and they follow its exact times on any store.
     """
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[_File]:
@@ -59,17 +60,28 @@ def restore_feed_lines(lines: DataFrame, feed: str) -> None:
     _write(lines.select("feed_file", "line_id", "line_text"), feed, contents)
 
 
+def restore_files(files: DataFrame, folder: str) -> None:
+    """Write each binary ``content`` to a new folder under its ``file_name``."""
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[_File]:
+        for batch in batches:
+            for name, content in zip(*(column.to_pylist() for column in batch.columns)):
+                yield name, content, None
+
+    _write(files.select("file_name", "content"), folder, contents)
+
+
 def _write(rows: DataFrame, folder: str, contents: Callable[[Iterator[pa.RecordBatch]], Iterator[_File]]) -> None:
     """Spark's writers choose their own file names, so the tasks write these files; a retry writes the same again."""
     files = FileSystem(rows.sparkSession, folder)
     if files.exists(folder):
         raise FileExistsError(f"{folder} exists, and restoring into it could overwrite files")
     files.make_folder(folder)
-    scheme, _, place = files.qualified(folder).partition(":")
-    uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(place, safe='/:@')}"
+    folder = files.qualified(folder)
+    ship_package(rows.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = fs.FileSystem.from_uri(uri)
+        filesystem, base = locate(folder)
         for name, content, micros in contents(batches):
             if ".." in name.split("/"):
                 raise ValueError(f"the archived name {name!r} leads out of the folder")
@@ -78,7 +90,7 @@ def _write(rows: DataFrame, folder: str, contents: Callable[[Iterator[pa.RecordB
             filesystem.create_dir(parent)
             with filesystem.open_output_stream(hidden, compression=None) as stream:
                 stream.write(content)
-            if micros is not None and scheme == "file":
+            if micros is not None and filesystem.type_name == "local":
                 os.utime(hidden, ns=(micros * 1000, micros * 1000))
             filesystem.move(hidden, f"{base}/{name}")
         yield from ()

@@ -1,10 +1,13 @@
 """The card stage: a folder of files, plain or gzip, that each hold one JSON array of card records."""
 
 import gzip
-import json
-import re
+import io
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from functools import partial
+from itertools import batched, islice
+from typing import TextIO
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -12,90 +15,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.schemas import CARD_OBJECT_TYPE, PAYLOAD_FIELDS
-from lendlake.sources.filesystem import literal, scanned_file_name
-from lendlake.sources.parallelism import share_out_large_files, small_files_session
+from lendlake.sources.json_arrays import array_elements
+from lendlake.sources.landing import list_files, open_file
+from lendlake.sources.parallelism import tasks_for
+from lendlake.sources.scratch import materialize, ship_package
 
 RECORDS_PER_FILE = 10_000
+NOT_AN_ARRAY, REPEATED_KEY, VANISHED = "not_a_json_array", "repeated_key", "file_vanished"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_ELEMENTS = "source_file string, modified_at timestamp, is_array boolean, file_row bigint, raw_json string"
+_ELEMENT = pa.schema({"file_row": pa.int64(), "raw_json": pa.string(), "reason": pa.string()})
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_name``, ``modified_at``, ``size_bytes`` and ``content`` of the given files or folders."""
-    reader = small_files_session(spark).read.format("binaryFile").option("recursiveFileLookup", True)
-    return _named(reader.load([literal(path) for path in paths]))
-
-
-def stream_files(spark: SparkSession, stage: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_files``, as a stream of the files that arrive in the stage, however old their timestamps."""
-    reader = small_files_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, fileNameOnly=True, maxFileAge="3650000d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _named(reader.load(literal(stage)))
-
-
-def _named(files: DataFrame) -> DataFrame:
-    name, time, size = scanned_file_name(), F.col("modificationTime"), F.col("_metadata.file_size")
-    return files.select(name.alias("file_name"), time.alias("modified_at"), size.alias("size_bytes"), "content")
+def read_records(spark: SparkSession, stage: str) -> DataFrame:
+    """The ``file_name`` and ``raw_json`` of every element in a trusted stage, such as an export."""
+    files = materialize(list_files(spark, stage))
+    tasks = tasks_for(spark, *files.agg(F.count("*"), F.coalesce(F.sum("size_bytes"), F.lit(0))).first())
+    elements = split_arrays(files.select("file_name", "path").repartition(tasks))
+    return elements.where(F.col("file_row").isNotNull()).select("file_name", "raw_json")
 
 
 def split_arrays(files: DataFrame) -> DataFrame:
-    """Strip each file's outer array: one row per element, with its place and its text exactly as it was sent.
+    """Strip each file's outer array: one row per element, with its ``file_row`` and its ``raw_json`` as it was sent.
 
-    A file without elements gives one row whose ``file_row`` is null; ``is_array`` tells an empty array from a
-    file that is damaged or holds something else.
+    A file is given by its ``path`` or its ``content``, and its other columns are passed on. An element that repeats a
+    key has that as its ``reason``. A file without elements gives one row whose ``file_row`` is null, with a reason
+    unless it is an empty array.
 
-    Spark's own parsers cannot do this step: the variant parser gives up on a whole file when one element repeats
-    a key, ``from_json`` sends amounts through doubles, and a damaged gzip file fails the task. The helpers are nested
-    so that they are pickled by value, and executors need not have this package.
+    Spark's own readers cannot do this step: they pass over empty files and names that begin with ``_`` or ``.``, the
+    variant parser gives up on a whole file when one element repeats a key, ``from_json`` sends amounts through doubles,
+    and a damaged gzip file fails the task.
     """
-
-    def not_json(constant: str):
-        raise ValueError(constant)
-
-    def elements_of(content: bytes) -> list[str]:
-        text = (gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content).decode("utf-8-sig")
-        if re.fullmatch(r"[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*", text):
-            return []
-        skip_value = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=not_json).raw_decode
-        punctuation = re.compile(r"[ \t\r\n]*([\[,\]]?)[ \t\r\n]*").match
-        elements, mark = [], punctuation(text)
-        while mark[1] == ("," if elements else "["):
-            end = skip_value(text, mark.end())[1]
-            elements.append(text[mark.end() : end])
-            mark = punctuation(text, end)
-        if not elements or mark[1] != "]" or mark.end() < len(text):
-            raise ValueError("not one JSON array")
-        return elements
+    source = "content" if "content" in files.columns else "path"
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for index, content in enumerate(batch["content"]):
-                try:
-                    numbered = list(enumerate(elements_of(content.as_py()), 1)) or [(None, None)]
-                    rows += [(index, True, *element) for element in numbered]
-                except (ValueError, RecursionError, EOFError, gzip.BadGzipFile, zlib.error):
-                    rows.append((index, False, None, None))
-                if len(rows) >= RECORDS_PER_FILE or index == len(batch) - 1:
-                    origin, is_array, file_row, raw_json = map(list, zip(*rows))
-                    yield pa.record_batch(
-                        {
-                            "source_file": batch["file_name"].take(origin),
-                            "modified_at": batch["modified_at"].take(origin),
-                            "is_array": pa.array(is_array, pa.bool_()),
-                            "file_row": pa.array(file_row, pa.int64()),
-                            "raw_json": pa.array(raw_json, batch["file_name"].type),
-                        }
-                    )
-                    rows = []
-
-    def unpack(some: DataFrame) -> DataFrame:
-        return some.select("file_name", "modified_at", "content").mapInArrow(split, _ELEMENTS)
-
-    return share_out_large_files(files, F.col("size_bytes"), unpack) if "size_bytes" in files.columns else unpack(files)
+            openers = (
+                partial(pa.BufferReader if source == "content" else open_file, file.as_py()) for file in batch[source]
+            )
+            elements = (
+                (number, *element) for number, opener in enumerate(openers) for element in _checked_elements(opener)
+            )
+            for rows in batched(elements, RECORDS_PER_FILE):
+                numbers, *columns = zip(*rows)
+                passed_on = batch.drop_columns(source).take(list(numbers))
+                found = pa.record_batch(columns, _ELEMENT)
+                yield pa.record_batch(passed_on.columns + found.columns, passed_on.column_names + found.column_names)
+
+    ship_package(files.sparkSession)
+    schema = files.drop(source).schema.add("file_row", "long").add("raw_json", "string").add("reason", "string")
+    return files.mapInArrow(split, schema)
+
+
+def _checked_elements(opener: Callable[[], pa.NativeFile]) -> Iterator[tuple[int | None, str | None, str | None]]:
+    """Damage at a file's very end rejects all of it. So that no long file is held in memory, those are read twice."""
+    try:
+        with _as_text(opener) as text:
+            elements = array_elements(text)
+            first, more = list(islice(elements, RECORDS_PER_FILE)), sum(1 for _ in elements)
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error, FileNotFoundError) as error:
+        yield None, None, VANISHED if isinstance(error, FileNotFoundError) else NOT_AN_ARRAY
+        return
+    if not first:
+        yield None, None, None
+    with _as_text(opener) if more else nullcontext() as text:
+        for place, (element, repeats_key) in enumerate(array_elements(text) if more else first, 1):
+            yield place, element, REPEATED_KEY if repeats_key else None
+
+
+@contextmanager
+def _as_text(opener: Callable[[], pa.NativeFile]) -> Iterator[TextIO]:
+    with opener() as stored:
+        is_gzip = stored.read_at(2, 0) == b"\x1f\x8b"
+        stored.seek(0)
+        yield io.TextIOWrapper(gzip.GzipFile(fileobj=stored) if is_gzip else stored, "utf-8-sig", newline="")
 
 
 def write_arrays(transactions: DataFrame, stage: str, records_per_file: int = RECORDS_PER_FILE) -> None:

@@ -1,29 +1,31 @@
 """The credit stage: Parquet batches whose columns are named by the upper-cased keys of a credit record."""
 
+import hashlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from lendlake.functions.calendar import floor_div
 from lendlake.schemas import CREDIT_FIELDS
-from lendlake.sources.filesystem import literal, scanned_file_name
+from lendlake.sources.filesystem import literal, scanned_path
+from lendlake.sources.landing import open_file
 from lendlake.sources.parallelism import small_files_session
 
 BATCH_SIZE = 10_000
-SOURCE_FILE = "_source_file"
+SOURCE_PATH = "_source_path"
 
-# What ``write_batches`` writes: the table's types, with the customer as JSON text.
-OWN_LAYOUT = StructType(
-    [StructField(f.path.upper(), StringType() if f.is_json else f.data_type) for f in CREDIT_FIELDS]
-)
-
-# Left to itself, Spark would read a column named loan_amount as LOAN_AMOUNT.
-_EXACT_NAMES = {"spark.sql.caseSensitive": "true", "spark.sql.session.timeZone": "UTC"}
+# Left to itself, Spark would read a column named loan_amount as LOAN_AMOUNT, and refuse the times that pandas writes.
+_AS_SENT = {
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+}
+_COLUMNS = [field.path.upper() for field in CREDIT_FIELDS]
 
 
 def write_batches(records: DataFrame, folder: str, batch_size: int = BATCH_SIZE) -> None:
@@ -36,44 +38,54 @@ def write_batches(records: DataFrame, folder: str, batch_size: int = BATCH_SIZE)
     writer.option("parquet.enable.dictionary", False).parquet(folder, compression="snappy")
 
 
-def read_layouts(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """Read staged files with their columns' exact names, in as few frames as their types allow.
+def with_layouts(files: DataFrame, read_through: bool = False) -> DataFrame:
+    """Add to each ``path`` a ``layout``, equal for files with the same columns and null for unreadable ones.
 
-    Senders infer types batch by batch, so a column can be an integer in one file and a double in the next. No
-    single scan reads both, and only then are the files sorted into one frame for each layout.
+    Only footers are read, unless ``read_through`` asks for damage among the rows to be found too.
     """
-    session = small_files_session(spark, _EXACT_NAMES)
-    try:
-        return [_with_file(session.read.option("mergeSchema", True).parquet(*map(literal, paths)))]
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-    return [_with_file(session.read.parquet(*map(literal, alike))) for alike in _by_layout(session, paths)]
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layouts = [_layout_of(path, read_through) for path in batch["path"].to_pylist()]
+            yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
-def _by_layout(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    @F.arrow_udf("string")
-    def layout_of(contents: pa.Array) -> pa.Array:
-        schemas = (pq.read_schema(pa.BufferReader(content.as_buffer())) for content in contents)
-        return pa.array([str(list(zip(schema.names, schema.types))) for schema in schemas])
+    return files.mapInArrow(describe, files.withColumn("layout", F.lit(None).cast("string")).schema)
 
-    files = spark.read.format("binaryFile").load([literal(path) for path in paths])
-    groups = defaultdict(list)
-    for path, layout in files.select("path", F.md5(layout_of("content"))).collect():
-        groups[layout].append(path)
-    return list(groups.values())
 
+def _layout_of(path: str, read_through: bool) -> str | None:
+    """A digest of the columns, followed by the names of those that count nanoseconds."""
+    try:
+        with open_file(path) as stored:
+            file = pq.ParquetFile(stored)
+            if read_through:
+                file.scan_contents()
+    except (pa.ArrowException, OSError) as error:
+        # Arrow gives damaged data no error number. A failure of the store itself must stop the load instead.
+        if getattr(error, "errno", None) and not isinstance(error, FileNotFoundError):
+            raise
+        return None
+    schema = file.schema_arrow
+    in_nanos = [f.name for f in schema if f.name in _COLUMNS and pa.types.is_timestamp(f.type) and f.type.unit == "ns"]
+    in_nanos = [column.path for column in file.schema if column.path in in_nanos and column.physical_type == "INT64"]
+    return " ".join([hashlib.sha256(str(list(zip(schema.names, schema.types))).encode()).hexdigest(), *in_nanos])
 
-def stream_batches(
-    spark: SparkSession, stage: str, layout: StructType = OWN_LAYOUT, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the files that arrive in the stage. A column that is absent or in another case is null."""
-    reader = small_files_session(spark, _EXACT_NAMES).readStream.schema(layout)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="3650000d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _with_file(reader.parquet(literal(stage)))
 
+def read_layouts(spark: SparkSession, files: pa.Table) -> tuple[list[DataFrame], list[str]]:
+    """Read files with their columns' exact names and types: a frame for each ``layout``, and the unreadable paths.
 
-def _with_file(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SOURCE_FILE, scanned_file_name())
+    Senders infer types batch by batch, so a column can be an integer in one file and a double in the next, and no
+    single scan reads both.
+    """
+    session, paths = small_files_session(spark, _AS_SENT), defaultdict(list)
+    for layout, path in zip(files["layout"].to_pylist(), files["path"].to_pylist()):
+        paths[layout].append(path)
+    frames, unreadable = [], paths.pop(None, [])
+    for layout, alike in paths.items():
+        try:
+            rows = session.read.parquet(*map(literal, alike)).withColumn(SOURCE_PATH, scanned_path())
+        except AnalysisException:
+            unreadable += alike
+        else:
+            times = {name: F.timestamp_micros(floor_div(F.col(name), 1000)) for name in layout.split()[1:]}
+            frames.append(rows.withColumns(times))
+    return frames or [session.range(0).select(F.lit("").alias(SOURCE_PATH))], unreadable

@@ -3,9 +3,12 @@
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# A writer option for folders whose completeness is known in another way.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class FileSystem:
     """The Hadoop file system that holds a path. Meant for metadata and small files, never for rows."""
@@ -35,9 +38,12 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._fs.create(self._path(path))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -66,18 +72,13 @@ def path_of(uri: str) -> str:
 
 def scanned_file_name() -> Column:
     """The name, without folders, of the file that a row of a file source comes from."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return _decoded(F.col("_metadata.file_name"))
+
 
+def scanned_path() -> Column:
+    """The qualified path of the file that a row of a file source comes from."""
+    return _decoded(F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/")))
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, path, stored size and modification time of each file below the folder, without opening any.
 
-    Like every Spark reader this passes over files of zero bytes and names that begin with ``_`` or ``.``.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal(folder))
-    return files.select(
-        scanned_file_name().alias("file_name"),
-        "path",
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+def _decoded(uri: Column) -> Column:
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)

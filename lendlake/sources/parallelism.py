@@ -1,7 +1,9 @@
 """Getting the right number of tasks out of inputs whose size on disk says little about their cost."""
 
+import math
 from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lendlake.session import with_settings
@@ -12,6 +14,7 @@ _SMALLEST_SPLIT = 4 * 1024 * 1024
 # More tasks for so little data would only leave tiny files behind.
 _MOST_TASKS = 16
 _MOST_SKETCHES = 8192
+_OPEN_COST = 32 * 1024
 # Twice what a task gets in a session for small files.
 LARGE_FILE_BYTES = 64 * 1024 * 1024
 
@@ -34,17 +37,31 @@ def spread(rows: DataFrame, scan: DataFrame | None = None, enough_splits: int =
     return rows.repartition(tasks) if is_modest and len(scan.inputFiles()) < tasks else rows
 
 
-def share_out_large_files(
-    scan: DataFrame, unsplit_bytes: Column, unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
-    """Unpack files that cannot be split, and deal the records of the large ones out before any costly work on them.
+def share_out_large_files(scan: DataFrame, unsplit_bytes: Column) -> DataFrame:
+    """Deal the records of large files that cannot be split out to several tasks, before any costly work on them.
 
     ``unsplit_bytes`` should come from the scan's file metadata: each file is then read by only one branch.
     """
-    if not scan.isStreaming and size_on_disk(scan) <= LARGE_FILE_BYTES:
-        return unpack(scan)
+    if size_on_disk(scan) <= LARGE_FILE_BYTES:
+        return scan
     is_large = unsplit_bytes > LARGE_FILE_BYTES
-    return unpack(scan.where(~is_large)).unionByName(unpack(scan.where(is_large)).hint("rebalance"))
+    return scan.where(~is_large).unionByName(scan.where(is_large).hint("rebalance"))
+
+
+def tasks_for(spark: SparkSession, files: int, size: int) -> int:
+    """How many tasks should share compressed files of this total size: all cores if it pays, and more if need be."""
+    cores = min(spark.sparkContext.defaultParallelism, (size + files * _OPEN_COST) // _WORTH_SHARING)
+    return max(min(max(cores, math.ceil(2 * size / LARGE_FILE_BYTES)), files), 1)
+
+
+def unpack_files(spark: SparkSession, files: pa.Table, unpack: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Unpack a page of files in as many tasks as their ``size_bytes`` call for, and deal out those of large ones."""
+    sizes = files["size_bytes"].to_numpy()
+    listed = spark.createDataFrame(files).repartition(tasks_for(spark, len(sizes), int(sizes.sum())))
+    if sizes.max() <= LARGE_FILE_BYTES:
+        return unpack(listed)
+    is_large = listed.size_bytes > LARGE_FILE_BYTES
+    return unpack(listed.where(~is_large)).unionByName(unpack(listed.where(is_large)).hint("rebalance"))
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
@@ -58,7 +75,7 @@ def small_files_session(spark: SparkSession, settings: Mapping[str, str] | None
         spark,
         {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-            "spark.sql.files.openCostInBytes": "32k",
+            "spark.sql.files.openCostInBytes": str(_OPEN_COST),
             "spark.sql.files.maxPartitionBytes": "32m",
             **(settings or {}),
         },

@@ -1,13 +1,22 @@
 """Intermediate results, kept where every executor can reach them and none takes them along when it is lost."""
 
+import atexit
+import io
+import shutil
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.sources.filesystem import FileSystem, literal
+from lendlake.sources.filesystem import NO_SUCCESS_FILE, FileSystem, literal
+
+_HAVE_PACKAGE = weakref.WeakSet()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,8 +39,31 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendlake-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """Without a cluster, a folder of this machine will do. The caller's settings stay as they are."""
+    folder = tempfile.mkdtemp(prefix="lendlake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there."""
+    if spark.sparkContext in _HAVE_PACKAGE:
+        return
+    package, content = Path(__file__).parents[1], io.BytesIO()
+    # A package that runs from an archive has come with --py-files already.
+    if package.is_dir():
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
+        FileSystem(spark, path).write_bytes(path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+    _HAVE_PACKAGE.add(spark.sparkContext)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,7 +86,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _through_files(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 

@@ -2,10 +2,10 @@
 
 Spark cannot update Parquet in place, and an overwrite shows readers half a table. So every change is written
 to a hidden folder and published by renaming that folder to the next version number. A small manifest inside
-it says which earlier files still belong to the table and which batches it has received.
+it says which earlier folders still belong to the table and which batches it has received.
 
 This needs a file system that renames folders atomically. Appends may run side by side, while any other change
-fails if the table changes under it. Published files are never deleted here; ``superseded_files`` names the ones
+fails if the table changes under it. Files of earlier runs are never deleted here; ``superseded_files`` names the ones
 that can go.
 """
 
@@ -17,16 +17,21 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.sources.filesystem import FileSystem, literal, path_of
+from lendlake.operators.joins import lookup
+from lendlake.sources.filesystem import NO_SUCCESS_FILE, FileSystem, literal, path_of
 from lendlake.sources.parallelism import spread
 
 _MANIFEST = "_manifest.json"
-# Rows that replace others lie in this subfolder of their version, where streams do not take them for new ones.
-_REWRITTEN = "rewritten"
+# Rows that replace others lie below this hidden subfolder of their version, where streams do not take them for new.
+_REPLACING = "_replacing"
+# So many overlays are folded into the table before another is added, which bounds what a reader has to join.
+_MOST_OVERLAYS = 500
+
+_APPEND, _OVERLAY, _REWRITE = "append", "overlay", "rewrite"
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -44,11 +49,17 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class _Manifest:
-    """A version's rows are those of the ``kept`` paths and those appended in the versions from ``first`` on."""
+    """A version's rows are those of the ``kept`` paths and those appended in the versions from ``first`` on.
+
+    The versions in ``overlays`` have rows that take the place of all older ones with the same ``overlay_key``.
+    """
 
     version: int = 0
     first: int = 1
     kept: list[str] = field(default_factory=list)
+    overlays: list[int] = field(default_factory=list)
+    overlay_key: str = ""
+    partition_by: str = ""
     schema: dict | None = None
     marks: dict[str, int] = field(default_factory=dict)
     properties: dict[str, str] = field(default_factory=dict)
@@ -59,6 +70,12 @@ class _Manifest:
         return replace(self, version=self.version + 1, marks=marks, **changes)
 
 
+def _written_in() -> Column:
+    """The version that wrote a scanned row, or 0 for an adopted one."""
+    version = F.regexp_extract("_metadata.file_path", rf"/v([0-9]{{10}})/(?:{_REPLACING}/[^/]+/)?[^/]+\z", 1)
+    return F.coalesce(version.try_cast("long"), F.lit(0))
+
+
 class Table:
     """A folder of Parquet files that readers always see in one whole version.
 
@@ -72,6 +89,7 @@ class Table:
         self.path = self._files.qualified(path)
         self._declared = schema
         self._latest = _Manifest()
+        self._written_here: list[str] = []
 
     @property
     def version(self) -> int:
@@ -97,7 +115,8 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of a version. Later changes do not affect the returned frame."""
-        return self._scan(self._paths(self._current() if version is None else self._manifest(version)))
+        manifest = self._current() if version is None else self._manifest(version)
+        return self._live(manifest, self._paths(manifest))
 
     def appended_after(self, version: int, until: int | None = None) -> DataFrame:
         """The rows that later versions appended, as they were then."""
@@ -110,16 +129,23 @@ class Table:
         Batches hold whole appends, in order. Later updates and deletes are not part of the stream.
         """
         start = self._manifest(since) if initial_rows else _Manifest(first=since + 1)
+        if any(set("\\*?[]{}") & set(path) for path in (self.path, *self._kept(start))):
+            raise ValueError(f"Spark's file source would repeat rows of {self.path}: a path has glob characters")
         reader = (session or self.spark).readStream.schema(self._schema())
-        version = F.regexp_extract("_metadata.file_path", r"/v([0-9]{10})/[^/]+$", 1).try_cast("long")
-        appended = reader.parquet(f"{literal(self.path)}/v*").where(version >= start.first)
-        # A file source takes one folder or glob, so the kept paths become one glob for each place they are in.
-        places = defaultdict(list)
-        for path in start.kept:
-            parent, name = (self.path, path[2:]) if path.startswith("./") else path.rsplit("/", 1)
-            places[parent].append(literal(name))
-        kept = [reader.parquet(f"{literal(parent)}/{{{','.join(names)}}}") for parent, names in places.items()]
-        return reduce(DataFrame.unionByName, kept, appended)
+
+        def scan(paths: Iterable[str]) -> list[DataFrame]:
+            """A file source takes one folder or glob, so paths become one glob for each place they are in."""
+            places = defaultdict(list)
+            for path in paths:
+                parent, _, name = path.rpartition("/")
+                places[parent].append(literal(name))
+            return [reader.parquet(f"{literal(parent)}/{{{','.join(names)}}}") for parent, names in places.items()]
+
+        appended = reader.parquet(f"{literal(self.path)}/v*").where(_written_in() >= start.first)
+        sources = [appended, *scan([*self._kept(start), *map(self._overlay, start.overlays)])]
+        if start.overlays:
+            sources = [self._unless_replaced(rows, _written_in(), start) for rows in sources]
+        return reduce(DataFrame.unionByName, sources)
 
     def adopt(self, path: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
@@ -132,30 +158,47 @@ class Table:
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add the rows, all or none."""
         if not self.has(mark):
-            self._publish(self._current(), rows, mark, is_append=True)
+            self._publish(self._current(), rows, mark, _APPEND)
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Make these the table's only rows. They may be computed from the table itself."""
+    def replace(self, rows: DataFrame, mark: Mark | None = None, properties: dict[str, str] | None = None) -> None:
+        """Make these the table's only rows, and set some properties. The rows may be computed from the table itself."""
         if not self.has(mark):
-            self._publish(replace(self._current(), kept=[], schema=None), rows, mark)
+            emptied = replace(self._current(), kept=[], schema=None, properties=self.properties | (properties or {}))
+            self._publish(emptied, rows, mark, _REWRITE)
+
+    def overlay(self, replacements: Transformation, key: str, mark: Mark | None = None) -> None:
+        """Let some rows, worked out from the table's, take the place of all that have the same ``key``.
+
+        The key is an SQL expression, and a null one replaces nothing. Only the new rows are written, however scattered
+        the old ones are. Readers leave those out by a join, until the next ``rewrite`` folds the overlays in.
+        """
+        if self.has(mark):
+            return
+        current = self._current()
+        if current.overlays and (current.overlay_key != key or len(current.overlays) >= _MOST_OVERLAYS):
+            self.rewrite(lambda rows: rows.limit(0), lambda rows: rows)
+            current = self._current()
+        self._publish(replace(current, overlay_key=key), replacements(self.read(current.version)), mark, _OVERLAY)
 
-    def rewrite(self, affected: Transformation, change: Transformation, mark: Mark | None = None) -> None:
-        """Change some rows at the cost of the files that hold them, not of the table.
+    def rewrite(
+        self, affected: Transformation, change: Transformation, mark: Mark | None = None, partition_by: str = ""
+    ) -> None:
+        """Change some rows at the cost of the folders that hold them, not of the table, and fold all overlays in.
 
-        ``affected`` filters the table down to the rows that may change, reading only the columns it needs.
-        ``change`` gets all rows of the files found that way and returns what takes their place.
+        ``affected`` filters the table, with each row's ``_folder`` and ``_file_size``, down to the rows that may
+        change. ``change`` gets all rows of the folders found that way and returns what takes their place. Once
+        ``partition_by`` has named an SQL expression, rewritten rows get a folder for each of its values.
         """
         if self.has(mark):
             return
         current = self._current()
-        rows = self._scan(self._paths(current))
-        files = touched = {path_of(uri) for uri in rows.inputFiles()}
-        if len(files) > 1:
-            found = affected(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-            touched = {path_of(uri) for (uri,) in found.collect()}
-        kept = sorted(map(self._relative, files - touched))
-        changed = change(spread(self._scan(sorted(touched)), enough_splits=2))
-        self._publish(replace(current, kept=kept), changed, mark)
+        paths = self._paths(current)
+        touched = self._touched(current, affected) if paths else []
+        changed = change(spread(self._live(current, touched), enough_splits=2))
+        kept = sorted(map(self._relative, set(paths).difference(touched)))
+        self._publish(
+            replace(current, kept=kept, partition_by=partition_by or current.partition_by), changed, mark, _REWRITE
+        )
 
     def set_property(self, key: str, value: str) -> None:
         """Store a setting with the table, leaving its rows as they are."""
@@ -166,9 +209,23 @@ class Table:
         """The table's own files that only earlier versions use. Deleted and replaced values live on in them."""
         version, in_use = self.version, set(self.read().inputFiles())
         folders = [self._folder(number) for number in range(1, version + 1)]
-        stored = self._scan([*folders, *filter(self._files.exists, (f"{folder}/{_REWRITTEN}" for folder in folders))])
+        replacing = filter(self._files.exists, (f"{folder}/{_REPLACING}" for folder in folders))
+        stored = self._scan(
+            [*folders, *(f"{folder}/{name}" for folder in replacing for name in self._files.names_in(folder))]
+        )
         return sorted(path_of(uri) for uri in stored.inputFiles() if uri not in in_use)
 
+    def purge(self) -> None:
+        """Remove the superseded files that this very object wrote. Frames of the older versions then fail."""
+        in_use = set(self._paths(self._current()))
+        for path in self._written_here:
+            if path not in in_use and path.rpartition("/")[0] not in in_use:
+                self._files.remove(path)
+        self._written_here = list(filter(self._files.exists, self._written_here))
+
+    def _overlay(self, version: int) -> str:
+        return f"{self._folder(version)}/{_REPLACING}/rows"
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
 
@@ -193,9 +250,48 @@ class Table:
             return _Manifest()
         return _Manifest(**json.loads(self._files.read_text(f"{self._folder(version)}/{_MANIFEST}")))
 
+    def _kept(self, manifest: _Manifest) -> list[str]:
+        return [self.path + path[1:] if path.startswith("./") else path for path in manifest.kept]
+
     def _paths(self, manifest: _Manifest) -> list[str]:
-        kept = [self.path + path[1:] if path.startswith("./") else path for path in manifest.kept]
-        return kept + [self._folder(version) for version in range(manifest.first, manifest.version + 1)]
+        later = range(manifest.first, manifest.version + 1)
+        return self._kept(manifest) + [(self._overlay if v in manifest.overlays else self._folder)(v) for v in later]
+
+    def _touched(self, manifest: _Manifest, affected: Transformation) -> list[str]:
+        """The paths with affected or replaced rows, and the overlays. Adopted data count as one path."""
+        paths, file = self._paths(manifest), F.col("_metadata")
+        folder = F.left(file["file_path"], F.length(file["file_path"]) - F.length(file["file_name"]) - 1)
+        stored = self._scan(paths).withColumns({"_folder": folder, "_file_size": file["file_size"]})
+        found = affected(stored).select("_folder")
+        if manifest.overlays:
+            keyed = stored.withColumn("_key", F.expr(manifest.overlay_key))
+            found = found.union(lookup(keyed, self._latest_overlays(manifest), ["_key"], "left_semi").select("_folder"))
+        folders = {path_of(uri) for (uri,) in found.distinct().collect()}.union(map(self._overlay, manifest.overlays))
+        has_adopted = not folders.issubset(paths)
+        return [path for path in paths if path in folders or has_adopted and path == self._relative(path)]
+
+    def _live(self, manifest: _Manifest, paths: list[str]) -> DataFrame:
+        """The rows in some paths of a version that no overlay has replaced."""
+        if not manifest.overlays:
+            return self._scan(paths)
+        recent = set(self._paths(replace(manifest, kept=[], first=manifest.overlays[0])))
+        final = set(self._paths(replace(manifest, kept=[], first=manifest.overlays[-1])))
+        old, between = self._scan(path for path in paths if path not in recent), (recent - final).intersection(paths)
+        rows = self._unless_replaced(old, F.lit(0), manifest)
+        if between:
+            rows = rows.unionByName(self._unless_replaced(self._scan(sorted(between)), _written_in(), manifest))
+        return rows.unionByName(self._scan(sorted(final.intersection(paths))))
+
+    def _unless_replaced(self, rows: DataFrame, written_in: Column, manifest: _Manifest) -> DataFrame:
+        keyed = rows.withColumns({"_key": F.expr(manifest.overlay_key), "_written_in": written_in})
+        is_live = F.col("_replaced_in").isNull() | (F.col("_replaced_in") <= F.col("_written_in"))
+        return lookup(keyed, self._latest_overlays(manifest), ["_key"]).where(is_live).select(*rows.columns)
+
+    def _latest_overlays(self, manifest: _Manifest) -> DataFrame:
+        overlays = self._scan(map(self._overlay, manifest.overlays))
+        written_in = _written_in() if len(manifest.overlays) > 1 else F.lit(manifest.overlays[0])
+        keys = overlays.select(F.expr(manifest.overlay_key).alias("_key"), written_in.alias("version"))
+        return keys.groupBy("_key").agg(F.max("version").alias("_replaced_in"))
 
     def _schema(self) -> StructType:
         if self._declared:
@@ -210,28 +306,42 @@ class Table:
             return self.spark.read.schema(self._schema()).parquet(*patterns)
         return self.spark.range(0).select().to(self._schema().toNullable()).limit(0)
 
-    def _publish(
-        self, base: _Manifest, rows: DataFrame | None = None, mark: Mark | None = None, is_append: bool = False
-    ) -> None:
-        """Make the version after ``base``. Rows that are not appended replace all but its ``kept`` paths."""
-        changes = {"write_id": uuid.uuid4().hex}
-        pending = f"{self.path}/_pending-{changes['write_id']}"
+    def _publish(self, base: _Manifest, rows: DataFrame | None = None, mark: Mark | None = None, how: str = "") -> None:
+        """Make the version after ``base``. A rewrite replaces all but its ``kept`` paths."""
+        changes, written = {"write_id": uuid.uuid4().hex}, []
+        pending, version = f"{self.path}/_pending-{changes['write_id']}", base.version + 1
         try:
             if rows is not None:
                 schema = self._declared or (StructType.fromJson(base.schema) if base.schema else rows.schema)
-                rows.to(schema.toNullable()).write.parquet(pending if is_append else f"{pending}/{_REWRITTEN}")
+                written = self._write(rows.to(schema.toNullable()), pending, how, base.partition_by)
                 changes["schema"] = schema.jsonValue()
-                if not is_append:
-                    rewritten = self._relative(f"{self._folder(base.version + 1)}/{_REWRITTEN}")
-                    changes |= {"kept": [*base.kept, rewritten], "first": base.version + 2}
+            if how == _OVERLAY:
+                changes["overlays"] = [*base.overlays, version]
+            elif how == _REWRITE:
+                folders = [self._relative(f"{self._folder(version)}/{name}") for name in written]
+                changes |= {"kept": base.kept + folders, "first": version + 1, "overlays": []}
             while not self._claim_version(pending, base.followed_by(mark, **changes)):
                 # New rows can follow whatever another writer published; a change of existing rows cannot.
-                if not is_append or self.has(mark) or self.version == base.version or not self._files.exists(pending):
+                if how != _APPEND or self.has(mark) or self.version == base.version or not self._files.exists(pending):
                     raise ConcurrentWriteError(f"could not publish version {base.version + 1} of {self.path}")
                 base = self._current()
         except BaseException:
             self._files.remove(pending)
             raise
+        self._written_here += [f"{self._folder(base.version + 1)}/{name}" for name in written]
+
+    def _write(self, rows: DataFrame, folder: str, how: str, partition_by: str) -> list[str]:
+        """Write a version's rows, and return the files or subfolders that hold them."""
+        if how == _APPEND:
+            rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
+            return [name for name in self._files.names_in(folder) if name.endswith(".parquet")]
+        replacing = f"{folder}/{_REPLACING}"
+        if how == _REWRITE and partition_by:
+            parts = rows.withColumn("part", F.expr(partition_by)).hint("rebalance", "part")
+            parts.write.options(**NO_SUCCESS_FILE).partitionBy("part").parquet(replacing)
+        else:
+            rows.write.options(**NO_SUCCESS_FILE).parquet(f"{replacing}/rows")
+        return [f"{_REPLACING}/{name}" for name in self._files.names_in(replacing)]
 
     def _claim_version(self, pending: str, manifest: _Manifest) -> bool:
         """Hadoop moves a folder into a namesake that appears at the last moment, so the outcome is read back."""

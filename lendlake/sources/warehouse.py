@@ -1,5 +1,7 @@
 """The folder that holds all tables and stream checkpoints of one installation."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import schemas
@@ -7,6 +9,8 @@ from lendlake.sources.filesystem import FileSystem
 from lendlake.sources.table import Table
 
 _DECLARED_SCHEMAS = {
+    "card_arrivals": schemas.CARD_ARRIVALS,
+    "card_load_history": schemas.CARD_LOAD_HISTORY,
     "card_staging": schemas.STAGING,
     "card_rejects": schemas.CARD_REJECTS,
     "consumed_files": schemas.CONSUMED_FILES,
@@ -17,15 +21,20 @@ _DECLARED_SCHEMAS = {
     "credit_lenient": schemas.CREDIT,
     "credit_records": schemas.CREDIT_WITH_JSON_TEXT,
     "credit_rejects": schemas.CREDIT_REJECTS,
+    "credit_load_history": schemas.CREDIT_LOAD_HISTORY,
 }
 
 
 class Warehouse:
-    """Gives jobs their tables by name: ``warehouse["card_transactions"].read()``."""
+    """Gives jobs their tables by name: ``warehouse["card_transactions"].read()``.
+
+    One object is one run. Jobs remove no files but those that were made through it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.staged_in_this_run: dict[str, list[str]] = defaultdict(list)
         self._tables: dict[str, Table] = {}
 
     def __getitem__(self, name: str) -> Table:

@@ -11,18 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.functions.calendar import clock
 from lendlake.jobs.card_maintenance import merge_changes
+from lendlake.jobs.consumption import consumed_files, consuming
 from lendlake.operators.cards import changes, quality, reports
+from lendlake.operators.joins import lookup
 from lendlake.schemas import PAYLOAD
+from lendlake.sources.scratch import persisted
 from lendlake.sources.table import Mark
 from lendlake.sources.warehouse import Warehouse
-from lendlake.streaming.runner import (
-    follow,
-    is_replay,
-    keep_current,
-    large_state_session,
-    run_stream,
-    small_state_session,
-)
+from lendlake.streaming.runner import follow, is_replay, keep_current, large_state_session, run_stream
 
 
 def change_stream(
@@ -35,30 +31,39 @@ def change_stream(
 def append_changes(
     warehouse: Warehouse, every: str | None = None, initial_rows: bool = True, now: datetime | None = None
 ) -> StreamingQuery:
-    """Append every inserted staging row to ``card_transactions``, merging nothing.
+    """Append every inserted staging row to ``card_transactions``, merging nothing, and consume its file.
 
     Without ``initial_rows``, what staging held when the stream first started is passed over.
     """
-    name = "append_changes"
-    stream = change_stream(warehouse, name, every, initial_rows)
+    name, transactions = "append_changes", warehouse["card_transactions"]
 
     def append(batch: DataFrame, mark: Mark) -> None:
-        warehouse["card_transactions"].append(changes.as_transactions(batch, clock(now)), mark)
+        with consuming(warehouse, batch.select("source_file").distinct(), mark, clock(now)):
+            inserts = changes.only_inserts(changes.as_changes(batch))
+            transactions.append(changes.as_transactions(inserts, clock(now)), mark)
 
-    return run_stream(warehouse, name, changes.only_inserts(stream), append, every)
+    return run_stream(warehouse, name, follow(warehouse, name, "card_staging", every, initial_rows), append, every)
 
 
 def refine(warehouse: Warehouse, every: str | None = None, now: datetime | None = None) -> StreamingQuery:
     """Upsert new staging rows into ``card_transactions`` with the result of applying them one at a time.
 
-    It takes over from the batch upsert: files in ``consumed_files`` are passed over, and from there on the
-    checkpoint holds the progress. A batch without changes leaves the table untouched.
+    It consumes the files that it merges and passes over those that others have consumed, so it can take turns with
+    the batch upsert and the nightly job. A batch without changes leaves the table untouched.
     """
+    transactions = warehouse["card_transactions"]
 
     def merge(batch: DataFrame, mark: Mark) -> None:
-        pending = changes.pending_rows(batch, warehouse["consumed_files"].read())
-        net = changes.net_changes(changes.as_changes(pending), first_file=True)
-        merge_changes(warehouse["card_transactions"], changes.as_transactions(net, clock(now)), mark)
+        # A file that was loaded twice comes in two batches, and its first must not hide its second.
+        by_others = consumed_files(warehouse).where(~F.col("consumed_by").eqNullSafe(mark.writer))
+        if transactions.has(mark):
+            return
+        with persisted(changes.pending_files(batch, by_others)) as files:
+            if not files.isEmpty():
+                with consuming(warehouse, files, mark, clock(now)) as claimed:
+                    pending = changes.as_changes(lookup(batch, claimed, ["source_file"], "left_semi"))
+                    net = changes.net_changes(pending, first_file=True)
+                    merge_changes(transactions, changes.as_transactions(net, clock(now)), mark)
 
     return run_stream(warehouse, "refine", follow(warehouse, "refine", "card_staging", every), merge, every)
 
@@ -86,12 +91,12 @@ def drop_redeliveries(warehouse: Warehouse, every: str | None = None) -> Streami
 
 def track_hourly_approvals(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_approvals`` current per hour of transaction time; late records correct past hours."""
-    records = change_stream(warehouse, "hourly_approvals", every, session=small_state_session(warehouse.spark))
+    records = change_stream(warehouse, "hourly_approvals", every)
     summary = reports.hourly_approvals(records)
     return keep_current(warehouse, "hourly_approvals", summary, ["hour_start", "approved"], every)
 
 
 def track_hourly_defects(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_defects`` current: the quality of incoming records per hour of ingestion."""
-    records = change_stream(warehouse, "hourly_defects", every, session=small_state_session(warehouse.spark))
+    records = change_stream(warehouse, "hourly_defects", every)
     return keep_current(warehouse, "hourly_defects", quality.hourly_defects(records), ["hour_start"], every)

@@ -1,6 +1,11 @@
-"""Streams that watch the card stage. Run one of them for a warehouse, as each loads every file into staging."""
+"""Streams that watch the card stage.
 
-from collections.abc import Callable
+They take files in bounded pages in order of arrival, and share ``card_load_history`` with the manual load, so that no
+file loads twice whichever runs first. Run one load at a time on a warehouse.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,78 +13,116 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.functions.calendar import clock
+from lendlake.jobs.card_ingest import load_in_pages
+from lendlake.jobs.card_maintenance import upsert_pending
 from lendlake.operators.cards import changes, raw
 from lendlake.operators.merge import unknown_to
 from lendlake.schemas import PAYLOAD
-from lendlake.sources.card_stage import stream_files
-from lendlake.sources.scratch import materialized, persisted
+from lendlake.sources.scratch import materialized
 from lendlake.sources.table import Mark
 from lendlake.sources.warehouse import Warehouse
-from lendlake.streaming.runner import run_stream
+from lendlake.streaming.runner import watch
+
+# Turns the typed records of one load, at that load's time, into the rows that a table gains.
+Consumer = Callable[[Warehouse, DataFrame, datetime], DataFrame]
 
-# Gets the typed records of one load, with their files' modified_at, and that load's time and mark.
-Consumer = Callable[[Warehouse, DataFrame, datetime, Mark], None]
+FILES_PER_BATCH = 10_000
 
 
 def load_raw(
-    warehouse: Warehouse, stage: str, every: str | None = "3 minutes", max_files_per_batch: int = 100_000
+    warehouse: Warehouse, stage: str, every: str | None = "3 minutes", max_files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Load each file that arrives in the stage into ``card_staging`` once, and its rejects into ``card_rejects``."""
-    files = stream_files(warehouse.spark, stage, max_files_per_batch)
-    return _load_for(warehouse, "load_raw", files, [], every, None)
+    return _load_and_then(warehouse, stage, lambda loaded_at: None, every, None, max_files_per_batch)
+
+
+def load_and_refine(
+    warehouse: Warehouse,
+    stage: str,
+    every: str | None = "3 minutes",
+    now: datetime | None = None,
+    max_files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """The main card flow: load new files into staging, and upsert whatever is pending there, whoever loaded it."""
+
+    def refine(loaded_at: datetime) -> None:
+        upsert_pending(warehouse, loaded_at, one_at_a_time=True)
+
+    return _load_and_then(warehouse, stage, refine, every, now, max_files_per_batch)
 
 
 def chained_ingest(
-    warehouse: Warehouse, stage: str, every: str | None = "5 minutes", now: datetime | None = None
+    warehouse: Warehouse,
+    stage: str,
+    every: str | None = "5 minutes",
+    now: datetime | None = None,
+    max_files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Load new files into staging and, once that has succeeded, insert their unseen ids into ``card_transactions``."""
-    return _load_for(warehouse, "chained_ingest", stream_files(warehouse.spark, stage), [_insert_unseen], every, now)
+    feed = _feeding(warehouse, {"card_transactions": _unseen})
+    return _load_and_then(warehouse, stage, feed, every, now, max_files_per_batch)
 
 
 def fan_out(
-    warehouse: Warehouse, stage: str, every: str | None = "5 minutes", now: datetime | None = None
+    warehouse: Warehouse,
+    stage: str,
+    every: str | None = "5 minutes",
+    now: datetime | None = None,
+    max_files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Like ``chained_ingest``, also filling ``shifted_transactions`` and ``staging_counts`` from the same load."""
-    consumers = [_insert_unseen, _append_shifted, _count_staging]
-    return _load_for(warehouse, "fan_out", stream_files(warehouse.spark, stage), consumers, every, now)
+    consumers = {"card_transactions": _unseen, "shifted_transactions": _shifted, "staging_counts": _staging_count}
+    return _load_and_then(warehouse, stage, _feeding(warehouse, consumers), every, now, max_files_per_batch)
 
 
-def _load_for(
+def _load_and_then(
     warehouse: Warehouse,
-    name: str,
-    files: DataFrame,
-    consumers: list[Consumer],
+    stage: str,
+    next_step: Callable[[datetime], None],
     every: str | None,
     now: datetime | None,
+    page_size: int,
 ) -> StreamingQuery:
-    """Every table remembers the batches it has, so after a stop only the missing steps write."""
+    """The next step follows each page. It also runs first if staging has changed otherwise, as it has after a stop."""
+    staging, handled = warehouse["card_staging"], 0
+
+    def cycle() -> None:
+        nonlocal handled
+        if staging.version != handled:
+            next_step(clock(now))
+        for loaded_at in load_in_pages(warehouse, stage, now, page_size=page_size):
+            next_step(loaded_at)
+        handled = staging.version
+
+    return watch(warehouse.spark, cycle, every)
+
+
+def _feeding(warehouse: Warehouse, consumers: Mapping[str, Consumer]) -> Callable[[datetime], None]:
+    """A step that brings tables up to date with staging. Each remembers how far it is, so none gets a load twice."""
+    staging = warehouse["card_staging"]
 
-    def load(batch: DataFrame, mark: Mark) -> None:
-        loaded_at = clock(now)
-        with persisted(batch) as elements:
-            staged = raw.accepted_elements(elements, loaded_at)
-            warehouse["card_rejects"].append(raw.rejected_elements(elements, loaded_at), mark)
-            warehouse["card_staging"].append(staged, mark)
-            if consumers:
-                typed = raw.with_card_fields(staged).select(*PAYLOAD, "source_file", "modified_at")
-                with materialized(typed) as records:
-                    for consume in consumers:
-                        consume(warehouse, records, loaded_at, mark)
+    def feed(now: datetime) -> None:
+        mark, waiting = Mark("card_chain", staging.version), defaultdict(list)
+        for name in consumers:
+            if not warehouse[name].has(mark):
+                waiting[max(warehouse[name].last_batch(mark.writer), 0)].append(name)
+        for version, names in waiting.items():
+            typed = raw.typed_view(staging.appended_after(version, until=mark.batch))
+            with materialized(typed.select(*PAYLOAD, "source_file", "row_id")) as records:
+                for name in names:
+                    warehouse[name].append(consumers[name](warehouse, records, now), mark)
 
-    return run_stream(warehouse, name, raw.checked_elements(files), load, every)
+    return feed
 
 
-def _insert_unseen(warehouse: Warehouse, records: DataFrame, now: datetime, mark: Mark) -> None:
-    # Batches are not capped, so files that landed together share one and can be put in order here.
-    transactions = warehouse["card_transactions"]
-    unseen = unknown_to(transactions.read(), changes.from_earliest_file(records), changes.KEY)
-    transactions.append(changes.as_transactions(unseen, now), mark)
+def _unseen(warehouse: Warehouse, records: DataFrame, now: datetime) -> DataFrame:
+    unseen = unknown_to(warehouse["card_transactions"].read(), changes.from_earliest_file(records), changes.KEY)
+    return changes.as_transactions(unseen, now)
 
 
-def _append_shifted(warehouse: Warehouse, records: DataFrame, now: datetime, mark: Mark) -> None:
-    warehouse["shifted_transactions"].append(changes.as_transactions(changes.shift_ids(records), now), mark)
+def _shifted(warehouse: Warehouse, records: DataFrame, now: datetime) -> DataFrame:
+    return changes.as_transactions(changes.shift_ids(records), now)
 
 
-def _count_staging(warehouse: Warehouse, records: DataFrame, now: datetime, mark: Mark) -> None:
-    count = warehouse["card_staging"].read().agg(F.lit(now).alias("counted_at"), F.count("*").alias("row_count"))
-    warehouse["staging_counts"].append(count, mark)
+def _staging_count(warehouse: Warehouse, records: DataFrame, now: datetime) -> DataFrame:
+    return warehouse["card_staging"].read().agg(F.lit(now).alias("counted_at"), F.count("*").alias("row_count"))

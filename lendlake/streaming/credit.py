@@ -1,35 +1,30 @@
 """Streams of credit records."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from lendlake.jobs.credit_ingest import LENIENT_TABLE, store_checked
+from lendlake.jobs.credit_ingest import LENIENT_TABLE, load_stage
 from lendlake.operators.credit.customers import repayment_state
-from lendlake.operators.credit.validation import check_staged
-from lendlake.sources.credit_stage import OWN_LAYOUT, stream_batches
-from lendlake.sources.table import Mark
 from lendlake.sources.warehouse import Warehouse
-from lendlake.streaming.runner import follow, keep_current, large_state_session, run_stream
+from lendlake.streaming.runner import follow, keep_current, large_state_session, watch
 
 
 def auto_ingest(
     warehouse: Warehouse,
     stage: str,
     every: str | None = "1 minute",
-    max_files_per_batch: int = 100_000,
-    layout: StructType = OWN_LAYOUT,
+    max_files_per_batch: int = 10_000,
+    keep_history: bool = True,
 ) -> StreamingQuery:
     """Append each Parquet file that arrives in the stage to ``credit_lenient`` once, leaving the file in place.
 
-    ``layout`` has the types in which the stage's senders write their columns.
+    Files may have any layout, and unreadable ones are quarantined. The record of loaded files is shared with the manual
+    load, and ``credit_load_history`` is kept current.
     """
 
-    def load(batch: DataFrame, mark: Mark) -> None:
-        store_checked(warehouse, check_staged([batch], strict=False), LENIENT_TABLE, mark)
+    def cycle() -> None:
+        load_stage(warehouse, stage, keep_history=keep_history, max_files_per_batch=max_files_per_batch)
 
-    batches = stream_batches(warehouse.spark, stage, layout, max_files_per_batch)
-    return run_stream(warehouse, "auto_ingest", batches, load, every)
+    return watch(warehouse.spark, cycle, every)
 
 
 def track_customers(

@@ -1,22 +1,23 @@
 """Running a stream into tables so that every batch takes effect exactly once."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lendlake.operators.joins import with_match, without_match
 from lendlake.session import with_settings
 from lendlake.sources.filesystem import FileSystem
 from lendlake.sources.parallelism import spread
-from lendlake.sources.scratch import materialized
+from lendlake.sources.scratch import scratch_folder
 from lendlake.sources.table import Mark, Table
 from lendlake.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, Mark], None]
 
+_POLL_SECONDS = 0.02
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,6 +43,39 @@ def run_stream(
         handle(batch, Mark(f"{name}/{checkpoint_id}", batch_id))
 
     writer = stream.writeStream.foreachBatch(handle_marked).outputMode(mode).option("checkpointLocation", checkpoint)
+    return _start(writer, every)
+
+
+def watch(spark: SparkSession, cycle: Callable[[], None], every: str | None) -> StreamingQuery:
+    """Run a load over a landing folder in every micro-batch of a stream, which is paced as in ``run_stream``.
+
+    Spark's file source would keep every name that it has seen in the driver's memory, skip some files and share its
+    progress with no batch job. So the load finds its files and keeps its progress itself, in tables.
+    """
+    triggers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    writer = triggers.writeStream.foreachBatch(lambda batch, batch_id: cycle())
+    return _start(writer.option("checkpointLocation", scratch_folder(spark, "triggers")), every)
+
+
+@contextmanager
+def draining(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a standing ``watch`` after the block, once it has taken all that arrived; or raise what made it fail."""
+    try:
+        yield query
+        catch_up(query)
+    finally:
+        query.stop()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a standing ``watch`` has finished a cycle that began after this call."""
+    asked_at = datetime.now(UTC)
+    while not ((last := query.lastProgress) and datetime.fromisoformat(last.timestamp) > asked_at):
+        if query.awaitTermination(_POLL_SECONDS):
+            raise RuntimeError("the stream was stopped before it caught up")
+
+
+def _start(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
     if every:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
@@ -72,11 +106,6 @@ def large_state_session(spark: SparkSession) -> SparkSession:
     return with_settings(spark, _STATE_ON_DISK)
 
 
-def small_state_session(spark: SparkSession) -> SparkSession:
-    """A session for streams with a few rows of state per hour, where every further store only adds files."""
-    return with_settings(spark, {"spark.sql.shuffle.partitions": "2"})
-
-
 def is_replay(table: Table, batch: DataFrame, mark: Mark) -> bool:
     """Whether the table has this batch of a stateful stream. If so it is run anyway, since that stores the state."""
     if table.has(mark):
@@ -90,19 +119,13 @@ def keep_current(
     """Mirror a streaming aggregation in the named table: each batch replaces the rows of the keys it changed."""
     table = warehouse[name]
 
-    def keyed(rows: DataFrame) -> DataFrame:
-        # Inside a struct, null equals null.
-        return rows.withColumn("_key", F.struct(*keys))
-
     def merge(batch: DataFrame, mark: Mark) -> None:
+        # A batch changes few keys, and would otherwise leave a file for each partition of the state.
+        updates = batch.hint("rebalance")
         if not table.version:
-            table.replace(batch, mark)
+            table.replace(updates, mark)
         elif not is_replay(table, batch, mark):
-            with materialized(keyed(batch)) as updates:
-                table.rewrite(
-                    lambda rows: with_match(keyed(rows), updates, "_key"),
-                    lambda rows: without_match(keyed(rows), updates, "_key").unionByName(updates).hint("rebalance"),
-                    mark,
-                )
+            # Inside a struct, null equals null.
+            table.overlay(lambda _: updates, f"struct({', '.join(keys)})", mark)
 
     return run_stream(warehouse, name, aggregates, merge, every, mode="update")

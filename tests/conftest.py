@@ -4,6 +4,7 @@ import pytest
 
 from lendlake.operators.ordered import ROWS_PER_PIECE_SETTING
 from lendlake.session import build_session
+from lendlake.sources.scratch import ship_package
 from lendlake.sources.warehouse import Warehouse
 from tests.support import changed_settings
 
@@ -11,6 +12,7 @@ from tests.support import changed_settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         # Neither UTC nor a whole number of hours from it, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -21,6 +23,7 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
+    ship_package(session)
     return session
 
 

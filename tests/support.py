@@ -8,6 +8,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from lendlake.sources.table import Table
 
 
 def dataset_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -73,6 +76,12 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def stored_values(table: Table, column: str) -> list:
+    """The column's values in every Parquet file below the table's folder, whether in use or not."""
+    files = Path(table.path.removeprefix("file:")).rglob("*.parquet")
+    return [value for file in files for value in pq.ParquetFile(file).read([column])[column].to_pylist()]
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after running it, with the choices of adaptive execution."""
     execution = result._jdf.queryExecution()

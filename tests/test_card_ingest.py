@@ -1,18 +1,25 @@
 """Loading card files, in batches and as streams. The damaged files here are made up for the tests."""
 
 import gzip
+import io
 import json
 from datetime import timedelta
+from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from lendlake.jobs import card_ingest, exports
-from lendlake.operators.cards import raw
+from lendlake.jobs import card_ingest, card_maintenance, exports
+from lendlake.operators.cards import changes, raw
 from lendlake.schemas import PAYLOAD
+from lendlake.sources import card_stage, json_arrays
 from lendlake.sources.archive import restore_card_files
-from lendlake.sources.card_stage import read_files
 from lendlake.sources.dataset import TABLES
+from lendlake.sources.landing import list_files
+from lendlake.sources.warehouse import Warehouse
 from lendlake.streaming import card_files
+from lendlake.streaming.runner import catch_up
 from tests import builders
 from tests.builders import NOW, START, card_json, minute, put_file
 from tests.support import rows_of, stopping_at, values_of
@@ -27,6 +34,8 @@ NOT_ARRAYS = {
     "nan.json": "[NaN]",
     "unzippable.json.gz": gzip.compress(b"[1, 2, 3]")[:-9],
     "latin1.json": b'["\xe9"]',
+    "zero bytes.json.gz": b"",
+    "deep and cut.json": "[" * 100_001 + "]" * 100_000,
 }
 
 
@@ -58,7 +67,7 @@ def test_load_report_and_listing_account_for_every_file(spark, warehouse, stage)
     card_ingest.load_stage(warehouse, str(stage))
     for name, content in {"bad": "{}", "empty": [], "partial": ["1", REPEATS_A_KEY, "2"]}.items():
         put_file(stage, name, content)
-    assert rows_of(raw.load_report(read_files(spark, [str(stage)]), warehouse["card_staging"].read())) == [
+    assert rows_of(raw.load_report(list_files(spark, str(stage)), warehouse["card_staging"].read())) == [
         ("bad", "BAD_FILE", 0, 0, 0),
         ("done", "SKIPPED", 0, 0, 0),
         ("empty", "LOADED", 0, 0, 0),
@@ -147,8 +156,7 @@ def test_a_standing_stream_picks_up_files_as_they_come(warehouse, stage, tmp_pat
         for count in (1, 2):
             put_file(tmp_path, f"{count}.gz", [card_json()])
             (tmp_path / f"{count}.gz").rename(stage / f"{count}.gz")
-            query.processAllAvailable()
-            query.processAllAvailable()
+            catch_up(query)
             assert warehouse["card_staging"].read().count() == count
     finally:
         query.stop()
@@ -188,3 +196,97 @@ def test_the_fan_out_finishes_after_a_stop_before_each_consumer(spark, warehouse
     shifted = values_of(warehouse["shifted_transactions"].read(), "transaction_id")
     assert shifted == [10**9 + key for key in (1, 2, 2, 2, 3, 3, 4)]
     assert values_of(warehouse["staging_counts"].read(), "row_count") == [9]
+
+
+def test_any_name_loads_but_markers_and_unfinished_folders(warehouse, stage):
+    for name in ("_c.json.gz", ".d.json", "_SUCCESS", ".d.json.crc"):
+        put_file(stage, name, [card_json()])
+    put_file(stage / "_temporary", "part-0", [card_json()])
+    card_ingest.load_stage(warehouse, str(stage))
+    listing = card_ingest.stage_listing(warehouse, str(stage))
+    assert rows_of(listing, "file_name", "already_loaded") == [(".d.json", True), ("_c.json.gz", True)]
+
+
+def test_no_valid_element_is_too_large_or_too_deep(warehouse, stage):
+    elements = [card_json(5, extra=0).replace('"extra":0', '"extra":' + "7" * 5000), "[" * 100_000 + "]" * 100_000]
+    put_file(stage, "large.gz", [*elements, "[" * 100_000 + REPEATS_A_KEY + "]" * 100_000])
+    card_ingest.load_stage(warehouse, str(stage))
+    assert rows_of(warehouse["card_staging"].read(), "file_row", "raw_json") == list(enumerate(elements, 1))
+    assert values_of(raw.typed_view(warehouse["card_staging"].read()), "transaction_id") == [None, 5]
+    assert rows_of(warehouse["card_rejects"].read(), "file_row", "reason") == [(3, "repeated_key")]
+
+
+def test_damage_at_the_end_of_a_long_file_rejects_all_of_it(warehouse, stage):
+    text = "[" + ",".join([card_json()] * (card_stage.RECORDS_PER_FILE + 5))
+    put_file(stage, "whole.gz", text + "]")
+    put_file(stage, "cut.gz", text)
+    card_ingest.load_stage(warehouse, str(stage))
+    history = rows_of(warehouse["card_load_history"].read(), "file_name", "status", "rows_loaded")
+    assert history == [("cut.gz", "BAD_FILE", 0), ("whole.gz", "LOADED", card_stage.RECORDS_PER_FILE + 5)]
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text('a"\\],é😀'),
+    lambda inner: st.lists(inner) | st.dictionaries(st.text("k]"), inner),
+)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(JSON_VALUES), st.integers(1, 40), st.integers(0, 200), st.sampled_from(["", "", " ", ",", "]", "[", '"'])
+)
+def test_splitting_agrees_with_parsing_wherever_the_buffer_ends(values, read_ahead, place, inserted):
+    text = json.dumps(values, indent=place % 2 or None)
+    text = text[:place] + inserted + text[place:]
+    with mock.patch.object(json_arrays, "_READ_AHEAD", read_ahead):
+        try:
+            expected = json.loads(text)
+        except ValueError:
+            with pytest.raises(ValueError):
+                list(json_arrays.array_elements(io.StringIO(text)))
+        else:
+            assert [json.loads(element) for element, _ in json_arrays.array_elements(io.StringIO(text))] == expected
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_arrival_times_order_files_to_the_microsecond(spark, warehouse, stage, files_per_batch):
+    arrivals = [("z", START), ("a", START + timedelta(microseconds=1))]
+    warehouse["card_arrivals"].append(builders.frame(spark, "file_name string, modified_at timestamp", arrivals))
+    put_file(stage, "a", [card_json(1, 2)], minute(1))
+    put_file(stage, "z", [card_json(1, 1)], minute(2))
+    card_files.chained_ingest(warehouse, str(stage), every=None, max_files_per_batch=files_per_batch)
+    assert rows_of(warehouse["card_transactions"].read(), "source_file", "amount") == [("z", 1)]
+
+
+def test_manual_and_scheduled_loads_share_their_record_and_their_ids(spark, warehouse, stage):
+    warehouse["card_staging"].append(builders.staging(spark, ("old", 0, card_json()), first_row_id=10**9 + 1))
+    for name in ("old", "a", "b"):
+        put_file(stage, name, [card_json()])
+    card_ingest.load_stage(warehouse, str(stage))
+    put_file(stage, "c", [card_json()])
+    card_files.load_raw(Warehouse(spark, warehouse.root), str(stage), every=None)
+    card_ingest.load_stage(warehouse, str(stage))
+    staged = rows_of(warehouse["card_staging"].read(), "row_id", "source_file")
+    assert list(dict(staged).values()) == ["old", "a", "b", "c"] and len(staged) == 4
+
+
+def test_a_rejected_file_loads_once_it_is_repaired(warehouse, stage):
+    for at, content in enumerate(["[1,", "[1, 2]", "[1, 2, 3]"]):
+        put_file(stage, "f", content, minute(at))
+        card_ingest.load_stage(warehouse, str(stage))
+    assert values_of(warehouse["card_staging"].read(), "raw_json") == ["1", "2"]
+
+
+def test_loading_and_refining_loses_and_repeats_nothing_across_stops(spark, warehouse, stage):
+    for name, at, records in ARRIVALS:
+        put_file(stage, name, records, minute(at))
+    card_ingest.load_stage(warehouse, str(stage), NOW, before=minute(2))
+    assert set(values_of(warehouse["card_staging"].read(), "source_file")) == {"z"}
+    for table in ("consumed_files", "card_load_history", "card_transactions"):
+        with stopping_at(warehouse[table]):
+            card_files.load_and_refine(warehouse, str(stage), every=None, now=NOW)
+    card_files.load_and_refine(warehouse, str(stage), every=None, now=NOW)
+    assert not changes.has_pending(warehouse["card_staging"].read(), warehouse["consumed_files"].read())
+    card_maintenance.upsert_pending(warehouse)
+    table = rows_of(warehouse["card_transactions"].read(), "transaction_id", "amount", "source_file")
+    assert table == [(None, 1, "a"), (None, 1, "z"), (1, 11, "z"), (2, 23, "z"), (3, 32, "a"), (4, 41, "b")]

@@ -2,15 +2,18 @@
 
 from datetime import UTC, datetime, timedelta
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from lendlake.jobs import card_maintenance
+from lendlake.jobs import card_maintenance, housekeeping
 from lendlake.operators.cards import changes
+from lendlake.operators.merge import upsert
 from lendlake.sources.dataset import TABLES
 from tests import builders
 from tests.builders import NOW, START, card_json, minute
-from tests.support import rows_of, stopping_at, values_of
+from tests.support import rows_of, stopping_at, stored_values, values_of
 
 
 def hashed(text: str) -> str:
@@ -96,6 +99,32 @@ def test_retention_keeps_the_cutoff_and_null_times(spark, warehouse):
     warehouse["card_transactions"].append(builders.transactions(spark, *[{"transaction_ts": t} for t in times]))
     card_maintenance.apply_retention(warehouse, leap_day, years=3)
     assert values_of(warehouse["card_transactions"].read(), "transaction_ts") == [None, *times[2:]]
+    assert times[1] not in stored_values(warehouse["card_transactions"], "transaction_ts")
+
+
+def test_retention_rewrites_only_expired_months(spark, warehouse):
+    table = warehouse["card_transactions"]
+    days = [datetime(2022, 12, 1, tzinfo=UTC), datetime(2023, 1, 1, tzinfo=UTC), datetime(2023, 1, 31, 23, tzinfo=UTC)]
+    table.append(builders.transactions(spark, *[{"transaction_ts": time} for time in [None, *days, START]]))
+    housekeeping.compact(warehouse, "card_transactions")
+    before = set(table.read().inputFiles())
+    housekeeping.compact(warehouse, "card_transactions")
+    card_maintenance.apply_retention(warehouse, NOW)
+    after = set(table.read().inputFiles())
+    assert values_of(table.read(), "transaction_ts") == [None, days[2], START]
+    assert (len(before), len(after), len(before & after)) == (4, 3, 2)
+
+
+def test_a_scattered_merge_writes_only_the_rows_that_it_changes(spark, warehouse):
+    table, usual = warehouse["card_transactions"], builders.transactions(spark, {}).drop("transaction_id")
+    table.append(spark.range(5000, numPartitions=100).toDF("transaction_id").join(F.broadcast(usual)))
+    changed = spark.range(0, 5500, 50).toDF("transaction_id").join(usual)
+    changed = changed.withColumns({"currency": F.lit(None).cast("string"), "source_file": F.lit("new")})
+    expected = rows_of(upsert(table.read(), changed, "transaction_id", keep=["source_file"]))
+    card_maintenance.merge_changes(table, changed)
+    assert rows_of(table.read()) == expected and len(stored_values(table, "transaction_id")) == 5000 + 110
+    manifests = Path(table.path.removeprefix("file:")).rglob("_manifest.json")
+    assert not any(".parquet" in manifest.read_text() for manifest in manifests)
 
 
 @pytest.mark.parametrize("skip_hashed", [False, True])
@@ -106,6 +135,7 @@ def test_anonymising_hashes_values_as_they_are_stored(spark, warehouse, skip_has
     card_maintenance.anonymize_cards(warehouse, skip_hashed)
     expected = [None, *map(hashed, cards[1:-1]), cards[-1] if skip_hashed else hashed(cards[-1])]
     assert rows_of(warehouse["card_transactions"].read(), "transaction_id", "card_number") == list(enumerate(expected))
+    assert set(stored_values(warehouse["card_transactions"], "card_number")) == set(expected)
 
 
 def test_deduplication_keeps_one_whole_row_across_files(spark, warehouse):

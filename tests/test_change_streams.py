@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from lendlake.jobs import housekeeping
+from lendlake.jobs import card_maintenance, housekeeping
+from lendlake.operators.cards.changes import has_pending
 from lendlake.operators.credit.customers import with_customer
 from lendlake.sources.dataset import TABLES
 from lendlake.streaming import card_changes, credit
 from tests import builders
-from tests.builders import START, card_json, minute
+from tests.builders import NOW, START, card_json, minute
 from tests.support import rows_of, stopping_at, values_of
 
 
@@ -77,6 +78,37 @@ def test_refining_equals_applying_changes_one_at_a_time(spark, warehouse, delive
     ]
 
 
+@pytest.mark.parametrize("stream", [card_changes.refine, card_changes.append_changes])
+@pytest.mark.parametrize("with_stop", [False, True], ids=["finished", "stopped before the marking"])
+def test_what_a_stream_has_written_is_consumed_for_the_batch_jobs(warehouse, deliver, stream, with_stop):
+    deliver(1, card_json(1), card_json(None))
+    if with_stop:
+        with stopping_at(warehouse["consumed_files"]):
+            stream(warehouse)
+    else:
+        stream(warehouse)
+        assert not has_pending(warehouse["card_staging"].read(), warehouse["consumed_files"].read())
+    card_maintenance.nightly_maintenance(warehouse, NOW)
+    stream(warehouse)
+    assert values_of(warehouse["card_transactions"].read(), "transaction_id") == [None, 1]
+
+
+def test_a_batch_job_can_take_over_a_batch_that_the_stream_did_not_merge(warehouse, deliver):
+    deliver(1, card_json(None))
+    with stopping_at(warehouse["card_transactions"]):
+        card_changes.refine(warehouse)
+    card_maintenance.upsert_pending(warehouse)
+    card_changes.refine(warehouse)
+    assert warehouse["card_transactions"].read().count() == 1
+
+
+def test_refining_takes_both_loads_of_a_file_that_was_loaded_twice(spark, warehouse):
+    for at in (1, 2):
+        warehouse["card_staging"].append(builders.staging(spark, ("f", at, card_json(None)), first_row_id=at))
+        card_changes.refine(warehouse)
+    assert warehouse["card_transactions"].read().count() == 2
+
+
 def test_refining_does_no_merge_without_pending_changes(spark, warehouse, deliver):
     warehouse["consumed_files"].append(builders.frame(spark, TABLES["consumed_files"], [("file1", START)]))
     deliver(1, card_json())

@@ -1,18 +1,14 @@
-"""The command line, driving whole flows on invented data."""
+"""The command line, driving whole flows on records that are made up for the tests."""
 
 import shlex
-from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from lendlake.cli import JOBS, main
-from lendlake.operators.credit.customers import readable
 from lendlake.operators.monitoring import failure_streaks
 from lendlake.plans.registry import QUERIES
-from lendlake.sources import synthetic
-from tests.builders import NOW
-from tests.support import changed_settings, dataset_folder, rows_of
+from tests.builders import NOW, card_json, credit_line, put_file, transactions
+from tests.support import dataset_folder, rows_of
 
 
 @pytest.fixture
@@ -39,7 +35,8 @@ def test_queries_can_be_listed_and_saved(spark, tmp_path, capsys):
 
 
 def test_cards_go_from_files_to_a_masked_read(run, warehouse, tmp_path):
-    run(f"invent-cards --stage {tmp_path}/stage --count 100 --records-per-file 10")
+    for first in range(0, 100, 10):
+        put_file(tmp_path / "stage", f"{first}.json.gz", [card_json(key) for key in range(first, first + 10)])
     run(f"stream-raw-cards --stage {tmp_path}/stage --once")
     run("upsert-cards --now 2026-01-15T03:00:00Z")
     assert rows_of(warehouse["card_transactions"].read().groupBy("loaded_at").count()) == [(NOW, 100)]
@@ -51,15 +48,16 @@ def test_cards_go_from_files_to_a_masked_read(run, warehouse, tmp_path):
     assert ".parquet" in run("superseded-files --table card_transactions")
 
 
-def test_invented_credit_records_pass_the_strict_load(run, warehouse, tmp_path):
-    run(f"invent-credit --feed {tmp_path}/feed --count 100")
+def test_credit_records_go_from_the_feed_to_the_monitor(run, warehouse, tmp_path):
+    lines = [credit_line(txid=str(number), credit_product="Mortgage") for number in range(100)]
+    put_file(tmp_path / "feed", "feed.json.gz", "\n".join(lines))
     run(f"batch-load-credit --feed {tmp_path}/feed --stage {tmp_path}/stage --batch-size 10")
     assert warehouse["credit_strict"].read().select("txid").distinct().count() == 100
     assert "Mortgage" in run(f"portfolio-monitor --lines {tmp_path}/feed")
 
 
 def test_logged_runs_feed_the_monitoring_reports(run, warehouse, tmp_path):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError):
         run(f"load-cards --stage {tmp_path}/stage --log-as LOAD")
     (tmp_path / "stage").mkdir()
     run(f"load-cards --stage {tmp_path}/stage --log-as LOAD")
@@ -67,19 +65,9 @@ def test_logged_runs_feed_the_monitoring_reports(run, warehouse, tmp_path):
     assert rows_of(outages, "task_name", "failed_runs") == [("LOAD", 1)]
 
 
-def test_invented_rows_depend_on_the_seed_but_not_on_partitions(spark):
-    def invented(seed: int, partitions: int):
-        with changed_settings(spark, {"spark.sql.leafNodeDefaultParallelism": partitions}):
-            credit = readable(synthetic.synthetic_credit(spark, 20, seed, NOW))
-            return rows_of(credit), rows_of(synthetic.synthetic_transactions(spark, 20, seed, NOW))
-
-    assert invented(1, 1) == invented(1, 5) != invented(2, 5)
-
-
-def test_invented_values_fill_their_ranges(spark):
-    cards = synthetic.synthetic_transactions(spark, 20_000)
-    shares = cards.selectExpr("avg(int(approved))", "avg(int(transaction_type = 'PURCHASE'))").first()
-    assert list(shares) == pytest.approx([10 / 11] * 2, abs=0.01)
-    loans = synthetic.synthetic_credit(spark, 20_000, profile=synthetic.CONSUMER_LOANS)
-    extremes = [extreme(name) for name in ("interest_rate", "days_past_due") for extreme in (F.min, F.max)]
-    assert list(loans.agg(*extremes).first()) == [Decimal("2.5"), 18, 0, 180]
+def test_keys_are_read_from_files(spark, run, warehouse, tmp_path):
+    warehouse["card_transactions"].append(transactions(spark, {}))
+    # A key that is made up for the test.
+    (tmp_path / "key").write_text("ab" * 32 + "\n")
+    run(f"encrypt-cards --key {tmp_path}/key")
+    assert "4000000000000002" in run(f"read-decrypted-cards --key {tmp_path}/key")

@@ -16,6 +16,7 @@ from lendlake.schemas import CREDIT_FIELDS
 from lendlake.sources.credit_feed import read_json_lines, read_lines
 from lendlake.sources.warehouse import Warehouse
 from lendlake.streaming.credit import auto_ingest
+from lendlake.streaming.runner import catch_up, draining
 from tests import builders
 from tests.builders import credit_line, minute, put_file
 from tests.support import rows_of, stopping_at, values_of
@@ -40,6 +41,12 @@ VIOLATIONS = [
     ("[4, 8]", "*", "bad_json"),
     ("null", "*", "bad_json"),
     (" \t\r", None, None),
+    (credit_line().replace('"name"', '"name": {"a": 1, "a": 2}, "name"'), None, None),
+    (credit_line().replace('"txid"', '"x": 1, "x": 2, "txid": null, "txid"'), None, None),
+    (credit_line()[:-1] + ', "txid": null}', "txid", "null_value"),
+    (credit_line().replace('"txid"', '"x": oops, "x": 2, "txid"'), "*", "bad_json"),
+    (credit_line().replace('"', "'"), "*", "bad_json"),
+    (credit_line().replace("60000.5", "7" * 1200), None, None),
 ]
 
 
@@ -137,6 +144,26 @@ def test_a_stopped_batch_load_purges_nothing_and_loads_nothing_twice(warehouse,
         assert list(stage.rglob("*.parquet"))
     credit_ingest.batch_load(warehouse, feed, str(stage))
     assert warehouse["credit_strict"].read().count() == 25 and warehouse["credit_rejects"].read().count() == 2
+    assert not list(stage.iterdir())
+
+
+def test_batches_of_an_earlier_run_are_loaded_once_and_reported(spark, warehouse, feed, stage):
+    with stopping_at(warehouse["credit_strict"], after_write=True):
+        credit_ingest.batch_load(warehouse, feed, str(stage))
+    left = credit_ingest.batch_load(Warehouse(spark, warehouse.root), feed, str(stage))
+    assert warehouse["credit_strict"].read().count() == 25 and left == [str(path) for path in stage.iterdir()] != []
+
+
+def test_every_loader_takes_the_last_value_of_a_repeated_key(spark, warehouse, stage, tmp_path):
+    line = credit_line().replace('"city"', '"city": "Elsewhere", "city"').replace('"txid"', '"txid": "x", "txid"')
+    put_file(tmp_path / "feed", "1.json", line)
+    feed, streamed = str(tmp_path / "feed"), Warehouse(spark, tmp_path / "streamed")
+    credit_ingest.insert_feed(warehouse, feed)
+    credit_ingest.batch_load(warehouse, feed, str(stage))
+    credit_ingest.stage_feed(streamed, feed, str(stage))
+    auto_ingest(streamed, str(stage), every=None)
+    loaded = warehouse["credit_strict"].read().union(streamed["credit_lenient"].read())
+    assert rows_of(readable(loaded)) == rows_of(readable(builders.credit_records(spark, {}, {}, {})))
 
 
 def put_batch(stage, name: str, without: tuple[str, ...] = (), **changes) -> None:
@@ -170,6 +197,39 @@ def test_files_of_any_layout_load_by_exact_name(warehouse, stage):
     ]
 
 
+def test_one_running_stream_takes_mixed_layouts_and_quarantines_broken_files(warehouse, stage, tmp_path):
+    outbox = tmp_path / "outbox"
+    put_batch(outbox, "doubles", LOAN_AMOUNT=2.675)
+    put_batch(outbox, "nanos", TIMESTAMP=pa.scalar(1_735_689_600_000_001_999, pa.timestamp("ns")), COMMON_CATEGORY=None)
+    put_batch(outbox, "refused", LOAN_AMOUNT="much")
+    put_batch(outbox, "typed", LOAN_AMOUNT=Decimal("1.50"), LAST_PAYMENT_DATE=date(2025, 1, 1), CUSTOMER="{")
+    whole = (outbox / "doubles.parquet").read_bytes()
+    put_file(outbox, "no footer.parquet", whole[:-20])
+    put_file(outbox, "torn page.parquet", whole[:4] + b"\xff" * 40 + whole[44:])
+    put_file(outbox, "zero bytes.parquet", b"")
+    stage.mkdir()
+    with draining(auto_ingest(warehouse, str(stage), every="100 milliseconds")) as query:
+        for number, path in enumerate(sorted(outbox.iterdir())):
+            path.rename(stage / path.name)
+            if number == 2:
+                catch_up(query)
+                assert warehouse["credit_load_history"].read().count() == 3
+    start, unread = datetime(2025, 1, 1), (False, 0, 0, None, None, 0, 0)
+    assert rows_of(warehouse["credit_load_history"].read().drop("path")) == [
+        ("doubles.parquet", True, 1, 0, Decimal("2.68"), start, 1, 1),
+        ("nanos.parquet", True, 1, 0, 1000, start.replace(microsecond=1), 0, 1),
+        ("no footer.parquet", *unread),
+        ("refused.parquet", True, 0, 1, None, None, 0, 0),
+        ("torn page.parquet", *unread),
+        ("typed.parquet", True, 1, 0, Decimal("1.50"), start, 1, 0),
+        ("zero bytes.parquet", *unread),
+    ]
+    assert values_of(warehouse["credit_lenient"].read(), "txid") == ["doubles", "nanos", "typed"]
+    assert values_of(
+        warehouse["credit_rejects"].read(), "reason"
+    ) == ["*:unreadable_file"] * 3 + ["loan_amount:bad_value"]
+
+
 def test_a_backlog_is_loaded_in_several_commits(warehouse, stage, monkeypatch):
     monkeypatch.setattr(ledger, "FILES_PER_COMMIT", 2)
     put_batch(stage, "a")

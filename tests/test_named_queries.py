@@ -166,10 +166,9 @@ def test_collections_strategy_ranks_each_debtor_once(run):
     assert advice.action.nunique() >= 4
 
 
-def test_stand_ins_have_the_volumes_of_the_real_tables(run, data_dir):
-    cards = run("card_stand_in").selectExpr("floor(unix_seconds(transaction_ts) / 86400) AS day", "approved")
-    statement = "SELECT floor(epoch(transaction_ts) / 86400)::BIGINT AS day, approved FROM card_transactions"
-    assert_matches_sql(cards, statement, data_dir)
-    loans = run("credit_stand_in").dropDuplicates(["txid"]).select("record_ts", "credit_product", "payment_status")
-    statement = "SELECT record_ts::DATE::TIMESTAMP AS record_ts, credit_product, payment_status FROM credit_records"
-    assert_matches_sql(loans, statement, data_dir)
+def test_encrypted_cards_read_back_as_they_were_under_distinct_nonces(run, data_dir):
+    result = run("card_encrypt_at_rest")
+    assert_matches_sql(result.drop("card_cipher"), "SELECT * FROM card_transactions", data_dir)
+    stored = rows_of(result.where("card_number IS NOT NULL OR card_cipher IS NOT NULL"), "card_number", "card_cipher")
+    assert all(len(cipher) == 2 * (12 + len(number.encode()) + 16) for number, cipher in stored)
+    assert len({cipher[:24] for _, cipher in stored}) == len(stored)

@@ -9,12 +9,14 @@ from lendlake.operators import ordered
 from lendlake.operators.cards import quality
 from lendlake.operators.joins import lookup
 from lendlake.operators.merge import upsert
+from lendlake.operators.privacy import rows_by_request
 from lendlake.operators.ranking import top_per_key
 from lendlake.plans.registry import QUERIES
 from lendlake.sources import parallelism
-from lendlake.sources.card_stage import read_files, split_arrays
+from lendlake.sources.card_stage import split_arrays
 from lendlake.sources.credit_feed import read_lines
 from lendlake.sources.dataset import AS_OF, Dataset
+from lendlake.sources.landing import list_files
 from lendlake.sources.scratch import materialize
 from tests.builders import card_json, put_file
 from tests.support import changed_settings, dataset_folder, final_plan, values_of
@@ -50,6 +52,12 @@ def test_a_hot_key_is_split_even_between_two_groupings(spark, how, hot_key):
         assert "skew=true" in final_plan(joined.groupBy("key").agg(*[F.max(name) for name in joined.columns[1:]]))
 
 
+def test_the_rows_of_a_person_with_many_are_split_among_tasks(spark):
+    requests = spark.range(3000).selectExpr("id AS request_id", "id % 2000 AS key")
+    with changed_settings(spark, AS_IF_LARGE):
+        assert "skew=true" in final_plan(rows_by_request(skewed(spark), requests, "key"))
+
+
 def test_only_a_hot_ordered_group_is_cut_into_pieces(spark, monkeypatch):
     written = []
 
@@ -71,8 +79,11 @@ def test_the_records_of_one_large_file_are_shared_out(spark, tmp_path, monkeypat
         records = [card_json(number) for number in range(count)]
         put_file(tmp_path, name, records if kind == "card file" else "\n".join(records))
     with changed_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
-        folder = [str(tmp_path)]
-        rows = split_arrays(read_files(spark, folder)) if kind == "card file" else read_lines(spark, folder)
+        if kind == "card file":
+            files = list_files(spark, str(tmp_path)).toArrow()
+            rows = parallelism.unpack_files(spark, files, split_arrays).select("raw_json")
+        else:
+            rows = read_lines(spark, [str(tmp_path)])
         # Tasks are balanced by bytes, so the records' text has to be asked for.
         texts = F.count(rows.columns[-1]).alias("texts")
         sizes = values_of(rows.groupBy(F.spark_partition_id()).agg(texts), "texts")
@@ -115,7 +126,7 @@ def test_outliers_are_filtered_in_the_scan_and_never_sorted_whole(plan_of):
 
 @pytest.mark.parametrize(
     "query, column",
-    [("card_auditor_view", "card_number"), ("card_change_gate", "raw_json"), ("credit_stand_in", "customer_json")],
+    [("card_auditor_view", "card_number"), ("card_change_gate", "raw_json"), ("credit_risk_bands", "customer_json")],
 )
 def test_unneeded_columns_are_not_read(plan_of, query, column):
     schemas = re.findall(r"ReadSchema: (\S+)", plan_of(query))

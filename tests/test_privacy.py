@@ -1,16 +1,19 @@
 """Masking, extracts and people's requests. The card numbers and addresses here are made up for the tests."""
 
+import gzip
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from lendlake.jobs import database, encryption, exports
 from lendlake.jobs import privacy as jobs
 from lendlake.operators import privacy
 from lendlake.operators.credit.customers import with_customer
 from lendlake.sources.dataset import TABLES
 from lendlake.sources.warehouse import Warehouse
 from tests.builders import START, card_json, credit_line, credit_records, feed, frame, staging, transactions
-from tests.support import rows_of, stopping_at, values_of
+from tests.support import rows_of, stopping_at, stored_values, values_of
 
 CARDS = [None, "", "123", "4000001111110002"]
 PARTLY_MASKED = [None, "******", "123******123", "400000******0002"]
@@ -35,6 +38,41 @@ def test_a_bound_policy_lasts_and_hides_values_from_filters(spark, warehouse):
     assert values_of(warehouse["card_transactions"].read(), "card_number") == CARDS
 
 
+@pytest.mark.parametrize("role", ["AUDITOR_ROLE", None])
+def test_no_route_hands_an_auditor_a_clear_number(spark, warehouse, tmp_path, role):
+    warehouse["card_transactions"].append(transactions(spark, {"card_number": CARDS[-1]}))
+    jobs.bind_policy(warehouse, "card_transactions", "card_number", "card_number")
+    database.create_tables(warehouse, str(tmp_path / "db"), "audited", role=role)
+    exports.export_cards(warehouse, str(tmp_path / "files"), role=role)
+    copy = jobs.copy_as(warehouse, "card_transactions", "copy", role)
+    result = database.run_sql(warehouse, "SELECT * FROM card_transactions", role, into="result")
+    for handed in (spark.table("audited.analytical"), copy, result):
+        assert values_of(handed, "card_number") == ["****MASKED****"]
+    exported = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "files").glob("*.gz"))
+    assert b"****MASKED****" in exported and CARDS[-1].encode() not in exported
+
+
+def test_a_rotation_can_stop_and_repeat_and_only_the_new_key_opens_its_result(spark, warehouse):
+    # Keys that are made up for the test.
+    old, new, wrong = (bytes([number]) * 32 for number in range(3))
+    table = warehouse[encryption.ENCRYPTED_TABLE]
+    warehouse["card_transactions"].append(transactions(spark, *[{"card_number": card} for card in CARDS]))
+    encryption.encrypt_cards(warehouse, old)
+    with pytest.raises(Exception, match="AES_CRYPTO_ERROR"):
+        encryption.rotate_key(warehouse, wrong, new)
+    for after_write in (False, True):
+        with stopping_at(table, after_write):
+            encryption.rotate_key(warehouse, old, new)
+    encryption.rotate_key(warehouse, old, new)
+    assert values_of(encryption.read_decrypted(warehouse, new), "card_number") == CARDS
+    assert "card_number" not in table.read().columns and len(stored_values(table, "card_cipher")) == len(CARDS)
+    with pytest.raises(Exception, match="AES_CRYPTO_ERROR"):
+        encryption.read_decrypted(warehouse, old).collect()
+    table.replace(table.read().withColumn("card_cipher", F.concat("card_cipher", F.lit(b"x"))))
+    with pytest.raises(Exception, match="AES_CRYPTO_ERROR"):
+        encryption.read_decrypted(warehouse, new).collect()
+
+
 @pytest.mark.parametrize("column, policy", [("card_numbr", "card_number"), ("card_number", "unheard of")])
 def test_a_mistyped_binding_is_refused(warehouse, column, policy):
     with pytest.raises(ValueError):
@@ -73,6 +111,15 @@ def test_erasure_gives_the_same_receipts_after_any_stop(spark, people):
         assert rows_of(receipts) == [(1, 2, 1, 3, 3), (2, 2, 0, 3, 3), (3, 0, 0, 3, 3)]
         assert values_of(people["card_transactions"].read(), "card_number") == [None, "", "22"]
         assert values_of(people["credit_lenient"].read(), "txid") == ["", "None", "b@example.com"]
+    assert "11" not in stored_values(people["card_transactions"], "card_number")
+    assert people["credit_lenient"].superseded_files() == []
+
+
+def test_erasure_finds_a_customer_who_repeats_a_key(spark, warehouse):
+    person = '{"name": "A", "name": "B", "email": "x@example.com", "email": "a@example.com"}'
+    warehouse["credit_records"].append(credit_records(spark, {"customer_json": person}, {}))
+    jobs.carry_out_erasures(warehouse, requests(spark, "ERASURE"), "credit_records")
+    assert warehouse["credit_records"].read().count() == 1
 
 
 def test_residue_is_found_in_the_raw_layers(spark):

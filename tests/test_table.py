@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.jobs import housekeeping
-from lendlake.sources.filesystem import path_of
+from lendlake.sources.filesystem import literal, path_of
 from lendlake.sources.scratch import materialize, materialized, scratch_folder
 from lendlake.sources.table import ConcurrentWriteError, Mark, Table
-from tests.support import values_of
+from tests.support import rows_of, stored_values, values_of
 
 
 @pytest.fixture
@@ -58,7 +58,7 @@ def test_a_marked_batch_is_applied_once_also_after_a_restart(spark, table, numbe
     assert ids(table) == [0, 1, 2, 3, 4, 9]
 
 
-def test_a_rewrite_touches_only_the_affected_files(table, numbers):
+def test_a_rewrite_touches_only_the_affected_folders(table, numbers):
     for start in (0, 10, 20):
         table.append(numbers(start, start + 2))
     first, second, third = sorted(table.read().inputFiles())
@@ -74,6 +74,51 @@ def test_a_rewrite_touches_only_the_affected_files(table, numbers):
     assert table.superseded_files() == remaining
 
 
+def test_a_rewrite_that_affects_nothing_copies_nothing(table, numbers):
+    table.append(numbers(0, 5))
+    table.rewrite(lambda rows: rows.where("id = 9"), lambda rows: rows)
+    assert ids(table) == sorted(stored_values(table, "id")) == [0, 1, 2, 3, 4]
+
+
+def test_a_path_that_would_make_a_stream_repeat_rows_is_refused(table, numbers):
+    table.append(numbers(0, 1))
+    with pytest.raises(ValueError, match="glob characters"):
+        table.stream(table.version)
+
+
+def test_overlays_replace_only_older_rows_until_they_are_folded(spark, warehouse):
+    table = warehouse["100%+é"]
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "id long, value string")
+
+    table.append(rows((1, "old"), (1, "old"), (2, "old"), (None, "old")))
+    table.overlay(lambda _: rows((1, "first"), (3, "first"), (None, "first")), "id")
+    table.append(rows((1, "appended"), (3, "appended")))
+    table.overlay(lambda _: rows((3, "second")), "id")
+    table.append(rows((3, "last")))
+    expected = [(None, "first"), (None, "old"), (1, "appended"), (1, "first"), (2, "old"), (3, "last"), (3, "second")]
+    assert rows_of(table.read()) == expected
+
+    streamed = []
+    writer = table.stream(table.version).writeStream.foreachBatch(lambda batch, _: streamed.extend(rows_of(batch)))
+    writer.trigger(availableNow=True).start(checkpointLocation=scratch_folder(spark, "test")).awaitTermination()
+    assert streamed == expected
+
+    table.rewrite(lambda rows: rows.limit(0), lambda rows: rows)
+    assert rows_of(table.read()) == expected
+    assert spark.read.parquet(*map(literal, map(path_of, table.read().inputFiles()))).count() == len(expected)
+
+
+def test_a_purge_removes_only_what_the_same_run_wrote(spark, table, numbers):
+    Table(spark, table.path).append(numbers(0, 1))
+    table.append(numbers(1, 2))
+    table.append(numbers(2, 3))
+    table.rewrite(lambda rows: rows.where("id < 2"), lambda rows: rows.limit(0))
+    table.purge()
+    assert ids(table) == [2] and sorted(stored_values(table, "id")) == [0, 2] and len(table.superseded_files()) == 1
+
+
 def test_a_table_can_be_moved(spark, table, numbers, tmp_path):
     table.append(numbers(0, 1))
     table.append(numbers(1, 2))
