@@ -19,6 +19,7 @@ from lendlake.llm import (
 )
 from lendlake.sources.filesystem import literal
 from lendlake.sources.parallelism import spread
+from lendlake.sources.scratch import ship_package
 
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.lendlake.surrogates.secret"
@@ -27,7 +28,8 @@ _FOLDS = 10
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``, for operators whose tasks import this package."""
+    ship_package(spark)
     return spread(spark.read.parquet(literal(f"{folder.rstrip('/')}/{name}.parquet")))
 
 
