@@ -7,7 +7,6 @@ content, their text. Templates repeat both. Each page then loses the branches of
 The tree is a table of nodes, built by grouped aggregation and joined back to the pages, so a host may be of any size.
 """
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -24,8 +23,6 @@ from lendlake.llm.site_quality import host_and_path
 from lendlake.llm.text import chunks, offsets_of
 from lendlake.operators.joins import lookup
 
-_NUMBER = re.compile("[0-9]+")
-
 
 @dataclass(frozen=True)
 class Pruning:
@@ -97,7 +94,7 @@ def _features(pages: DataFrame) -> DataFrame:
         for chunk in chunks(batches, "html"):
             rows, counts = [], []
             for outline in map(Outline, chunk["html"].to_pylist(), chunk["host"].to_pylist()):
-                lengths = Counter({(node.path, "<" + "<".join(node.style)): 0 for node in outline.nodes})
+                lengths = Counter({(node.path, "<".join(["", *node.style]).encode()): 0 for node in outline.nodes})
                 for block in outline.blocks:
                     lengths[outline.nodes[block.node].path, _template_of(block.text)] += len(block.text)
                 rows += [(path, xxhash.xxh3_64_intdigest(text), length) for (path, text), length in lengths.items()]
@@ -112,10 +109,11 @@ def _features(pages: DataFrame) -> DataFrame:
     return pages.select("page", "host", "html").mapInArrow(describe, schema).distinct()
 
 
-def _template_of(text: str) -> str:
-    """A line of wording counts as the same whatever date or counter is filled in. Bare numbers are content."""
-    wording = _NUMBER.sub("", text) if len(text) < 200 else text
-    return ">" + (wording if 2 * len(wording) > len(text) else text)
+def _template_of(text: str) -> bytes:
+    """A wording counts as the same whatever date or counter is filled in. Bare numbers are content."""
+    written = text.encode()
+    wording = written.translate(None, b"0123456789")
+    return b">" + (wording if 2 * len(wording) > len(written) else written)
 
 
 def _merge(features: DataFrame, pruning: Pruning) -> DataFrame:
