@@ -57,9 +57,11 @@ class Schedule:
         Gives, for each piece in order, its run, its length and its place among all tokens sent.
         """
         quanta = self.quanta[queues]
-        run, rounds = _ranges(
-            ((firsts + 1) * CREDITS_PER_TOKEN - 1) // quanta, ((firsts + lengths) * CREDITS_PER_TOKEN - 1) // quanta
-        )
+        ends = np.stack([firsts, firsts + lengths - 1])
+        # A queue with less than a token a round sends nothing in most rounds, so its tokens are counted off instead.
+        is_slow = quanta < CREDITS_PER_TOKEN
+        run, steps = _ranges(*np.where(is_slow, ends, _round_of(ends, quanta)))
+        rounds = np.where(is_slow[run], _round_of(steps, quanta[run]), steps)
         starts = np.maximum(rounds * quanta[run] // CREDITS_PER_TOKEN, firsts[run])
         sizes = np.minimum((rounds + 1) * quanta[run] // CREDITS_PER_TOKEN, (firsts + lengths)[run]) - starts
         own = queues[run]
@@ -181,6 +183,11 @@ def _queue_places(tokenized: DataFrame, sources: list[str], seed: int) -> DataFr
     return rows.join(blocks, ["queue", "block"]).select("row", "queue", (F.col("ahead") + within).alias("place"))
 
 
+def _round_of(places: np.ndarray, quanta: np.ndarray) -> np.ndarray:
+    """The round, from 0, in which the token at a place of its queue is sent."""
+    return ((places + 1) * CREDITS_PER_TOKEN - 1) // quanta
+
+
 def _ranges(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every number of each inclusive range, after the position of its range."""
     owners = np.repeat(np.arange(len(firsts)), lasts - firsts + 1)
