@@ -38,8 +38,9 @@ _IMPLIED_ENDS = {
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog disqus footer menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply search share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
+    contentinfo cookie cookies crumbs dialog discussion disqus foot footer gdpr menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply search share sharing side sidebar signup social
+    sponsor sponsored subscribe teaser toolbar topbar widget""".split()
 )
 
 _MARKUP = re.compile(
@@ -85,7 +86,7 @@ class Outline:
         self.blocks: list[Block] = []
         self._numbers, self._unnamed, self._depths = {}, Counter(), Counter()
         self._open, self._node, self._hidden = [], 0, 0
-        self._parts, self._link_length = [], 0
+        self._parts, self._link_length, self._is_after_break = [], 0, False
 
         position = 0
         while token := _MARKUP.search(markup, position):
@@ -105,9 +106,17 @@ class Outline:
     def _text(self, raw: str) -> None:
         if not self._hidden:
             self._parts.append(text := html.unescape(raw))
+            self._is_after_break &= text.isspace()
             if self._depths["a"]:
                 self._link_length += len(text.strip())
 
+    def _line_break(self) -> None:
+        """One break is white space, and a second in a row ends the block."""
+        if self._is_after_break:
+            self._end_block()
+        self._parts.append(" ")
+        self._is_after_break = True
+
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
@@ -127,7 +136,8 @@ class Outline:
             if not self._hidden and style[-1:] != [element.label]:
                 style.append(element.label)
         if element.tag in _VOID or is_self_closing and not element.is_block and element.tag != "a":
-            self._text(" " if element.tag == "br" else "")
+            if element.tag == "br" and not self._hidden:
+                self._line_break()
             return
         enclosing_block = element.tag if element.is_block else self._open[-1][2] if self._open else ""
         self._open.append((element, self._node, enclosing_block))

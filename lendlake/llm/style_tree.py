@@ -23,6 +23,9 @@ from lendlake.llm.site_quality import host_and_path
 from lendlake.llm.text import chunks, offsets_of
 from lendlake.operators.joins import lookup
 
+# Without a class, these containers hold a part of an article rather than all of it.
+_PARTS_OF_TEXT = ("section", "ul", "ol", "dl")
+
 
 @dataclass(frozen=True)
 class Pruning:
@@ -33,6 +36,8 @@ class Pruning:
     min_importance: float = 0.25
     # A branch with this share of a node's important text makes its siblings unimportant.
     dominant_share: float = 2 / 3
+    # The same for the branch with the page's headline, which thereby outweighs a longer thread of comments.
+    headline_share: float = 1 / 4
     # Whether to believe tags, roles and class names such as "article", "nav" and "comments". They tell what repetition
     # cannot: on a host with few pages, and where adverts or comments differ on every page.
     trust_markup: bool = True
@@ -174,24 +179,29 @@ def _main_branch(outline: Outline, own: list[float], headlines: list[int], claim
     """Go down from the root as long as one branch dominates and the node is not itself a part of the article."""
     weights = _branch_sums(outline, own)
     claimed = _branch_sums(outline, [weight * (claim in ("article", "main")) for weight, claim in zip(weights, claims)])
+    titled = _branch_sums(outline, [count * bool(weight) for count, weight in zip(headlines, own)])
     children = [[] for _ in own]
     for number, node in enumerate(outline.nodes[1:], 1):
         children[node.parent].append(number)
+
+    def dominant_child(parent: int) -> int | None:
+        claimed_below = sum(claimed[child] for child in children[parent])
+        if claims[parent] == "article" or own[parent] and (not claimed_below or headlines[parent] and claims[parent]):
+            return None
+        if claimed_below:
+            return next((c for c in children[parent] if claimed[c] >= pruning.dominant_share * claimed_below), None)
+        for child in sorted(children[parent], key=lambda child: -titled[child]):
+            has_the_headline = titled[child] == titled[parent] > 0
+            share = pruning.headline_share if has_the_headline else pruning.dominant_share
+            if weights[child] >= share * weights[
+                parent
+            ] > 0 and outline.nodes[child].element.label not in _PARTS_OF_TEXT:
+                return child
+        return None
+
     top = 0
-    while children[top] and claims[top] != "article":
-        if any(claimed[child] for child in children[top]) and not (own[top] and headlines[top] and claims[top]):
-            measure, total = claimed, sum(claimed[child] for child in children[top])
-        elif own[top]:
-            break
-        else:
-            measure, total = weights, weights[top]
-        heaviest = max(children[top], key=measure.__getitem__)
-        is_one_of_several = outline.nodes[heaviest].element.label in (
-            "section", "ul", "ol", "dl"
-        ) and measure is weights
-        if measure[heaviest] < pruning.dominant_share * total or is_one_of_several:
-            break
-        top = heaviest
+    while child := dominant_child(top):
+        top = child
     return top
 
 

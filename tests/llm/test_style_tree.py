@@ -12,6 +12,7 @@ UNMARKED = """<div class=x><div class=y>Example Gazette, issue {number}</div><di
 <div class=w><div class=v><h1>{title}</h1>{body}<div class=u>Send this to a friend today</div></div>
 <div class=t><p>{varying}</div></div><div class=s>{fixed} Visitors so far: {number}</div>"""
 TABLES = "<table><tr><td>{fixed}<td><h1>{title}</h1>{body}<tr><td><a href=/>{varying}</a></table>"
+THREAD = "<div><div class=a><h1>{title}</h1>{body}</div><div class=b><div class=c>{reply}</div></div></div>"
 SEMANTIC = """<head><title>{title}</title></head><header><h1>Gazette</h1></header><nav>{varying}</nav>
 <div id=cookieNotice>{fixed}</div><main><article><header><h1><a href=#>{title}</a></h1></header>{body}
 <div class="ad-slot">{varying}</div><form>Your name <input></form><footer>{varying}</footer></article>
@@ -30,12 +31,13 @@ def site(layout, host, numbers):
         blocks = [prose(number, 5), prose(number + 1000, 60), prose(number + 2000, 50), "Thanks for reading."]
         body = "".join(f"<p>{block}</p>" for block in blocks[1:])
         others = {"fixed": prose(0, 300), "varying": prose(number + 3000, 12), "long": prose(number + 4000, 400)}
-        html = layout.format(number=number, title=blocks[0], body=body, **others)
+        html = layout.format(number=number, title=blocks[0], body=body, reply=prose(number + 5000, 250), **others)
         yield (number, f"https://{host}/{number}", html), (number, "\n\n".join(blocks))
 
 
 def test_repetition_alone_finds_the_article(spark):
-    rows, articles = zip(*site(UNMARKED, "a.example", range(1, 9)), *site(TABLES, "b.example", range(9, 12)))
+    sites = [(UNMARKED, range(1, 9)), (TABLES, range(9, 12)), (THREAD, range(12, 15))]
+    rows, articles = zip(*(page for key, (layout, numbers) in enumerate(sites) for page in site(layout, key, numbers)))
     assert rows_of(main_text(pages(spark, rows), Pruning(trust_markup=False)), "page_id", "text") == list(articles)
 
 
@@ -67,6 +69,7 @@ def test_importance_follows_the_entropies(spark):
             "<ul><li hidden>no<li>a<span style='display: none'>no</span><li>b</ul><select><option>no</select>c",
             ["a", "b", "c"],
         ),
+        ("a<br>b<br> <br/>c", ["a b", "c"]),
         ("<p class=x>a<div>b</div>c<svg/>d<p", ["a", "b", "cd"]),
     ],
 )
