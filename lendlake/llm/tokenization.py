@@ -14,22 +14,28 @@ _REMEMBERED_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 2000
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without added special tokens.
 
-    A plain byte-level tokenizer never merges across a space that is followed by a visible character. Its texts are
-    therefore cut there, and only words that this process has not met lately are tokenized. That is about ten times
-    faster than tokenizing every text, which is what happens for any other kind of tokenizer.
+    A plain byte-level tokenizer never merges a letter with a stop after it, or anything with a space that a visible
+    character follows. Its texts are therefore cut there, and only words that this process has not met lately are
+    tokenized. That is several times faster than tokenizing every text, which is what any other kind of tokenizer gets.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        vocabulary = self._tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self._starts_word = _bytes_that_start_words(json.loads(definition))
+        added = {token.content for token in self._tokenizer.get_added_tokens_decoder().values()}
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self._token_bytes[number] = len(token.encode() if token in added else token)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +56,8 @@ class Encoder:
         is_start = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_start[spaces[self._starts_word[data[spaces + 1]]]] = is_start[text_starts] = True
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        is_start[stops[_IS_LETTER[data[stops - 1]]]] = True
         starts = np.flatnonzero(is_start).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
         return words, np.searchsorted(starts, text_starts)
@@ -60,16 +68,32 @@ class Encoder:
         among_words = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[among_words[among_words >= 0]] = np.flatnonzero(among_words >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        learnt = [self._tokenize(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learnt])
+        missing = np.flatnonzero(places < 0)
+        heads = pc.binary_slice(words.take(missing).cast(pa.binary()), 0, 2)
+        is_spaced = pc.is_in(heads, pa.array([bytes([ord(" "), byte]) for byte in np.flatnonzero(self._starts_word)]))
+        is_spaced = is_spaced.to_numpy(zero_copy_only=False)
+        learnt = [
+            tokenize(words.take(some[start : start + _WORDS_PER_CALL]))
+            for some, tokenize in ((missing[is_spaced], self._tokenize_joined), (missing[~is_spaced], self._tokenize))
+            for start in range(0, len(some), _WORDS_PER_CALL)
+        ]
+        missing = missing[np.argsort(~is_spaced, kind="stable")]
+        places[missing] = len(self._words) + np.arange(len(missing))
+        self._words = pa.concat_arrays([self._words, words.take(missing)])
+        self._ids = pa.concat_arrays([self._ids, *learnt])
         return self._ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         return lists_of(np.array(encoding.ids, self.id_type), np.bincount(encoding.word_ids, minlength=len(words)))
 
+    def _tokenize_joined(self, words: pa.Array) -> pa.ListArray:
+        """Words that begin with a space stay apart in one text, which is faster. Their bytes tell whose each id is."""
+        (encoding,) = self._tokenizer.encode_batch_fast(["".join(words.to_pylist())], add_special_tokens=False)
+        ids = np.array(encoding.ids, self.id_type)
+        starts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(words).to_numpy()))
+        return lists_of(ids, np.diff(starts))
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
@@ -85,8 +109,9 @@ def _bytes_that_start_words(definition: dict) -> np.ndarray | None:
     """By byte, whether a space before it is surely a token boundary; None if the tokenizer gives no such promise."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    spans_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
-    if not is_plain or spans_spaces or definition["normalizer"]:
+    spans_cuts = any(token["lstrip"] or token["rstrip"] or set(" .,") & set(token["content"]) for token in added)
+    has_affixes = any(definition["model"].get(affix) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
+    if not is_plain or spans_cuts or has_affixes or definition["normalizer"]:
         return None
     starts_word = np.arange(256) > ord(" ")
     starts_word[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
