@@ -30,6 +30,9 @@ from lendlake.operators.joins import lookup
 _SCREEN_MARGIN = 1.4
 _SHINGLES_PER_SLOT = 1024
 
+# Rows of a tile, each with the rows that it links to and their similarities.
+_Matches = Iterator[tuple[int, np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -66,10 +69,8 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     """Of each group of ``components``, one row with all its columns: the smallest id, null ids last, ties by hash."""
     is_first = F.col("doc") == F.col("first_doc")
     in_groups = _grouped(docs, similarity).where(F.col("component_size") > 1)
-    fates = in_groups.groupBy("doc", is_first.alias("is_first")).count().where(
-        ~F.col("is_first") | (F.col("count") > 1)
-    )
-    fates = stored(fates.drop("count"))
+    fates = in_groups.groupBy("doc", is_first.alias("is_first")).count()
+    fates = stored(fates.where(~F.col("is_first") | (F.col("count") > 1)).drop("count"))
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     untouched = rows.join(broadcast_if_small(fates), "doc", "left_anti")
     if fates.where("is_first").isEmpty():
@@ -87,11 +88,11 @@ def links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataF
     """
     with Workspace() as work:
         rows, sets, members = _prepare(docs, similarity, work)
-        pairs = _join_tiles(_all_blocks(members.withColumn("probes", F.lit(True)), similarity), similarity, _every_link)
-        names = sets.select("set_id", "first_id")
-        pairs = lookup(
-            lookup(pairs.distinct(), names.toDF("node", "one"), ["node"]), names.toDF("other", "two"), ["other"]
-        )
+        tiles = _all_blocks(members, F.col("indexed"), F.lit(True), similarity)
+        pairs = _join_tiles(tiles, similarity, _every_link)
+        pairs = pairs.select(F.least("node", "other"), F.greatest("node", "other"), "jaccard").distinct()
+        pairs, names = pairs.toDF("node", "other", "jaccard"), sets.select("set_id", "first_id")
+        pairs = lookup(lookup(pairs, names.toDF("node", "one"), ["node"]), names.toDF("other", "two"), ["other"])
         ends = F.sort_array(F.array("one", "two"))
         copies = lookup(rows, sets, ["fingerprint"], "inner")
         return (
@@ -109,9 +110,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
             F.min("rank")["doc"].alias("first_doc"),
             F.sum("copies").alias("component_size"),
         )
-        per_set = lookup(
-            sets.select("fingerprint", "label"), groups.where(F.col("component_size") > 1), ["label"], "inner"
-        )
+        groups = groups.where(F.col("component_size") > 1)
+        per_set = lookup(sets.select("fingerprint", "label"), groups, ["label"], "inner")
         grouped = lookup(rows, per_set, ["fingerprint"]).fillna(1, ["component_size"])
         named = F.coalesce("component_id", "doc.doc_id").alias("component_id")
         return stored(grouped.select("doc", "n_shingles", named, "component_size", "first_doc"))
@@ -192,22 +192,34 @@ def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set, as its shared ``shingles`` with their ``frequencies``, once for every ``bucket`` of its prefix."""
+    """Each set, as its shared ``shingles`` with their ``frequencies``, once for every ``bucket`` of its prefix.
+
+    The smaller of two similar sets must share more of itself, so it meets the other within a shorter prefix. Only
+    there is a set ``indexed``. Sets that merely share a long passage are thus never compared with each other.
+    """
     held = sets.select("set_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("set_id").alias("bucket"))
     held = lookup(held, shared.where(F.col("frequency") > 1), ["shingle"], "inner")
     ordered = held.groupBy("set_id", "size").agg(
         F.sort_array(F.collect_list(F.struct("frequency", "shingle", "bucket"))).alias("tokens")
     )
-    prefix_length = (F.size("tokens") - F.ceil(F.col("size") * similarity.percent / 100) + 1).cast("int")
-    return ordered.where(prefix_length > 0).select(
+
+    def buckets_of_prefix(least_overlap: Column) -> Column:
+        length = F.greatest(F.size("tokens") - F.ceil(least_overlap) + 1, F.lit(0))
+        return F.array_distinct(F.slice("tokens.bucket", 1, length.cast("int")))
+
+    scaled_size = F.col("size") * similarity.percent
+    ordered = ordered.select(
         "set_id",
         "size",
         F.ceil(F.size("tokens") / _SHINGLES_PER_SLOT).alias("slots"),
         F.col("tokens.shingle").alias("shingles"),
         F.col("tokens.frequency").alias("frequencies"),
-        F.explode(F.array_distinct(F.slice("tokens.bucket", 1, prefix_length))).alias("bucket"),
+        F.size(buckets_of_prefix(2 * scaled_size / (100 + similarity.percent))).alias("indexed"),
+        buckets_of_prefix(scaled_size / 100).alias("buckets"),
     )
+    members = ordered.select("*", F.posexplode("buckets").alias("rank", "bucket"))
+    return members.withColumn("indexed", F.col("rank") < F.col("indexed")).drop("buckets", "rank")
 
 
 def _connect(members: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -216,9 +228,12 @@ def _connect(members: DataFrame, similarity: Similarity, work: Workspace) -> Dat
     Blocks first meet only their neighbours in the bucket. That connects nearly all of a large group. Any link that is
     still missing has an end outside its bucket's largest component, so only those sets then meet all blocks.
     """
-    sizes = work.store(_block_counts(members, similarity).where(F.col("sets") > 1).drop("sets"))
-    block = _block(F.col("blocks"))
-    tiles = lookup(members, sizes, ["bucket"], "inner").withColumns({"stored": F.lit(True), "probes": F.lit(True)})
+    sizes = members.groupBy("bucket").agg(
+        _blocks_for(F.lit(True), similarity).alias("blocks"), (F.bool_or("indexed") & (F.count("*") > 1)).alias("meets")
+    )
+    sizes = work.store(sizes.where("meets").drop("meets"))
+    block, indexed = _block(F.col("blocks")), F.col("indexed")
+    tiles = lookup(members, sizes, ["bucket"], "inner").withColumns({"stored": indexed, "probes": F.lit(True)})
     tiles = tiles.withColumn("tile", F.explode(F.array_distinct(F.array(block, F.greatest(block - 1, F.lit(0))))))
     labels = connected_components(_join_tiles(tiles, similarity, _spanning_links))
 
@@ -226,11 +241,13 @@ def _connect(members: DataFrame, similarity: Similarity, work: Workspace) -> Dat
     if unfinished.isEmpty():
         return labels
     crowded = work.store(_labelled(lookup(members, unfinished, ["bucket"], "inner"), labels))
-    largest = crowded.groupBy("bucket", "label").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "label")).alias("most")
-    )
-    crowded = lookup(crowded, largest, ["bucket"]).withColumn("probes", F.col("label") != F.col("most.label"))
-    late = work.store(_join_tiles(_all_blocks(work.store(crowded), similarity), similarity, _spanning_links))
+    shares = crowded.groupBy("bucket", "label").count()
+    largest = shares.groupBy("bucket").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
+    crowded, is_outside = work.store(lookup(crowded, largest, ["bucket"])), F.col("label") != F.col("largest")
+    # Either end of a missing link may be the indexed one. Negative numbers keep the tiles of the second case apart.
+    outward = _all_blocks(crowded, indexed & is_outside, ~is_outside, similarity).withColumn("tile", -1 - F.col("tile"))
+    tiles = _all_blocks(crowded, indexed, is_outside, similarity).unionByName(outward)
+    late = work.store(_join_tiles(tiles, similarity, _spanning_links))
     return labels if late.isEmpty() else connected_components(late.select("node", "other").union(labels))
 
 
@@ -239,30 +256,26 @@ def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("label", "set_id"))
 
 
-def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    blocks = F.ceil(F.sum("slots") / similarity.block_sets)
-    return members.groupBy("bucket").agg(blocks.alias("blocks"), F.count("*").alias("sets"))
+def _blocks_for(takes_part: Column, similarity: Similarity) -> Column:
+    """Aggregate: how many blocks the sets that take part fill."""
+    return F.ceil(F.sum(F.when(takes_part, F.col("slots"))) / similarity.block_sets)
 
 
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "set_id"), blocks)
 
 
-def _all_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each block of a bucket's ``probes`` meets each block of all its sets."""
-    across = _block_counts(members.where("probes"), similarity).select("bucket", F.col("blocks").alias("across"))
-    sized = lookup(members, _block_counts(members, similarity).join(across, "bucket"), ["bucket"], "inner")
-    down, across = F.col("blocks"), F.col("across")
-    stored_in = F.sequence(_block(down) * across, (_block(down) + 1) * across - 1)
-    probes_in = F.sequence(_block(across), down * across - 1, across)
-    as_stored = sized.withColumns({"stored": F.lit(True), "probes": F.lit(False)}).withColumn(
-        "tile", F.explode(stored_in)
+def _all_blocks(members: DataFrame, is_stored: Column, probes: Column, similarity: Similarity) -> DataFrame:
+    """Tiles in which each block of a bucket's stored sets meets each block of its probes."""
+    grids = members.groupBy("bucket").agg(
+        _blocks_for(is_stored, similarity).alias("down"), _blocks_for(probes, similarity).alias("across")
     )
-    as_probes = sized.where("probes").withColumn("stored", F.lit(False)).withColumn("tile", F.explode(probes_in))
-    return as_stored.unionByName(as_probes)
-
-
-_Matches = Iterator[tuple[int, np.ndarray, np.ndarray]]
+    sized, down, across = lookup(members, grids.dropna(), ["bucket"], "inner"), F.col("down"), F.col("across")
+    row = F.when(is_stored, F.sequence(_block(down) * across, (_block(down) + 1) * across - 1))
+    column = F.when(probes, F.sequence(_block(across), down * across - 1, across))
+    roles = sized.select("*", F.posexplode(F.array(row, column)).alias("role", "tiles"))
+    roles = roles.withColumns({"stored": F.col("role") == 0, "probes": F.col("role") == 1})
+    return roles.withColumn("tile", F.explode("tiles"))
 
 
 def _join_tiles(
@@ -303,8 +316,8 @@ def _ranked(shingles: pa.ListArray, frequencies: pa.ListArray) -> list[np.ndarra
 
 def _every_link(ids: np.ndarray, matches: _Matches) -> _Matches:
     for one, others, jaccard in matches:
-        is_later = ids[others] > ids[one]
-        yield one, others[is_later], jaccard[is_later]
+        is_another = ids[others] != ids[one]
+        yield one, others[is_another], jaccard[is_another]
 
 
 def _spanning_links(ids: np.ndarray, matches: _Matches) -> _Matches:

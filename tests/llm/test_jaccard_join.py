@@ -2,12 +2,14 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lendlake.llm import jaccard_join
 from lendlake.llm.jaccard_join import Similarity, components, keep_one_per_group, links
 from lendlake.llm.set_trie import SetTrie
 from tests.llm.corpus import documents, lower_ascii, prose, reworded, words_of
@@ -96,5 +98,17 @@ def test_odd_rows_have_their_defined_results(spark):
     assert kept.columns == docs.columns and values_of(kept, "doc_id") == [None, 1, 2, 3, 4, 6, 8]
 
 
+def test_sets_that_only_share_a_long_passage_are_not_compared(spark):
+    docs = documents(spark, [(key, f"{prose(0, 100)} {prose(key, 24)}") for key in range(1, 50)])
+    tile_rows, join_tiles = [], jaccard_join._join_tiles
+
+    def count_and_join(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return join_tiles(tiles, *arguments)
+
+    with mock.patch.object(jaccard_join, "_join_tiles", count_and_join):
+        assert set(values_of(components(docs), "component_size")) == {1} and tile_rows == [0]
+
+
 def test_no_rows_give_no_rows(spark):
     assert components(documents(spark, [])).count() == 0
