@@ -50,34 +50,26 @@ def scan(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min
     )
     with Workspace() as work:
         described = work.store(described)
-        passages = described.select("row", F.explode("passages").alias("text")).withColumn(
-            "passage", F.unhex(F.md5("text"))
-        )
+        passages = described.select("row", F.explode("passages").alias("text"))
+        passages = passages.withColumn("passage", F.unhex(F.md5("text")))
         matches = best_templates(passages.select("passage", "text").distinct(), templates, work)
         matched = lookup(passages.drop("text"), matches.where(F.col("cosine") >= min_cosine), ["passage"], "inner")
-        best = matched.groupBy("row").agg(
-            F.min(_finding(F.col("license"), F.col("cosine"), F.col("wording"))).alias("own")
-        )
-        unrecognised = F.when(
-            F.col("is_license_file"), _finding(F.lit(UNRECOGNISED), F.lit(None).cast("double"), F.lit(0.0))
-        )
-        judged = described.drop("passages").join(best, "row", "left")
-        judged = stored(
-            judged.withColumn("own", F.coalesce("own", unrecognised).withField("license_path", F.col("path")))
-        )
+        best = matched.groupBy("row").agg(F.min(_finding(*map(F.col, ("license", "cosine", "wording")))).alias("own"))
+        unrecognised = _finding(F.lit(UNRECOGNISED), F.lit(None).cast("double"), F.lit(0.0))
+        own = F.coalesce("own", F.when(F.col("is_license_file"), unrecognised)).withField("license_path", F.col("path"))
+        judged = stored(described.drop("passages").join(best, "row", "left").withColumn("own", own))
 
-    origin = F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited")
+    origin = F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited").alias("origin")
     resolved = lookup(judged, _inherited(judged), ["folder"]).withColumn("found", F.coalesce("own", "inherited"))
-    return resolved.select(
-        "doc_id", "path", "found.license", origin.alias("origin"), "found.license_path", "found.cosine"
-    )
+    return resolved.select("doc_id", "path", "found.license", origin, "found.license_path", "found.cosine")
 
 
 def best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], work: Workspace) -> DataFrame:
     """For each ``passage`` whose ``text`` shares a term with a template: the nearest one's ``license`` and ``cosine``.
 
     A term weighs ``1 + ln(count)`` times ``ln((1 + licences) / licences that use it)``, so the phrases of all notices
-    weigh next to nothing. A term of no template weighs like one of a single licence. ``wording`` is the dot product.
+    weigh next to nothing. A term of no template weighs like one of a single licence. ``wording`` is the dot product,
+    much reduced for a loose match, so that a licence's own title beats a longer passage that mentions another licence.
     """
     spark = passages.sparkSession
     names, texts = ([template[field] for template in templates] for field in (0, 1))
@@ -101,16 +93,14 @@ def best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], wo
     weight = F.col("frequency") * F.coalesce("rarity", rarity(F.lit(1)))
     vectors = work.store(vectors.select("passage", "term", weight.alias("weight")))
     norms = vectors.groupBy("passage").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
-    products = vectors.join(broadcast_if_small(postings), "term").groupBy(
-        "passage", "template", "license", "template_norm"
-    )
+    products = vectors.join(broadcast_if_small(postings), "term")
+    products = products.groupBy("passage", "template", "license", "template_norm")
     products = products.agg(F.sum(F.col("weight") * F.col("known")).alias("product")).join(norms, "passage")
     # Rounding keeps the order of additions from deciding a tie.
     cosine = F.round(F.col("product") / (F.col("norm") * F.col("template_norm")), 9).alias("cosine")
-    nearest = F.min(F.struct(-cosine, "license", F.round("product", 6).alias("wording"), cosine))
-    return products.groupBy("passage").agg(nearest.alias("best")).select(
-        "passage", "best.license", "best.cosine", "best.wording"
-    )
+    nearest = F.min(F.struct(-cosine, "license", F.round(F.col("product") * cosine**4, 6).alias("wording"), cosine))
+    best = products.groupBy("passage").agg(nearest.alias("best"))
+    return best.select("passage", "best.license", "best.cosine", "best.wording")
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
