@@ -130,9 +130,8 @@ def _cues(frequencies: DataFrame, fault: str) -> list[str]:
     if rate in (None, 0, 1):
         return []
     significance = F.try_divide(faulty - rate * labelled, F.sqrt(labelled * rate * (1 - rate)))
-    telling = (faulty >= _FEWEST_CUE_DOCUMENTS) & (faulty >= (1 + rate) / 2 * labelled) & (
-        significance >= _CUE_SIGNIFICANCE
-    )
+    telling = (faulty >= _FEWEST_CUE_DOCUMENTS) & (faulty >= (1 + rate) / 2 * labelled)
+    telling &= significance >= _CUE_SIGNIFICANCE
     ranked = frequencies.where(telling).select("word", significance.alias("significance"))
     top = ranked.orderBy(F.desc("significance"), "word").limit(_MOST_CUES).collect()
     # Among very many words, and in a group of near copies, some pass by luck; true cues stand far above those.

@@ -9,7 +9,6 @@ import unicodedata
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -156,9 +155,7 @@ def find_mentions(texts: pa.Array) -> list[list[Mention]]:
     found = [[] for _ in range(len(texts))]
 
     def suspects(clue: str) -> Iterator[tuple[int, str]]:
-        for row in np.flatnonzero(
-            pc.match_substring_regex(texts, clue).fill_null(False).to_numpy(zero_copy_only=False)
-        ):
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, clue)).to_pylist():
             yield row, texts[row].as_py()
 
     for kind, clue, pattern, value_of in _DETECTORS:

@@ -193,9 +193,8 @@ def _main_branch(outline: Outline, own: list[float], headlines: list[int], claim
         for child in sorted(children[parent], key=lambda child: -titled[child]):
             has_the_headline = titled[child] == titled[parent] > 0
             share = pruning.headline_share if has_the_headline else pruning.dominant_share
-            if weights[child] >= share * weights[
-                parent
-            ] > 0 and outline.nodes[child].element.label not in _PARTS_OF_TEXT:
+            is_whole = outline.nodes[child].element.label not in _PARTS_OF_TEXT
+            if is_whole and weights[child] >= share * weights[parent] > 0:
                 return child
         return None
 
