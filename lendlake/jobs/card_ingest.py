@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.calendar import clock, floor_div
+from lendlake.functions.calendar import clock
 from lendlake.jobs.ledger import unhandled_files
 from lendlake.operators.cards import changes, raw
 from lendlake.operators.cards.reports import approval_summary
 from lendlake.operators.merge import unknown_to
+from lendlake.operators.ranking import top_per_key
 from lendlake.sources.landing import list_files
 from lendlake.sources.parallelism import spread, unpack_files
 from lendlake.sources.scratch import materialized, persisted
@@ -46,19 +47,21 @@ def load_in_pages(
         files = _staged_files(warehouse, stage)
         files = files.where(F.col("modified_at") < clock(before)) if before else files
         _note_rows_of_other_writers(staging, history)
-        if not history.version:
-            return files
-        known = history.read()
-        is_unchanged = (known.size_bytes == files.size_bytes) & (known.modified_at == files.modified_at)
-        is_settled = (known.file_name == files.file_name) & ((known.status != raw.BAD_FILE) | is_unchanged)
-        return files.join(known, is_settled, "left_anti")
+        if history.version:
+            known = history.read()
+            is_unchanged = (known.size_bytes == files.size_bytes) & (known.modified_at == files.modified_at)
+            is_settled = (known.file_name == files.file_name) & ((known.status != raw.BAD_FILE) | is_unchanged)
+            files = files.join(known, is_settled, "left_anti")
+        return top_per_key(files, ["file_name"], [F.asc("modified_at"), F.asc("path")], 1).drop("place")
 
     for page, mark in unhandled_files(warehouse, "card_stage", new_files, history, page_size):
-        loaded_at, files = clock(now), _numbered(page, _latest(history, "file_number"))
+        loaded_at, first = clock(now), history.properties.get("last_file_number", 0) + 1
+        files = page.append_column("file_number", pa.array(range(first, first + len(page))))
         with persisted(unpack_files(warehouse.spark, files, raw.checked_elements)) as elements:
             staging.append(raw.accepted_elements(elements, loaded_at), mark)
             warehouse["card_rejects"].append(raw.rejected_elements(elements, loaded_at), mark)
-            history.append(raw.file_outcomes(elements).withColumn("staging_version", F.lit(staging.version)), mark)
+            progress = {"last_file_number": first + len(page) - 1, "staging_version": staging.version}
+            history.append(raw.file_outcomes(elements), mark, **progress)
         yield loaded_at
 
 
@@ -71,31 +74,16 @@ def _staged_files(warehouse: Warehouse, stage: str) -> DataFrame:
     return timed.withColumn("modified_at", F.coalesce("arrived_at", "modified_at")).drop("arrived_at")
 
 
-def _numbered(page: pa.Table, last_number: int) -> pa.Table:
-    """The first file of each name, with a ``file_number`` that goes on from the last one given."""
-    files = page.filter(~page["file_name"].to_pandas().duplicated().to_numpy())
-    return files.append_column("file_number", pa.array(range(last_number + 1, last_number + 1 + len(files))))
-
-
-def _latest(history: Table, column: str) -> int:
-    """The greatest value so far of a column that never falls, which the latest entries have."""
-    return history.appended_after(history.version - 1).agg(F.max(column)).first()[0] or 0 if history.version else 0
-
-
 def _note_rows_of_other_writers(staging: Table, history: Table) -> None:
     """Enter the files of adopted or otherwise added rows in the history, so that no load has to scan staging again."""
-    noted = max(_latest(history, "staging_version"), history.last_batch("other writers"))
-    if staging.version > noted:
-        rows = staging.appended_after(noted) if noted else staging.read()
-        if not rows.isEmpty():
-            number = F.greatest(
-                floor_div(F.max("row_id"), raw.ROW_IDS_PER_FILE), F.lit(_latest(history, "file_number"))
-            )
-            files = rows.groupBy(F.col("source_file").alias("file_name"))
-            files = files.agg(
-                number.alias("file_number"), F.count("*").alias("rows_loaded"), F.lit("LOADED").alias("status")
-            )
-            history.append(files, Mark("other writers", staging.version))
+    noted, version = history.properties.get("staging_version", 0), staging.version
+    if version == noted:
+        return
+    rows = staging.appended_after(noted, until=version) if noted else staging.read(version)
+    in_use = (rows.agg(F.max("row_id")).first()[0] or 0) // raw.ROW_IDS_PER_FILE
+    last_number = max(history.properties.get("last_file_number", 0), in_use)
+    files = rows.groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("rows_loaded"))
+    history.append(files.withColumn("status", F.lit("LOADED")), last_file_number=last_number, staging_version=version)
 
 
 def files_to_approvals(warehouse: Warehouse, stage: str, now: datetime | None = None) -> DataFrame:

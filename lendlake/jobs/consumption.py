@@ -35,14 +35,14 @@ def consuming(warehouse: Warehouse, files: DataFrame, mark: Mark, now: datetime)
     _record_claim(warehouse)
     claim = warehouse[_CLAIM]
     claimed = files.withColumns({"consumed_at": F.lit(now), "consumed_by": F.lit(mark.writer)})
-    claim.replace(claimed, properties={"writer": mark.writer, "batch": str(mark.batch)})
+    claim.replace(claimed, **mark._asdict())
     yield claim.read()
     _record_claim(warehouse)
 
 
 def _record_claim(warehouse: Warehouse) -> None:
     claim = warehouse[_CLAIM]
-    if awaited := claim.properties:
-        mark = Mark(awaited["writer"], int(awaited["batch"]))
+    if claim.properties:
+        mark = Mark(**claim.properties)
         if warehouse["card_transactions"].has(mark) and not warehouse["consumed_files"].has(mark):
             warehouse["consumed_files"].append(claim.read(), mark)

@@ -14,7 +14,7 @@ from lendlake.operators.credit import validation
 from lendlake.operators.joins import with_match
 from lendlake.operators.ranking import one_per_key
 from lendlake.schemas import CREDIT_COLUMNS
-from lendlake.sources.credit_feed import read_lines
+from lendlake.sources.credit_feed import read_lines, read_page
 from lendlake.sources.credit_stage import BATCH_SIZE, read_layouts, with_layouts, write_batches
 from lendlake.sources.filesystem import FileSystem
 from lendlake.sources.landing import list_files
@@ -50,7 +50,7 @@ def stage_feed(warehouse: Warehouse, feed: str, stage: str, batch_size: int = BA
     files.make_folder(stage)
     for page, mark in unhandled_files(warehouse, "credit_feed", partial(_new_files, feed), rejects):
         folder = f"{stage}/batches-{uuid.uuid5(uuid.NAMESPACE_URL, f'{rejects.path}#{mark.batch}')}"
-        lines = read_lines(warehouse.spark, page["path"].to_pylist())
+        lines = read_page(warehouse.spark, page)
         with persisted(validation.check_lines(lines, strict=False)) as checked:
             if not files.exists(folder):
                 hidden = f"{stage}/_pending-{uuid.uuid4()}"
@@ -62,8 +62,7 @@ def stage_feed(warehouse: Warehouse, feed: str, stage: str, batch_size: int = BA
 
 
 def _new_files(folder: str, ledger: Table) -> DataFrame:
-    """By Hadoop's convention, a name that begins with ``_`` or ``.`` is a credit file that is still being written."""
-    return not_entered(list_files(ledger.spark, folder).where(~F.col("file_name").rlike("^[_.]")), ledger)
+    return not_entered(list_files(ledger.spark, folder), ledger)
 
 
 def load_stage(
@@ -96,9 +95,8 @@ def load_stage(
             broken = listed.where(~F.col("is_readable")).select("source_file", F.lit(UNREADABLE_FILE).alias("reason"))
             rejects.append(validation.rejected(checked).unionByName(broken, allowMissingColumns=True), mark)
 
-    for page, mark in unhandled_files(
-        warehouse, f"{table}_stage", partial(_new_files, stage), rejects, max_files_per_batch
-    ):
+    new_files = partial(_new_files, stage)
+    for page, mark in unhandled_files(warehouse, f"{table}_stage", new_files, rejects, max_files_per_batch):
         try:
             load(page, mark, read_through=False)
         except Py4JJavaError as error:

@@ -38,9 +38,8 @@ def rotate_key(warehouse: Warehouse, old_key: bytes, new_key: bytes) -> None:
 def read_decrypted(warehouse: Warehouse, key: bytes) -> DataFrame:
     """Read ``encrypted_transactions`` with its card numbers. A wrong key or an altered value fails the read."""
     number = F.aes_decrypt("card_cipher", _checked(key)).cast("string")
-    return warehouse[ENCRYPTED_TABLE].read().withColumn("card_number", number).select(
-        *TRANSACTIONS.names, "card_cipher"
-    )
+    rows = warehouse[ENCRYPTED_TABLE].read().withColumn("card_number", number)
+    return rows.select(*TRANSACTIONS.names, "card_cipher")
 
 
 def _checked(key: bytes) -> Column:

@@ -23,22 +23,24 @@ def compact(warehouse: Warehouse, table: str, file_megabytes: int = 128) -> None
     ``card_transactions`` is laid out by month, so that later deletes and updates rewrite only the months they touch.
     """
     target = file_megabytes * _MEGABYTE
-    if table == "card_transactions":
-        month = F.regexp_extract("_folder", "/part=([^/]+)$", 1).alias("month")
 
-        def in_pieces(rows: DataFrame) -> DataFrame:
-            folders = rows.select("_folder").distinct().select("_folder", month)
-            folders = folders.withColumn("pieces", F.count("*").over(Window.partitionBy("month")))
-            return folders.where((F.col("month") == "") | (F.col("pieces") > 1))
+    def only_small_files(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("_folder").agg(F.max("_file_size").alias("size")).where(F.col("size") < target // 2)
+
+    def in_full_files(rows: DataFrame) -> DataFrame:
+        return rows.repartition(max(1, math.ceil(size_on_disk(rows) / target)))
 
-        warehouse[table].rewrite(in_pieces, lambda rows: rows, partition_by=TRANSACTION_MONTH)
+    if table == "card_transactions":
+        warehouse[table].rewrite(_not_a_whole_month, lambda rows: rows, partition_by=TRANSACTION_MONTH)
     else:
-        warehouse[table].rewrite(
-            lambda rows: rows.groupBy("_folder").agg(F.max("_file_size").alias("size")).where(
-                F.col("size") < target // 2
-            ),
-            lambda rows: rows.repartition(max(1, math.ceil(size_on_disk(rows) / target))),
-        )
+        warehouse[table].rewrite(only_small_files, in_full_files)
+
+
+def _not_a_whole_month(rows: DataFrame) -> DataFrame:
+    """The folders that mix months, or that share their month with another."""
+    folders = rows.select("_folder").distinct().withColumn("month", F.regexp_extract("_folder", "/part=([^/]+)$", 1))
+    folders = folders.withColumn("pieces", F.count("*").over(Window.partitionBy("month")))
+    return folders.where((F.col("month") == "") | (F.col("pieces") > 1))
 
 
 def superseded_files(warehouse: Warehouse, table: str) -> list[str]:

@@ -17,10 +17,11 @@ _ARRIVAL = ("modified_at", "file_name", "path")
 
 
 def unhandled_files(
-    warehouse: Warehouse, job: str, new_files: Callable[
-        [Table],
-        DataFrame,
-    ], last_output: Table, page_size: int | None = None
+    warehouse: Warehouse,
+    job: str,
+    new_files: Callable[[Table], DataFrame],
+    last_output: Table,
+    page_size: int | None = None,
 ) -> Iterator[tuple[pa.Table, Mark]]:
     """Pages of the files that the job still has to handle, in order of arrival, each with the mark for its writes.
 

@@ -29,17 +29,15 @@ def population_shift(baseline: DataFrame, feed: DataFrame) -> DataFrame:
     below = sum_before(F.col("baseline_rows"))
     ranked = scan_in_order(numbers, ["field"], ["number"], sum(size.values for size in sizes), below=below)
     decile = F.least(F.call_function("div", _BUCKETS * F.col("below"), filled), F.lit(_BUCKETS - 1))
-    bucketed = ranked.withColumn("bucket", decile.cast("string")).drop("below").unionByName(
-        values.where(F.isnull("number"))
-    )
+    bucketed = ranked.withColumn("bucket", decile.cast("string")).drop("below")
+    bucketed = bucketed.unionByName(values.where(F.isnull("number")))
     buckets = bucketed.groupBy("field", "bucket").agg(*(F.sum(side).alias(side) for side in _SIDES))
     return buckets.join(F.broadcast(_stability(buckets)), "field")
 
 
 def _value_counts(baseline: DataFrame, feed: DataFrame) -> DataFrame:
-    sides = baseline.select(*LABELS, *NUMBERS, F.lit(False).alias("is_feed")).union(
-        feed.select(*LABELS, *NUMBERS, F.lit(True))
-    )
+    sides = baseline.select(*LABELS, *NUMBERS, F.lit(False).alias("is_feed"))
+    sides = sides.union(feed.select(*LABELS, *NUMBERS, F.lit(True)))
     cells = [
         F.struct(
             F.lit(name).alias("field"),

@@ -88,9 +88,8 @@ def card_load_and_refine(
     staging = warehouse["card_staging"].read()
     pending = changes.pending_rows(staging, warehouse["consumed_files"].read())
     counts = {"staging_rows": staging.count(), "pending_rows": pending.count()}
-    return warehouse["card_transactions"].read().withColumns(
-        {name: F.lit(n).cast("long") for name, n in counts.items()}
-    )
+    columns = {name: F.lit(count).cast("long") for name, count in counts.items()}
+    return warehouse["card_transactions"].read().withColumns(columns)
 
 
 def card_chained_ingest(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -126,7 +126,6 @@ CARD_LOAD_HISTORY = _schema(
     status=StringType(),
     rows_loaded=LongType(),
     rows_rejected=LongType(),
-    staging_version=LongType(),
 )
 CONSUMED_FILES = _schema(source_file=StringType(), consumed_at=TimestampType(), consumed_by=StringType())
 TRANSACTIONS = _schema(*PAYLOAD_FIELDS, source_file=StringType(), loaded_at=TimestampType())

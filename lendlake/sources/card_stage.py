@@ -45,15 +45,14 @@ def split_arrays(files: DataFrame) -> DataFrame:
     variant parser gives up on a whole file when one element repeats a key, ``from_json`` sends amounts through doubles,
     and a damaged gzip file fails the task.
     """
-    source = "content" if "content" in files.columns else "path"
+    source, open_it = ("content", pa.BufferReader) if "content" in files.columns else ("path", open_file)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            openers = (
-                partial(pa.BufferReader if source == "content" else open_file, file.as_py()) for file in batch[source]
-            )
             elements = (
-                (number, *element) for number, opener in enumerate(openers) for element in _checked_elements(opener)
+                (number, *element)
+                for number, file in enumerate(batch[source])
+                for element in _checked_elements(partial(open_it, file.as_py()))
             )
             for rows in batched(elements, RECORDS_PER_FILE):
                 numbers, *columns = zip(*rows)

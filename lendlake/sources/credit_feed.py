@@ -1,7 +1,12 @@
 """The credit feed: JSON-lines files, plain or gzip, with one credit record on each line."""
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -11,10 +16,13 @@ from lendlake.operators.joins import lookup
 from lendlake.operators.ordered import scan_in_order, sum_before
 from lendlake.schemas import CREDIT_COLUMNS, CREDIT_FIELDS
 from lendlake.sources.filesystem import literal, scanned_file_name
+from lendlake.sources.landing import HIDDEN_PREFIXES, list_files, open_file
 from lendlake.sources.parallelism import share_out_large_files, small_files_session
 from lendlake.sources.scratch import materialize
 
 _RECORD = StructType([StructField(field.path, field.data_type) for field in CREDIT_FIELDS])
+_SPLIT = "struct<modified_at: timestamp, path: string, start: bigint>"
+_LINES_PER_BATCH = 10_000
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -24,23 +32,60 @@ def read_lines(spark: SparkSession, paths: Sequence[str], with_ids: bool = False
     ``with_ids`` adds a ``line_id`` that counts through the files in the order in which they landed. It costs a
     copy, and only the jobs in which a later line overrides an earlier one need it.
     """
-    reader = small_files_session(spark).read
-    text = reader.text([literal(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
-    columns = [scanned_file_name().alias("feed_file"), F.col("value").alias("line_text")]
+    listed = reduce(DataFrame.unionByName, (list_files(spark, path) for path in paths))
+    lines = _spark_reads(spark, paths, with_ids)
+    hidden = listed.where(F.left("file_name", F.lit(1)).isin(*HIDDEN_PREFIXES))
+    if not hidden.isEmpty():
+        lines = lines.unionByName(_spark_skips(hidden))
     if not with_ids:
-        # A plain file is read in splits, a gzip file as one block.
-        sized = text.select(*columns, F.col("_metadata.file_size"), F.col("_metadata.file_name"))
-        unsplit_bytes = F.when(F.col("file_name").endswith(".gz"), F.col("file_size")).otherwise(0)
-        return share_out_large_files(sized, unsplit_bytes).select("feed_file", "line_text")
-    split = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+        return lines.drop("split")
     # Serials count through each split of a file, so only the splits need to be put in order, not their lines.
-    lines = materialize(text.select(*columns, split.alias("split"), F.monotonically_increasing_id().alias("serial")))
+    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
     splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
     splits = scan_in_order(splits, [], ["split"], before=sum_before(F.col("lines")))
     line_id = F.col("before") + F.col("serial") - F.col("first") + 1
     return lookup(lines, splits, ["split"]).select(line_id.alias("line_id"), "feed_file", "line_text")
 
 
+def read_page(spark: SparkSession, files: pa.Table) -> DataFrame:
+    """Like ``read_lines``, for files that are listed already."""
+    is_hidden = np.array([name.startswith(HIDDEN_PREFIXES) for name in files["file_name"].to_pylist()])
+    parts = [_spark_skips(spark.createDataFrame(files.filter(is_hidden)))] if is_hidden.any() else []
+    if not is_hidden.all():
+        parts.insert(0, _spark_reads(spark, files["path"].filter(~is_hidden).to_pylist(), in_order=False))
+    return reduce(DataFrame.unionByName, parts).drop("split")
+
+
+def _spark_reads(spark: SparkSession, paths: Sequence[str], in_order: bool) -> DataFrame:
+    text = small_files_session(spark).read.text(list(map(literal, paths)), lineSep="\n", recursiveFileLookup=True)
+    file = F.col("_metadata")
+    split = F.struct(file.file_modification_time, file.file_path, file.file_block_start).cast(_SPLIT).alias("split")
+    columns = [scanned_file_name().alias("feed_file"), F.col("value").alias("line_text"), split]
+    if in_order:
+        return text.select(*columns)
+    # A plain file is read in splits, a gzip file as one block.
+    sized = text.select(*columns, file.file_size.alias("file_size"), file.file_name.alias("file_name"))
+    unsplit_bytes = F.when(F.col("file_name").endswith(".gz"), F.col("file_size")).otherwise(0)
+    return share_out_large_files(sized, unsplit_bytes).drop("file_size", "file_name")
+
+
+def _spark_skips(files: DataFrame) -> DataFrame:
+    """The lines of listed files that Spark's reader passes over for their names."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, path in enumerate(batch["split"].field("path").to_pylist()):
+                with pa.input_stream(open_file(path), "gzip" if path.endswith(".gz") else None) as stream:
+                    for lines in batched(io.BufferedReader(stream), _LINES_PER_BATCH):
+                        texts = [line.removesuffix(b"\n").decode("utf-8-sig", "replace") for line in lines]
+                        yield batch.take([number] * len(texts)).append_column("line_text", pa.array(texts))
+
+    split = F.struct("modified_at", "path", F.lit(0)).cast(_SPLIT).alias("split")
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    hidden = files.select(F.col("file_name").alias("feed_file"), split).repartition(tasks)
+    return hidden.mapInArrow(read, f"feed_file string, split {_SPLIT}, line_text string")
+
+
 def write_json_lines(records: DataFrame, folder: str, compression: str = "gzip") -> None:
     """Add credit records to a folder in the feed's format: all 13 keys, explicit nulls and a nested customer."""
     keyed = records.select(*[F.col(field.column).alias(field.path) for field in CREDIT_FIELDS])

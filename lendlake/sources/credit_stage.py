@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.calendar import floor_div
 from lendlake.schemas import CREDIT_FIELDS
 from lendlake.sources.filesystem import literal, scanned_path
-from lendlake.sources.landing import open_file
+from lendlake.sources.landing import HIDDEN_PREFIXES, open_file
 from lendlake.sources.parallelism import small_files_session
 
 BATCH_SIZE = 10_000
@@ -25,6 +25,8 @@ _AS_SENT = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
+# A Parquet file ends with the length of its footer and a magic word.
+_TRAILER = 8
 _COLUMNS = [field.path.upper() for field in CREDIT_FIELDS]
 
 
@@ -55,14 +57,15 @@ def with_layouts(files: DataFrame, read_through: bool = False) -> DataFrame:
 def _layout_of(path: str, read_through: bool) -> str | None:
     """A digest of the columns, followed by the names of those that count nanoseconds."""
     try:
-        with open_file(path) as stored:
-            file = pq.ParquetFile(stored)
-            if read_through:
-                file.scan_contents()
-    except (pa.ArrowException, OSError) as error:
-        # Arrow gives damaged data no error number. A failure of the store itself must stop the load instead.
-        if getattr(error, "errno", None) and not isinstance(error, FileNotFoundError):
-            raise
+        content = _stored_bytes(path, whole=read_through)
+    except FileNotFoundError:
+        return None
+    # The bytes are read first, so that a failure of the store stops the load and is not taken for a damaged file.
+    try:
+        file = pq.ParquetFile(pa.BufferReader(content))
+        if read_through:
+            file.scan_contents()
+    except (pa.ArrowException, OSError):
         return None
     schema = file.schema_arrow
     in_nanos = [f.name for f in schema if f.name in _COLUMNS and pa.types.is_timestamp(f.type) and f.type.unit == "ns"]
@@ -70,6 +73,18 @@ def _layout_of(path: str, read_through: bool) -> str | None:
     return " ".join([hashlib.sha256(str(list(zip(schema.names, schema.types))).encode()).hexdigest(), *in_nanos])
 
 
+def _stored_bytes(path: str, whole: bool) -> bytes:
+    """A Parquet file or just its footer; nothing if it has a name that Spark's reader would pass over in silence."""
+    if path.rpartition("/")[2].startswith(HIDDEN_PREFIXES):
+        return b""
+    with open_file(path) as file:
+        size = file.size()
+        if whole or size < _TRAILER:
+            return file.read()
+        length = min(int.from_bytes(file.read_at(4, size - _TRAILER), "little") + _TRAILER, size)
+        return file.read_at(length, size - length)
+
+
 def read_layouts(spark: SparkSession, files: pa.Table) -> tuple[list[DataFrame], list[str]]:
     """Read files with their columns' exact names and types: a frame for each ``layout``, and the unreadable paths.
 

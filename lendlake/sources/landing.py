@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.sources.filesystem import FileSystem
 from lendlake.sources.scratch import ship_package
 
+HIDDEN_PREFIXES = ("_", ".")
+
 # What Hadoop, Spark and this library leave beside data files, and where they keep those that are not finished.
 _MARKER_FILE = re.compile(
     r"_SUCCESS|_(?:common_)?metadata|_(?:started|committed)_\d+|\..+\.crc|.+\._COPYING_|\.attempt-\d+"
@@ -63,11 +65,11 @@ def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def _data_files(folder: str) -> Iterator[tuple[str, str, int, int]]:
-    filesystem, place = locate(folder)
-    for entry in filesystem.get_file_info(fs.FileSelector(place, allow_not_found=True)):
-        path = f"{folder}/{entry.base_name}"
-        if entry.is_file and not _MARKER_FILE.fullmatch(entry.base_name):
-            yield entry.base_name, path, entry.size, entry.mtime_ns // 1000
-        elif entry.type == fs.FileType.Directory and not _WORK_FOLDER.fullmatch(entry.base_name):
-            yield from _data_files(path)
+def _data_files(path: str, entry: fs.FileInfo | None = None) -> Iterator[tuple[str, str, int, int]]:
+    filesystem, place = locate(path)
+    entry = entry or filesystem.get_file_info(place)
+    if entry.is_file and not _MARKER_FILE.fullmatch(entry.base_name):
+        yield entry.base_name, path, entry.size, entry.mtime_ns // 1000
+    elif entry.type == fs.FileType.Directory and not _WORK_FOLDER.fullmatch(entry.base_name):
+        for child in filesystem.get_file_info(fs.FileSelector(place, allow_not_found=True)):
+            yield from _data_files(f"{path}/{child.base_name}", child)

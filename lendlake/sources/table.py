@@ -62,12 +62,12 @@ class _Manifest:
     partition_by: str = ""
     schema: dict | None = None
     marks: dict[str, int] = field(default_factory=dict)
-    properties: dict[str, str] = field(default_factory=dict)
+    properties: dict[str, str | int] = field(default_factory=dict)
     write_id: str = ""
 
-    def followed_by(self, mark: Mark | None, **changes) -> "_Manifest":
+    def followed_by(self, mark: Mark | None, properties: dict, **changes) -> "_Manifest":
         marks = {**self.marks, mark.writer: mark.batch} if mark else self.marks
-        return replace(self, version=self.version + 1, marks=marks, **changes)
+        return replace(self, version=self.version + 1, marks=marks, properties=self.properties | properties, **changes)
 
 
 def _written_in() -> Column:
@@ -97,7 +97,7 @@ class Table:
         return self._current().version
 
     @property
-    def properties(self) -> dict[str, str]:
+    def properties(self) -> dict[str, str | int]:
         """Settings that are stored with the table, such as its masking policies."""
         return dict(self._current().properties)
 
@@ -131,21 +131,17 @@ class Table:
         start = self._manifest(since) if initial_rows else _Manifest(first=since + 1)
         if any(set("\\*?[]{}") & set(path) for path in (self.path, *self._kept(start))):
             raise ValueError(f"Spark's file source would repeat rows of {self.path}: a path has glob characters")
+        if start.overlays:
+            raise ValueError(f"fold the overlays of {self.path} before a stream starts from its rows")
         reader = (session or self.spark).readStream.schema(self._schema())
-
-        def scan(paths: Iterable[str]) -> list[DataFrame]:
-            """A file source takes one folder or glob, so paths become one glob for each place they are in."""
-            places = defaultdict(list)
-            for path in paths:
-                parent, _, name = path.rpartition("/")
-                places[parent].append(literal(name))
-            return [reader.parquet(f"{literal(parent)}/{{{','.join(names)}}}") for parent, names in places.items()]
-
         appended = reader.parquet(f"{literal(self.path)}/v*").where(_written_in() >= start.first)
-        sources = [appended, *scan([*self._kept(start), *map(self._overlay, start.overlays)])]
-        if start.overlays:
-            sources = [self._unless_replaced(rows, _written_in(), start) for rows in sources]
-        return reduce(DataFrame.unionByName, sources)
+        # A file source takes one folder or glob, so the kept paths become one glob for each place they are in.
+        places = defaultdict(list)
+        for path in self._kept(start):
+            parent, _, name = path.rpartition("/")
+            places[parent].append(literal(name))
+        kept = [reader.parquet(f"{literal(parent)}/{{{','.join(names)}}}") for parent, names in places.items()]
+        return reduce(DataFrame.unionByName, kept, appended)
 
     def adopt(self, path: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
@@ -155,16 +151,15 @@ class Table:
         schema = self._declared or self.spark.read.parquet(literal(path)).schema
         self._publish(replace(current, kept=[FileSystem(self.spark, path).qualified(path)], schema=schema.jsonValue()))
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Add the rows, all or none."""
+    def append(self, rows: DataFrame, mark: Mark | None = None, **properties: str | int) -> None:
+        """Add the rows, all or none, and set some properties with them."""
         if not self.has(mark):
-            self._publish(self._current(), rows, mark, _APPEND)
+            self._publish(self._current(), rows, mark, _APPEND, properties)
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None, properties: dict[str, str] | None = None) -> None:
+    def replace(self, rows: DataFrame, mark: Mark | None = None, **properties: str | int) -> None:
         """Make these the table's only rows, and set some properties. The rows may be computed from the table itself."""
         if not self.has(mark):
-            emptied = replace(self._current(), kept=[], schema=None, properties=self.properties | (properties or {}))
-            self._publish(emptied, rows, mark, _REWRITE)
+            self._publish(replace(self._current(), kept=[], schema=None), rows, mark, _REWRITE, properties)
 
     def overlay(self, replacements: Transformation, key: str, mark: Mark | None = None) -> None:
         """Let some rows, worked out from the table's, take the place of all that have the same ``key``.
@@ -176,10 +171,15 @@ class Table:
             return
         current = self._current()
         if current.overlays and (current.overlay_key != key or len(current.overlays) >= _MOST_OVERLAYS):
-            self.rewrite(lambda rows: rows.limit(0), lambda rows: rows)
+            self.fold()
             current = self._current()
         self._publish(replace(current, overlay_key=key), replacements(self.read(current.version)), mark, _OVERLAY)
 
+    def fold(self) -> None:
+        """Rewrite the folders whose rows overlays have replaced, so that reading needs no join any more."""
+        if self._current().overlays:
+            self.rewrite(lambda rows: rows.limit(0), lambda rows: rows)
+
     def rewrite(
         self, affected: Transformation, change: Transformation, mark: Mark | None = None, partition_by: str = ""
     ) -> None:
@@ -196,14 +196,12 @@ class Table:
         touched = self._touched(current, affected) if paths else []
         changed = change(spread(self._live(current, touched), enough_splits=2))
         kept = sorted(map(self._relative, set(paths).difference(touched)))
-        self._publish(
-            replace(current, kept=kept, partition_by=partition_by or current.partition_by), changed, mark, _REWRITE
-        )
+        base = replace(current, kept=kept, partition_by=partition_by or current.partition_by)
+        self._publish(base, changed, mark, _REWRITE)
 
     def set_property(self, key: str, value: str) -> None:
         """Store a setting with the table, leaving its rows as they are."""
-        current = self._current()
-        self._publish(replace(current, properties={**current.properties, key: value}))
+        self._publish(self._current(), properties={key: value})
 
     def superseded_files(self) -> list[str]:
         """The table's own files that only earlier versions use. Deleted and replaced values live on in them."""
@@ -306,7 +304,14 @@ class Table:
             return self.spark.read.schema(self._schema()).parquet(*patterns)
         return self.spark.range(0).select().to(self._schema().toNullable()).limit(0)
 
-    def _publish(self, base: _Manifest, rows: DataFrame | None = None, mark: Mark | None = None, how: str = "") -> None:
+    def _publish(
+        self,
+        base: _Manifest,
+        rows: DataFrame | None = None,
+        mark: Mark | None = None,
+        how: str = "",
+        properties: dict | None = None,
+    ) -> None:
         """Make the version after ``base``. A rewrite replaces all but its ``kept`` paths."""
         changes, written = {"write_id": uuid.uuid4().hex}, []
         pending, version = f"{self.path}/_pending-{changes['write_id']}", base.version + 1
@@ -320,7 +325,7 @@ class Table:
             elif how == _REWRITE:
                 folders = [self._relative(f"{self._folder(version)}/{name}") for name in written]
                 changes |= {"kept": base.kept + folders, "first": version + 1, "overlays": []}
-            while not self._claim_version(pending, base.followed_by(mark, **changes)):
+            while not self._claim_version(pending, base.followed_by(mark, properties or {}, **changes)):
                 # New rows can follow whatever another writer published; a change of existing rows cannot.
                 if how != _APPEND or self.has(mark) or self.version == base.version or not self._files.exists(pending):
                     raise ConcurrentWriteError(f"could not publish version {base.version + 1} of {self.path}")

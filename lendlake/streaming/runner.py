@@ -49,7 +49,7 @@ def run_stream(
 def watch(spark: SparkSession, cycle: Callable[[], None], every: str | None) -> StreamingQuery:
     """Run a load over a landing folder in every micro-batch of a stream, which is paced as in ``run_stream``.
 
-    Spark's file source would keep every name that it has seen in the driver's memory, skip some files and share its
+    Spark's file source would keep every name that it has seen in memory, skip some files and share its
     progress with no batch job. So the load finds its files and keeps its progress itself, in tables.
     """
     triggers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
@@ -95,6 +95,8 @@ def follow(
     start = f"{warehouse.checkpoint(name)}.start"
     files = FileSystem(warehouse.spark, start)
     if not files.exists(warehouse.checkpoint(name)):
+        if initial_rows:
+            warehouse[table].fold()
         files.write_text(start, str(warehouse[table].version))
     rows = warehouse[table].stream(int(files.read_text(start)), initial_rows, session)
     # The table's size now bounds the batches of a single run only; a standing stream may outgrow it.

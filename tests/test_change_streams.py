@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lendlake.jobs import card_maintenance, housekeeping
+from lendlake.jobs import card_maintenance, credit_ingest, housekeeping
 from lendlake.operators.cards.changes import has_pending
 from lendlake.operators.credit.customers import with_customer
 from lendlake.sources.dataset import TABLES
@@ -151,6 +151,13 @@ def test_defects_add_up_per_hour_of_ingestion(warehouse, deliver):
     assert hours == [(START, 2, 1, 1, 1, 2, 2, 1), (minute(60), 1, 0, 0, 0, 0, 0, 0)]
 
 
+def test_a_stream_starts_from_the_merged_rows_of_its_table(spark, warehouse):
+    warehouse["credit_lenient"].append(with_customer(builders.credit_records(spark, {})))
+    credit_ingest.upsert_feed(warehouse, builders.feed(spark, builders.credit_line(payment_status="Late")))
+    credit.track_customers(warehouse)
+    assert rows_of(warehouse["customer_state"].read(), "records", "latest_status") == [(1, "Late")]
+
+
 def test_a_late_credit_record_counts_but_does_not_replace_the_state(spark, warehouse):
     def arrive(*records):
         warehouse["credit_lenient"].append(with_customer(builders.credit_records(spark, *records)))

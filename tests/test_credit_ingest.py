@@ -97,7 +97,8 @@ def test_a_file_stops_at_its_first_bad_line(spark):
 
 def test_lines_are_numbered_in_order_of_landing(spark, tmp_path, any_piece_size):
     put_file(tmp_path, "z.json.gz", "1\n\n3\n4\n", minute(1))
-    put_file(tmp_path, "a.json", "5\n6\n7\n", minute(2))
+    put_file(tmp_path, "a.json", "5\n", minute(2))
+    put_file(tmp_path, "_hidden.json.gz", "6\n7", minute(3))
     lines = read_lines(spark, [str(tmp_path)], with_ids=True)
     assert rows_of(lines, "line_id", "line_text") == [(n, "" if n == 2 else str(n)) for n in range(1, 8)]
 
@@ -156,7 +157,7 @@ def test_batches_of_an_earlier_run_are_loaded_once_and_reported(spark, warehouse
 
 def test_every_loader_takes_the_last_value_of_a_repeated_key(spark, warehouse, stage, tmp_path):
     line = credit_line().replace('"city"', '"city": "Elsewhere", "city"').replace('"txid"', '"txid": "x", "txid"')
-    put_file(tmp_path / "feed", "1.json", line)
+    put_file(tmp_path / "feed", "_1.json", line)
     feed, streamed = str(tmp_path / "feed"), Warehouse(spark, tmp_path / "streamed")
     credit_ingest.insert_feed(warehouse, feed)
     credit_ingest.batch_load(warehouse, feed, str(stage))

@@ -86,9 +86,7 @@ def test_a_path_that_would_make_a_stream_repeat_rows_is_refused(table, numbers):
         table.stream(table.version)
 
 
-def test_overlays_replace_only_older_rows_until_they_are_folded(spark, warehouse):
-    table = warehouse["100%+é"]
-
+def test_overlays_replace_only_older_rows_until_they_are_folded(spark, table):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "id long, value string")
 
@@ -100,12 +98,7 @@ def test_overlays_replace_only_older_rows_until_they_are_folded(spark, warehouse
     expected = [(None, "first"), (None, "old"), (1, "appended"), (1, "first"), (2, "old"), (3, "last"), (3, "second")]
     assert rows_of(table.read()) == expected
 
-    streamed = []
-    writer = table.stream(table.version).writeStream.foreachBatch(lambda batch, _: streamed.extend(rows_of(batch)))
-    writer.trigger(availableNow=True).start(checkpointLocation=scratch_folder(spark, "test")).awaitTermination()
-    assert streamed == expected
-
-    table.rewrite(lambda rows: rows.limit(0), lambda rows: rows)
+    table.fold()
     assert rows_of(table.read()) == expected
     assert spark.read.parquet(*map(literal, map(path_of, table.read().inputFiles()))).count() == len(expected)
 
