@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 MOST_EDITS = 30
 _WIDTH = 4
+_STRIDE = 16
 _NO_CHARACTER = b"\xff" * _WIDTH
 
 
@@ -20,35 +21,40 @@ def banded_distance(one: Column, other: Column, max_edits: int) -> Column:
     """The Levenshtein distance between two ``code_points`` values, or ``max_edits + 1`` if it is larger."""
     if not 0 <= max_edits <= MOST_EDITS:
         raise ValueError(f"the band must fit in a long: max_edits must be from 0 to {MOST_EDITS}")
-    shorter = F.least(_length(one), _length(other))
+    distance = let(one, lambda one: let(other, lambda other: _between_common_ends(one, other, max_edits)))
+    return F.when(F.abs(length_of(one) - length_of(other)) > max_edits, max_edits + 1).otherwise(distance)
+
+
+def _between_common_ends(one: Column, other: Column, max_edits: int) -> Column:
+    """What two texts begin and end with alike costs no edits, so only the rest is walked."""
+    shorter = F.least(length_of(one), length_of(other))
 
     def same_from_start(skipped: Column, count: Column) -> Column:
-        return _slice(one, skipped, count) == _slice(other, skipped, count)
+        return slice_of(one, skipped, count) == slice_of(other, skipped, count)
 
     def same_from_end(skipped: Column, count: Column) -> Column:
-        ends = (_slice(text, _length(text) - skipped - count, count) for text in (one, other))
+        ends = (slice_of(text, length_of(text) - skipped - count, count) for text in (one, other))
         return next(ends) == next(ends)
 
     def between(prefix: Column, suffix: Column) -> Column:
-        rows, columns = (_slice(text, prefix, _length(text) - prefix - suffix) for text in (one, other))
-        middles = F.struct(F.concat(F.lit(_NO_CHARACTER * max_edits), rows).alias("rows"), columns.alias("columns"))
-        return _let(middles, lambda both: _walk_band(both["rows"], both["columns"], max_edits))
+        rows, columns = (slice_of(text, prefix, length_of(text) - prefix - suffix) for text in (one, other))
+        padded = F.concat(F.lit(_NO_CHARACTER * max_edits), rows)
+        return let(padded, lambda rows: let(columns, lambda columns: _walk_band(rows, columns, max_edits)))
 
-    distance = _let(
+    return let(
         _longest_run(shorter, same_from_start),
-        lambda prefix: _let(_longest_run(shorter - prefix, same_from_end), lambda suffix: between(prefix, suffix)),
+        lambda prefix: let(_longest_run(shorter - prefix, same_from_end), lambda suffix: between(prefix, suffix)),
     )
-    return F.when(F.abs(_length(one) - _length(other)) > max_edits, max_edits + 1).otherwise(distance)
 
 
 def _walk_band(padded_rows: Column, columns: Column, max_edits: int) -> Column:
     """Slide a band of ``2 * max_edits + 1`` cells down the diagonal of the distance matrix, one column a step.
 
     The band is two bit vectors: the cells that are one more, and one less, than the cell above. The distance is read
-    off the diagonal that ends in the last cell. It never falls, so the walk idles once it is too large.
+    off the diagonal that ends in the last cell. It never falls, so whole strides are skipped once it is too large.
     """
     band, above_first_row = (1 << 2 * max_edits + 1) - 1, (1 << max_edits) - 1
-    final_diagonal = _length(padded_rows) - _length(columns)
+    final_diagonal = length_of(padded_rows) - length_of(columns)
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
         return F.array(*(value.cast("long") for value in (rises, falls, distance)))
@@ -61,7 +67,7 @@ def _walk_band(padded_rows: Column, columns: Column, max_edits: int) -> Column:
 
         def matches(character: Column) -> Column:
             cells = range(2 * max_edits + 1)
-            equal = (_slice(padded_rows, column + cell, F.lit(1)) == character for cell in cells)
+            equal = (slice_of(padded_rows, column + cell, F.lit(1)) == character for cell in cells)
             return either(*(F.shiftleft(is_equal.cast("long"), cell) for cell, is_equal in zip(cells, equal)))
 
         def level_with_diagonal(equal: Column) -> Column:
@@ -75,11 +81,15 @@ def _walk_band(padded_rows: Column, columns: Column, max_edits: int) -> Column:
                 distance + 1 - F.getbit(level, final_diagonal),
             )
 
-        after = _let(_let(_let(_slice(columns, column, F.lit(1)), matches), level_with_diagonal), advance)
-        return F.when((distance > max_edits) | (column == _length(columns)), before).otherwise(after)
+        after = let(let(let(slice_of(columns, column, F.lit(1)), matches), level_with_diagonal), advance)
+        return F.when((distance > max_edits) | (column >= length_of(columns)), before).otherwise(after)
+
+    def stride(before: Column, first: Column) -> Column:
+        steps = F.sequence(first, first + _STRIDE - 1)
+        return F.when(before[2] > max_edits, before).otherwise(F.aggregate(steps, before, step))
 
     start = state(F.lit(band - above_first_row), F.lit(above_first_row), F.abs(final_diagonal - max_edits))
-    return F.aggregate(F.sequence(F.lit(0), _length(columns)), start, step)[2].cast("int")
+    return F.aggregate(F.sequence(F.lit(0), length_of(columns), F.lit(_STRIDE)), start, stride)[2].cast("int")
 
 
 def _longest_run(most: Column, is_same: Callable[[Column, Column], Column]) -> Column:
@@ -92,14 +102,16 @@ def _longest_run(most: Column, is_same: Callable[[Column, Column], Column]) -> C
     return F.aggregate(F.sequence(F.log2(most + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), extend)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a value once, however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _length(text: Column) -> Column:
+def length_of(text: Column) -> Column:
+    """The number of characters in a ``code_points`` value."""
     return F.shiftright(F.octet_length(text), 2)
 
 
-def _slice(text: Column, skipped: Column, count: Column) -> Column:
+def slice_of(text: Column, skipped: Column, count: Column) -> Column:
+    """So many characters of a ``code_points`` value, after the first ``skipped``."""
     return F.substring(text, skipped * _WIDTH + 1, count * _WIDTH)

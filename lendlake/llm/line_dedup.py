@@ -9,14 +9,15 @@ Equal lines are reduced to one first. Hashes then show which lines share a segme
 as text. The join is a semi-join, so it stops at a line's first match and never writes out pairs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.edit_distance import banded_distance, code_points
+from lendlake.llm.edit_distance import banded_distance, code_points, length_of, let, slice_of
 from lendlake.llm.frames import Workspace, broadcast_if_small, document_key, stored
-from lendlake.operators.joins import lookup
+from lendlake.operators.records import computed_once
 
 
 @dataclass(frozen=True)
@@ -60,36 +61,27 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
 
 def _repeated_places(texts: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
     """The ``doc`` and line ``number`` of every line that goes."""
-    occurrences = _lines(texts).where((F.col("length") >= matching.min_length) & F.col("line").rlike(r"\S"))
-    keyed = _with_segments(occurrences, "line", matching.max_edits)
-    is_long = F.col("length") >= matching.min_near_length
-    distinct = work.store(
-        keyed.groupBy("identity").agg(
-            F.min("place").alias("first"),
-            F.count("*").alias("copies"),
-            F.first(F.when(is_long, F.col("segments.key"))).alias("keys"),
-        )
-    )
+    lines = _identified(texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line")))
+    keys = _probes(F.col("line"), matching.max_edits, lambda key, start, width: key)
+    is_visible = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
+    keyed = lines.where((F.length("line") >= matching.min_length) & is_visible)
+    keyed = computed_once(keyed, "keys", F.when(F.length("line") >= matching.min_near_length, keys))
+    figures = F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")
+    distinct = work.store(keyed.groupBy("identity").agg(*figures))
     near = _near_an_earlier_line(_lines_that_share_a_segment(texts, distinct, matching, work), matching, work)
     copied = distinct.where(F.col("copies") > 1).select("identity", F.col("first").alias("stays"))
     verdicts = copied.join(near, "identity", "left_anti").unionByName(near, allowMissingColumns=True)
-    judged = occurrences.select("identity", "place").join(broadcast_if_small(work.store(verdicts)), "identity")
+    judged = lines.join(broadcast_if_small(work.store(verdicts)), "identity")
     return judged.where(~F.col("place").eqNullSafe(F.col("stays"))).select("place.*")
 
 
-def _lines(texts: DataFrame, *carried: str) -> DataFrame:
-    lines = texts.select("doc", *carried, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.select(
-        F.struct("doc", "number").alias("place"),
-        F.struct(F.xxhash64("line").alias("hash"), F.hash("line").alias("check")).alias("identity"),
-        "line",
-        F.length("line").alias("length"),
-        *carried,
-    )
+def _identified(lines: DataFrame) -> DataFrame:
+    identity = F.struct(F.xxhash64("line").alias("hash"), F.hash("line").alias("check"))
+    return lines.select(F.struct("doc", "number").alias("place"), identity.alias("identity"), "line")
 
 
-def _with_segments(rows: DataFrame, text: str, max_edits: int, scope: Column | None = None) -> DataFrame:
-    """Add ``segments``: the ``key``, ``start`` and ``width`` of each substring with which the text probes.
+def _probes(text: Column, max_edits: int, describe: Callable[[Column, Column, Column], Column]) -> Column:
+    """An array that describes, from its key, start and width, each substring with which the text probes.
 
     The first ``max_edits + 1`` are the text's own segments, under which it is indexed. Half of them are laid out from
     its start and half from its end, with a width that depends on its length class only. Of two near texts, some
@@ -97,93 +89,95 @@ def _with_segments(rows: DataFrame, text: str, max_edits: int, scope: Column | N
     which bounds the shifts to try. A text also probes the classes of the lengths within ``max_edits`` of its own.
     """
 
-    def probes(width: Column) -> Column:
+    def in_class(characters: Column, width: Column) -> Column:
         own, shifted = [], []
         for segment in range(max_edits + 1):
             outside = min(segment, max_edits - segment)
-            home = outside * width if outside == segment else F.col("span") - (outside + 1) * width
+            home = outside * width if outside == segment else length_of(characters) - (outside + 1) * width
             for shift in range(-outside, outside + 1):
-                start = home + shift + 1
-                key = F.xxhash64(F.lit(scope), F.lit(segment), width, F.substring(text, start, width))
-                (shifted if shift else own).append(
-                    F.struct(key.alias("key"), start.alias("start"), width.alias("width"))
-                )
+                key = F.xxhash64(F.lit(segment), slice_of(characters, home + shift, width))
+                (shifted if shift else own).append(describe(key, home + shift, width))
         return F.array(*own, *shifted)
 
-    lengths = {"width": 0, "narrower": -max_edits, "wider": max_edits}
-    rows = rows.withColumn("span", F.length(text))
-    rows = rows.withColumns({name: _segment_width(F.col("span") + more, max_edits) for name, more in lengths.items()})
-    other_classes = (
-        F.when(width != F.col("width"), probes(width)).otherwise(F.array()) for width in map(
-            F.col, ("narrower", "wider")
-        )
-    )
-    return rows.withColumn("segments", F.concat(probes(F.col("width")), *other_classes)).drop("span", *lengths)
+    def in_all_classes(characters: Column) -> Column:
+        lengths = F.array(*(length_of(characters) + more for more in (0, -max_edits, max_edits)))
+        widths = F.array_distinct(F.transform(lengths, lambda length: _segment_width(length, max_edits)))
+        return F.flatten(F.transform(widths, lambda width: in_class(characters, width)))
+
+    return let(code_points(text), in_all_classes)
 
 
 def _segment_width(length: Column, max_edits: int) -> Column:
     """The widest segments that fit, cut to four significant bits so that most lines need probe one class only."""
-    fitting = F.floor(F.greatest(length, F.lit(0)) / (max_edits + 1)).cast("int")
-    step = F.pow(2, F.floor(F.log2(F.greatest(fitting, F.lit(8)) + 0.5)) - 3).cast("int")
-    return fitting - fitting % step
+
+    def rounded(fitting: Column) -> Column:
+        dropped_bits = F.log2(F.greatest(fitting, F.lit(8)) + 0.5).cast("int") - 3
+        return fitting.bitwiseAND(F.call_function("shiftleft", F.lit(-1), dropped_bits))
+
+    return let((F.greatest(length, F.lit(0)) / (max_edits + 1)).cast("int"), rounded)
 
 
 def _lines_that_share_a_segment(
     texts: DataFrame, distinct: DataFrame, matching: LineMatching, work: Workspace
 ) -> DataFrame:
     """One entry, with its text, per distinct line and segment key under which it can meet another line."""
-    keys = distinct.select("first", F.posexplode("keys").alias("rank", "key"))
+    keys = distinct.select("first.*", F.posexplode("keys").alias("rank", "key"))
     uses = keys.groupBy("key").agg(F.count("*").alias("lines"), F.min("rank").alias("rank"))
     shared = uses.where((F.col("lines") > 1) & (F.col("rank") <= matching.max_edits)).select("key")
     shared = broadcast_if_small(work.store(shared))
-    wanted = keys.join(shared, "key", "left_semi").groupBy("first.doc").agg(
-        F.collect_set("first.number").alias("wanted")
-    )
-    lines = _lines(texts.join(broadcast_if_small(work.store(wanted)), "doc"), "wanted")
-    lines = lines.where(F.array_contains("wanted", F.col("place.number"))).drop("wanted").distinct()
-    return work.store(_entries(lines.withColumn("indexed", F.lit(True)), "line", matching).join(shared, "key"))
-
-
-def _entries(lines: DataFrame, text: str, matching: LineMatching, scope: Column | None = None) -> DataFrame:
-    carried = ("identity", "place", "line", "indexed")
-    segments = _with_segments(lines, text, matching.max_edits, scope)
-    entries = segments.select(*carried, F.posexplode("segments").alias("rank", "segment"))
+    wanted = keys.join(shared, "key", "left_semi").groupBy("doc").agg(F.collect_set("number").alias("wanted"))
+    lines = texts.join(broadcast_if_small(work.store(wanted)), "doc").withColumn("lines", F.split("text", "\n"))
+    lines = lines.withColumn("number", F.explode("wanted")).withColumn("line", F.get("lines", "number"))
+    lines = _identified(lines).distinct().withColumn("indexed", F.lit(True))
+    return work.store(_entries(lines, "line", matching).join(shared, "key"))
+
+
+def _entries(lines: DataFrame, text: str, matching: LineMatching) -> DataFrame:
+    """Each line under the ``key`` of each probe of the column ``text``. It stays ``indexed`` under its own segments."""
+
+    def probe(key: Column, start: Column, width: Column) -> Column:
+        return F.struct(key.alias("key"), start.alias("start"), width.alias("width"))
+
+    probes = F.posexplode(_probes(F.col(text), matching.max_edits, probe)).alias("rank", "probe")
+    entries = lines.select("*", probes)
     is_own = F.col("indexed") & (F.col("rank") <= matching.max_edits)
-    return entries.withColumn("indexed", is_own).select(*carried, "segment.*")
+    return entries.withColumn("indexed", is_own).select(*lines.columns, "probe.*")
 
 
 def _near_an_earlier_line(entries: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
-    """The ``identity`` of each line that is within the edit threshold of an earlier one."""
-    entries = work.store(_split_crowds(entries, matching, work))
-    sizes = entries.where("indexed").groupBy("key").agg(F.ceil(F.count("*") / matching.crowd).alias("salts"))
-    sized = lookup(entries, sizes, ["key"], "inner").withColumn("line", code_points("line"))
-    index = sized.where("indexed").select(
-        "key",
-        F.pmod("identity.hash", "salts").alias("salt"),
-        F.col("place").alias("earlier_place"),
-        F.col("line").alias("earlier_line"),
-    )
-    probes = sized.select(
-        F.col("key").alias("probe"),
-        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("probe_salt"),
-        "identity",
-        "place",
-        "line",
-    )
+    """The ``identity`` of each line that is within the edit threshold of an earlier one. Crowded keys are salted."""
+    crowded = _crowded_keys(entries, matching, work)
+    if not crowded.isEmpty():
+        entries = _split_crowds(entries, crowded, matching, work)
+        crowded = _crowded_keys(entries, matching, work)
+    salts = F.coalesce(F.ceil(F.col("lines") / matching.crowd), F.lit(1))
+    sized = entries.join(crowded, "key", "left").withColumn("line", code_points("line"))
+    index = sized.where("indexed").select("key", F.pmod("identity.hash", salts), "place", "line")
+    index = index.toDF("segment", "share", "earlier_place", "earlier_line")
+    probes = sized.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    meets = (F.col("key") == F.col("segment")) & (F.col("salt") == F.col("share"))
     is_near = banded_distance(F.col("line"), F.col("earlier_line"), matching.max_edits) <= matching.max_edits
-    meets = (F.col("probe") == F.col("key")) & (F.col("probe_salt") == F.col("salt"))
     matched = probes.join(index, meets & (F.col("earlier_place") < F.col("place")) & is_near, "left_semi")
     return work.store(matched.select("identity").distinct())
 
 
-def _split_crowds(entries: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
+def _crowded_keys(entries: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
+    sizes = entries.where("indexed").groupBy("key").agg(F.count("*").alias("lines"))
+    return broadcast_if_small(work.store(sizes.where(F.col("lines") > matching.crowd)))
+
+
+def _split_crowds(entries: DataFrame, crowded: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
     """Partition the lines under a crowded segment again, by the rest of their text.
 
     Two lines that are near by way of a common segment are just as near without it. So lines that merely begin or end
-    with the same boilerplate are never compared.
+    with the same boilerplate are never compared. Variants of one line share the rest too, and are left as they are.
     """
-    crowded = entries.where("indexed").groupBy("key").count().where(F.col("count") > matching.crowd).select("key")
-    crowded = broadcast_if_small(work.store(crowded))
-    rest = F.overlay("line", F.lit(""), "start", "width")
-    crowds = entries.join(crowded, "key").withColumn("rest", rest).drop("start", "width")
-    return entries.join(crowded, "key", "left_anti").unionByName(_entries(crowds, "rest", matching, F.col("key")))
+    rest = F.overlay("line", F.lit(""), F.col("start") + 1, "width").alias("rest")
+    crowds = entries.join(crowded, "key").withColumnRenamed("key", "crowd")
+    finer = _entries(crowds.select("place", "identity", "line", "indexed", "crowd", "lines", rest), "rest", matching)
+    finer = finer.withColumn("key", F.xxhash64("crowd", "key"))
+    sizes = finer.where("indexed").groupBy("crowd", "lines", "key").count()
+    costs = sizes.groupBy("crowd", "lines").agg(F.sum(F.pow("count", 2)).alias("meetings"))
+    split = broadcast_if_small(work.store(costs.where(F.col("meetings") < F.pow("lines", 2)).select("crowd")))
+    whole = entries.join(split.toDF("key"), "key", "left_anti")
+    return work.store(whole.unionByName(finer.join(split, "crowd").select(*whole.columns)))
