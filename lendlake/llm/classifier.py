@@ -43,11 +43,9 @@ def fit(
     marks = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
     marks = marks.agg(*(F.max(fault).alias(name) for name, fault in faults.items()))
     marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_labels)
-    examples = id_and_text(docs).join(F.broadcast(marks), "doc_id").groupBy("doc_id", *faults).agg(
-        F.max("text").alias("text")
-    )
+    labelled = id_and_text(docs).join(F.broadcast(marks), "doc_id")
     with Workspace() as work:
-        examples = work.store(examples)
+        examples = work.store(labelled.groupBy("doc_id", *faults).agg(F.max("text").alias("text")))
         frequencies = work.store(_document_frequencies(examples, list(faults)))
         cues = {name: _cues(frequencies, name) for name in faults}
 
@@ -101,7 +99,7 @@ def _features(texts: pa.Array, cue_lists: list[list[str]]) -> Iterator[np.ndarra
 
 
 def _document_frequencies(examples: DataFrame, faults: list[str]) -> DataFrame:
-    """Per ``word`` and ``fault``, the ``labelled`` texts with the word and the ``faulty`` ones. Copies count once.
+    """For each fault, how many labelled texts have a ``word`` and how many of those are faulty. Copies count once.
 
     The empty word stands for all texts.
     """

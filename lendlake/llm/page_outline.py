@@ -47,6 +47,7 @@ _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
@@ -105,7 +106,7 @@ class Outline:
 
     def _text(self, raw: str) -> None:
         if not self._hidden:
-            self._parts.append(text := html.unescape(raw))
+            self._parts.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
             self._is_after_break &= text.isspace()
             if self._depths["a"]:
                 self._link_length += len(text.strip())

@@ -57,9 +57,8 @@ def assign_surrogates(mentions: DataFrame, key: bytes, work: Workspace) -> DataF
     for attempt in range(_MOST_ATTEMPTS):
         proposals = work.store(_proposals(pending, key, attempt))
         invented = proposals.where(~F.col("listed") & ~F.col("surrogate").isin(listed))
-        free = invented.join(
-            taken, "surrogate", "left_anti"
-        ).unionByName(proposals.where("listed")).groupBy("surrogate")
+        invented = invented.join(taken, "surrogate", "left_anti")
+        free = invented.unionByName(proposals.where("listed")).groupBy("surrogate")
         winners = work.store(free.agg(F.min(F.struct("kind", "value")).alias("entity")).select("entity.*", "surrogate"))
         assigned.append(winners)
         taken = taken.unionByName(winners.select("surrogate"))

@@ -23,15 +23,15 @@ _COMMON = {"en": "the of and to in is it a".split(), "de": "der die und das von
 def prose(seed: int, words: int = 120, lang: str = "en") -> str:
     """Sentences of common words and random ones, the same for the same seed."""
     draw, sentences = random.Random(seed), []
+
+    def word() -> str:
+        if draw.random() < 0.35:
+            return draw.choice(_COMMON[lang])
+        return "".join(draw.choices(_SYLLABLES[lang], k=draw.randint(2, 4)))
+
     while words > 0:
         length = min(draw.randint(5, 14), words)
-        picks = [
-            draw.choice(_COMMON[lang]) if draw.random() < 0.35 else "".join(
-                draw.choices(_SYLLABLES[lang], k=draw.randint(2, 4))
-            )
-            for _ in range(length)
-        ]
-        sentences.append(" ".join(picks).capitalize() + ".")
+        sentences.append(" ".join(word() for _ in range(length)).capitalize() + ".")
         words -= length
     return " ".join(sentences)
 

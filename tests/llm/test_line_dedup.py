@@ -47,9 +47,8 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, matching):
     lines = [garbled(line, draw, draw.randint(0, 5)) for line in originals for _ in range(4)]
     draw.shuffle(lines)
     numbered = frame(spark, "place int, line string", enumerate(lines)).where(F.length("line") >= matching.min_length)
-    is_near = (F.least(F.length("line"), F.length("earlier")) >= matching.min_near_length) & (
-        F.levenshtein("line", "earlier") <= matching.max_edits
-    )
+    is_near = F.least(F.length("line"), F.length("earlier")) >= matching.min_near_length
+    is_near &= F.levenshtein("line", "earlier") <= matching.max_edits
     repeats = (F.col("before") < F.col("place")) & (is_near | (F.col("line") == F.col("earlier")))
     gone = {row.place for row in numbered.join(numbered.toDF("before", "earlier"), repeats, "left_semi").collect()}
 

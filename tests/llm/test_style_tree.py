@@ -69,6 +69,7 @@ def test_importance_follows_the_entropies(spark):
             "<ul><li hidden>no<li>a<span style='display: none'>no</span><li>b</ul><select><option>no</select>c",
             ["a", "b", "c"],
         ),
+        (f"&#{'9' * 5000};", ["\ufffd"]),
         ("a<br>b<br> <br/>c", ["a b", "c"]),
         ("<p class=x>a<div>b</div>c<svg/>d<p", ["a", "b", "cd"]),
     ],
