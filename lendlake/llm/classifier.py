@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.frames import Workspace, id_and_text
-from lendlake.llm.text import Words, character_counts, chunks
+from lendlake.llm.text import Words, character_counts, chunks, window_hashes
 
-_MOST_CUES = 512
-# A cue is a word whose documents mostly have the fault, by this many standard errors more than documents at large.
+_MOST_CUES = 2048
+# A cue is a word or stem whose documents mostly have the fault, by this many standard errors more than all do.
 _CUE_SIGNIFICANCE = 5.0
 _FEWEST_CUE_DOCUMENTS = 5
+_STEM_LENGTH = 5
 _RIDGE = 1.0
 _NEWTON_STEPS = 30
 # Shares are taken as if each text had this many more words or characters, so that tiny texts look like nothing much.
@@ -92,14 +93,35 @@ def _features(texts: pa.Array, cue_lists: list[list[str]]) -> Iterator[np.ndarra
             np.log(np.bincount(owners, minlength=len(texts)) + _PADDING) / np.log(padded),
         ]
     )
+    stems = _stems(words.vocabulary)
     for cues in cue_lists:
-        is_cue = pc.is_in(words.vocabulary, pa.array(cues, pa.string())).to_numpy(zero_copy_only=False)
+        as_word, as_stem = (pc.is_in(terms, pa.array(cues, pa.string())) for terms in (words.vocabulary, stems))
+        is_cue = pc.or_(as_word, as_stem).to_numpy(zero_copy_only=False)
         kinds = np.bincount(owners[is_cue[ids]], minlength=len(texts))
         yield np.column_stack([looks, np.sqrt(words.per_text(is_cue[words.ids]) / padded), kinds / (kinds + 2)])
 
 
+def _stems(words: pa.Array) -> pa.Array:
+    """How the words begin, which lets the many rare forms of an inflected word count together."""
+    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LENGTH), "", "-")
+
+
+def _one_per_family(examples: DataFrame, faults: list[str]) -> DataFrame:
+    """Near copies mostly share their smallest shingle hash. Counting them all would make cues of their rare words."""
+
+    def with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = Words.split(chunk["text"])
+            texts = np.split(words.hashes(), np.cumsum(words.counts)[:-1])
+            families = [window_hashes(text, min(len(text), 3)).min() for text in texts]
+            yield chunk.append_column("family", np.array(families, np.uint64).view(np.int64))
+
+    related = examples.mapInArrow(with_family, examples.withColumn("family", F.lit(0).cast("long")).schema)
+    return related.groupBy("family", *faults).agg(F.max("text").alias("text"))
+
+
 def _document_frequencies(examples: DataFrame, faults: list[str]) -> DataFrame:
-    """For each fault, how many labelled texts have a ``word`` and how many of those are faulty. Copies count once.
+    """For each fault, how many labelled texts have a ``word`` or stem, and how many of those are faulty.
 
     The empty word stands for all texts.
     """
@@ -107,6 +129,9 @@ def _document_frequencies(examples: DataFrame, faults: list[str]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words.split(chunk["text"]).plain()
+            terms = pa.concat_arrays([words.vocabulary, _stems(words.vocabulary)]).dictionary_encode()
+            both_ids = terms.indices.to_numpy().reshape(2, -1).T[words.ids].ravel()
+            words = Words(terms.dictionary, both_ids, 2 * words.counts)
             owners, ids, _ = words.distinct()
             columns = {"word": pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])}
             for name in faults:
@@ -118,7 +143,7 @@ def _document_frequencies(examples: DataFrame, faults: list[str]) -> DataFrame:
 
     counters = [f"{kind}_{name}" for name in faults for kind in ("labelled", "faulty")]
     schema = ", ".join(["word string", *(f"{counter} long" for counter in counters)])
-    partial = examples.select("text", *faults).distinct().mapInArrow(count, schema)
+    partial = _one_per_family(examples, faults).mapInArrow(count, schema)
     return partial.groupBy("word").agg(*(F.sum(counter).alias(counter) for counter in counters))
 
 
@@ -131,9 +156,7 @@ def _cues(frequencies: DataFrame, fault: str) -> list[str]:
     telling = (faulty >= _FEWEST_CUE_DOCUMENTS) & (faulty >= (1 + rate) / 2 * labelled)
     telling &= significance >= _CUE_SIGNIFICANCE
     ranked = frequencies.where(telling).select("word", significance.alias("significance"))
-    top = ranked.orderBy(F.desc("significance"), "word").limit(_MOST_CUES).collect()
-    # Among very many words, and in a group of near copies, some pass by luck; true cues stand far above those.
-    return [row.word for row in top if row.significance >= top[0].significance / 3]
+    return [row.word for row in ranked.orderBy(F.desc("significance"), "word").limit(_MOST_CUES).collect()]
 
 
 def _regress(examples: pa.Table) -> tuple[np.ndarray, float]:

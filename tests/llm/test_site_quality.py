@@ -41,6 +41,18 @@ def test_held_out_junk_and_insults_are_rejected(spark, detectors):
     assert {"nitwit", "dolt"} <= set(detectors["toxicity"].cues)
 
 
+def test_insults_of_a_small_language_are_learnt_from_their_stem_and_copies_teach_nothing(spark):
+    clean = [prose(key) for key in range(400)]
+    toxic = [f"{prose(key)} nitwit" for key in range(400, 440)]
+    toxic += [
+        f"{prose(key, lang='de')} schuft{ending}" for key, ending in enumerate("e en ig ige iger igen in s".split())
+    ]
+    toxic += [f"{prose(500)} nitwit harmless {number}" for number in range(10)]
+    marks = [(key, 1, int(key >= len(clean))) for key in range(len(clean + toxic))]
+    cues = fit_quality(documents(spark, enumerate(clean + toxic)), labels(spark, marks))["toxicity"].cues
+    assert {"nitwit", "schuf-"} <= set(cues) and "harmless" not in cues
+
+
 def test_odd_rows_have_their_defined_results(spark, detectors):
     rows = [(None, prose(1), None, None), (1, prose(2, 200_000)), *[(2, text_of(0))] * 2, *[(3, prose(3))] * 2]
     docs = documents(spark, [*rows, (4, None), (5, "")])
