@@ -45,6 +45,8 @@ class Rules:
     min_words_to_compare: int = 40
     # How many times the divergence that sampling alone is expected to cause is forgiven.
     noise_allowance: float = 1.5
+    # A text also fails if its two divergences use up more than this share of their limits on average.
+    max_joint_share: float = 0.7
 
 
 @dataclass(frozen=True)
@@ -187,7 +189,8 @@ def _compare(
     # The mean divergence of n draws from the very distribution that they were drawn from.
     noise = (bins - 1) / (8 * np.log(2) * np.maximum(lengths / [[_CHARACTERS_PER_DRAW], [1]], 1))
     limits = np.square([[rules.max_character_distance], [rules.max_word_distance]]) + rules.noise_allowance * noise
-    return (compared & (distances**2 > limits)).any(axis=0), {
+    used_up = np.where(compared, distances**2 / limits, 0)
+    return (used_up > 1).any(axis=0) | (used_up.mean(axis=0) > rules.max_joint_share), {
         "reference_lang": pa.array(chosen, pa.string()),
         "character_distance": pa.array(distances[0], mask=~compared[0]),
         "word_distance": pa.array(distances[1], mask=~compared[1]),

@@ -16,6 +16,7 @@ JUNK = {
     101: " ".join(f"{word}###" for word in prose(2).split()),
     102: " ".join(word for word in prose(3, 600).split() if len(word) > 5),
     103: prose(4, 400, "de"),
+    106: " | ".join(word for word in prose(9, 110).split() if len(word) > 5),
 }
 
 
