@@ -7,7 +7,7 @@ key the last value counts.
 """
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import cache, lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,9 +73,14 @@ def check_staged(layouts: Sequence[DataFrame], strict: bool = True) -> DataFrame
 
 
 def _matched_by_name(staged: DataFrame) -> DataFrame:
+    values, columns = _layout_columns(tuple((column.name, column.dataType) for column in staged.schema))
+    return staged.withColumns(values).select(*columns)
+
+
+@lru_cache(maxsize=64)
+def _layout_columns(layout: tuple[tuple[str, DataType], ...]) -> tuple[dict[str, Column], list[Column]]:
     """Values of the right type pass straight through. ``_sent`` has the text of the customer and of failed values."""
-    types = {column.name: column.dataType for column in staged.schema}
-    values, texts, absent = {}, [], []
+    types, values, texts, absent = dict(layout), {}, [], []
     for field in CREDIT_FIELDS:
         name = field.path.upper()
         sent, text = F.col(name), F.lit(None).cast("string")
@@ -92,13 +97,13 @@ def _matched_by_name(staged: DataFrame) -> DataFrame:
         texts.append(text.alias(field.column))
         if not field.is_json:
             values[f"_{field.column}"] = value
-    return staged.withColumns(values).select(
+    return values, [
         *(F.col(name).alias(name[1:]) for name in values),
         F.col(SOURCE_PATH).alias("path"),
         F.substring_index(SOURCE_PATH, "/", -1).alias("source_file"),
         F.struct(*texts).alias("_sent"),
         F.array(*absent).cast("array<string>").alias("_absent"),
-    )
+    ]
 
 
 def _converted(value: Column, sent_type: DataType, data_type: DataType) -> Column:

@@ -28,11 +28,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` with some SQL settings changed, so that a job never alters its caller's."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in spark.conf.getAll.items():
-        if inherited.get(key) != value and spark.conf.isModifiable(key):
-            session.conf.set(key, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for key, value in settings.items():
         session.conf.set(key, value)
     return session
