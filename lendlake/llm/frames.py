@@ -11,23 +11,30 @@ from lendlake.sources.scratch import materialize, materialized
 
 _BROADCAST_BYTES = 8 * 1024 * 1024
 _BROADCAST_ROWS = 500_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Free a write's shuffle files as soon as it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's default of 10,000 documents a batch would be held off the heap, and again in each Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a write's shuffle files as soon as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    """Save disk and memory for the length of one write. No result depends on these settings."""
+    before = {key: spark.conf.get(key) for key in _WHILE_STORING}
     try:
+        for key, value in _WHILE_STORING.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """The rows as a table below ``spark.checkpoint.dir`` that lasts as long as the application."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _frugal(rows.sparkSession):
         return materialize(rows)
 
 
@@ -35,7 +42,7 @@ class Workspace(ExitStack):
     """Tables below ``spark.checkpoint.dir`` that last until the end of a ``with`` block."""
 
     def store(self, rows: DataFrame) -> DataFrame:
-        with _releasing_shuffles(rows.sparkSession):
+        with _frugal(rows.sparkSession):
             return self.enter_context(materialized(rows))
 
 

@@ -12,17 +12,20 @@ import pyarrow.compute as pc
 import xxhash
 
 CHARACTER_CLASSES = "lower accented foreign upper digit space line_break stop punctuation symbol control".split()
-_CHUNK_BYTES = 4 * 1024 * 1024
+_CHUNK_BYTES = 2 * 1024 * 1024
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of a few megabytes of the column, so that a task's arrays stay small. A longer value stays whole."""
+    """Even slices of a few megabytes of the column, so that a task's arrays stay small. A longer value stays whole."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // _CHUNK_BYTES, prepend=-1))
+        total = int(ends.max(initial=0))
+        size = total // max(round(total / _CHUNK_BYTES), 1) + 1
+        starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
