@@ -70,11 +70,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Beyond" (2014), each as a minimum and a join, so no task ever gathers the neighbours of one node. Before each
     pass the tasks shorten the chains that they can see by themselves.
     """
-    edges = _downward(links, "node", "other")
     with ExitStack() as scratch:
+        edges = scratch.enter_context(materialized(_downward(links, "node", "other")))
+        # The more edges a task sees, the more it can shorten. No step adds edges, so the tasks never grow.
+        tasks = edges.count() // _EDGES_IN_MEMORY + 1
         while True:
             with scratch.pop_all():
-                edges = scratch.enter_context(materialized(_shorten_within_tasks(edges)))
+                edges = scratch.enter_context(materialized(_shorten_within_tasks(edges.coalesce(tasks))))
             if _only_stars(edges):
                 return materialize(edges.toDF("node", "smallest"))
             edges = _small_star(scratch.enter_context(materialized(_large_star(edges))))
