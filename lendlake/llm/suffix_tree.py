@@ -1,34 +1,35 @@
 """A probabilistic suffix tree (Ron, Singer and Tishby, 1996) over words, for scoring how ordinary a text is.
 
-Tokens are words, with A-Z lower-cased, and one end token per text. The tree's alphabet is the frequent tokens and one
-escape symbol for all others. A state is a context of up to ``max_depth`` symbols. It is retained if its next-symbol
-distribution diverges enough from that of its parent, the context without its oldest symbol. Distributions are smoothed
-by absolute discounting towards the parent's. A token is scored in the longest retained state that its history ends
-with; behind the escape symbol, words share the probability by their counts in the whole vocabulary.
-
-In this form a token's log probability is a sum: its unigram weight, and for each state from the root to its own, that
-state's back-off weight and a bonus if the state has seen the symbol. The tables of weights grow with the corpus and
-stay distributed. Their frequent entries, which would be the hot keys of a join, are few by arithmetic and are
-broadcast; all others are joined.
+Tokens are words, with A-Z lower-cased, and one end token per text. The tree's alphabet is the tokens seen at least
+``min_count`` times and one escape symbol for all others. A state is a context of up to ``max_depth`` symbols. It is
+retained if its next-symbol distribution diverges enough from that of its parent, the context without its oldest symbol.
+Distributions are smoothed by absolute discounting towards the parent's. A token is scored in the longest retained state
+that its history ends with; behind the escape symbol, words share the probability by their counts in the vocabulary.
+
+Alphabet, states and transitions grow with the corpus and stay distributed, in as many shards as they need. Texts walk
+the tree by one join per depth: a frequent transition from a state of one depth is itself a state of the next. States
+are numbered within their depth, and a transition's key is ``state * alphabet size + symbol``.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm import shards
 from lendlake.llm.frames import Workspace, id_and_text, stored
-from lendlake.llm.text import Words, chunks, lists_of, offsets_of
+from lendlake.llm.shards import Arrays, Layout, saved, values_at
+from lendlake.llm.text import Words, chunks, offsets_of
 
 _END_TOKEN = -1
-_END, _ESCAPE = 0, 1
+_END, _ESCAPE = 1, 2
 _ROOT = 0
+_TOKENS_PER_BLOCK = 700_000
 
 
 @dataclass(frozen=True)
@@ -36,9 +37,7 @@ class Growth:
     """How the tree is grown and smoothed."""
 
     max_depth: int = 3
-    # A token is a symbol, and a context a candidate, from this share of all tokens on. So each depth has at most
-    # 1 / min_share candidates.
-    min_share: float = 1e-4
+    # A token is a symbol, and a context a candidate, from this many occurrences on, however large the corpus.
     min_count: int = 20
     # The Kullback-Leibler divergence from its parent, in bits, that a context must exceed.
     min_divergence: float = 0.02
@@ -47,257 +46,381 @@ class Growth:
     pseudo_count: float = 0.1
 
 
-@dataclass
-class Contexts:
-    """The states by number, each as its symbols from the oldest to the latest. Parents come before their children."""
-
-    alphabet_size: int
-    symbols: list[tuple[int, ...]] = field(default_factory=lambda: [()])
-    parents: list[int] = field(default_factory=lambda: [_ROOT])
-
-    def add(self, contexts: list[tuple[int, ...]]) -> None:
-        numbers = {context: number for number, context in enumerate(self.symbols)}
-        self.parents += [numbers[context[1:]] for context in contexts]
-        self.symbols += contexts
+@dataclass(frozen=True)
+class Level:
+    """The ``count`` of each token, or of each transition of one depth. Frequent ones number the next depth's states."""
 
-    def walk(self, stream: np.ndarray, usable: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Depth by depth, the places in a stream of texts whose history ends with a usable state, and those states.
-
-        A text's history begins with the end symbol. No context reaches past that, so none spans two texts.
-        """
-        states = np.flatnonzero(usable)[1:]
-        edges = pd.Index(
-            [self.parents[state] * self.alphabet_size + self.symbols[state][0] for state in states], "int64"
-        )
-        places, current, older = np.arange(len(stream)), np.full(len(stream), _ROOT), stream
-        for _ in self.symbols[-1]:
-            older = np.concatenate([[_END], older[:-1]])
-            found = edges.get_indexer(current * self.alphabet_size + older[places])
-            places, current = places[found >= 0], states[found[found >= 0]]
-            yield places, current
+    table: DataFrame
+    layout: Layout
+    # The last number given out before each shard, and at the end the last of all.
+    numbered: np.ndarray
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. ``weights`` has a ``key``, ``count`` and ``weight`` per token and per transition of a state."""
+    """A fitted model."""
 
-    frequent_tokens: pd.Index
-    contexts: Contexts
-    retained: np.ndarray
-    log_backoffs: np.ndarray
-    weights: DataFrame
+    growth: Growth
+    vocabulary: Level
+    levels: list[Level]
     train_tokens: int
-    log_unknown: float
+    mass: float
+    escape_probability: float
+
+    def contexts(self) -> DataFrame:
+        """The ``depth`` and ``state`` number of the root and of every candidate, and whether it is ``retained``."""
+
+        def states(_: int, shard: Arrays) -> dict:
+            return {"state": shard["state"], "parent": shard["parent"], "passes": shard["passes"] > 0}
 
+        root = self.vocabulary.table.sparkSession.range(1)
+        depths = [root.select(F.lit(0), F.lit(_ROOT), F.lit(True)).toDF("depth", "state", "retained")]
+        for level in self.levels:
+            rows = shards.rows_of(level.table, states, "state long, parent long, passes boolean")
+            rows = rows.join(depths[-1].withColumnRenamed("state", "parent"), "parent")
+            rows = rows.select(F.col("depth") + 1, "state", F.col("retained") & F.col("passes"))
+            depths.append(rows.toDF("depth", "state", "retained"))
+        return reduce(DataFrame.unionByName, depths)
 
-def fit(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
+
+def fit(docs: DataFrame, growth: Growth = Growth(), tokens_per_shard: int = 2_500_000) -> SuffixTree:
     """Learn a tree from the whole ``text`` of every row, null being empty. Repeated rows count each time.
 
-    Without rows, the model has only the unknown word, with probability 1.
+    Without rows, the model has only the unknown word, with probability 1. No result depends on ``tokens_per_shard``.
     """
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    vocabulary = stored(_totals(texts.mapInArrow(_count_tokens, "key long, count long")))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    mass = total + growth.pseudo_count * (distinct + 1)
-    is_frequent = F.col("count") >= max(growth.min_count, growth.min_share * total, 2)
-
-    counts = dict(sorted(vocabulary.where(is_frequent | (F.col("key") == _END_TOKEN)).collect()))
-    text_count = counts.pop(_END_TOKEN, 0)
-    frequent = pd.Index(list(counts), "int64")
-    root = (np.array([text_count, 0, *counts.values()]) + growth.pseudo_count) / mass
-    root[_ESCAPE] += 1 - root.sum()
-    occurrences = [text_count, total - text_count - sum(counts.values()), *counts.values()]
-    level = docs.sparkSession.createDataFrame(
-        pa.table({"key": np.arange(len(root)), "count": occurrences, "probability": root})
-    )
-
-    contexts, levels, figures = Contexts(len(root)), [], []
-    with Workspace() as work:
-        encoded = work.store(_encode(texts, frequent))
-        for _ in range(growth.max_depth):
-            common = (divmod(row.key, len(root)) for row in sorted(level.where(is_frequent).select("key").collect()))
-            candidates = [
-                (*contexts.symbols[state], symbol) for state, symbol in common if state == _ROOT or symbol != _END
-            ]
-            if not candidates:
-                break
-            contexts.add(candidates)
-            level = work.store(_smooth(_count_transitions(encoded, contexts), level, contexts, growth.discount))
-            levels.append(level)
-            figures += level.groupBy("state").agg(F.sum("count"), F.sum("gain"), F.max("backoff")).collect()
-
-        retained, log_backoffs = _prune(contexts, figures, growth.min_divergence)
-        is_retained = F.substring(F.lit(retained.tobytes()), F.col("state") + 1, F.lit(1)) == F.lit(b"\x01")
-        unigrams = vocabulary.withColumn("weight", F.log10(F.col("count") / growth.pseudo_count + 1))
-        transitions = [level.where(is_retained).select("key", "count", "weight") for level in levels]
-        weights = unigrams.unionByName(stored(reduce(DataFrame.unionByName, transitions))) if levels else unigrams
-    return SuffixTree(frequent, contexts, retained, log_backoffs, weights, total, np.log10(growth.pseudo_count / mass))
-
-
-def score(docs: DataFrame, model: SuffixTree, broadcast_share: float = 1e-6) -> DataFrame:
+    with Workspace() as work, Workspace() as latest:
+        blocks = saved(shards.blocks_of(id_and_text(docs.withColumn("doc_id", F.lit(0))), _blocks), latest.store)
+        sizes = shards.rows_of(blocks, lambda _, block: {"size": [len(block["ids"])]}, "size long")
+        total = work.store(sizes).agg(F.sum("size")).first()[0] or 0
+        layout = Layout(total // tokens_per_shard + 1)
+        words = saved(shards.totals(blocks, _count_tokens, layout), stored)
+        vocabulary, mass, escape_mass = _alphabet(words, layout, growth)
+        model = SuffixTree(growth, vocabulary, [], total, mass, escape_mass / mass)
+
+        levels, shallower = [], replace(vocabulary, table=saved(_root(model), work.store))
+        layout = replace(layout, span=int(vocabulary.numbered[-1]) + 1)
+        while len(levels) < growth.max_depth and total and shallower.numbered[-1]:
+            if (int(shallower.numbered[-1]) + 1) * layout.span > np.iinfo(np.int64).max:
+                raise OverflowError("the tree has more transitions than 64-bit keys can tell apart")
+            with latest.pop_all():
+                blocks = saved(_deeper(blocks, shallower, growth) if levels else _encode(blocks, model), latest.store)
+            with Workspace() as counting:
+                counts = saved(_count_transitions(blocks, layout), counting.store)
+                table = saved(_smooth(counts, layout.span, shallower, growth), work.store)
+            levels.append(shallower := _numbered(table, layout, growth))
+        latest.close()
+        return replace(model, levels=_prune(levels, growth))
+
+
+def score(docs: DataFrame, model: SuffixTree) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``), with the log10 probability of its whole text.
 
     ``score`` is the tree's and ``base_score`` that of the unigrams alone; ``n_known`` counts the tokens seen in
-    training. At most ``1 / broadcast_share`` weights per depth are broadcast, and no result depends on that.
+    training.
 
     A null or empty text is its end token alone. Long texts are scored whole, repeated rows and null ids each get their
     row, other columns are ignored, and no rows give no rows.
     """
-    is_hot = F.col("count") >= broadcast_share * model.train_tokens
-    partial = _score_with_hot_weights(id_and_text(docs), model, model.weights.where(is_hot).toArrow())
-    partial = stored(partial.withColumn("row", F.monotonically_increasing_id()))
 
-    is_token = ~F.col("key").between(0, len(model.retained) * model.contexts.alphabet_size)
-    found = partial.select("row", F.explode("open_keys").alias("key")).join(model.weights.where(~is_hot), "key")
-    # A text's keys are scattered over all partitions of the join, so adding them up there would save nothing.
-    found = found.select("row", is_token.alias("is_token"), "weight").repartition("row")
-    rest = found.groupBy("row").agg(
-        F.count_if("is_token").alias("more_known"),
-        F.sum(F.when(F.col("is_token"), F.col("weight"))).alias("more_base"),
-        F.sum("weight").alias("more"),
-    )
-    return partial.join(rest, "row", "left").fillna(0, ["more_known", "more_base", "more"]).select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.col("more_known")).alias("n_known"),
-        (F.col("base_score") + F.col("more_base")).alias("base_score"),
-        (F.col("score") + F.col("more")).alias("score"),
-        "mean_context_length",
-    )
+    def results(_: int, block: Arrays) -> dict:
+        return {
+            "doc_id": pa.array(block["doc_id"], mask=block["has_id"] == 0),
+            **{name: block[name] for name in ("n_tokens", "n_known", "base_score", "score")},
+            "mean_context_length": block["depths"] / block["n_tokens"],
+        }
 
+    columns = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context_length double"
+    with Workspace() as work:
+        blocks = _score_unigrams(saved(shards.blocks_of(id_and_text(docs), _blocks), work.store), model)
+        for level in model.levels:
+            with work.pop_all():
+                blocks = _score_level(saved(blocks, work.store), level, model.growth)
+        return stored(shards.rows_of(blocks, results, columns))
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens, and how many each text has."""
-    words = Words.split(pc.ascii_lower(texts))
-    return np.insert(words.hashes().view(np.int64), np.cumsum(words.counts), _END_TOKEN), words.counts + 1
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    """Whole texts, with their tokens as ``ids`` into the hashes of the block's distinct ``tokens``."""
 
-def _symbols(tokens: np.ndarray, frequent: pd.Index) -> np.ndarray:
-    return np.where(tokens == _END_TOKEN, _END, frequent.get_indexer(tokens) + _ESCAPE + 1)
+    def block(parts: list[Arrays]) -> Arrays:
+        arrays = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        tokens = pa.array(arrays["tokens"]).dictionary_encode()
+        return arrays | {"tokens": tokens.dictionary.to_numpy(), "ids": tokens.indices.to_numpy().astype(np.int64)}
 
+    parts = []
+    for chunk in chunks(batches):
+        words = Words.split(pc.ascii_lower(chunk["text"]))
+        parts.append(
+            {
+                "doc_id": chunk["doc_id"].fill_null(0).to_numpy(),
+                "has_id": chunk["doc_id"].is_valid().cast(pa.int64()).to_numpy(),
+                "n_tokens": words.counts + 1,
+                "tokens": np.insert(words.hashes().view(np.int64), np.cumsum(words.counts), _END_TOKEN),
+            }
+        )
+        if sum(len(part["tokens"]) for part in parts) >= _TOKENS_PER_BLOCK:
+            yield block(parts)
+            parts = []
+    if parts:
+        yield block(parts)
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
 
+def _tokens(block: Arrays) -> np.ndarray:
+    return block["tokens"]
 
-def _totals(partial_counts: DataFrame) -> DataFrame:
-    return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
 
+def _count_tokens(_: int, block: Arrays) -> Arrays:
+    return {"key": block["tokens"], "count": np.bincount(block["ids"])}
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        yield _counted(_tokens(chunk["text"])[0])
 
+def _per_text(block: Arrays, values: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, offsets_of(block["n_tokens"])[:-1])
+
+
+def _is_frequent(counts: np.ndarray, growth: Growth) -> np.ndarray:
+    return counts >= max(growth.min_count, 2)
+
+
+def _symbols(words: Arrays, last_number: int, growth: Growth) -> np.ndarray:
+    """The symbol of each token in a shard of the vocabulary."""
+    is_end = words["key"] == _END_TOKEN
+    is_own = _is_frequent(words["count"], growth) & ~is_end
+    return np.select([is_own, is_end], [last_number + np.cumsum(is_own), _END], _ESCAPE)
+
+
+def _next_states(shard: Arrays, last_number: int, size: int, growth: Growth) -> np.ndarray:
+    """The deeper state that each transition of a shard leads to, or 0. No context spans two texts."""
+    leads_on = _is_frequent(shard["count"], growth) & (shard["key"] % size != _END)
+    return np.where(leads_on, last_number + np.cumsum(leads_on), 0)
+
+
+def _alphabet(words: DataFrame, layout: Layout, growth: Growth) -> tuple[Level, float, float]:
+    """The vocabulary with its symbols numbered, its smoothed count, and the part of that which the escape has."""
+
+    def figures(shard: Arrays) -> list[int]:
+        symbols, counts = _symbols(shard, _ESCAPE, growth), shard["count"]
+        rare = counts[symbols == _ESCAPE]
+        return [np.count_nonzero(symbols > _ESCAPE), counts.sum(), len(counts), rare.sum(), len(rare)]
+
+    own, *sums = _per_shard(words, layout, figures, 5)
+    total, distinct, rare_total, rare = (int(values.sum()) for values in sums)
+    level = Level(words, layout, _ESCAPE + offsets_of(own))
+    return level, total + growth.pseudo_count * (distinct + 1), rare_total + growth.pseudo_count * (rare + 1)
+
+
+def _numbered(table: DataFrame, layout: Layout, growth: Growth) -> Level:
+    def figures(shard: Arrays) -> list[int]:
+        return [np.count_nonzero(_next_states(shard, 0, layout.span, growth))]
+
+    return Level(table, layout, offsets_of(_per_shard(table, layout, figures, 1)[0]))
 
-def _encode(texts: DataFrame, frequent: pd.Index) -> DataFrame:
-    """The corpus as streams of symbols, which the pass for each depth reads much faster than text."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            tokens, counts = _tokens(chunk["text"])
-            stream = _symbols(tokens, frequent).astype(np.min_scalar_type(len(frequent) + 2))
-            yield pa.record_batch({"stream": [text.tobytes() for text in np.split(stream, np.cumsum(counts)[:-1])]})
+def _per_shard(table: DataFrame, layout: Layout, figures: Callable[[Arrays], list[int]], width: int) -> np.ndarray:
+    """Collect a few numbers from each shard, as one array per figure."""
 
-    return texts.mapInArrow(encode, "stream binary")
+    def row(number: int, shard: Arrays) -> dict:
+        return {"shard": [number], "figures": [np.array(figures(shard), np.int64)]}
 
+    found = np.zeros((layout.shards, width), np.int64)
+    with Workspace() as work:
+        for number, values in work.store(shards.rows_of(table, row, "shard long, figures array<long>")).collect():
+            found[number] = values
+    return found.T
+
+
+def _root(model: SuffixTree) -> DataFrame:
+    """The ``probability`` of each symbol without a context."""
+    growth, numbered, mass, escape = model.growth, model.vocabulary.numbered, model.mass, model.escape_probability
+
+    def count(number: int, words: Arrays) -> Arrays:
+        return {"key": _symbols(words, numbered[number], growth), "count": words["count"]}
+
+    def smooth(shard: Arrays) -> Arrays:
+        own = (shard["count"] + growth.pseudo_count) / mass
+        return {"key": shard["key"], "probability": np.where(shard["key"] == _ESCAPE, escape, own)}
+
+    return shards.changed(shards.totals(model.vocabulary.table, count, model.vocabulary.layout), smooth)
+
+
+def _encode(
+    blocks: DataFrame, model: SuffixTree, finish: Callable[[Arrays, np.ndarray], Arrays] = lambda block, counts: block
+) -> DataFrame:
+    """Replace the blocks' ``tokens`` by ``symbols``. ``finish`` gets each block and its tokens' counts in training."""
+    growth, numbered = model.growth, model.vocabulary.numbered
+
+    def finder(number: int, words: Arrays) -> Callable[[np.ndarray], Arrays]:
+        symbols = _symbols(words, numbered[number], growth)
+        return lambda keys: values_at(keys, words["key"], symbol=symbols, count=words["count"])
+
+    def use(block: Arrays, found: Arrays) -> Arrays:
+        del block["tokens"]
+        return finish(block | {"symbols": np.where(found["count"] > 0, found["symbol"], _ESCAPE)}, found["count"])
+
+    return shards.look_up(blocks, _tokens, model.vocabulary.table, model.vocabulary.layout, finder, use)
+
+
+def _states(block: Arrays) -> np.ndarray:
+    """The state of the current depth before each token, or 0. A text's history begins with the end symbol."""
+    return block["states"] if "states" in block else np.roll(block["symbols"][block["ids"]], 1)
 
-def _count_transitions(encoded: DataFrame, contexts: Contexts) -> DataFrame:
-    """How often each symbol follows each of the deepest contexts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "stream"):
-            stream = np.frombuffer(b"".join(chunk["stream"].to_pylist()), np.min_scalar_type(contexts.alphabet_size))
-            for places, states in contexts.walk(stream, np.ones(len(contexts.symbols), bool)):
-                keys = states * contexts.alphabet_size + stream[places]
-            yield _counted(keys)
+def _transitions(block: Arrays, size: int) -> np.ndarray:
+    """The key of each token that has a state."""
+    states = _states(block)
+    places = np.flatnonzero(states)
+    return states[places] * size + block["symbols"][block["ids"][places]]
 
-    return _totals(encoded.mapInArrow(count, "key long, count long"))
 
+def _by_token(states: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values of the tokens that have a state, with zeros for all others."""
+    spread = np.zeros(len(states), values.dtype)
+    spread[states > 0] = values
+    return spread
 
-def _smooth(transitions: DataFrame, shallower: DataFrame, contexts: Contexts, discount: float) -> DataFrame:
-    """Give transitions their ``probability``, their ``weight``, their state's ``backoff`` and their ``gain``.
 
-    A state's gains add up to its occurrences times its divergence from its parent. Each occurrence is predicted from
-    the others only; otherwise every sparse context would seem to diverge. A state has at most one transition per
-    symbol, which bounds the windows.
+def _count_transitions(blocks: DataFrame, layout: Layout) -> DataFrame:
+    """How often each symbol follows each state of the current depth, with that state's ``parent``."""
+
+    def count(_: int, block: Arrays) -> Arrays:
+        keys = _transitions(block, layout.span)
+        return {"key": keys, "count": np.ones_like(keys), "parent": block.get("parents", np.full_like(keys, _ROOT))}
+
+    return shards.totals(blocks, count, layout)
+
+
+def _deeper(blocks: DataFrame, level: Level, growth: Growth) -> DataFrame:
+    """Move the blocks on from the states of this level to those of the next."""
+    size, numbered = level.layout.span, level.numbered
+
+    def frequent(shard: Arrays) -> Arrays:
+        return {name: shard[name][_is_frequent(shard["count"], growth)] for name in ("key", "count")}
+
+    def finder(number: int, shard: Arrays) -> Callable[[np.ndarray], Arrays]:
+        following = _next_states(shard, numbered[number], size, growth)
+        return lambda keys: values_at(keys, shard["key"], next=following)
+
+    def use(block: Arrays, found: Arrays) -> Arrays:
+        states = _states(block)
+        deeper = np.roll(_by_token(states, found["next"]), 1)
+        return block | {"states": deeper, "parents": states[deeper > 0]}
+
+    table = shards.changed(level.table, frequent)
+    return shards.look_up(blocks, lambda block: _transitions(block, size), table, level.layout, finder, use)
+
+
+def _smooth(counts: DataFrame, size: int, shallower: Level, growth: Growth) -> DataFrame:
+    """Give transitions their ``probability``, and candidate states their ``surplus``.
+
+    That is a state's occurrences times the excess of its divergence from its parent. Each occurrence is predicted from
+    the others only; otherwise every sparse context would seem to diverge. A state's transitions, at most one per
+    symbol, share a shard.
     """
-    count, size, of_state = F.col("count"), contexts.alphabet_size, Window.partitionBy("state")
-    parents = pa.table({"state": np.arange(len(contexts.parents)), "parent": contexts.parents})
-    rows = transitions.withColumn("state", F.floor(F.col("key") / size))
-    rows = rows.join(F.broadcast(transitions.sparkSession.createDataFrame(parents)), "state")
-    inherited = shallower.select(F.col("key").alias("parent_key"), F.col("probability").alias("inherited"))
-    rows = rows.join(inherited, F.col("parent_key") == F.col("parent") * size + F.col("key") % size)
-    rows = rows.withColumns({"seen": F.sum(count).over(of_state), "kinds": F.count(count).over(of_state)})
-    backoff = discount * F.col("kinds") / F.col("seen")
-    backed_off = backoff * F.col("inherited")
-    probability = (count - discount) / F.col("seen") + backed_off
-    from_the_others = F.greatest(count - 1 - discount, F.lit(0)) / (F.col("seen") - 1) + backed_off
-    return rows.select(
-        "key",
-        "state",
-        "count",
-        probability.alias("probability"),
-        F.log10(probability / backed_off).alias("weight"),
-        backoff.alias("backoff"),
-        (count * F.log2(from_the_others / F.col("inherited"))).alias("gain"),
-    )
-
-
-def _prune(contexts: Contexts, figures: list[tuple], min_divergence: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which states stay, and their log10 back-off weights.
-
-    A state that fails the test still stays if longer contexts behind it gain more than it loses.
+
+    def parent_keys(shard: Arrays) -> np.ndarray:
+        return shard["parent"] * size + shard["key"] % size
+
+    def finder(_: int, shard: Arrays) -> Callable[[np.ndarray], Arrays]:
+        return lambda keys: values_at(keys, shard["key"], inherited=shard["probability"])
+
+    def use(shard: Arrays, found: Arrays) -> Arrays:
+        starts = shards.run_starts(shard["key"] // size)
+        seen, kinds = np.add.reduceat(shard["count"], starts), np.diff(starts, append=len(shard["key"]))
+        is_candidate = _is_frequent(seen, growth)
+        rows = np.repeat(is_candidate, kinds)
+        count, inherited = shard["count"][rows], found["inherited"][rows]
+        starts, seen, kinds = starts[is_candidate], seen[is_candidate], kinds[is_candidate]
+        backed_off = np.repeat(growth.discount * kinds / seen, kinds) * inherited
+        from_the_others = np.maximum(count - 1 - growth.discount, 0) / np.repeat(seen - 1, kinds) + backed_off
+        gain = np.add.reduceat(count * np.log2(from_the_others / inherited), offsets_of(kinds)[:-1])
+        return {
+            "key": shard["key"][rows],
+            "count": count,
+            "probability": (count - growth.discount) / np.repeat(seen, kinds) + backed_off,
+            "state": shard["key"][starts] // size,
+            "parent": shard["parent"][starts],
+            "seen": seen,
+            "kinds": kinds,
+            "surplus": gain - seen * growth.min_divergence,
+        }
+
+    return shards.look_up(counts, parent_keys, shallower.table, shallower.layout, finder, use)
+
+
+def _prune(levels: list[Level], growth: Growth) -> list[Level]:
+    """Mark the states that pass the test. Of the others' transitions, only those that lead to deeper states stay.
+
+    A state that fails the test still passes if longer contexts behind it gain more than it loses.
     """
-    surplus, log_backoffs = np.zeros((2, len(contexts.parents)))
-    for state, occurrences, gain, backoff in sorted(figures, reverse=True):
-        surplus[state] += gain - occurrences * min_divergence
-        surplus[contexts.parents[state]] += max(surplus[state], 0)
-        log_backoffs[state] = np.log10(backoff)
-    retained = surplus > 0
-    retained[_ROOT] = True
-    for state, parent in enumerate(contexts.parents):
-        retained[state] &= retained[parent]
-    return retained, log_backoffs
-
-
-def _score_with_hot_weights(texts: DataFrame, model: SuffixTree, hot: pa.Table) -> DataFrame:
-    """Scores as far as the given weights go, and the ``open_keys`` that remain to be looked up."""
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (replace(model, weights=None), pd.Index(hot["key"].to_numpy()), np.append(hot["weight"].to_numpy(), 0))
-    )
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, hot_keys, hot_weights = shared.value
-        for chunk in chunks(batches):
-            tokens, counts = _tokens(chunk["text"])
-            stream, starts = _symbols(tokens, tree.frequent_tokens), offsets_of(counts)[:-1]
-            found = hot_keys.get_indexer(tokens)
-            known, base = found >= 0, hot_weights[found] + tree.log_unknown
-            scores, depths = base.copy(), np.zeros(len(tokens))
-            open_places, open_keys = [np.flatnonzero(~known)], [tokens[~known]]
-            for places, states in tree.contexts.walk(stream, tree.retained):
-                keys = states * tree.contexts.alphabet_size + stream[places]
-                found = hot_keys.get_indexer(keys)
-                scores[places] += tree.log_backoffs[states] + hot_weights[found]
-                depths[places] += 1
-                open_places.append(places[found < 0])
-                open_keys.append(keys[found < 0])
-            owners = np.searchsorted(starts, np.concatenate(open_places), "right") - 1
-            by_text = np.concatenate(open_keys)[np.argsort(owners, kind="stable")]
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_tokens": counts,
-                    "n_known": np.add.reduceat(known, starts, dtype=np.int64),
-                    "base_score": np.add.reduceat(base, starts),
-                    "score": np.add.reduceat(scores, starts),
-                    "mean_context_length": np.add.reduceat(depths, starts) / counts,
-                    "open_keys": lists_of(by_text, np.bincount(owners, minlength=len(counts))),
-                }
-            )
-
-    return texts.mapInArrow(
-        add_up,
-        """doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context_length double,
-        open_keys array<long>""",
-    )
+
+    def settle(shard: Arrays, found: Arrays) -> Arrays:
+        surplus = shard["surplus"] + found.get("gain", 0)
+        rows = np.repeat(surplus > 0, shard["kinds"]) | _is_frequent(shard["count"], growth)
+        del shard["probability"]
+        transitions = {name: shard[name][rows] for name in ("key", "count")}
+        return shard | transitions | {"surplus": surplus, "passes": (surplus > 0).astype(np.int64)}
+
+    def gains(_: int, shard: Arrays) -> Arrays:
+        return {"key": shard["parent"], "count": np.maximum(shard["surplus"], 0)}
+
+    def finder(_: int, shard: Arrays) -> Callable[[np.ndarray], Arrays]:
+        return lambda keys: values_at(keys, shard["key"], gain=shard["count"])
+
+    pruned = []
+    for level in reversed(levels):
+        if pruned:
+            layout = Layout(level.layout.shards)
+            behind = shards.totals(pruned[0].table, gains, layout)
+            table = shards.look_up(level.table, lambda shard: shard["state"], behind, layout, finder, settle)
+        else:
+            table = shards.changed(level.table, lambda shard: settle(shard, {}))
+        pruned.insert(0, replace(level, table=saved(table, stored)))
+    return pruned
+
+
+def _score_unigrams(blocks: DataFrame, model: SuffixTree) -> DataFrame:
+    pseudo_count, mass, escape = model.growth.pseudo_count, model.mass, model.escape_probability
+
+    def finish(block: Arrays, counts: np.ndarray) -> Arrays:
+        unigrams = (counts + pseudo_count) / mass
+        base = _per_text(block, np.log10(unigrams)[block["ids"]])
+        return block | {
+            "n_known": _per_text(block, np.sign(counts)[block["ids"]]),
+            "base_score": base,
+            "score": base,
+            "depths": np.zeros_like(block["n_tokens"]),
+            "root": np.where(block["symbols"] == _ESCAPE, escape, unigrams),
+        }
+
+    return _encode(blocks, model, finish)
+
+
+def _score_level(blocks: DataFrame, level: Level, growth: Growth) -> DataFrame:
+    """Score again the tokens whose state at this depth is retained. ``inherited`` is 0 behind one that is not."""
+    size, numbered = level.layout.span, level.numbered
+
+    def finder(number: int, shard: Arrays) -> Callable[[np.ndarray], Arrays]:
+        transitions = {"count": shard["count"], "next": _next_states(shard, numbered[number], size, growth)}
+        states = {name: shard[name] * shard["passes"] for name in ("seen", "kinds")}
+
+        def find(keys: np.ndarray) -> Arrays:
+            return values_at(keys, shard["key"], **transitions) | values_at(keys // size, shard["state"], **states)
+
+        return find
+
+    def use(block: Arrays, found: Arrays) -> Arrays:
+        states = _states(block)
+        inherited = block.pop("root")[block["ids"]] if "root" in block else block["inherited"]
+        is_retained = (found["seen"] > 0) & (inherited > 0)
+        count, seen, kinds = (found[name][is_retained] for name in ("count", "seen", "kinds"))
+        places, inherited = np.flatnonzero(states)[is_retained], inherited[is_retained]
+        own = (np.maximum(count - growth.discount, 0) + growth.discount * kinds * inherited) / seen
+        probability, change = np.zeros((2, len(states)))
+        probability[places], change[places] = own, np.log10(own / inherited)
+        deeper = np.roll(_by_token(states, found["next"]), 1)
+        return block | {
+            "states": deeper,
+            "inherited": probability[deeper > 0],
+            "score": block["score"] + _per_text(block, change),
+            "depths": block["depths"] + np.diff(np.searchsorted(places, offsets_of(block["n_tokens"]))),
+        }
+
+    return shards.look_up(blocks, lambda block: _transitions(block, size), level.table, level.layout, finder, use)

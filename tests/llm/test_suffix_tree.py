@@ -10,7 +10,7 @@ from lendlake.llm import suffix_tree
 from tests.llm.corpus import documents, lower_ascii, records, words_of
 from tests.support import rows_of
 
-GROWTH = suffix_tree.Growth(min_share=0.002, min_count=5)
+GROWTH = suffix_tree.Growth(min_count=5)
 END, ESCAPE = "<end>", "<escape>"
 
 
@@ -31,7 +31,7 @@ class PlainModel:
     def __init__(self, texts):
         self.words = Counter(token for text in texts for token in tokens_of(text))
         self.mass = self.words.total() + 0.1 * (len(self.words) + 1)
-        least = max(GROWTH.min_count, GROWTH.min_share * self.words.total())
+        least = GROWTH.min_count
         self.root = {word: self.unigram(word) for word, count in self.words.items() if count >= least or word == END}
         self.root[ESCAPE] = 1 - sum(self.root.values())
         following = defaultdict(Counter)
@@ -81,17 +81,16 @@ def training():
     return [None, "", *(made_up_text(draw) for _ in range(300))]
 
 
-@pytest.fixture(scope="module")
-def model(spark, training):
-    return suffix_tree.fit(documents(spark, enumerate(training)), GROWTH)
+@pytest.fixture(scope="module", params=[1_000_000, 100], ids=["one shard", "many shards"])
+def model(request, spark, training):
+    return suffix_tree.fit(documents(spark, enumerate(training)), GROWTH, tokens_per_shard=request.param)
 
 
-@pytest.mark.parametrize("broadcast_share", [0.01, 2.0], ids=["hot weights broadcast", "all weights joined"])
-def test_scores_equal_the_plain_model_on_odd_rows(spark, training, model, broadcast_share):
+def test_scores_equal_the_plain_model_on_odd_rows(spark, training, model):
     draw, plain = random.Random(2), PlainModel(training)
     texts = {key: made_up_text(draw) for key in (None, *range(20))}
     texts |= {20: None, 21: "", 22: "never\tseen é", 23: "a x A rare7 " * 20_000}
-    found = records(suffix_tree.score(documents(spark, [*texts.items(), (1, texts[1])]), model, broadcast_share))
+    found = records(suffix_tree.score(documents(spark, [*texts.items(), (1, texts[1])]), model))
     assert len(found) == len(texts) + 1 and model.train_tokens == plain.words.total()
     for row in found:
         tokens = tokens_of(text := texts[row["doc_id"]])
@@ -101,13 +100,22 @@ def test_scores_equal_the_plain_model_on_odd_rows(spark, training, model, broadc
 
 
 def test_only_telling_contexts_stay_and_they_beat_the_unigrams_on_new_text(spark, model):
-    assert 10 < model.retained.sum() < len(model.retained)
+    retained, candidates = model.contexts().selectExpr("count_if(retained)", "count(*)").first()
+    assert 10 < retained < candidates
     draw = random.Random(3)
     scores = suffix_tree.score(documents(spark, [(key, made_up_text(draw)) for key in range(50)]), model)
     base, score = scores.groupBy().sum("base_score", "score").first()
     assert score > 0.92 * base
 
 
+def test_words_and_contexts_are_learnt_however_small_their_share_of_the_corpus(spark):
+    phrases = [f"first{number} x last{number}" for number in range(30)]
+    tree = suffix_tree.fit(documents(spark, enumerate([*phrases * 20, "filler " * 300_000])))
+    found = suffix_tree.score(documents(spark, enumerate(["first1 x last1", "first1 x last2"])), tree)
+    (_, usual), (_, mixed_up) = rows_of(found, "doc_id", "score")
+    assert usual > mixed_up + 2
+
+
 def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
     empty = documents(spark, [])
     blank = suffix_tree.fit(empty)
