@@ -25,8 +25,6 @@ class LineMatching:
     """When two lines count as the same. Lengths and edits are in code points."""
 
     max_edits: int = 3
-    # Shorter lines, such as "Yes." or a closing brace, repeat by chance and always stay.
-    min_length: int = 20
     # A few edits change the meaning of a shorter line, so it only matches its exact copies.
     min_near_length: int = 40
     # With more lines than this under one segment, their comparisons are divided up. No result depends on it.
@@ -64,7 +62,7 @@ def _repeated_places(texts: DataFrame, matching: LineMatching, work: Workspace)
     lines = _identified(texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line")))
     keys = _probes(F.col("line"), matching.max_edits, lambda key, start, width: key)
     is_visible = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
-    keyed = lines.where((F.length("line") >= matching.min_length) & is_visible)
+    keyed = lines.where(is_visible)
     keyed = computed_once(keyed, "keys", F.when(F.length("line") >= matching.min_near_length, keys))
     figures = F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")
     distinct = work.store(keyed.groupBy("identity").agg(*figures))

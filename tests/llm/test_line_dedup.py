@@ -37,7 +37,7 @@ def test_the_band_agrees_with_levenshtein(spark, max_edits):
 @pytest.mark.parametrize(
     "matching", [
         LineMatching(),
-        LineMatching(max_edits=2, min_length=5, min_near_length=12, crowd=3),
+        LineMatching(max_edits=2, min_near_length=12, crowd=3),
     ], ids=["usual", "crowded"]
 )
 def test_exactly_the_lines_near_an_earlier_one_go(spark, matching):
@@ -46,7 +46,7 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, matching):
     originals += ["the same start, " + "".join(draw.choices(LETTERS, k=30)) for _ in range(26)]
     lines = [garbled(line, draw, draw.randint(0, 5)) for line in originals for _ in range(4)]
     draw.shuffle(lines)
-    numbered = frame(spark, "place int, line string", enumerate(lines)).where(F.length("line") >= matching.min_length)
+    numbered = frame(spark, "place int, line string", enumerate(lines)).where(F.trim("line") != "")
     is_near = F.least(F.length("line"), F.length("earlier")) >= matching.min_near_length
     is_near &= F.levenshtein("line", "earlier") <= matching.max_edits
     repeats = (F.col("before") < F.col("place")) & (is_near | (F.col("line") == F.col("earlier")))
@@ -75,7 +75,7 @@ def test_odd_rows_have_their_defined_results_without_python(spark):
         found = remove_repeated_lines(docs)
     assert found.columns == [*docs.columns, "removed_lines"]
     assert rows_of(found, "doc_id", "text", "removed_lines") == [
-        *[(None, line, []), (1, None, []), (2, "", []), (3, f"Yes.\n\nYes.\n{blank}\n{blank}", [1, 6])],
+        *[(None, line, []), (1, None, []), (2, "", []), (3, f"Yes.\n\n{blank}\n{blank}", [1, 3, 6])],
         *[(4, long, []), (4, long, []), (5, "", [0]), (6, f"uvwx{long}yz", [])],
     ]
     plans = [
@@ -85,5 +85,10 @@ def test_odd_rows_have_their_defined_results_without_python(spark):
     assert not any(word in plan for plan in plans for word in ("Python", "InArrow", "InPandas"))
 
 
+def test_repeats_of_short_lines_go(spark):
+    found = remove_repeated_lines(documents(spark, [(1, "Menu\n}\n "), (2, "Menu\nMenus\n \n}")]))
+    assert rows_of(found, "doc_id", "text", "removed_lines") == [(1, "Menu\n}\n ", []), (2, "Menus\n ", [0, 3])]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0

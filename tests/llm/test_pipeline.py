@@ -40,6 +40,12 @@ def test_each_stage_removes_its_cases_and_passes_odd_rows_on(spark, tmp_path):
     assert values_of(pack(spark, docs, folder).where("start = 0"), "doc_id") == expected
 
 
+def test_a_copy_with_short_lines_leaves_no_stub(spark):
+    text = f"A title\n\n{prose(1)}\nThe end."
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, [(1, text), (2, text)]), "")
+    assert rows_of(kept, "doc_id", "text") == [(1, text)]
+
+
 def test_empty_tables_give_no_windows(spark, tmp_path):
     assert corpus_pipeline.run(spark, dataset(spark, tmp_path, [], [], [])).count() == 0
 
