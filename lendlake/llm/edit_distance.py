@@ -1,4 +1,7 @@
-"""Banded bit-parallel edit distance (Hyyrö, 2003) as a column expression, so that it can be a join condition."""
+"""Edit distance as a column expression, so that it can be a join condition.
+
+A small, fixed threshold takes a bit-parallel band (Hyyrö, 2003), and any other the diagonal method (Ukkonen, 1985).
+"""
 
 from collections.abc import Callable
 from functools import reduce
@@ -25,6 +28,39 @@ def banded_distance(one: Column, other: Column, max_edits: int) -> Column:
     return F.when(F.abs(length_of(one) - length_of(other)) > max_edits, max_edits + 1).otherwise(distance)
 
 
+def is_within(one: Column, other: Column, max_edits: Column) -> Column:
+    """Whether two ``code_points`` values are at most so many edits apart, however many that is.
+
+    Each step allows one more edit and notes how far down each diagonal of the distance matrix that reaches. So the cost
+    goes with the square of the edits, and hardly with the length.
+    """
+
+    def search(one: Column, other: Column) -> Column:
+        def slide(row: Column, diagonal: Column) -> Column:
+            def is_same(skipped: Column, count: Column) -> Column:
+                return slice_of(one, row + skipped, count) == slice_of(other, row + diagonal + skipped, count)
+
+            left = F.least(length_of(one), length_of(other) - diagonal) - row
+            return F.when((left > 0) & is_same(F.lit(0), F.lit(1)), row + _longest_run(left, is_same)).otherwise(row)
+
+        def step(before: Column, edits: Column) -> Column:
+            def furthest(diagonal: Column, cell: Column) -> Column:
+                row = F.greatest(F.get(before, cell - 2), F.get(before, cell - 1) + 1, F.get(before, cell) + 1)
+                row = F.least(row, length_of(one), length_of(other) - diagonal)
+                can_finish = F.abs(final_diagonal - diagonal) + edits <= max_edits
+                return F.when(can_finish, let(row, lambda row: slide(row, diagonal)))
+
+            def unless_finished(rows: Column) -> Column:
+                return F.when(~F.get(rows, final_diagonal + edits).eqNullSafe(length_of(one)), rows)
+
+            return F.when(before.isNotNull(), let(F.transform(F.sequence(-edits, edits), furthest), unless_finished))
+
+        final_diagonal = length_of(other) - length_of(one)
+        return F.aggregate(F.sequence(F.lit(0), max_edits), F.array(F.lit(-1)), step).isNull()
+
+    return let(one, lambda one: let(other, lambda other: search(one, other)))
+
+
 def _between_common_ends(one: Column, other: Column, max_edits: int) -> Column:
     """What two texts begin and end with alike costs no edits, so only the rest is walked."""
     shorter = F.least(length_of(one), length_of(other))

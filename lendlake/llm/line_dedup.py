@@ -1,35 +1,43 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-This is a segment-partition join (Li et al., "Pass-Join", 2011), in DataFrame functions only. A line is cut into
-``max_edits + 1`` segments, of which a near line must hold one unchanged. Lines probe the segments of the length classes
-that they could match, at the few places to which edits could have moved them, and hits are verified by banded
-bit-parallel edit distance.
+This is a segment-partition join (Li et al., "Pass-Join", 2011), in DataFrame functions only. A line has one segment
+more than the edits that its length allows, so a near line must hold one unchanged. Lines probe the segments of the
+length classes that they could match, at the places to which edits could have moved them, and hits are verified by edit
+distance.
 
 Equal lines are reduced to one first. Hashes then show which lines share a segment at all, and only those are shuffled
 as text. The join is a semi-join, so it stops at a line's first match and never writes out pairs.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.edit_distance import banded_distance, code_points, length_of, let, slice_of
+from lendlake.llm.edit_distance import banded_distance, code_points, is_within, length_of, let, slice_of
 from lendlake.llm.frames import Workspace, broadcast_if_small, document_key, stored
-from lendlake.operators.records import computed_once
+
+# All lines' probes are shuffled in this many turns, one after the other, to save disk.
+_TURNS = 4
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two lines count as the same. Lengths and edits are in code points."""
 
+    # Two lines may be this many edits apart, or so many per hundred characters of the shorter one if that is more.
     max_edits: int = 3
+    edits_per_hundred: int = 3
     # A few edits change the meaning of a shorter line, so it only matches its exact copies.
     min_near_length: int = 40
     # With more lines than this under one segment, their comparisons are divided up. No result depends on it.
     crowd: int = 256
 
+    def budget(self, length: Column) -> Column:
+        """The edits that a line of this length allows."""
+        return F.greatest((length.cast("long") * self.edits_per_hundred / 100).cast("int"), F.lit(self.max_edits))
+
 
 def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """The rows of ``docs`` (``doc_id``, ``text``) with repeated lines taken out of ``text``.
@@ -60,14 +68,15 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
 def _repeated_places(texts: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
     """The ``doc`` and line ``number`` of every line that goes."""
     lines = _identified(texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line")))
-    keys = _probes(F.col("line"), matching.max_edits, lambda key, start, width: key)
     is_visible = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
-    keyed = lines.where(is_visible)
-    keyed = computed_once(keyed, "keys", F.when(F.length("line") >= matching.min_near_length, keys))
-    figures = F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")
-    distinct = work.store(keyed.groupBy("identity").agg(*figures))
-    near = _near_an_earlier_line(_lines_that_share_a_segment(texts, distinct, matching, work), matching, work)
-    copied = distinct.where(F.col("copies") > 1).select("identity", F.col("first").alias("stays"))
+    text = F.first(F.when(F.length("line") >= matching.min_near_length, F.col("line")))
+    figures = F.min("place").alias("place"), F.count("*").alias("copies"), text.alias("line")
+    distinct = lines.where(is_visible).groupBy("identity").agg(*figures)
+    distinct = distinct.withColumns({"id": F.monotonically_increasing_id(), "length": F.length("line")})
+    distinct = work.store(distinct.withColumn("budget", matching.budget(F.col("length"))))
+    long_enough = distinct.where(F.col("line").isNotNull()).withColumn("indexed", F.lit(True))
+    near = _near_an_earlier_line(*_lines_that_share_a_segment(long_enough, matching, work), matching, work)
+    copied = distinct.where(F.col("copies") > 1).select("identity", F.col("place").alias("stays"))
     verdicts = copied.join(near, "identity", "left_anti").unionByName(near, allowMissingColumns=True)
     judged = lines.join(broadcast_if_small(work.store(verdicts)), "identity")
     return judged.where(~F.col("place").eqNullSafe(F.col("stays"))).select("place.*")
@@ -78,102 +87,166 @@ def _identified(lines: DataFrame) -> DataFrame:
     return lines.select(F.struct("doc", "number").alias("place"), identity.alias("identity"), "line")
 
 
-def _probes(text: Column, max_edits: int, describe: Callable[[Column, Column, Column], Column]) -> Column:
-    """An array that describes, from its key, start and width, each substring with which the text probes.
+def _windows(text: Column, turn: int | None) -> Column:
+    """For each segment that a near text could have, the ``characters`` of this text among which it would lie.
 
-    The first ``max_edits + 1`` are the text's own segments, under which it is indexed. Half of them are laid out from
-    its start and half from its end, with a width that depends on its length class only. Of two near texts, some
-    segment is unchanged and has at most as many edits between itself and its end of the text as there are segments,
-    which bounds the shifts to try. A text also probes the classes of the lengths within ``max_edits`` of its own.
+    Segments are laid out from the start and the end by turns, with a width that depends on the length class only. Of
+    two near texts, some segment is unchanged and has at most as many edits between itself and its end of the text as
+    there are segments, which bounds the shifts to try. Where windows would overlap, segments share one ``label`` and
+    each place is tried once, so probes grow no faster than the text. ``home`` is where the text's own segment starts.
     """
-
-    def in_class(characters: Column, width: Column) -> Column:
-        own, shifted = [], []
-        for segment in range(max_edits + 1):
-            outside = min(segment, max_edits - segment)
-            home = outside * width if outside == segment else length_of(characters) - (outside + 1) * width
-            for shift in range(-outside, outside + 1):
-                key = F.xxhash64(F.lit(segment), slice_of(characters, home + shift, width))
-                (shifted if shift else own).append(describe(key, home + shift, width))
-        return F.array(*own, *shifted)
+    budget = F.col("budget")
+    segments = F.sequence(F.lit(0), budget)
+
+    def in_class(characters: Column, width: Column, is_own: Column) -> Column:
+        reach, length = F.shiftright(width, 1), length_of(characters)
+
+        def label(segment: Column) -> Column:
+            return F.least(segment, 2 * reach + segment % 2)
+
+        def window(segment: Column) -> Column:
+            outside, from_start = F.shiftright(segment, 1), segment % 2 == 0
+            outward = F.least(outside, reach)
+            inward = F.when(segment + 2 > budget, outside).otherwise(outward)
+            home = F.when(from_start, outside * width).otherwise(length - (outside + 1) * width)
+            first = home - F.when(from_start, outward).otherwise(inward)
+            return F.struct(
+                label(segment).alias("label"),
+                width.alias("width"),
+                first.alias("first"),
+                F.when(is_own, home).alias("home"),
+                (outward + inward).alias("shifts"),
+                slice_of(characters, first, outward + width + inward).alias("characters"),
+            )
+
+        chosen = segments if turn is None else F.filter(segments, lambda segment: label(segment) % _TURNS == turn)
+        return F.transform(chosen, window)
 
     def in_all_classes(characters: Column) -> Column:
-        lengths = F.array(*(length_of(characters) + more for more in (0, -max_edits, max_edits)))
-        widths = F.array_distinct(F.transform(lengths, lambda length: _segment_width(length, max_edits)))
-        return F.flatten(F.transform(widths, lambda width: in_class(characters, width)))
+        return F.flatten(F.transform("widths", lambda width, rank: in_class(characters, width, rank == 0)))
 
     return let(code_points(text), in_all_classes)
 
 
-def _segment_width(length: Column, max_edits: int) -> Column:
-    """The widest segments that fit, cut to four significant bits so that most lines need probe one class only."""
-
-    def rounded(fitting: Column) -> Column:
-        dropped_bits = F.log2(F.greatest(fitting, F.lit(8)) + 0.5).cast("int") - 3
-        return fitting.bitwiseAND(F.call_function("shiftleft", F.lit(-1), dropped_bits))
-
-    return let((F.greatest(length, F.lit(0)) / (max_edits + 1)).cast("int"), rounded)
-
-
-def _lines_that_share_a_segment(
-    texts: DataFrame, distinct: DataFrame, matching: LineMatching, work: Workspace
-) -> DataFrame:
-    """One entry, with its text, per distinct line and segment key under which it can meet another line."""
-    keys = distinct.select("first.*", F.posexplode("keys").alias("rank", "key"))
-    uses = keys.groupBy("key").agg(F.count("*").alias("lines"), F.min("rank").alias("rank"))
-    shared = uses.where((F.col("lines") > 1) & (F.col("rank") <= matching.max_edits)).select("key")
-    shared = broadcast_if_small(work.store(shared))
-    wanted = keys.join(shared, "key", "left_semi").groupBy("doc").agg(F.collect_set("number").alias("wanted"))
-    lines = texts.join(broadcast_if_small(work.store(wanted)), "doc").withColumn("lines", F.split("text", "\n"))
-    lines = lines.withColumn("number", F.explode("wanted")).withColumn("line", F.get("lines", "number"))
-    lines = _identified(lines).distinct().withColumn("indexed", F.lit(True))
-    return work.store(_entries(lines, "line", matching).join(shared, "key"))
-
+def _segment_width(length: Column, matching: LineMatching, is_rest: bool) -> Column:
+    """The widest segments that fit, cut to four significant bits so that most lines need probe one class only.
 
-def _entries(lines: DataFrame, text: str, matching: LineMatching) -> DataFrame:
-    """Each line under the ``key`` of each probe of the column ``text``. It stays ``indexed`` under its own segments."""
-
-    def probe(key: Column, start: Column, width: Column) -> Column:
-        return F.struct(key.alias("key"), start.alias("start"), width.alias("width"))
+    All lines whose budget grows with their length form one class. A rest, which lacks a segment, has less room.
+    """
+    fitting = (F.greatest(length, F.lit(0)) / (matching.max_edits + 1)).cast("int")
+    if matching.edits_per_hundred:
+        room, segments = 100 * (matching.max_edits + 1) // matching.edits_per_hundred, matching.max_edits + 2
+        fitting = F.least(fitting, F.lit((room - room // segments if is_rest else room) // segments))
+    dropped_bits = F.log2(F.greatest(fitting, F.lit(8)) + 0.5).cast("int") - 3
+    return fitting.bitwiseAND(F.call_function("shiftleft", F.lit(-1), dropped_bits))
 
-    probes = F.posexplode(_probes(F.col(text), matching.max_edits, probe)).alias("rank", "probe")
-    entries = lines.select("*", probes)
-    is_own = F.col("indexed") & (F.col("rank") <= matching.max_edits)
-    return entries.withColumn("indexed", is_own).select(*lines.columns, "probe.*")
 
+def _entries(lines: DataFrame, matching: LineMatching, is_rest: bool = False, turn: int | None = None) -> DataFrame:
+    """Each line under the ``key``, ``start`` and ``width`` of each probe. It stays ``indexed`` under its own segments.
 
-def _near_an_earlier_line(entries: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
-    """The ``identity`` of each line that is within the edit threshold of an earlier one. Crowded keys are salted."""
+    A line also probes the classes of the lengths within ``max_edits`` of its own.
+    """
+    lengths = (F.col("length") + more for more in (0, -matching.max_edits, matching.max_edits))
+    widths = F.array_distinct(F.array(*(_segment_width(length, matching, is_rest) for length in lengths)))
+    windows = lines.withColumn("widths", widths).select("*", F.inline(_windows(F.col("line"), turn))).drop("line")
+    probes = windows.withColumn("shift", F.explode(F.sequence(F.lit(0), "shifts")))
+    start = F.col("first") + F.col("shift")
+    key = F.xxhash64("label", slice_of(F.col("characters"), F.col("shift"), F.col("width")))
+    is_own = F.col("indexed") & start.eqNullSafe(F.col("home"))
+    return probes.withColumns({"key": key, "start": start, "indexed": is_own})
+
+
+def _lines_that_share_a_segment(lines: DataFrame, matching: LineMatching, work: Workspace) -> list[DataFrame]:
+    """The lines that can meet another one under some segment key, and their entries under such keys."""
+    found = []
+    for turn in range(_TURNS):
+        entries = _entries(lines, matching, turn=turn).select("key", "id", "indexed")
+        index = entries.where("indexed").groupBy("key").agg(F.min("id").alias("owner"))
+        hits = entries.join(index, "key").where(F.col("id") != F.col("owner"))
+        found.append(work.store(hits.select("key", F.explode(F.array("id", "owner")).alias("id")).distinct()))
+    hits = reduce(DataFrame.union, found)
+    wanted, shared = (broadcast_if_small(work.store(hits.select(name).distinct())) for name in ("id", "key"))
+    lines = work.store(lines.join(wanted, "id", "left_semi"))
+    entries = _entries(lines, matching).select("id", "budget", "key", "start", "width", "indexed")
+    return [lines, work.store(entries.join(shared, "key"))]
+
+
+def _near_an_earlier_line(lines: DataFrame, entries: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
+    """The ``identity`` of each line that is within the edit budget of an earlier one. Crowded keys are salted."""
     crowded = _crowded_keys(entries, matching, work)
     if not crowded.isEmpty():
-        entries = _split_crowds(entries, crowded, matching, work)
-        crowded = _crowded_keys(entries, matching, work)
-    salts = F.coalesce(F.ceil(F.col("lines") / matching.crowd), F.lit(1))
-    sized = entries.join(crowded, "key", "left").withColumn("line", code_points("line"))
-    index = sized.where("indexed").select("key", F.pmod("identity.hash", salts), "place", "line")
-    index = index.toDF("segment", "share", "earlier_place", "earlier_line")
-    probes = sized.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        entries = _split_crowds(entries, lines, crowded, matching, work)
+    meetings = work.store(_distinct_meetings(entries, work))
+    keys = meetings.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("lines", "key")))["key"].alias("keys"),
+        F.collect_list(F.when(F.col("indexed"), F.col("key"))).alias("own_keys"),
+    )
+    lines = work.store(lines.drop("indexed").join(keys, "id"))
+    # Most near copies find their match under their rarest key, and need not try the others.
+    rarest = lines.select("id", F.col("keys")[0].alias("key"))
+    first = work.store(_matched(meetings.join(rarest, ["id", "key"]), meetings, lines, matching))
+    others = meetings.join(first, "id", "left_anti").join(rarest, ["id", "key"], "left_anti")
+    return first.union(work.store(_matched(others, meetings, lines, matching))).select("identity")
+
+
+def _matched(probes: DataFrame, meetings: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The lines that these probes show to be near an earlier one. A pair is compared under its rarest key only."""
+    salts = F.ceil(F.col("lines") / matching.crowd)
+    index = meetings.where("indexed").join(probes.select("key"), "key", "left_semi").join(lines, "id")
+    earlier = (F.col(name).alias(f"earlier_{name}") for name in ("place", "length", "budget", "own_keys", "line"))
+    index = index.select(F.col("key").alias("segment"), F.pmod("identity.hash", salts).alias("share"), *earlier)
+    probes = probes.join(lines, "id").withColumn("keys", F.slice("keys", 1, F.expr("array_position(keys, key) - 1")))
+    probes = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     meets = (F.col("key") == F.col("segment")) & (F.col("salt") == F.col("share"))
-    is_near = banded_distance(F.col("line"), F.col("earlier_line"), matching.max_edits) <= matching.max_edits
+    pair, budget = (code_points("line"), code_points("earlier_line")), F.least("budget", "earlier_budget")
+    is_near = (
+        F.when(F.abs(F.col("length") - F.col("earlier_length")) > budget, False)
+        .when(F.arrays_overlap("keys", "earlier_own_keys"), False)
+        .when(budget == matching.max_edits, banded_distance(*pair, matching.max_edits) <= matching.max_edits)
+        .otherwise(is_within(*pair, budget))
+    )
     matched = probes.join(index, meets & (F.col("earlier_place") < F.col("place")) & is_near, "left_semi")
-    return work.store(matched.select("identity").distinct())
+    return matched.select("id", "identity").distinct()
+
+
+def _distinct_meetings(entries: DataFrame, work: Workspace) -> DataFrame:
+    """The entries of one key for each set of lines that meet, with the number of ``lines`` indexed under it.
+
+    Long near copies share most of their many segments, and would otherwise be shuffled once for each.
+    """
+    members = entries.join(entries.where("indexed"), "key", "left_semi")
+    members = work.store(members.groupBy("key", "id").agg(F.max("indexed").alias("indexed")))
+    keys = members.groupBy("key").agg(
+        F.count("*").alias("members"),
+        F.count_if("indexed").alias("lines"),
+        F.bit_xor(F.xxhash64("id", "indexed")).alias("signature"),
+    )
+    chosen = keys.where(F.col("members") > 1).groupBy("members", "lines", "signature").agg(F.min("key").alias("key"))
+    return members.join(chosen.select("key", "lines"), "key")
 
 
 def _crowded_keys(entries: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
-    sizes = entries.where("indexed").groupBy("key").agg(F.count("*").alias("lines"))
-    return broadcast_if_small(work.store(sizes.where(F.col("lines") > matching.crowd)))
+    """The keys with so many ``lines`` that probing again would take fewer steps than comparing them all."""
+    lines = F.count_distinct(F.when(F.col("indexed"), F.col("id")))
+    busy = entries.where("indexed").groupBy("key").count().where(F.col("count") > matching.crowd)
+    sizes = entries.join(broadcast_if_small(work.store(busy)), "key", "left_semi").groupBy("key")
+    sizes = sizes.agg(lines.alias("lines"), F.sum(F.pow(F.col("budget") + 1, 2) / 2).alias("probes"))
+    is_crowded = (F.col("lines") > matching.crowd) & (F.col("probes") < F.pow("lines", 2))
+    return broadcast_if_small(work.store(sizes.where(is_crowded).select("key", "lines")))
 
 
-def _split_crowds(entries: DataFrame, crowded: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
+def _split_crowds(
+    entries: DataFrame, lines: DataFrame, crowded: DataFrame, matching: LineMatching, work: Workspace
+) -> DataFrame:
     """Partition the lines under a crowded segment again, by the rest of their text.
 
-    Two lines that are near by way of a common segment are just as near without it. So lines that merely begin or end
-    with the same boilerplate are never compared. Variants of one line share the rest too, and are left as they are.
+    Two lines that are near by way of a common segment are just as near without it. So lines that have only that
+    segment in common are never compared. Variants of one line share the rest too, and are left as they are.
     """
-    rest = F.overlay("line", F.lit(""), F.col("start") + 1, "width").alias("rest")
-    crowds = entries.join(crowded, "key").withColumnRenamed("key", "crowd")
-    finer = _entries(crowds.select("place", "identity", "line", "indexed", "crowd", "lines", rest), "rest", matching)
-    finer = finer.withColumn("key", F.xxhash64("crowd", "key"))
+    rest = {"line": F.overlay("line", F.lit(""), F.col("start") + 1, "width"), "length": F.expr("length - width")}
+    crowds = entries.join(crowded, "key").join(lines.select("id", "line", "length"), "id").withColumns(rest)
+    crowds = crowds.select("id", "line", "length", "budget", "indexed", F.col("key").alias("crowd"), "lines")
+    finer = _entries(crowds, matching, is_rest=True).withColumn("key", F.xxhash64("crowd", "key"))
     sizes = finer.where("indexed").groupBy("crowd", "lines", "key").count()
     costs = sizes.groupBy("crowd", "lines").agg(F.sum(F.pow("count", 2)).alias("meetings"))
     split = broadcast_if_small(work.store(costs.where(F.col("meetings") < F.pow("lines", 2)).select("crowd")))

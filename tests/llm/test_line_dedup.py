@@ -1,13 +1,14 @@
 """Line deduplication, against comparing all pairs of lines. The garbled lines here are made up for the tests."""
 
 import random
+from itertools import product
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendlake.llm import frames
-from lendlake.llm.edit_distance import banded_distance, code_points
+from lendlake.llm.edit_distance import banded_distance, code_points, is_within
 from lendlake.llm.line_dedup import LineMatching, remove_repeated_lines
 from tests.builders import frame
 from tests.llm.corpus import documents, prose
@@ -34,6 +35,26 @@ def test_the_band_agrees_with_levenshtein(spark, max_edits):
     assert pairs.where(~ours.eqNullSafe(F.least(F.levenshtein("one", "other"), F.lit(max_edits + 1)))).collect() == []
 
 
+def test_the_diagonals_agree_with_levenshtein(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices(LETTERS[: draw.randint(1, 5)], k=draw.randint(0, 120))) for _ in range(400)]
+    rows = [(text, garbled(text, draw, draw.randint(0, 70))) for text in texts] + [("", ""), ("abc", "")]
+    pairs = frame(spark, "one string, other string", rows).withColumn("edits", F.levenshtein("one", "other"))
+    pairs = pairs.withColumn("budget", F.explode(F.expr("array(0, greatest(edits - 1, 0), edits, edits + 5)")))
+    ours = is_within(code_points("one"), code_points("other"), F.col("budget"))
+    assert pairs.where(~ours.eqNullSafe(F.col("edits") <= F.col("budget"))).collect() == []
+
+
+def test_the_budget_grows_with_the_line_wherever_the_edits_fall(spark):
+    rows, expected = [], []
+    for seed, (length, share, excess, order) in enumerate(product((134, 440, 3000), (0, 0.5, 1), (0, 1), (1, -1))):
+        line, edits = prose(seed, length)[:length], length * 3 // 100 + excess
+        padded = ("#" * int(edits * share) + line).ljust(length + edits, "#")
+        rows.append((seed, "\n".join([line, padded][::order])))
+        expected.append((seed, [] if excess else [1]))
+    assert rows_of(remove_repeated_lines(documents(spark, rows)), "doc_id", "removed_lines") == expected
+
+
 @pytest.mark.parametrize(
     "matching", [
         LineMatching(),
@@ -45,10 +66,14 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, matching):
     originals = ["".join(draw.choices(LETTERS, k=length)) for length in [*range(10, 76), *range(124, 132), 254, 257]]
     originals += ["the same start, " + "".join(draw.choices(LETTERS, k=30)) for _ in range(26)]
     lines = [garbled(line, draw, draw.randint(0, 5)) for line in originals for _ in range(4)]
+    for length in (133, 135, 167, 200, 300, 500):
+        line = "".join(draw.choices(LETTERS, k=length))
+        lines += [garbled(line, draw, draw.randint(0, length // 25)) for _ in range(6)]
     draw.shuffle(lines)
     numbered = frame(spark, "place int, line string", enumerate(lines)).where(F.trim("line") != "")
-    is_near = F.least(F.length("line"), F.length("earlier")) >= matching.min_near_length
-    is_near &= F.levenshtein("line", "earlier") <= matching.max_edits
+    shorter = F.least(F.length("line"), F.length("earlier"))
+    budget = F.greatest(F.floor(shorter * matching.edits_per_hundred / 100), F.lit(matching.max_edits))
+    is_near = (shorter >= matching.min_near_length) & (F.levenshtein("line", "earlier") <= budget)
     repeats = (F.col("before") < F.col("place")) & (is_near | (F.col("line") == F.col("earlier")))
     gone = {row.place for row in numbered.join(numbered.toDF("before", "earlier"), repeats, "left_semi").collect()}
 
@@ -69,14 +94,14 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, matching):
 def test_odd_rows_have_their_defined_results_without_python(spark):
     line, long, blank = prose(1, 12), prose(2, 100_000), " " * 50
     rows = [(1, None), (2, ""), (None, line, None, None), (3, f"Yes.\n{line}\n\nYes.\n{blank}\n{blank}\n{line}!")]
-    rows += [(4, long), (4, long), (5, f"x{long}y"), (6, f"uvwx{long}yz")]
+    rows += [(4, long), (4, long), (5, f"x{long}y"), (6, f"uvwx{long}yz"), (7, f"uv{line}wxyz")]
     docs = documents(spark, rows)
     with mock.patch.object(frames, "materialized", wraps=frames.materialized) as steps:
         found = remove_repeated_lines(docs)
     assert found.columns == [*docs.columns, "removed_lines"]
     assert rows_of(found, "doc_id", "text", "removed_lines") == [
         *[(None, line, []), (1, None, []), (2, "", []), (3, f"Yes.\n\n{blank}\n{blank}", [1, 3, 6])],
-        *[(4, long, []), (4, long, []), (5, "", [0]), (6, f"uvwx{long}yz", [])],
+        *[(4, long, []), (4, long, []), (5, "", [0]), (6, "", [0]), (7, f"uv{line}wxyz", [])],
     ]
     plans = [
         final_plan(found),

@@ -13,6 +13,8 @@ ITEM, FOOTER = prose(500, 40), prose(501, 12)
 CLEAN = [(key, f"{prose(key)}\n{FOOTER}") for key in range(40)]
 JUNK = [(key, prose(key).upper()) for key in range(40, 60)]
 PLANTED = [(60, CLEAN[1][1]), (61, reworded(prose(2), 1, 2)), (62, f"{prose(62)} {reworded(ITEM, 1, 3)}")]
+# A near copy with other line breaks, which no comparison of lines can find.
+PLANTED += [(63, reworded(prose(3), 1, 2).replace(". ", ".\n"))]
 ODD = [(70, None), (71, ""), (None, prose(72), None, None), (73, prose(73)), (73, prose(73)), (74, prose(74, 50_000))]
 
 
@@ -28,7 +30,7 @@ def test_each_stage_removes_its_cases_and_passes_odd_rows_on(spark, tmp_path):
     folder = dataset(spark, tmp_path, CLEAN + JUNK + PLANTED + ODD, labels, [(1, ITEM)])
     docs = queries.read_table(spark, folder, "documents")
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), dropped in zip(filters, [range(40, 60), [60], [61, 73], [62]], strict=True):
+    for (_, stage), dropped in zip(filters, [range(40, 60), [60, 61], [63, 73], [62]], strict=True):
         expected, before = values_of(docs, "doc_id"), docs.dtypes
         for key in dropped:
             expected.remove(key)
