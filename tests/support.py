@@ -89,6 +89,13 @@ def final_plan(result: DataFrame) -> str:
     return execution.executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: dict):
     before = {key: spark.conf.get(key, None) for key in settings}
