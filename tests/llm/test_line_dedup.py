@@ -12,7 +12,7 @@ from lendlake.llm.edit_distance import banded_distance, code_points, is_within
 from lendlake.llm.line_dedup import LineMatching, remove_repeated_lines
 from tests.builders import frame
 from tests.llm.corpus import documents, prose
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, rows_of, shuffled_bytes
 
 LETTERS = "abé😀 "
 
@@ -110,6 +110,22 @@ def test_odd_rows_have_their_defined_results_without_python(spark):
     assert not any(word in plan for plan in plans for word in ("Python", "InArrow", "InPandas"))
 
 
+def test_long_lines_are_searched_without_shuffling_many_times_their_size(spark):
+    rows = [(seed, f"{prose(seed, 300)} {prose(seed // 100, 6)} {prose(1000 + seed, 300)}") for seed in range(10, 410)]
+    docs, before = documents(spark, rows), shuffled_bytes(spark)
+    assert remove_repeated_lines(docs).where(F.size("removed_lines") > 0).collect() == []
+    assert shuffled_bytes(spark) - before < 7 * sum(len(text) for _, text in rows)
+
+
+def test_near_lines_are_found_in_a_crowd_when_nothing_is_broadcast(spark):
+    draw = random.Random(2)
+    lines = ["the same start, " + "".join(draw.choices("abcdefgh “”", k=44)) for _ in range(300)]
+    rows = list(enumerate(lines + [f"{line[:20]}#{line[20:35]}#{line[36:50]}{line[51:]}" for line in lines[::10]]))
+    with mock.patch.object(frames, "_BROADCAST_ROWS", 0):
+        found = remove_repeated_lines(documents(spark, rows), LineMatching(crowd=2))
+    assert rows_of(found, "doc_id", "removed_lines") == [(key, [0] if key >= 300 else []) for key, _ in rows]
+
+
 def test_repeats_of_short_lines_go(spark):
     found = remove_repeated_lines(documents(spark, [(1, "Menu\n}\n "), (2, "Menu\nMenus\n \n}")]))
     assert rows_of(found, "doc_id", "text", "removed_lines") == [(1, "Menu\n}\n ", []), (2, "Menus\n ", [0, 3])]
