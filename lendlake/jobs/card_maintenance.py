@@ -29,7 +29,12 @@ def merge_changes(transactions: Table, changes: DataFrame, mark: Mark | None = N
     The table is scanned once, and only the changed and the new rows are written, as an overlay.
     """
     with materialized(changes) as net:
-        transactions.overlay(lambda rows: merged_rows(rows, net, KEY, keep=["source_file"]), KEY, mark)
+        transactions.overlay(
+            lambda rows: merged_rows(rows, net, KEY, keep=["source_file"]),
+            KEY,
+            mark,
+            needed=lambda rows: lookup(rows, net.select(KEY), [KEY], "left_semi"),
+        )
 
 
 def upsert_pending(warehouse: Warehouse, now: datetime | None = None, one_at_a_time: bool = False) -> None:

@@ -83,15 +83,18 @@ def _load_and_then(
     now: datetime | None,
     page_size: int,
 ) -> StreamingQuery:
-    """The next step follows each page. It also runs first if staging has changed otherwise, as it has after a stop."""
+    """The next step may join a whole table, so it follows the last page of a backlog, however many there are.
+
+    It also runs first if staging has changed otherwise, as it has after a stop.
+    """
     staging, handled = warehouse["card_staging"], 0
 
     def cycle() -> None:
         nonlocal handled
         if staging.version != handled:
             next_step(clock(now))
-        for loaded_at in load_in_pages(warehouse, stage, now, page_size=page_size):
-            next_step(loaded_at)
+        if load_times := list(load_in_pages(warehouse, stage, now, page_size=page_size)):
+            next_step(load_times[-1])
         handled = staging.version
 
     return watch(warehouse.spark, cycle, every)

@@ -258,6 +258,17 @@ def test_arrival_times_order_files_to_the_microsecond(spark, warehouse, stage, f
     assert rows_of(warehouse["card_transactions"].read(), "source_file", "amount") == [("z", 1)]
 
 
+@pytest.mark.parametrize(
+    "stream, amount", [(card_files.load_and_refine, 3), (card_files.chained_ingest, 1), (card_files.fan_out, 1)]
+)
+def test_a_backlog_of_many_pages_is_merged_once(warehouse, stage, stream, amount):
+    for at, name in enumerate("zya", 1):
+        put_file(stage, name, [card_json(1, at)], minute(at))
+    stream(warehouse, str(stage), every=None, now=NOW, max_files_per_batch=1)
+    assert rows_of(warehouse["card_transactions"].read(), "source_file", "amount") == [("z", amount)]
+    assert (warehouse["card_staging"].version, warehouse["card_transactions"].version) == (3, 1)
+
+
 def test_manual_and_scheduled_loads_share_their_record_and_their_ids(spark, warehouse, stage):
     warehouse["card_staging"].append(builders.staging(spark, ("old", 0, card_json()), first_row_id=10**9 + 1))
     for name in ("old", "a", "b"):
