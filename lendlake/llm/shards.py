@@ -127,7 +127,7 @@ def look_up(
 
     def finish(owner: int, received: Iterator[tuple]) -> Iterator[tuple]:
         _, _, arrays = next(received)
-        keys, uses = np.unique(keys_of(arrays), return_inverse=True)
+        keys, uses = _distinct(keys_of(arrays))
         rows, found = dict(layout.deal(keys)), defaultdict(lambda: np.zeros(len(uses), np.int64))
         for _, shard, answer in received:
             for name, values in answer.items():
@@ -161,10 +161,30 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
 
 
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys and their positions. Where both fit into one number, sorting that is faster than ``argsort``."""
+    bits = len(keys).bit_length()
+    if int(keys.view(np.uint64).max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    both = keys << bits
+    both |= np.arange(len(keys))
+    both.sort()
+    return both >> bits, both & (1 << bits) - 1
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the place of each key among them."""
+    keys, order = _in_order(keys)
+    starts, places = run_starts(keys), np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+    return keys[starts], places
+
+
 def _added_up(parts: list[Arrays]) -> Arrays:
     arrays = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-    order = np.argsort(arrays["key"])
-    starts = run_starts(arrays["key"][order])
+    keys, order = _in_order(arrays["key"])
+    starts = run_starts(keys)
     count, firsts = np.add.reduceat(arrays.pop("count")[order], starts), order[starts]
     return {name: values[firsts] for name, values in arrays.items()} | {"count": count}
 

@@ -8,7 +8,8 @@ that its history ends with; behind the escape symbol, words share the probabilit
 
 Alphabet, states and transitions grow with the corpus and stay distributed, in as many shards as they need. Texts walk
 the tree by one join per depth: a frequent transition from a state of one depth is itself a state of the next. States
-are numbered within their depth, and a transition's key is ``state * alphabet size + symbol``.
+are numbered within their depth, and a transition's key is ``state * alphabet size + symbol``. A token without a state at
+one depth has none at the next, so it is not carried along.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,6 +31,8 @@ _END_TOKEN = -1
 _END, _ESCAPE = 1, 2
 _ROOT = 0
 _TOKENS_PER_BLOCK = 700_000
+# A join has its blocks on disk three times over, so a large corpus is scored in this many turns.
+_MOST_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -130,12 +133,20 @@ def score(docs: DataFrame, model: SuffixTree) -> DataFrame:
         }
 
     columns = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context_length double"
+
+    def scored(blocks: DataFrame) -> DataFrame:
+        with Workspace() as latest:
+            blocks = _score_unigrams(blocks, model)
+            for level in model.levels:
+                with latest.pop_all():
+                    blocks = _score_level(saved(blocks, latest.store), level, model.growth)
+            return stored(shards.rows_of(blocks, results, columns))
+
     with Workspace() as work:
-        blocks = _score_unigrams(saved(shards.blocks_of(id_and_text(docs), _blocks), work.store), model)
-        for level in model.levels:
-            with work.pop_all():
-                blocks = _score_level(saved(blocks, work.store), level, model.growth)
-        return stored(shards.rows_of(blocks, results, columns))
+        blocks = saved(shards.blocks_of(id_and_text(docs), _blocks), work.store)
+        turns = min(max(blocks.count() // docs.sparkSession.sparkContext.defaultParallelism, 1), _MOST_TURNS)
+        parts = (blocks.where(F.col("owner") % turns == turn) for turn in range(turns))
+        return reduce(DataFrame.unionByName, map(scored, parts))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
@@ -173,7 +184,11 @@ def _count_tokens(_: int, block: Arrays) -> Arrays:
 
 
 def _per_text(block: Arrays, values: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values, offsets_of(block["n_tokens"])[:-1])
+    """Add up a value for each token that the block still holds. A text may have none ``left``."""
+    sizes = block.get("left", block["n_tokens"])
+    sums = np.zeros(len(sizes), values.dtype)
+    sums[sizes > 0] = np.add.reduceat(values, offsets_of(sizes[sizes > 0])[:-1])
+    return sums
 
 
 def _is_frequent(counts: np.ndarray, growth: Growth) -> np.ndarray:
@@ -189,7 +204,8 @@ def _symbols(words: Arrays, last_number: int, growth: Growth) -> np.ndarray:
 
 def _next_states(shard: Arrays, last_number: int, size: int, growth: Growth) -> np.ndarray:
     """The deeper state that each transition of a shard leads to, or 0. No context spans two texts."""
-    leads_on = _is_frequent(shard["count"], growth) & (shard["key"] % size != _END)
+    leads_on = _is_frequent(shard["count"], growth)
+    leads_on[leads_on] = shard["key"][leads_on] % size != _END
     return np.where(leads_on, last_number + np.cumsum(leads_on), 0)
 
 
@@ -258,23 +274,28 @@ def _encode(
     return shards.look_up(blocks, _tokens, model.vocabulary.table, model.vocabulary.layout, finder, use)
 
 
-def _states(block: Arrays) -> np.ndarray:
-    """The state of the current depth before each token, or 0. A text's history begins with the end symbol."""
-    return block["states"] if "states" in block else np.roll(block["symbols"][block["ids"]], 1)
+def _steps(block: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """The state and symbol of each token that has a state at this depth. A history begins with the end symbol."""
+    if "states" in block:
+        return block["states"], block["symbols"]
+    symbols = block["symbols"][block["ids"]]
+    return np.roll(symbols, 1), symbols
 
 
 def _transitions(block: Arrays, size: int) -> np.ndarray:
     """The key of each token that has a state."""
-    states = _states(block)
-    places = np.flatnonzero(states)
-    return states[places] * size + block["symbols"][block["ids"][places]]
+    states, symbols = _steps(block)
+    return states * size + symbols
 
 
-def _by_token(states: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The values of the tokens that have a state, with zeros for all others."""
-    spread = np.zeros(len(states), values.dtype)
-    spread[states > 0] = values
-    return spread
+def _moved_on(block: Arrays, following: np.ndarray, **per_token: np.ndarray) -> Arrays:
+    """The block with only the tokens that come after a transition to a deeper state, and some values of these."""
+    states = np.roll(following, 1)
+    places = np.flatnonzero(states)
+    per_token |= {"states": states, "symbols": _steps(block)[1]}
+    others = {name: values for name, values in block.items() if name != "ids"}
+    staying = {name: values[places] for name, values in per_token.items()}
+    return others | staying | {"left": _per_text(block, np.sign(states))}
 
 
 def _count_transitions(blocks: DataFrame, layout: Layout) -> DataFrame:
@@ -299,9 +320,7 @@ def _deeper(blocks: DataFrame, level: Level, growth: Growth) -> DataFrame:
         return lambda keys: values_at(keys, shard["key"], next=following)
 
     def use(block: Arrays, found: Arrays) -> Arrays:
-        states = _states(block)
-        deeper = np.roll(_by_token(states, found["next"]), 1)
-        return block | {"states": deeper, "parents": states[deeper > 0]}
+        return _moved_on(block, found["next"], parents=_steps(block)[0])
 
     table = shards.changed(level.table, frequent)
     return shards.look_up(blocks, lambda block: _transitions(block, size), table, level.layout, finder, use)
@@ -407,20 +426,17 @@ def _score_level(blocks: DataFrame, level: Level, growth: Growth) -> DataFrame:
         return find
 
     def use(block: Arrays, found: Arrays) -> Arrays:
-        states = _states(block)
         inherited = block.pop("root")[block["ids"]] if "root" in block else block["inherited"]
-        is_retained = (found["seen"] > 0) & (inherited > 0)
-        count, seen, kinds = (found[name][is_retained] for name in ("count", "seen", "kinds"))
-        places, inherited = np.flatnonzero(states)[is_retained], inherited[is_retained]
+        places = np.flatnonzero((found["seen"] > 0) & (inherited > 0))
+        count, seen, kinds = (found[name][places] for name in ("count", "seen", "kinds"))
+        probability, change = np.zeros((2, len(inherited)))
+        inherited = inherited[places]
         own = (np.maximum(count - growth.discount, 0) + growth.discount * kinds * inherited) / seen
-        probability, change = np.zeros((2, len(states)))
         probability[places], change[places] = own, np.log10(own / inherited)
-        deeper = np.roll(_by_token(states, found["next"]), 1)
-        return block | {
-            "states": deeper,
-            "inherited": probability[deeper > 0],
+        ends = offsets_of(block.get("left", block["n_tokens"]))
+        return _moved_on(block, found["next"], inherited=probability) | {
             "score": block["score"] + _per_text(block, change),
-            "depths": block["depths"] + np.diff(np.searchsorted(places, offsets_of(block["n_tokens"]))),
+            "depths": block["depths"] + np.diff(np.searchsorted(places, ends)),
         }
 
     return shards.look_up(blocks, lambda block: _transitions(block, size), level.table, level.layout, finder, use)

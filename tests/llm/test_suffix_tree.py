@@ -3,10 +3,12 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
-from lendlake.llm import suffix_tree
+from lendlake.llm import shards, suffix_tree
+from lendlake.sources.parallelism import size_on_disk
 from tests.llm.corpus import documents, lower_ascii, records, words_of
 from tests.support import rows_of
 
@@ -116,6 +118,23 @@ def test_words_and_contexts_are_learnt_however_small_their_share_of_the_corpus(s
     assert usual > mixed_up + 2
 
 
+def test_a_corpus_of_many_blocks_is_scored_in_steps_smaller_than_its_tokens(spark, training, model):
+    draw, plain, sizes = random.Random(4), PlainModel(training), []
+    blocks = 3 * spark.sparkContext.defaultParallelism
+    texts = [" ".join(made_up_text(draw) for _ in range(10)) for _ in range(20 * blocks)]
+
+    def measured(*arguments):
+        pieces = shards.saved(*arguments)
+        sizes.append(size_on_disk(pieces))
+        return pieces
+
+    with mock.patch.object(suffix_tree, "saved", measured):
+        found = suffix_tree.score(documents(spark, enumerate(texts)).repartition(blocks), model)
+    expected = [(key, pytest.approx(plain.score(text), rel=1e-9)) for key, text in enumerate(texts)]
+    assert rows_of(found, "doc_id", "score") == expected
+    assert max(sizes[1:]) < sizes[0]
+
+
 def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
     empty = documents(spark, [])
     blank = suffix_tree.fit(empty)
