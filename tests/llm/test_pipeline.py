@@ -7,7 +7,7 @@ from lendlake.llm import queries
 from lendlake.sources.scratch import materialize
 from tests.builders import frame
 from tests.llm.corpus import documents, prose, reworded
-from tests.support import dataset_folder, rows_of, shuffled_bytes, values_of
+from tests.support import changed_settings, dataset_folder, rows_of, shuffled_bytes, values_of
 
 ITEM, FOOTER = prose(500, 40), prose(501, 12)
 CLEAN = [(key, f"{prose(key)}\n{FOOTER}") for key in range(40)]
@@ -51,7 +51,8 @@ def test_a_copy_with_short_lines_leaves_no_stub(spark):
 def test_the_line_stage_does_not_shuffle_paragraphs_many_times_over(spark):
     rows = [(key, prose(key, 400)) for key in range(400)]
     docs, before = documents(spark, rows), shuffled_bytes(spark)
-    assert rows_of(corpus_pipeline.drop_repeated_lines(spark, docs, ""), "doc_id", "text") == rows
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(corpus_pipeline.drop_repeated_lines(spark, docs, ""), "doc_id", "text") == rows
     assert shuffled_bytes(spark) - before < 7 * sum(len(text) for _, text in rows)
 
 
