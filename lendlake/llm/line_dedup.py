@@ -6,8 +6,9 @@ length classes that they could match, at the places to which edits could have mo
 distance.
 
 Equal lines are reduced to one first. Hashes then show which lines share a segment at all, and character counts which of
-them could be near; only those are compared as text. The join is a semi-join, so it stops at a line's first match and
-never writes out pairs.
+them could be near; only those are compared as text. Their keys are gathered into families first, so that a text does
+not travel once for each of its segments. The join is a semi-join, so it stops at a line's first match and never writes
+out pairs.
 """
 
 from collections.abc import Iterable
@@ -30,6 +31,10 @@ _TALLY_BITS = 15
 _MOST_TALLIED = 2**_TALLY_BITS - 1
 # One task compares the tallies under a key, for up to this many crowds of lines.
 _MOST_CROWDS = 64
+# A family's comparisons are cut into at most so many rows and columns of tiles, which bounds the copies of its texts.
+_MOST_TILES = 16
+# Equal lines are brought together in this many turns.
+_TEXT_TURNS = 2
 
 
 @dataclass(frozen=True)
@@ -78,13 +83,9 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
 def _repeated_places(texts: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
     """The ``doc`` and line ``number`` of every line that goes."""
     lines = _identified(texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line")))
-    is_visible = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
-    text = F.first(F.when(F.length("line") >= matching.min_near_length, F.col("line")))
-    figures = F.min("place").alias("place"), F.count("*").alias("copies"), text.alias("line")
-    distinct = lines.where(is_visible).groupBy("identity").agg(*figures)
-    distinct = distinct.withColumns({"id": F.monotonically_increasing_id(), "length": F.length("line")})
     with Workspace() as all_lines:
-        distinct = all_lines.store(distinct.withColumn("budget", matching.budget(F.col("length"))))
+        parts = [all_lines.store(_distinct_lines(lines, matching, turn)) for turn in range(_TEXT_TURNS)]
+        distinct = reduce(DataFrame.union, parts)
         copied = work.store(distinct.where(F.col("copies") > 1).select("identity", F.col("place").alias("stays")))
         long_enough = distinct.where(F.col("line").isNotNull()).withColumns({"indexed": F.lit(True), "cut": F.lit(0)})
         tallies = work.store(_tallies(long_enough))
@@ -105,6 +106,18 @@ def _identified(lines: DataFrame) -> DataFrame:
     return lines.select(F.struct("doc", "number").alias("place"), identity.alias("identity"), "line")
 
 
+def _distinct_lines(lines: DataFrame, matching: LineMatching, turn: int) -> DataFrame:
+    """One turn's share of the visible lines, each once at its first ``place``. Short ones need no text."""
+    is_visible = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
+    text = F.first(F.when(F.length("line") >= matching.min_near_length, F.col("line")))
+    figures = F.min("place").alias("place"), F.count("*").alias("copies"), text.alias("line")
+    is_due = F.pmod("identity.hash", _TEXT_TURNS) == turn
+    distinct = lines.where(is_due & is_visible).groupBy("identity").agg(*figures)
+    number = F.monotonically_increasing_id() * _TEXT_TURNS + turn
+    distinct = distinct.withColumns({"id": number, "length": F.length("line")})
+    return distinct.withColumn("budget", matching.budget(F.col("length")))
+
+
 def _windows(lines: DataFrame, matching: LineMatching, turn: int | None) -> DataFrame:
     """For each segment that a near line could have, the ``characters`` of this line among which it would lie.
 
@@ -250,60 +263,68 @@ def _lines_of(entries: DataFrame, lines: DataFrame, work: Workspace) -> DataFram
 
 
 def _near_an_earlier_line(lines: DataFrame, entries: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
-    """The ``identity`` of each line that is within the edit budget of an earlier one. Crowded keys are salted."""
-    meetings = work.store(_distinct_meetings(entries, work))
-    keys = meetings.groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("lines", "key")))["key"].alias("keys"),
-        F.collect_list(F.when(F.col("indexed"), F.col("key"))).alias("own_keys"),
+    """The ``identity`` of each line that is within the edit budget of an earlier one.
+
+    A pair is compared in the smallest family in which it meets, and there in one tile.
+    """
+    members = work.store(_families(entries, work))
+    families = members.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("lines", "family", "members", "indexed"))).alias("families"),
+        F.collect_list(F.when(F.col("indexed"), F.col("family"))).alias("indexed_in"),
     )
-    lines = work.store(lines.drop("indexed").join(keys, "id"))
-    # Most near copies find their match under their rarest key, and need not try the others.
-    rarest = lines.select("id", F.col("keys")[0].alias("key"))
-    first = work.store(_matched(meetings.join(rarest, ["id", "key"]), meetings, lines, matching))
-    others = meetings.join(first, "id", "left_anti").join(rarest, ["id", "key"], "left_anti")
-    return first.union(work.store(_matched(others, meetings, lines, matching))).select("identity")
-
-
-def _matched(probes: DataFrame, meetings: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The lines that these probes show to be near an earlier one. A pair is compared under its rarest key only."""
-    salts = F.ceil(F.col("lines") / matching.crowd)
-    index = meetings.where("indexed").join(probes.select("key"), "key", "left_semi").join(lines, "id")
-    earlier = (F.col(name).alias(f"earlier_{name}") for name in ("place", "length", "budget", "own_keys", "line"))
-    index = index.select(F.col("key").alias("segment"), F.pmod("identity.hash", salts).alias("share"), *earlier)
-    probes = probes.join(lines, "id").withColumn("keys", F.slice("keys", 1, F.expr("array_position(keys, key) - 1")))
-    probes = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    meets = (F.col("key") == F.col("segment")) & (F.col("salt") == F.col("share"))
-    pair, budget = (code_points("line"), code_points("earlier_line")), F.least("budget", "earlier_budget")
+    lines = work.store(lines.drop("indexed", "copies", "cut").join(families, "id")).select("*", F.inline("families"))
+    smaller = F.slice("families.family", 1, F.expr("array_position(families.family, family) - 1"))
+    later, earlier = _tiled(lines.withColumn("smaller", smaller).drop("families"), matching)
+
+    pair, budget = (code_points("one.line"), code_points("other.line")), F.least("one.budget", "other.budget")
     is_near = (
-        F.when(F.abs(F.col("length") - F.col("earlier_length")) > budget, False)
-        .when(F.arrays_overlap("keys", "earlier_own_keys"), False)
+        F.when(F.abs(F.col("one.length") - F.col("other.length")) > budget, False)
+        .when(F.arrays_overlap("one.smaller", "other.indexed_in"), False)
         .when(budget == matching.max_edits, banded_distance(*pair, matching.max_edits) <= matching.max_edits)
         .otherwise(is_within(*pair, budget))
     )
-    matched = probes.join(index, meets & (F.col("earlier_place") < F.col("place")) & is_near, "left_semi")
-    return matched.select("id", "identity").distinct()
+    meets = [F.col(f"one.{name}") == F.col(f"other.{name}") for name in ("family", "tile")]
+    is_repeat = [*meets, F.col("other.place") < F.col("one.place"), is_near]
+    matched = later.alias("one").join(earlier.alias("other"), is_repeat, "left_semi")
+    return work.store(matched.select("identity").distinct())
 
 
-def _distinct_meetings(entries: DataFrame, work: Workspace) -> DataFrame:
-    """The entries of one key for each set of lines that meet, with the number of ``lines`` indexed under it.
+def _families(entries: DataFrame, work: Workspace) -> DataFrame:
+    """Each line once in the ``family`` of each of its keys, with the number of ``members`` and of indexed ``lines``.
 
-    Long near copies share most of their many segments, and would otherwise be shuffled once for each.
+    A key belongs to the family of its line that meets the most others. Variants of one line share most of their many
+    segments, and so become one family. Families do not chain: all the keys of one are keys of a single line.
     """
-    members = entries.join(entries.where("indexed"), "key", "left_semi")
-    members = work.store(members.groupBy("key", "id").agg(F.max("indexed").alias("indexed")))
-    keys = members.groupBy("key").agg(
-        F.count("*").alias("members"),
-        F.count_if("indexed").alias("lines"),
-        F.bit_xor(F.xxhash64("id", "indexed")).alias("signature"),
-    )
-    chosen = keys.where(F.col("members") > 1).groupBy("members", "lines", "signature").agg(F.min("key").alias("key"))
-    return members.join(chosen.select("key", "lines"), "key")
+    entries = work.store(entries.groupBy("key", "id").agg(F.max("indexed").alias("indexed")))
+    keys = entries.groupBy("key").agg(F.count("*").alias("members"), F.max("indexed").alias("is_indexed"))
+    keys = keys.where(F.col("is_indexed") & (F.col("members") > 1))
+    entries = work.store(entries.join(keys.select("key", "members"), "key"))
+    reach = entries.groupBy("id").agg(F.sum("members").alias("meetings"))
+    heads = entries.join(reach, "id").groupBy("key").agg(F.max(F.struct("meetings", "id"))["id"].alias("family"))
+    members = work.store(entries.join(heads, "key").groupBy("family", "id").agg(F.max("indexed").alias("indexed")))
+    sizes = members.groupBy("family").agg(F.count("*").alias("members"), F.count_if("indexed").alias("lines"))
+    return members.join(sizes, "family")
+
+
+def _tiled(members: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
+    """All members and the indexed ones, copied so that each of the former shares one ``tile`` with each of the latter.
+
+    The former are divided first, into rows, since a line's search ends at its first match only within a column.
+    """
+    rows = F.least(F.ceil(F.col("members") / matching.crowd), F.lit(_MOST_TILES))
+    columns = F.least(F.ceil(F.col("lines") / (_MOST_TILES * matching.crowd)), F.lit(_MOST_TILES))
+    row, column = (F.pmod("identity.check", count) for count in (rows, columns))
+    later = members.withColumn("tile", F.explode(F.sequence(row * columns, (row + 1) * columns - 1)))
+    earlier = members.where("indexed").withColumn("tile", F.explode(F.sequence(column, rows * columns - 1, columns)))
+    # A tile is few bytes but much work, so Spark must not merge partitions by their size.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return later.repartition(tasks, "family", "tile"), earlier.repartition(tasks, "family", "tile")
 
 
 def _crowded_keys(entries: DataFrame, lines: DataFrame, matching: LineMatching, work: Workspace) -> DataFrame:
-    """The keys with so many ``lines`` that probing again would take fewer steps than comparing them all."""
+    """The keys too large for tallies to sift, where probing again takes fewer steps than comparing all ``lines``."""
     indexed = F.count_distinct(F.when(F.col("indexed"), F.col("id")))
-    busy = entries.where("indexed").groupBy("key").count().where(F.col("count") > matching.crowd)
+    busy = entries.groupBy("key").count().where(F.col("count") > _MOST_CROWDS * matching.crowd)
     sizes = entries.join(broadcast_if_small(work.store(busy)), "key", "left_semi")
     sizes = sizes.join(lines.select("id", "budget"), "id").groupBy("key")
     sizes = sizes.agg(indexed.alias("lines"), F.sum(F.pow(F.col("budget") + 1, 2) / 2).alias("probes"))

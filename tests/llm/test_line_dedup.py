@@ -11,8 +11,8 @@ from lendlake.llm import frames
 from lendlake.llm.edit_distance import banded_distance, code_points, is_within
 from lendlake.llm.line_dedup import LineMatching, remove_repeated_lines
 from tests.builders import frame
-from tests.llm.corpus import documents, prose
-from tests.support import final_plan, rows_of, shuffled_bytes
+from tests.llm.corpus import documents, prose, reworded
+from tests.support import changed_settings, final_plan, rows_of, shuffled_bytes
 
 LETTERS = "abé😀 "
 
@@ -126,6 +126,30 @@ def test_near_lines_are_found_in_a_crowd_when_nothing_is_broadcast(spark):
     assert rows_of(found, "doc_id", "removed_lines") == [(key, [0] if key >= 300 else []) for key, _ in rows]
 
 
+def test_variants_of_one_line_are_shuffled_in_proportion_to_their_number(spark):
+    def shuffled_for(count):
+        rows = [(key, reworded(prose(1, 100), key, 1)) for key in range(1, count)]
+        docs, before = documents(spark, [(0, prose(1, 100)), *rows]), shuffled_bytes(spark)
+        found = remove_repeated_lines(docs, LineMatching(crowd=16))
+        assert rows_of(found, "doc_id", "removed_lines") == [(key, [0] if key else []) for key in range(count)]
+        return shuffled_bytes(spark) - before
+
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        few, many = shuffled_for(250), shuffled_for(1000)
+    assert many < 4.5 * few and many < 20 * 1000 * len(prose(1, 100))
+
+
+def test_a_large_family_loses_no_match_between_its_tiles(spark):
+    draw, line = random.Random(3), prose(3, 20)[:70]
+    lines = list(dict.fromkeys(line + "".join(draw.sample("0123456789", 10)) for _ in range(400)))
+    lines += [f"#{line[1:]}" for line in lines[::7]]
+    numbered = frame(spark, "place int, line string", enumerate(lines))
+    repeats = (F.col("before") < F.col("place")) & (F.levenshtein("line", "earlier", 3) >= 0)
+    gone = numbered.join(numbered.toDF("before", "earlier"), repeats, "left_semi")
+    found = remove_repeated_lines(documents(spark, list(enumerate(lines))), LineMatching(crowd=8))
+    assert rows_of(found.where(F.size("removed_lines") > 0), "doc_id") == rows_of(gone, "place")
+
+
 def test_repeats_of_short_lines_go(spark):
     found = remove_repeated_lines(documents(spark, [(1, "Menu\n}\n "), (2, "Menu\nMenus\n \n}")]))
     assert rows_of(found, "doc_id", "text", "removed_lines") == [(1, "Menu\n}\n ", []), (2, "Menus\n ", [0, 3])]
