@@ -32,33 +32,49 @@ def is_within(one: Column, other: Column, max_edits: Column) -> Column:
     """Whether two ``code_points`` values are at most so many edits apart, however many that is.
 
     Each step allows one more edit and notes how far down each diagonal of the distance matrix that reaches. So the cost
-    goes with the square of the edits, and hardly with the length.
+    goes with the square of the edits, and hardly with the length. Rows, diagonals and edits are counted in bytes, which
+    saves arithmetic in every cell. A row may lie past the end of a text, since distances never fall along a diagonal.
     """
 
-    def search(one: Column, other: Column) -> Column:
+    def search(one: Column, other: Column, final_diagonal: Column, most: Column) -> Column:
         def slide(row: Column, diagonal: Column) -> Column:
-            def is_same(skipped: Column, count: Column) -> Column:
-                return slice_of(one, row + skipped, count) == slice_of(other, row + diagonal + skipped, count)
+            def agree(start: Column, size: Column | int) -> Column:
+                return F.substring(one, start, size) == F.substring(other, start + diagonal, size)
 
-            left = F.least(length_of(one), length_of(other) - diagonal) - row
-            return F.when((left > 0) & is_same(F.lit(0), F.lit(1)), row + _longest_run(left, is_same)).otherwise(row)
+            left = F.shiftright(F.least(F.octet_length(one), F.octet_length(other) - diagonal) - row + 1, 2)
+            run = let(
+                F.greatest(left, F.lit(0)),
+                lambda left: _longest_run(left, lambda skipped, count: agree(row + skipped * _WIDTH, count * _WIDTH)),
+            )
+            # Runs that are there by chance are short, and not worth a search.
+            return (
+                F.when(row.isNull() | ~agree(row, _WIDTH), row)
+                .when(~agree(row, 2 * _WIDTH), row + _WIDTH)
+                .when(~agree(row, 3 * _WIDTH), row + 2 * _WIDTH)
+                .otherwise(row + run * _WIDTH)
+            )
 
         def step(before: Column, edits: Column) -> Column:
-            def furthest(diagonal: Column, cell: Column) -> Column:
-                row = F.greatest(F.get(before, cell - 2), F.get(before, cell - 1) + 1, F.get(before, cell) + 1)
-                row = F.least(row, length_of(one), length_of(other) - diagonal)
-                can_finish = F.abs(final_diagonal - diagonal) + edits <= max_edits
-                return F.when(can_finish, let(row, lambda row: slide(row, diagonal)))
+            def entered(diagonal: Column, cell: Column) -> Column:
+                lower = F.greatest(F.get(before, cell - 1), F.get(before, cell)) + _WIDTH
+                can_finish = F.abs(final_diagonal - diagonal) + edits <= most
+                return F.when(can_finish, F.greatest(F.get(before, cell - 2), lower))
 
             def unless_finished(rows: Column) -> Column:
-                return F.when(~F.get(rows, final_diagonal + edits).eqNullSafe(length_of(one)), rows)
+                is_finished = F.get(rows, F.shiftright(final_diagonal + edits, 2)) > F.octet_length(one)
+                return F.when(is_finished, None).otherwise(rows)
+
+            diagonals = F.sequence(-edits, edits, F.lit(_WIDTH))
+            rows = F.zip_with(F.transform(diagonals, entered), diagonals, slide)
+            return F.when(before.isNotNull(), let(rows, unless_finished))
 
-            return F.when(before.isNotNull(), let(F.transform(F.sequence(-edits, edits), furthest), unless_finished))
+        return F.aggregate(F.sequence(F.lit(0), most, F.lit(_WIDTH)), F.array(F.lit(1 - _WIDTH)), step).isNull()
 
-        final_diagonal = length_of(other) - length_of(one)
-        return F.aggregate(F.sequence(F.lit(0), max_edits), F.array(F.lit(-1)), step).isNull()
+    def between(one: Column, other: Column) -> Column:
+        final_diagonal = F.octet_length(other) - F.octet_length(one)
+        return let(final_diagonal, lambda final: let(max_edits * _WIDTH, lambda most: search(one, other, final, most)))
 
-    return let(one, lambda one: let(other, lambda other: search(one, other)))
+    return let(one, lambda one: let(other, lambda other: between(one, other)))
 
 
 def _between_common_ends(one: Column, other: Column, max_edits: int) -> Column:

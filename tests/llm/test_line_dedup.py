@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.llm import frames
+from lendlake.llm import frames, line_dedup
 from lendlake.llm.edit_distance import banded_distance, code_points, is_within
 from lendlake.llm.line_dedup import LineMatching, remove_repeated_lines
 from tests.builders import frame
@@ -150,6 +150,21 @@ def test_a_large_family_loses_no_match_between_its_tiles(spark):
     assert rows_of(found.where(F.size("removed_lines") > 0), "doc_id") == rows_of(gone, "place")
 
 
+def test_characters_are_only_counted_in_lines_that_share_a_segment(spark):
+    draw, tallied, tally = random.Random(5), [], line_dedup._tallies
+    lines = ["".join(draw.choices("abcdefgh ", k=200)) for _ in range(50)]
+    lines.append(f"{lines[0]}!")
+
+    def noting(some):
+        tallied.extend(line for (line,) in rows_of(some, "line"))
+        return tally(some)
+
+    with mock.patch.object(line_dedup, "_tallies", noting):
+        found = remove_repeated_lines(documents(spark, list(enumerate(lines))))
+    assert rows_of(found.where(F.size("removed_lines") > 0), "doc_id") == [(50,)]
+    assert tallied == [lines[0], lines[50]]
+
+
 def test_repeats_of_short_lines_go(spark):
     found = remove_repeated_lines(documents(spark, [(1, "Menu\n}\n "), (2, "Menu\nMenus\n \n}")]))
     assert rows_of(found, "doc_id", "text", "removed_lines") == [(1, "Menu\n}\n ", []), (2, "Menus\n ", [0, 3])]
