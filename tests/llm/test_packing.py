@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from lendlake.llm.packing import CREDITS_PER_TOKEN, Schedule, assemble_windows, pack
 from lendlake.llm.queries import tokenizer_file
-from lendlake.llm.tokenization import Encoder
+from lendlake.llm.tokenization import Encoder, encoder_for
 from tests.llm.corpus import documents, prose, records
 from tests.support import rows_of
 
@@ -130,6 +130,24 @@ def test_odd_rows_come_back_whole_from_their_pieces(spark):
     assert b"".join(windows) == stream.ljust(4096 * len(windows), b"\0")
 
 
+def test_workers_carry_no_encoder_into_the_next_job(spark):
+    def count_encoders(batches):
+        for _ in batches:
+            yield pa.record_batch({"encoders": [encoder_for.cache_info().currsize]})
+
+    assert records(pack(documents(spark, [(key, prose(key)) for key in range(30)]), tokenizer_file()))
+    tasks = spark.range(100, numPartitions=100)
+    assert rows_of(tasks.mapInArrow(count_encoders, "encoders long").distinct()) == [(0,)]
+
+
+def test_a_new_word_does_not_copy_all_remembered_ones():
+    encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    encoder.encode(pa.array([" ".join(map(str, range(50_000)))]))
+    remembered, before = (encoder._words, encoder._ids), pa.total_allocated_bytes()
+    encoder.encode(pa.array(["one more"]))
+    assert pa.total_allocated_bytes() - before < sum(part.nbytes for part in remembered) / 10
+
+
 def test_no_rows_give_no_rows_and_impossible_shares_are_refused(spark):
     assert pack(documents(spark, []), tokenizer_file()).count() == 0
     with pytest.raises(ValueError):
