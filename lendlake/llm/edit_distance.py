@@ -34,6 +34,7 @@ def is_within(one: Column, other: Column, max_edits: Column) -> Column:
     Each step allows one more edit and notes how far down each diagonal of the distance matrix that reaches. So the cost
     goes with the square of the edits, and hardly with the length. Rows, diagonals and edits are counted in bytes, which
     saves arithmetic in every cell. A row may lie past the end of a text, since distances never fall along a diagonal.
+    A step holds only the diagonals from which the final one can be reached with the edits that are left.
     """
 
     def search(one: Column, other: Column, final_diagonal: Column, most: Column) -> Column:
@@ -48,27 +49,31 @@ def is_within(one: Column, other: Column, max_edits: Column) -> Column:
             )
             # Runs that are there by chance are short, and not worth a search.
             return (
-                F.when(row.isNull() | ~agree(row, _WIDTH), row)
+                F.when(~agree(row, _WIDTH), row)
                 .when(~agree(row, 2 * _WIDTH), row + _WIDTH)
                 .when(~agree(row, 3 * _WIDTH), row + 2 * _WIDTH)
                 .otherwise(row + run * _WIDTH)
             )
 
+        def lowest(edits: Column) -> Column:
+            return F.greatest(-edits, final_diagonal - most + edits)
+
         def step(before: Column, edits: Column) -> Column:
-            def entered(diagonal: Column, cell: Column) -> Column:
-                lower = F.greatest(F.get(before, cell - 1), F.get(before, cell)) + _WIDTH
-                can_finish = F.abs(final_diagonal - diagonal) + edits <= most
-                return F.when(can_finish, F.greatest(F.get(before, cell - 2), lower))
+            def entered(cell: Column) -> Column:
+                lower = F.greatest(F.get(before, cell), F.get(before, cell + 1)) + _WIDTH
+                return F.greatest(F.get(before, cell - 1), lower)
 
             def unless_finished(rows: Column) -> Column:
-                is_finished = F.get(rows, F.shiftright(final_diagonal + edits, 2)) > F.octet_length(one)
+                is_finished = F.get(rows, F.shiftright(final_diagonal - lowest(edits), 2)) > F.octet_length(one)
                 return F.when(is_finished, None).otherwise(rows)
 
-            diagonals = F.sequence(-edits, edits, F.lit(_WIDTH))
-            rows = F.zip_with(F.transform(diagonals, entered), diagonals, slide)
+            ends = lowest(edits), F.least(edits, final_diagonal + most - edits)
+            cells = F.sequence(*(F.shiftright(end - lowest(edits - _WIDTH), 2) for end in ends), F.lit(1))
+            rows = F.zip_with(F.transform(cells, entered), F.sequence(*ends, F.lit(_WIDTH)), slide)
             return F.when(before.isNotNull(), let(rows, unless_finished))
 
-        return F.aggregate(F.sequence(F.lit(0), most, F.lit(_WIDTH)), F.array(F.lit(1 - _WIDTH)), step).isNull()
+        unfinished = F.aggregate(F.sequence(F.lit(0), most, F.lit(_WIDTH)), F.array(F.lit(1 - _WIDTH)), step)
+        return F.when(F.abs(final_diagonal) > most, False).otherwise(unfinished.isNull())
 
     def between(one: Column, other: Column) -> Column:
         final_diagonal = F.octet_length(other) - F.octet_length(one)

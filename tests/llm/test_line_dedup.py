@@ -165,6 +165,47 @@ def test_characters_are_only_counted_in_lines_that_share_a_segment(spark):
     assert tallied == [lines[0], lines[50]]
 
 
+def test_two_near_lines_are_sifted_once_and_not_for_every_common_segment(spark):
+    line, sifted, sift = prose(1, 1000), [], line_dedup._with_a_similar_line
+
+    def noting(hits, *more):
+        sifted.extend(rows_of(hits, "key", "id"))
+        return sift(hits, *more)
+
+    with mock.patch.object(line_dedup, "_with_a_similar_line", noting):
+        found = remove_repeated_lines(documents(spark, [(1, line), (2, reworded(line, 1, 3))]))
+    assert rows_of(found, "doc_id", "removed_lines") == [(1, []), (2, [0])]
+    assert len(set(sifted)) == 2
+
+
+@pytest.mark.parametrize("letters", ["abcdefg †", "𞤀𞤁𞤂𞤃𞤄𞤅𞤆𞤠"], ids=["spaces", "four bytes"])
+def test_a_longer_or_shorter_repeat_goes_at_every_length(spark, letters):
+    draw, rows = random.Random(6), []
+    for length, order in product(range(40, 520), (1, -1)):
+        longer = line = "".join(draw.choices(letters, k=length))
+        for place in draw.sample(range(length), max(3, length * 3 // 100)):
+            longer = longer[:place] + draw.choice("#😀 ") + longer[place:]
+        rows.append((len(rows), "\n".join([line, longer][::order])))
+    found = remove_repeated_lines(documents(spark, rows))
+    assert rows_of(found, "doc_id", "removed_lines") == [(key, [1]) for key, _ in rows]
+
+
+def test_lines_that_meet_in_two_length_bands_are_not_taken_for_a_crowd(spark):
+    draw = random.Random(7)
+    lines = ["the same start, " + "".join(draw.choices("abcdefgh", k=47)) for _ in range(50)]
+    rows = list(enumerate(lines + [f"{line[:20]}#{line[21:40]}#{line[41:55]}#{line[56:]}" for line in lines]))
+    found = remove_repeated_lines(documents(spark, rows), LineMatching(crowd=2))
+    assert rows_of(found, "doc_id", "removed_lines") == [(key, [0] if key >= 50 else []) for key, _ in rows]
+
+
+def test_exact_copies_go_when_nothing_is_broadcast(spark):
+    first, second = prose(1, 20), prose(2, 20)
+    rows = [(3, f"{second}\n{first}\nMenu"), (1, f"{first}\nMenu"), (1, f"{first}\nMenu"), (2, f"{first}!\n{first}!")]
+    with mock.patch.object(frames, "_BROADCAST_ROWS", 0):
+        found = remove_repeated_lines(documents(spark, rows))
+    assert rows_of(found, "doc_id", "removed_lines") == [(1, []), (1, []), (2, [0, 1]), (3, [1, 2])]
+
+
 def test_repeats_of_short_lines_go(spark):
     found = remove_repeated_lines(documents(spark, [(1, "Menu\n}\n "), (2, "Menu\nMenus\n \n}")]))
     assert rows_of(found, "doc_id", "text", "removed_lines") == [(1, "Menu\n}\n ", []), (2, "Menus\n ", [0, 3])]
